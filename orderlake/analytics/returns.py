@@ -8,7 +8,7 @@ from orderlake.functions.money import amounts_as_doubles, exact_sum, ratio
 from orderlake.operators.dedupe import keep_first
 from orderlake.operators.joins import lookup, union_by_name
 from orderlake.operators.ordered import with_previous
-from orderlake.plans.cleaning import has_values, missing_as_null, one_row_per_id, with_order_types
+from orderlake.plans.cleaning import has_values, missing_as_null, one_row_per_id, type_orders
 from orderlake.plans.marts import revenue, units
 from orderlake.plans.star import is_sale
 from orderlake.session import materialize
@@ -18,7 +18,7 @@ _BUYER_AND_PRODUCT = ["customer_id", "product_id"]
 
 def find_returns(raw_orders: DataFrame) -> DataFrame:
     """Each completed, fully identified and timed return once, from its first delivery."""
-    orders = with_order_types(missing_as_null(raw_orders, "orders"))
+    orders = type_orders(missing_as_null(raw_orders, "orders"))
     returned = orders.where("quantity < 0").where(is_sale() & has_values([*_BUYER_AND_PRODUCT, "order_ts"]))
     return one_row_per_id(returned, "order_id", newest=False).selectExpr(
         "order_id AS return_id",

@@ -19,14 +19,15 @@ _TIMESTAMP = rf"^{_DAY}(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d{{1,6}})?+)?+)?+\z"
 
 def number(text: Column) -> Column:
     """A finite double from ASCII digits with optional sign, decimal point and exponent."""
-    value = F.regexp_extract(strip(text), _NUMBER, 0).try_cast("double")
-    return F.when(text.rlike(_SHORT_DECIMAL), text.try_cast("double")).when(F.abs(value) < math.inf, value)
+    stripped = strip(text)
+    is_finite = stripped.rlike(_NUMBER) & (F.abs(stripped.try_cast("double")) < math.inf)
+    return F.when(text.rlike(_SHORT_DECIMAL), text).when(is_finite, stripped).try_cast("double")
 
 
 def timestamp(text: Column) -> Column:
     """A zoneless timestamp from a real ISO date, alone or with a time of up to six fraction digits."""
-    checked = F.when(text.rlike(_TIMESTAMP), text).otherwise(F.regexp_extract(strip(text), _TIMESTAMP, 0))
-    return checked.try_cast("timestamp_ntz")
+    stripped = strip(text)
+    return F.when(text.rlike(_TIMESTAMP), text).when(stripped.rlike(_TIMESTAMP), stripped).try_cast("timestamp_ntz")
 
 
 def iso_date(text: Column) -> Column:

@@ -81,6 +81,8 @@ class AnomalyModel:
             scored = lookup(scored, own.toDF(f"{owner}_id", owner), [f"{owner}_id"])
             for name in measures:
                 signals[f"{name}_for_{owner}"] = _deviation(F.expr(MEASURES[name]), F.col(owner)[name], overall[name])
+        # A catalogue price is the better yardstick: against past prices, every repricing would look unusual.
+        signals["price_for_product"] = F.when(F.isnull("list_price"), signals["price_for_product"])
         worst = F.greatest(*[
             F.struct(or_zero(size).alias("anomaly_score"), F.lit(name).alias("reason")) for name, size in signals.items()
         ])

@@ -31,7 +31,7 @@ def suggest_checks(
 
     A check that never failed gets no tolerance. Any other may fail as many rows as in its worst batch, plus
     three standard errors. The newest fifth of the dates is held out, and ``held_out_failures`` says how many
-    of those good batches the check would have stopped.
+    of those batches the check would have stopped. Only a check that stops none is ``recommended``.
     """
     is_training = in_batches(dates[: len(dates) - len(dates) // 5])
     spark = next(iter(tables.values())).sparkSession
@@ -65,14 +65,15 @@ def suggest_checks(
             "bigint(size(held_out)) AS held_out_batches",
             "bigint(size(filter(held_out, share -> share > tolerance))) AS held_out_failures",
         )
+        .withColumn("recommended", F.col("held_out_failures") == 0)
     )
 
 
 def as_checks(suggestions: DataFrame) -> tuple[Check, ...]:
-    """Suggestions in the form that ``Settings.gate_checks`` takes."""
+    """The recommended suggestions in the form that ``Settings.gate_checks`` takes."""
     return tuple(
         Check(row.table_name, row.check_name, (row.column_name,), row.tolerance, row.max_value, tuple(row.allowed_values or ()))
-        for row in suggestions.collect()
+        for row in suggestions.where("recommended").collect()
     )
 
 

@@ -56,27 +56,20 @@ def known_status(rules: CleaningRules) -> Column:
     return F.when(status.isin(list(rules.valid_status_values)), status).otherwise(UNKNOWN)
 
 
-def with_order_types(orders: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Read the numbers and the time, and normalise the status."""
-    return orders.withColumns({name: typed(name) for name in _READERS} | {"status": known_status(rules)})
-
-
-def with_order_measures(orders: DataFrame) -> DataFrame:
-    """Derive ``order_date`` and ``line_total``. The price is the one paid, not the catalogue's."""
-    return orders.withColumns({
-        "order_date": order_day().cast("string"),
-        "line_total": F.expr("quantity * unit_price"),
-    })
+def type_orders(orders: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Read the numbers and the time, normalise the status, and derive ``order_date`` and ``line_total``."""
+    read = orders.withColumns({name: typed(name) for name in _READERS} | {"status": known_status(rules)})
+    return read.withColumns({"order_date": order_day().cast("string"), "line_total": F.expr("quantity * unit_price")})
 
 
 def valid_orders(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Typed orders that pass the key and quantity rules, copies included."""
-    return with_order_types(missing_as_null(raw, "orders").where(is_valid_order(rules)), rules)
+    """The orders that pass the key and quantity rules, still as text, copies included."""
+    return missing_as_null(raw, "orders").where(is_valid_order(rules))
 
 
 def clean_orders(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Each day's first valid copy of each order. Filtering comes first, so a bad copy hides no good one."""
-    return with_order_measures(keep_first(valid_orders(raw, rules), ORDER_KEY))
+    return type_orders(keep_first(valid_orders(raw, rules), ORDER_KEY), rules)
 
 
 def one_row_per_id(rows: DataFrame, key: str, newest: bool) -> DataFrame:

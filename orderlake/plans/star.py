@@ -41,7 +41,7 @@ class LandingStar(Landing):
     def unique_orders(self, newest: bool) -> DataFrame:
         """One clean row per order, from its newest or its earliest batch."""
         valid = cleaning.valid_orders(self.raw("orders"))
-        return cleaning.with_order_measures(cleaning.one_row_per_id(valid, "order_id", newest))
+        return cleaning.type_orders(cleaning.one_row_per_id(valid, "order_id", newest))
 
     def dimension(self, name: str) -> DataFrame:
         """Clean ``customers`` or ``products``: one row per batch date and id."""

@@ -160,7 +160,7 @@ def _order_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _typed_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.with_order_measures(cleaning.with_order_types(_order_text(spark, folder)))
+    return cleaning.type_orders(_order_text(spark, folder))
 
 
 def _order_value(spark: SparkSession, folder: str, name: str, value: Column, *more: Column) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql.types import StructType
 
 from orderlake.sources.file_order import with_file_order, with_record_numbers
 
-# Inner quotes are doubled, backslashes are ordinary, and outer white space belongs to the value.
+# Inner quotes are doubled, backslashes and NUL are ordinary, and outer white space belongs to the value.
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

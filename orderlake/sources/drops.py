@@ -45,10 +45,9 @@ class DropZone:
             drop = f"{day}/{table}.csv"
             layouts[self._header(table, drop)].append(self.folder / drop)
         records = union_by_name(self._scan(header, paths) for header, paths in layouts.items())
-        day = F.coalesce(*[F.element_at("_path", depth).try_cast("date") for depth in (-2, -3)])
         absent = [name for name in SOURCE_COLUMNS.get(table, ()) if name not in records.columns]
-        added = {"batch_date": day} | {name: F.lit(None).cast("string") for name in absent}
-        return records.withColumns(added).drop("_path")
+        added = {"batch_date": F.to_date("batch_date")} | {name: F.lit(None).cast("string") for name in absent}
+        return records.withColumns(added)
 
     def write(self, table: str, rows: DataFrame) -> None:
         """Lay raw rows out as one new drop per ``batch_date``, in ``row_seq`` order."""
@@ -71,10 +70,14 @@ class DropZone:
         # Spark flags short records as well, but padding them loses nothing.
         record = F.btrim(CORRUPT_RECORD, F.lit("\r\n"))
         fits = F.coalesce(F.array_size(csv_fields(record)) <= len(header), F.lit(False))
-        scan = with_file_order(reader.csv(paths, enforceSchema=False))
+        scan = with_file_order(reader.csv(paths, enforceSchema=False), batch_date=_day_of)
         return scan.withColumn(CORRUPT_RECORD, F.when(~fits, record))
 
 
+def _day_of(path: list[str]) -> str:
+    return path[-3] if path[-2].endswith(".csv") else path[-2]
+
+
 def with_lineage(rows: DataFrame, table: str) -> DataFrame:
     """Record which file and batch each row came from, and the one instant at which the load ran."""
     return rows.withColumns({

@@ -1,6 +1,6 @@
 """The order of records in text files, recovered without reading a file set in a single task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Window
@@ -14,19 +14,19 @@ _FILE_SPAN = 1 << 42
 _PATH_DEPTH = 3
 
 
-def with_file_order(scan: DataFrame) -> DataFrame:
+def with_file_order(scan: DataFrame, **labels: Callable[[list[str]], str]) -> DataFrame:
     """Add ``row_seq`` to a fresh file scan. It rises through each file, and from file to file by name.
 
-    Also adds ``_split``, the same for all rows that one task read in a run, and ``_path``, the last three
-    parts of the file's path. A task reads fewer rows than a split has bytes, so counting on from the split's
-    byte offset never reaches the next split.
+    Also adds ``_split``, the same for all rows that one task read in a run, and a text column for each of the
+    ``labels``, worked out once per file from the last three parts of its path. A task reads fewer rows than a
+    split has bytes, so counting on from the split's byte offset never reaches the next split.
     """
     tails = [uri.split("/")[-_PATH_DEPTH:] for uri in scan.inputFiles()]
     named = sorted(([unquote(part) for part in tail], "/".join(tail)) for tail in tails)
     files = small_table(
         scan.sparkSession,
-        [(path, uri, rank * _FILE_SPAN) for rank, (path, uri) in enumerate(named)],
-        "_path array<string>, _uri string, _file_start long",
+        [(uri, rank * _FILE_SPAN, *(of(path) for of in labels.values())) for rank, (path, uri) in enumerate(named)],
+        ", ".join(["_uri string", "_file_start long", *(f"{name} string" for name in labels)]),
     )
     located = scan.withColumns({
         "_uri": F.substring_index("_metadata.file_path", "/", -_PATH_DEPTH),

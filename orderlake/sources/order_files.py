@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
+from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,18 +84,9 @@ class OrderFiles:
     @cached_property
     def _lines(self) -> DataFrame:
         scan = self.spark.read.text(self.folder, lineSep=self.line_end, recursiveFileLookup=True)
-        grandparent, parent, base = (F.col("_path")[index] for index in range(3))
-        in_parts = parent.startswith("file_name=")
-        encoded_name = F.replace(F.substring_index(parent, "=", -1), F.lit(NULL_PART))
-        day = F.when(in_parts, F.substring_index(grandparent, "=", -1)).otherwise(parent)
-        lines = with_file_order(scan.where(strip("value") != "")).select(
-            day.cast("date").alias("batch_date"),
-            F.when(in_parts, F.url_decode(encoded_name)).otherwise(base).alias("file_name"),
-            F.col("value").alias("line_text"),
-            "row_seq",
-            "_split",
-        )
-        return with_record_numbers(lines, FILE_KEY, "line_no")
+        filled = scan.withColumnRenamed("value", "line_text").where(strip("line_text") != "")
+        lines = with_file_order(filled, batch_date=_day_of, file_name=_name_of)
+        return with_record_numbers(lines.withColumn("batch_date", F.to_date("batch_date")), FILE_KEY, "line_no")
 
     @cached_property
     def _headers(self) -> DataFrame:
@@ -137,6 +129,18 @@ def storable_name(header_name: str) -> str:
     return f"{re.sub('[^a-z0-9]+', '_', header_name.lower())}__{header_name.encode().hex()}"
 
 
+def _day_of(path: list[str]) -> str:
+    return path[-3].removeprefix("batch_date=") if path[-2].startswith("file_name=") else path[-2]
+
+
+def _name_of(path: list[str]) -> str:
+    if not path[-2].startswith("file_name="):
+        return path[-1]
+    # Spark escapes the URL-encoded name once more when it makes a folder of it.
+    encoded = unquote(path[-2].removeprefix("file_name="))
+    return "" if encoded == NULL_PART else unquote_plus(encoded)
+
+
 def _field(name: str) -> Column:
     """The field under the first header name equal to ``name``; null if it is empty or absent."""
     value = F.get("fields", (F.array_position("header", name) - 1).cast("int"))

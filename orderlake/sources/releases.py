@@ -66,6 +66,11 @@ class ReleasedTable:
         """The current release."""
         return Release.latest(self.folder)
 
+    def create(self, schema: StructType) -> None:
+        """Publish the table without rows, unless it exists."""
+        if not (current := self.latest()).number:
+            self.publish(current.followed_by((), schema=schema.jsonValue()))
+
     def read(self, parts: Collection[str] | None = None, release: Release | None = None) -> DataFrame:
         """The published rows, or those of a staged ``release``, optionally of some partitions only."""
         release = release or self.latest()

@@ -10,6 +10,11 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def has_sql_spec(name: str) -> bool:
+    """Whether there is a statement of this name. Estimates and learned results have none."""
+    return name in _FILES
+
+
 def sql_spec(name: str) -> str:
     """The named statement, made self-contained by putting those that it uses in a WITH clause."""
     *used, _ = _in_dependency_order(name)

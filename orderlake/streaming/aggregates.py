@@ -34,7 +34,9 @@ class LiveTable:
 
     def writer(self, aggregate: DataFrame) -> DataStreamWriter:
         """The job that follows ``aggregate``. It writes totals, not differences, so a replay is harmless."""
-        updates = checkpointed(aggregate.withColumn("part", self.part), self.table.folder).outputMode("update")
+        rows = aggregate.withColumn("part", self.part)
+        self.table.create(rows.schema)
+        updates = checkpointed(rows, self.table.folder).outputMode("update")
         return updates.foreachBatch(lambda changed, _: self.table.upsert(changed, self.keys))
 
     def read(self) -> DataFrame:
