@@ -123,7 +123,8 @@ def conversion(accounts: DataFrame, sales: DataFrame, observed_from: date) -> Da
 
     Sign-ups before ``observed_from`` are left out, since their first order may predate the data.
     """
-    signups = accounts.withColumn("signed_up", iso_date(F.col("signup_date"))).where(F.col("signed_up") >= observed_from)
+    signed_up = iso_date(F.col("signup_date"))
+    signups = accounts.where(signed_up >= observed_from).withColumn("signed_up", signed_up)
     purchase_days = sales.select("customer_id", order_day().alias("day")).distinct()
     return (
         signups.join(purchase_days, "customer_id", "left")

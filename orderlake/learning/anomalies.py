@@ -84,7 +84,8 @@ class AnomalyModel:
         # A catalogue price is the better yardstick: against past prices, every repricing would look unusual.
         signals["price_for_product"] = F.when(F.isnull("list_price"), signals["price_for_product"])
         worst = F.greatest(*[
-            F.struct(or_zero(size).alias("anomaly_score"), F.lit(name).alias("reason")) for name, size in signals.items()
+            F.struct(or_zero(size).alias("anomaly_score"), F.lit(name).alias("reason"))
+            for name, size in signals.items()
         ])
         return (
             scored.withColumn("worst", worst)

@@ -79,7 +79,8 @@ def _known_age(as_of: date) -> Column:
 def _weekday_shares(daily: DataFrame, as_of: date) -> list[float]:
     """Each weekday's share of a week, by days before ``as_of``. Medians keep one spoilt batch from counting."""
     totals = daily.groupBy(_known_age(as_of).alias("age")).agg(F.sum("amount").cast("double").alias("total"))
-    typical = dict(totals.where("age >= 0 AND total > 0").groupBy(F.col("age") % WEEK.days).agg(F.median("total")).collect())
+    weekdays = totals.where("age >= 0 AND total > 0").groupBy(F.col("age") % WEEK.days)
+    typical = dict(weekdays.agg(F.median("total")).collect())
     average = sum(typical.values()) / len(typical) if typical else 1.0
     sizes = [typical.get(age, average) for age in range(WEEK.days)]
     return [size / sum(sizes) for size in sizes]
@@ -118,4 +119,5 @@ def _forecast_week(daily: DataFrame, as_of: date, shares: list[float], *totals:
     errors = trial.agg(*[or_zero(F.sum(F.abs(_smoothed(*pair) - F.col("actual")))) for pair in candidates]).first()
     half_life, fade = candidates[list(errors).index(min(errors))]
     log.info("forecast as of %s: half-life %d days, fade %.2f", as_of, half_life, fade)
-    return _states(daily, as_of, shares, *totals).withColumn("forecast", F.round(_smoothed(half_life, fade), 6)).drop("state")
+    forecast = F.round(_smoothed(half_life, fade), 6)
+    return _states(daily, as_of, shares, *totals).withColumn("forecast", forecast).drop("state")

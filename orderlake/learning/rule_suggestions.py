@@ -11,6 +11,7 @@ from orderlake.functions.dates import in_batches
 from orderlake.quality.checks import run_checks
 from orderlake.schemas import ID_COLUMN
 from orderlake.session import in_parallel, small_table
+from orderlake.sketches.summaries import frequent_values
 
 # A text column is a list of values if this many of them cover this share of its rows.
 MAX_LISTED_VALUES, LISTED_COVERAGE = 12, 0.99
@@ -72,7 +73,14 @@ def suggest_checks(
 def as_checks(suggestions: DataFrame) -> tuple[Check, ...]:
     """The recommended suggestions in the form that ``Settings.gate_checks`` takes."""
     return tuple(
-        Check(row.table_name, row.check_name, (row.column_name,), row.tolerance, row.max_value, tuple(row.allowed_values or ()))
+        Check(
+            table=row.table_name,
+            kind=row.check_name,
+            columns=(row.column_name,),
+            tolerance=row.tolerance,
+            limit=row.max_value,
+            values=tuple(row.allowed_values or ()),
+        )
         for row in suggestions.where("recommended").collect()
     )
 
@@ -89,7 +97,7 @@ def _candidates(table: str, rows: DataFrame) -> list[Check]:
             F.struct(
                 F.count(name).alias("filled"),
                 F.approx_count_distinct(F.xxhash64("batch_date", name)).alias("different"),
-                F.expr(f"approx_top_k({name}, {MAX_LISTED_VALUES}) FILTER (WHERE {name} IS NOT NULL)").alias("top"),
+                frequent_values(name, MAX_LISTED_VALUES).alias("top"),
             ).alias(name)
             for name in texts
         ],

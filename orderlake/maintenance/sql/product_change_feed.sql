@@ -2,9 +2,11 @@
 WITH listed AS (
     SELECT *, true AS present FROM clean_products WHERE product_id IS NOT NULL
 ), days AS (
-    SELECT batch_date, lead(batch_date) OVER (ORDER BY batch_date) AS next_date FROM landing_products GROUP BY batch_date
+    SELECT batch_date, lead(batch_date) OVER (ORDER BY batch_date) AS next_date
+    FROM landing_products GROUP BY batch_date
 ), earlier AS (
-    SELECT listed.* REPLACE (next_date AS batch_date) FROM listed JOIN days USING (batch_date) WHERE next_date IS NOT NULL
+    SELECT listed.* REPLACE (next_date AS batch_date)
+    FROM listed JOIN days USING (batch_date) WHERE next_date IS NOT NULL
 )
 SELECT batch_date, product_id,
        CASE WHEN o.present IS NULL THEN 'insert' WHEN n.present IS NULL THEN 'delete' ELSE 'update' END AS change,

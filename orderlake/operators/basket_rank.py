@@ -2,7 +2,7 @@
 
 The largest baskets are not expanded into links. Each acts as a pool into which its items pay and from which
 all of them draw, which gives the same scores at a cost linear in the basket's size. There are at most 63
-pools, and only tables with one row per pool are broadcast.
+pools, so a table with one row per pool is always safe to broadcast.
 """
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,8 @@ from orderlake.operators.joins import lookup, salted_join, salts_for, union_by_n
 from orderlake.session import materialize
 
 ITERATIONS_PER_CHECKPOINT = 5
+# Up to this many scores, of 16 bytes each, are broadcast; more are joined through a shuffle.
+MAX_BROADCAST_SCORES = 1_000_000
 
 
 def rank_basket_items(items: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -29,10 +31,13 @@ def rank_basket_items(items: DataFrame, iterations: int = 20, damping: float = 0
     pools = None if pools.isEmpty() else pools
 
     degrees = _pooled_degrees(links, pools) if pools else links.withColumn("neighbours", F.lit(1))
+    # Numbers are cheaper to join on than names, and being stored they are the same for every reader.
     nodes = materialize(
-        degrees.groupBy("item").agg(F.sum("neighbours").alias("neighbours"), F.sum("weight").alias("link_weight"))
+        degrees.groupBy("item")
+        .agg(F.sum("neighbours").alias("neighbours"), F.sum("weight").alias("link_weight"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    return nodes.join(_scores(nodes, links, pools, iterations, damping), "item")
+    return nodes.join(_scores(nodes, links, pools, iterations, damping), "node").drop("node")
 
 
 def _pooled_degrees(links: DataFrame, pools: DataFrame) -> DataFrame:
@@ -59,23 +64,26 @@ def _pooled_degrees(links: DataFrame, pools: DataFrame) -> DataFrame:
 
 
 def _scores(nodes: DataFrame, links: DataFrame, pools: DataFrame | None, iterations: int, damping: float) -> DataFrame:
-    even_share = 1 / max(nodes.count(), 1)
+    count = nodes.count()
     if pools:
         # An item draws its own payment back from each of its pools; a negative self-link takes it away.
         links = links.union(pools.selectExpr("item", "item", "-1L"))
         pools = materialize(pools.join(nodes, "item"))
-    flows = materialize(
-        lookup(links, nodes, ["item"], "inner").selectExpr("item", "other", "weight / link_weight AS share")
-    )
+    targets = nodes.selectExpr("item AS other", "node AS target")
+    flows = lookup(lookup(links, nodes, ["item"], "inner"), targets, ["other"], "inner")
+    flows = materialize(flows.selectExpr("node", "target", "weight / link_weight AS share"))
 
-    scores = nodes.select("item", F.lit(even_share).alias("score"))
+    even_share = 1 / max(count, 1)
+    scores = nodes.select("node", F.lit(even_share).alias("score"))
     next_score = ((1 - damping) * even_share + damping * F.sum("inflow")).alias("score")
     for iteration in range(1, iterations + 1):
-        inflows = flows.join(scores, "item").selectExpr("other AS item", "share * score AS inflow")
+        if count <= MAX_BROADCAST_SCORES:
+            scores = F.broadcast(scores)
+        inflows = lookup(flows, scores, ["node"], "inner").selectExpr("target AS node", "share * score AS inflow")
         if pools:
-            paid_in = pools.join(scores, "item").groupBy("bit").agg(F.expr("sum(score / link_weight) AS inflow"))
-            inflows = inflows.union(pools.join(F.broadcast(paid_in), "bit").select("item", "inflow"))
-        scores = inflows.groupBy("item").agg(next_score)
+            paid_in = pools.join(scores, "node").groupBy("bit").agg(F.expr("sum(score / link_weight) AS inflow"))
+            inflows = inflows.union(pools.join(F.broadcast(paid_in), "bit").select("node", "inflow"))
+        scores = inflows.groupBy("node").agg(next_score)
         if pools or iteration % ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
     return scores

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import lookup
+from orderlake.operators.joins import broadcast_if_small, lookup
 
 
 def keep_first(
@@ -28,4 +28,4 @@ def discarded_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         .where("_copies > 1")
         .drop("_copies")
     )
-    return lookup(rows, survivors, keys, "inner").where("row_seq <> kept_row_seq")
+    return lookup(rows, broadcast_if_small(survivors), keys, "inner").where("row_seq <> kept_row_seq")

@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType
 
 from orderlake.session import materialize
 
@@ -35,7 +36,9 @@ def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     the size of those rows, and would shuffle them all before finding out that it need not have.
     """
     table = materialize(table)
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    variable = [field.name for field in table.schema if not isinstance(field.dataType, NumericType | DateType)]
+    row_bytes = 8 * len(table.columns) + F.octet_length(F.struct(*variable).cast("string"))
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(table) if size <= limit_bytes else table
 
 

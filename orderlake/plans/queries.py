@@ -205,7 +205,8 @@ def history_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     history = DatedTable(spark, new_workspace(spark, "trade-desk-history"))
     trade_desk_files(Landing(spark, sf_dir)).store(history)
     text_columns = ", ".join(f"{name} string" for name in TRADE_DESK_COLUMNS)
-    return history.read_like(small_table(spark, [], f"batch_date date, file_name string, record_no long, {text_columns}"))
+    layout = small_table(spark, [], f"batch_date date, file_name string, record_no long, {text_columns}")
+    return history.read_like(layout)
 
 
 def mart_csv_export(spark: SparkSession, sf_dir: str) -> DataFrame:

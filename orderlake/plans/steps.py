@@ -16,7 +16,6 @@ from orderlake.plans.gold import Gold
 from orderlake.plans.lake import Lake
 from orderlake.plans.queries import trade_desk_files
 from orderlake.plans.star import LandingStar, fact_attributes
-from orderlake.schemas import ORDER_COLUMNS
 from orderlake.session import new_workspace
 from orderlake.sources.dated_table import DatedTable
 from orderlake.sources.landing import Landing
@@ -152,7 +151,7 @@ def union_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The shop's and the trade desk's raw orders in one table, matched by column name, repeats included."""
     landing = Landing(spark, sf_dir)
     records = trade_desk_files(landing).read().where("corrupt_record IS NULL")
-    return union_by_name([landing.raw("orders"), records.select("batch_date", "file_name", "record_no", *ORDER_COLUMNS)])
+    return union_by_name([landing.raw("orders"), records.drop("shape", "corrupt_record")])
 
 
 def _order_text(spark: SparkSession, folder: str) -> DataFrame:

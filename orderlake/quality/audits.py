@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Mapping
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,11 @@ from orderlake.config import DEFAULT_RULES, CleaningRules
 from orderlake.functions.money import amounts_as_doubles
 from orderlake.functions.text import unless_missing
 from orderlake.operators.dedupe import discarded_copies
-from orderlake.operators.joins import lookup, union_by_name
+from orderlake.operators.joins import broadcast_if_small, lookup, union_by_name
 from orderlake.plans import cleaning
 from orderlake.plans.marts import revenue, units
 from orderlake.schemas import ID_COLUMN, ORDER_COLUMNS, SOURCE_COLUMNS, UNKNOWN
-from orderlake.session import small_table
+from orderlake.session import in_parallel, small_table
 
 
 def audit_row_counts(raw: DataFrame, table: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -63,18 +64,24 @@ def quarantine_orders(raw_orders: DataFrame, rules: CleaningRules = DEFAULT_RULE
     """Every raw order that cleaning drops, as delivered, with the reason and the copy kept in its place."""
     key = ["batch_date", "order_key"]
     judged = with_rejection_reason(raw_orders, rules).withColumn("order_key", unless_missing("order_id"))
-    kept = judged.where("reason IS NULL").groupBy(*key).agg(F.min("row_seq").alias("kept_row_seq"))
-    dropped = lookup(judged, kept, key).where("row_seq IS DISTINCT FROM kept_row_seq")
-    return dropped.fillna({"reason": "duplicate"}).drop("order_key")
+    # Only ids that come more than once can have a copy kept in place of a dropped row, and they are few.
+    repeated = (
+        judged.groupBy(*key)
+        .agg(F.count("*").alias("copies"), F.expr("min(row_seq) FILTER (WHERE reason IS NULL) AS kept_row_seq"))
+        .where("copies > 1")
+    )
+    dropped = lookup(judged, broadcast_if_small(repeated), key).where("reason IS NOT NULL OR row_seq <> kept_row_seq")
+    return dropped.fillna({"reason": "duplicate"}).drop("order_key", "copies")
 
 
 def conflicting_copies(raw: DataFrame, table: str) -> DataFrame:
     """The ids whose copies within one drop disagree, and the columns in which they do."""
     key = ID_COLUMN[table]
     others = sorted(set(SOURCE_COLUMNS[table]) - {key})
+    rows = cleaning.missing_as_null(raw, table).dropna(subset=[key])
+    repeated = rows.groupBy("batch_date", key).count().where("count > 1")
     variants = (
-        cleaning.missing_as_null(raw, table)
-        .dropna(subset=[key])
+        lookup(rows, broadcast_if_small(repeated), ["batch_date", key], "left_semi")
         .groupBy("batch_date", F.col(key).alias("record_id"), *others)
         .agg(F.count("*").alias("copies"), F.min("row_seq").alias("first_row_seq"))
     )
@@ -99,25 +106,25 @@ def dedupe_losses(raw_dimensions: Mapping[str, DataFrame], rule_sets: Mapping[st
 
     Rule sets that share a key list share its deduplication.
     """
+    users = defaultdict(list)
+    for dimension, (name, rules) in product(raw_dimensions, rule_sets.items()):
+        if keys := rules.dedupe_on(dimension):
+            users[dimension, keys].append(name)
+
+    def losses(key_list: tuple[str, tuple[str, ...]]) -> DataFrame:
+        dimension, keys = key_list
+        rows = cleaning.standardize(raw_dimensions[dimension], dimension)
+        return discarded_copies(rows, ["batch_date", *keys]).select(
+            F.explode(F.lit(users[key_list])).alias("rule_set"),
+            F.lit(dimension).alias("table_name"),
+            "row_seq",
+            "batch_date",
+            "kept_row_seq",
+        )
+
     spark = next(iter(raw_dimensions.values())).sparkSession
-    losses = [small_table(spark, [], "rule_set string, table_name string, row_seq long, batch_date date, kept_row_seq long")]
-    for dimension, raw in raw_dimensions.items():
-        names_by_keys = defaultdict(list)
-        for name, rules in rule_sets.items():
-            names_by_keys[rules.dedupe_on(dimension)].append(name)
-        rows = cleaning.standardize(raw, dimension)
-        losses += [
-            discarded_copies(rows, ["batch_date", *keys]).select(
-                F.explode(F.lit(names)).alias("rule_set"),
-                F.lit(dimension).alias("table_name"),
-                "row_seq",
-                "batch_date",
-                "kept_row_seq",
-            )
-            for keys, names in names_by_keys.items()
-            if keys
-        ]
-    return union_by_name(losses)
+    schema = "rule_set string, table_name string, row_seq long, batch_date date, kept_row_seq long"
+    return union_by_name([small_table(spark, [], schema), *in_parallel(spark, losses, users)])
 
 
 def compare_rule_sets(raw_orders: DataFrame, rule_sets: Mapping[str, CleaningRules]) -> DataFrame:

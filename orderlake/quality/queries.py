@@ -12,7 +12,7 @@ from orderlake.quality import audits, integrity, monitors
 from orderlake.quality.checks import SOURCE_CHECKS, run_checks
 from orderlake.quality.gate import gate_report, parse_report
 from orderlake.schemas import DIMENSIONS
-from orderlake.session import new_workspace
+from orderlake.session import in_parallel, new_workspace
 from orderlake.sources.dated_table import DatedTable
 from orderlake.sources.landing import Landing
 from orderlake.sources.order_files import stored_headers
@@ -82,7 +82,8 @@ def order_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
 def duplicate_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ids whose copies within one file disagree, where keeping the first row loses information."""
     raw_tables = Landing(spark, sf_dir).raw_tables()
-    return union_by_name(audits.conflicting_copies(raw, table) for table, raw in raw_tables.items())
+    conflicts = in_parallel(spark, lambda table: audits.conflicting_copies(raw_tables[table], table), raw_tables)
+    return union_by_name(conflicts)
 
 
 def cross_batch_resends(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 -- uses: raw_batches
 WITH days AS (
-    SELECT unnest(generate_series(min(batch_date), max(batch_date), INTERVAL 1 DAY))::DATE AS batch_date FROM raw_batches
+    SELECT unnest(generate_series(min(batch_date), max(batch_date), INTERVAL 1 DAY))::DATE AS batch_date
+    FROM raw_batches
 ), volumes AS (
     SELECT table_name, batch_date, coalesce(raw_rows, 0) AS row_count,
            (SELECT median(b.raw_rows) FROM raw_batches b

@@ -3,11 +3,12 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import order_day, week_of
 from orderlake.functions.money import ratio
+from orderlake.functions.text import quoted
 from orderlake.operators.dedupe import keep_first
 from orderlake.plans.cleaning import has_values, missing_as_null
 from orderlake.session import materialize
@@ -20,6 +21,12 @@ QUANTILE_ACCURACY = 2000
 TRACKED_IDS = 6000
 
 
+def frequent_values(name: str, count: int) -> Column:
+    """An aggregate: about the ``count`` most frequent non-null values of a column, with estimated counts."""
+    column = quoted(name)
+    return F.expr(f"approx_top_k({column}, {count}, {max(count, TRACKED_IDS)}) FILTER (WHERE {column} IS NOT NULL)")
+
+
 def daily_distinct_sketches(sales: DataFrame) -> DataFrame:
     """One mergeable summary of buyers and orders per batch date and category."""
     return sales.where(has_values(["category"])).groupBy("batch_date", "category").agg(
@@ -64,12 +71,11 @@ def heavy_hitters(
 
     With the default share, every id above 0.5% is reported and none below 0.4%.
     """
-    most = math.ceil(1 / min_share) * 2
     summaries = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.count(name).alias("total_rows"),
-            F.expr(f"approx_top_k({name}, {most}, {max(most, TRACKED_IDS)}) FILTER (WHERE {name} IS NOT NULL)").alias("top"),
+            frequent_values(name, 2 * math.ceil(1 / min_share)).alias("top"),
         )
         for name in columns
     ]

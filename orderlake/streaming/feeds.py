@@ -1,6 +1,7 @@
 """Folders into which raw files arrive, and replaying a stored table through one."""
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ class Feed:
         """The arriving rows. CSV is read as text, and only ``row_seq`` and ``batch_date`` are then typed."""
         self.folder.create()
         declared = text_schema(self.schema.names) if self.file_format == "csv" else self.schema
-        reader = self.spark.readStream.schema(declared).options(**self._options, enforceSchema=False)
-        rows = reader.load(self.folder.path, self.file_format)
+        reader = self.spark.readStream.options(**self._options, enforceSchema=False, recursiveFileLookup=True)
+        rows = reader.load(self.folder.path, self.file_format, declared)
         return rows.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in self.schema[:2]})
 
     def deliver(self, rows: DataFrame) -> None:
@@ -34,6 +35,26 @@ class Feed:
         writer = rows.select(*self.schema.names).write.options(**self._options)
         writer.save(self.folder.path, self.file_format, mode="append")
 
+    def replay(self, raw: DataFrame, increments: int = 3, newest_first: bool = False) -> Iterator[int]:
+        """Let stored raw rows arrive again, one increment at each step of the iterator.
+
+        The increments follow the order of delivery, and each ends in the middle of a batch date.
+        """
+        middles = sorted(raw.groupBy("batch_date").agg(F.expr("min(row_seq) div 2 + max(row_seq) div 2")).collect())
+        cuts = [middles[len(middles) * cut // increments] for cut in range(1, increments) if middles]
+        passed = [F.expr(f"int((batch_date, row_seq) > (DATE '{day}', {row_seq}L))") for day, row_seq in cuts]
+        staging = self.folder.staging_name()
+        (
+            raw.select(*self.schema.names, sum(passed, F.lit(0)).alias("increment"))
+            .hint("rebalance", "batch_date")
+            .write.options(**self._options)
+            .save(self.folder / staging, self.file_format, partitionBy="increment")
+        )
+        for number in sorted(range(increments), reverse=newest_first):
+            if self.folder.holds(staged := f"{staging}/increment={number}"):
+                self.folder.move(staged, uuid.uuid4().hex)
+            yield number
+
 
 def checkpointed(rows: DataFrame, output: Folder) -> DataStreamWriter:
     """A writer whose progress is kept beside its output, so that the two move and restore together."""
@@ -51,27 +72,3 @@ def drain(*jobs: DataStreamWriter) -> None:
     finally:
         for query in running:
             query.stop()
-
-
-def increments(raw: DataFrame, count: int = 3) -> list[DataFrame]:
-    """Cut raw rows into ``count`` pieces in delivery order. The cuts fall in the middle of a batch date."""
-    middle = F.expr("min(row_seq) div 2 + max(row_seq) div 2")
-    days = sorted(raw.groupBy("batch_date").agg(middle).collect())
-    pieces = []
-    for cut in range(1, count):
-        if not days:
-            pieces.append(raw)
-            continue
-        day, row_seq = days[len(days) * cut // count]
-        arrived = F.expr(f"batch_date < DATE '{day}' OR (batch_date = DATE '{day}' AND row_seq <= {row_seq})")
-        pieces.append(raw.where(arrived))
-        raw = raw.where(~arrived)
-    return [*pieces, raw]
-
-
-def replay(feed: Feed, pieces: Iterable[DataFrame], *jobs: DataStreamWriter) -> None:
-    """Deliver the pieces one by one. After each, restart the jobs in the given order and let them catch up."""
-    for piece in pieces:
-        feed.deliver(piece)
-        for job in jobs:
-            drain(job)

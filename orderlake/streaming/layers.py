@@ -1,11 +1,12 @@
 """Streams that fill Bronze and Silver."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from orderlake.config import DEFAULT_RULES, CleaningRules
 from orderlake.functions.dates import in_batches
@@ -14,6 +15,7 @@ from orderlake.plans.cleaning import ORDER_KEY, clean_dimension, clean_orders
 from orderlake.plans.star import enrich
 from orderlake.quality.audits import with_rejection_reason
 from orderlake.schemas import CLEAN_ORDER_SCHEMA, FACT_ATTRIBUTES, raw_schema
+from orderlake.session import side_by_side
 from orderlake.sources.files import Folder
 from orderlake.sources.landing import dates_in
 from orderlake.sources.releases import ReleasedTable
@@ -47,8 +49,7 @@ class FactLog:
     ) -> None:
         self.snapshots = snapshots or {}
         self.rules = rules
-        attributes = [f"{name} string" for dimension in self.snapshots for name in FACT_ATTRIBUTES[dimension]]
-        self.log = IncrementLog(spark, path, ", ".join([CLEAN_ORDER_SCHEMA, *attributes]))
+        self.log = IncrementLog(spark, path, _fact_schema(self.snapshots))
 
     def writer(self, feed: Feed) -> DataStreamWriter:
         """The job that fills the log from a feed of raw orders."""
@@ -74,19 +75,29 @@ class StreamedFacts:
 
     def writer(self, feed: Feed) -> DataStreamWriter:
         """The job that fills the fact and the quarantine from a feed of raw orders."""
+        self.table.create(StructType.fromDDL(f"row_seq long, {_fact_schema(self.snapshots)}"))
         return checkpointed(feed.stream(), self.table.folder).foreachBatch(self.add)
 
     def add(self, raw: DataFrame, increment: int) -> None:
         """Upsert one micro-batch into the batch dates that it has rows for. Doing so twice changes nothing."""
-        self.quarantine.append(with_rejection_reason(raw, self.rules).dropna(subset=["reason"]), increment)
+        rejected = with_rejection_reason(raw, self.rules).dropna(subset=["reason"])
         facts = _enrich_dates(clean_orders(raw, self.rules), self.snapshots, dates_in(raw), self.rules)
-        self.table.merge(facts, lambda stored, new: keep_first(stored.unionByName(new), ORDER_KEY))
+        side_by_side(
+            raw.sparkSession,
+            lambda: self.quarantine.append(rejected, increment),
+            lambda: self.table.merge(facts, lambda stored, new: keep_first(stored.unionByName(new), ORDER_KEY)),
+        )
 
     def read(self) -> DataFrame:
         """The stored fact rows."""
         return self.table.read().drop("row_seq")
 
 
+def _fact_schema(dimensions: Iterable[str]) -> str:
+    attributes = [f"{name} string" for dimension in dimensions for name in FACT_ATTRIBUTES[dimension]]
+    return ", ".join([CLEAN_ORDER_SCHEMA, *attributes])
+
+
 def _enrich_dates(
     orders: DataFrame, snapshots: Mapping[str, DataFrame], dates: Sequence[date], rules: CleaningRules
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from orderlake.session import new_workspace
 from orderlake.sources.landing import Landing
 from orderlake.streaming.aggregates import LiveTable, fault_counts, running_mart, sliding_revenue
 from orderlake.streaming.events import LateOrderRouter, StatusChanges
-from orderlake.streaming.feeds import Feed, drain, increments, replay
+from orderlake.streaming.feeds import Feed, drain
 from orderlake.streaming.layers import FactLog, StreamedFacts, bronze_writer
 from orderlake.streaming.waiting import WaitingOrders
 
@@ -26,7 +26,8 @@ CUSTOMER_BUCKETS = 8
 def stream_bronze_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land arriving CSV files of orders in Bronze, each exactly once, across stops and restarts."""
     feed, bronze = _feed(spark, "orders", "csv"), new_workspace(spark, "bronze-orders")
-    replay(feed, increments(Landing(spark, sf_dir).raw("orders")), bronze_writer(feed, bronze))
+    for _ in feed.replay(Landing(spark, sf_dir).raw("orders")):
+        drain(bronze_writer(feed, bronze))
     stored = spark.read.schema(f"{feed.schema.toDDL()}, source_file string").parquet(bronze)
     return stored.select(*feed.schema.names, "source_file")
 
@@ -35,7 +36,8 @@ def stream_silver_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean, deduplicate and enrich orders into a stored fact as they arrive, here newest increment first."""
     landing, feed = Landing(spark, sf_dir), _feed(spark, "orders")
     silver = StreamedFacts(spark, new_workspace(spark, "silver"), landing.raw_tables(*DIMENSIONS))
-    replay(feed, reversed(increments(landing.raw("orders"))), silver.writer(feed))
+    for _ in feed.replay(landing.raw("orders"), newest_first=True):
+        drain(silver.writer(feed))
     return silver.read()
 
 
@@ -62,7 +64,9 @@ def stream_quality_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Running fault counts and an alert for each batch date of the arriving orders."""
     feed = _feed(spark, "orders")
     counts = LiveTable(spark, new_workspace(spark, "fault-counts"), ["batch_date"], F.year("batch_date"))
-    replay(feed, increments(Landing(spark, sf_dir).raw("orders")), counts.writer(fault_counts(feed.stream())))
+    job = counts.writer(fault_counts(feed.stream()))
+    for _ in feed.replay(Landing(spark, sf_dir).raw("orders")):
+        drain(job)
     return counts.read()
 
 
@@ -84,11 +88,11 @@ def stream_orders_await_customers(spark: SparkSession, sf_dir: str) -> DataFrame
     """Join two feeds that take turns in running ahead, letting an order wait three days for its customer."""
     landing, join = Landing(spark, sf_dir), WaitingOrders(spark, new_workspace(spark, "waiting-orders"))
     feeds = {table: _feed(spark, table) for table in ("orders", "customers")}
-    pieces = {table: iter(increments(landing.raw(table))) for table in feeds}
+    replays = {table: feed.replay(landing.raw(table)) for table, feed in feeds.items()}
     job = join.writer(feeds["orders"], feeds["customers"])
     for arrivals in (["orders", "orders", "customers"], ["customers", "customers"], ["orders"]):
         for table in arrivals:
-            feeds[table].deliver(next(pieces[table]))
+            next(replays[table])
         drain(job)
     join.finish()
     return join.settled.read()
@@ -101,10 +105,13 @@ def _feed(spark: SparkSession, table: str, file_format: str = "parquet") -> Feed
 def _follow_facts(
     landing: Landing, dimensions: Sequence[str], followers: Callable[[DataFrame], list[DataStreamWriter]]
 ) -> None:
-    """Replay the orders into a Silver fact log, and keep the jobs that follow the log caught up."""
+    """Replay the orders into a Silver fact log, while the jobs that follow the log run one increment behind."""
     spark, feed = landing.spark, _feed(landing.spark, "orders")
     facts = FactLog(spark, new_workspace(spark, "fact-log"), {name: landing.raw(name) for name in dimensions})
-    replay(feed, increments(landing.raw("orders")), facts.writer(feed), *followers(facts.log.stream()))
+    downstream = followers(facts.log.stream())
+    for _ in feed.replay(landing.raw("orders")):
+        drain(facts.writer(feed), *downstream)
+    drain(*downstream)
 
 
 def _live_mart(landing: Landing, mart: Mart, part: Column) -> DataFrame:

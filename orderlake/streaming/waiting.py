@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from orderlake.functions.dates import in_batches
 from orderlake.operators.joins import lookup, union_by_name
 from orderlake.plans.cleaning import clean_dimension
+from orderlake.session import side_by_side
 from orderlake.sources.landing import dates_in
 from orderlake.streaming.feeds import Feed, checkpointed
 from orderlake.streaming.layers import FactLog
@@ -54,11 +55,11 @@ class WaitingOrders:
         self.settled.append(self._unsettled(waiting), _END_OF_FEEDS)
 
     def _add(self, rows: DataFrame, increment: int) -> None:
-        self.orders.add(rows.where("is_order"), increment)
-        listed = rows.where("NOT is_order")
-        snapshots = clean_dimension(listed, "customers")
-        self.customers.append(self.customers.unseen(snapshots, "customer_id", dates_in(listed)), increment)
-
+        side_by_side(
+            rows.sparkSession,
+            lambda: self.orders.add(rows.where("is_order"), increment),
+            lambda: self._add_customers(rows.where("NOT is_order"), increment),
+        )
         orders, customers = self.orders.log.contents(), self.customers.contents()
         newest_before = max((day for number, day in customers if number < increment), default=None)
         newest = max((day for _, day in customers), default=None)
@@ -67,6 +68,10 @@ class WaitingOrders:
         keeps_waiting = F.isnull("wait_days") & in_batches(self._still_open(dates, newest))
         self.settled.append(self._unsettled(dates).where(~keeps_waiting), increment)
 
+    def _add_customers(self, raw: DataFrame, increment: int) -> None:
+        first_copies = self.customers.unseen(clean_dimension(raw, "customers"), "customer_id", dates_in(raw))
+        self.customers.append(first_copies, increment)
+
     def _still_open(self, order_dates: Iterable[date], newest_snapshot: date | None) -> list[date]:
         """The order dates for which a customer may yet arrive; the newest snapshot may be incomplete."""
         return sorted({

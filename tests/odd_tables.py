@@ -19,10 +19,10 @@ NAMES = [
     "Ana Lind", "ana lind ", "Ana Linde", "Anna Lind", "Ana Lénd", "Aa Lind", "A", "B", "AB", "😀b", "ERASED", " ",
     'Bo "B" Ek, jr', "two\nlines", "cr\rlf\r\nend", "back\\slash\\", '\\"', '""', "#hash", "x" * 700, "x" * 699 + "y",
 ]
-CITIES = ["Oslo", "Oslo", "OSLO", " Oslo ", "Öre, Upper", "\t", "UNKNOWN", "unknown", " NA "]
-EMAILS = [f"user{number}@shop.example" for number in range(60)] + [" USER1@SHOP.EXAMPLE　", "É@shop.example", " "]
+CITIES = ["Oslo", "Oslo", "OSLO", " Oslo\u00a0", "Öre, Upper", "\t", "UNKNOWN", "unknown", " NA "]
+EMAILS = [f"user{number}@shop.example" for number in range(60)] + [" USER1@SHOP.EXAMPLE\u3000", "É@shop.example", " "]
 CATEGORIES = ["Tools"] * 8 + ["Bed, Bath", "Bed, Bath", "tools", "Tools "]
-QUANTITIES = ["1.0"] * 12 + ["2", "2.0", " 2 ", "+3", "1e1", "1.5", "4.", "-1.0", "-2", "-1"]
+QUANTITIES = ["1.0"] * 12 + ["2", "2.0", " 2\u2003", "+3", "1e1", "1.5", "4.", "-1.0", "-2", "-1"]
 BAD_QUANTITIES = ["0", ".5", "0.9999", "two", "1d", "inf", "Infinity", "1e999", "0x10", "٣", "1,5", " ", "1 2"]
 PRICES = ["10.0", "10.25", "9.99", "10.5", "11", " 10.1 ", "1e1"] * 3 + ["0", "-4.5", "1999.99", "0.000001"]
 BAD_PRICES = ["free", "$1", "1.2.3", "1f", " NA", "-"]
@@ -41,7 +41,7 @@ HEADERS = [
     ",,",
 ]
 LINES = [
-    "", "  ", "　", "a", "a,b,c", "a,b,c,d", "a,b,c,", ",,,,,,", "a,b,c,d,e,f,g", "a,b,c,d,e,f,g,", "NA, b ,é,\\",
+    "", "  ", "\u3000", "a", "a,b,c", "a,b,c,d", "a,b,c,", ",,,,,,", "a,b,c,d,e,f,g", "a,b,c,d,e,f,g,", "NA, b ,é,\\",
     '"a,1","b""2",""', '"a"x,b', 'a,"open', 'a"b,c"', '"""",""""""', ' "a,b"', 'a,"b\\",c', '"' + 'x""' * 4000 + '",b',
 ]
 FILE_NAMES = ["orders-0.csv", "_hidden.csv", "a b/ü=%+.csv", ""]

@@ -19,7 +19,7 @@ def read_all(spark, reader, texts):
 
 
 def test_numbers_are_read_strictly(spark):
-    good = {"2": 2.0, "+3": 3.0, ".5": 0.5, "4.": 4.0, "1e1": 10.0, " -2.5\n": -2.5, "1" + "0" * 30: 1e30}
+    good = {"2": 2.0, "+3": 3.0, ".5": 0.5, "4.": 4.0, "1e1": 10.0, "\u00a0-2.5\n": -2.5, "1" + "0" * 30: 1e30}
     junk = dict.fromkeys(["two", "1d", "NaN", "inf", "1e999", "0x10", "1,5", "٣", ".", "-", "1e", ""])
     assert read_all(spark, number, [*good, *junk]) == good | junk
 
@@ -101,17 +101,18 @@ def test_rules_are_settings(spark):
 
 
 def test_typed_and_extra_columns_are_accepted(spark):
-    raw = raw_rows(spark, "orders", {}).withColumns({"quantity": F.lit(3), "unit_price": F.lit(2.5), "note": F.lit("x")})
+    columns = {"quantity": F.lit(3), "unit_price": F.lit(2.5), "note": F.lit("x")}
+    raw = raw_rows(spark, "orders", {}).withColumns(columns)
     assert clean_orders(raw).select("line_total", "note").first() == (7.5, "x")
 
 
 def test_customers_are_standardised_and_deduplicated(spark):
     raw = raw_rows(
         spark, "customers",
-        {"customer_id": "007", "email": " ÅSA@SHOP.EXAMPLE　", "city": "NA"},
+        {"customer_id": "007", "email": " ÅSA@SHOP.EXAMPLE\u3000", "city": "NA"},
         {"customer_id": "007", "city": "Bergen"},
         {"customer_id": "8", "email": None, "city": " \t"},
-        {"customer_id": None, "city": " Oslo\x1f"},
+        {"customer_id": None, "city": "\u00a0Oslo\x1f"},
         {"customer_id": "NULL", "city": "Bergen"},
     )
     assert clean_dimension(raw, "customers").orderBy("row_seq").select("customer_id", "email", "city").collect() == [
@@ -120,6 +121,6 @@ def test_customers_are_standardised_and_deduplicated(spark):
 
 
 def test_products_keep_their_case_and_category(spark):
-    raw = raw_rows(spark, "products", {"product_name": " Big  Pan ", "category": " x", "unit_price": "free"}, {})
+    raw = raw_rows(spark, "products", {"product_name": "\u2003Big  Pan ", "category": " x", "unit_price": "free"}, {})
     cleaned = clean_dimension(raw, "products").select("product_name", "category", "unit_price")
     assert cleaned.collect() == [("Big  Pan", " x", None)]

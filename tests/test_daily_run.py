@@ -45,7 +45,8 @@ def test_one_day_reaches_every_layer(spark, tmp_path):
     assert report.bronze_rows == {"orders": {DAY_1: 3}, "customers": {DAY_1: 1}, "products": {DAY_1: 1}}
     assert [mart.rows for mart in report.marts] == [1, 1, 1]
     assert all(set(table.read().columns) > LINEAGE for table in (*lake.bronze.values(), *lake.silver.values()))
-    assert lake.facts.read().select("note", "_source_file", "_batch_date").first() == ("extra", "orders.csv", str(DAY_1))
+    fact = lake.facts.read().select("note", "_source_file", "_batch_date").first()
+    assert fact == ("extra", "orders.csv", str(DAY_1))
     assert spark.sql("SELECT lifetime_revenue FROM customer_lifetime_value").first()[0] == 20.0
     (copy,) = Path(lake.gold.location("daily_sales_summary", "csv")).glob("*.csv")
     assert list(csv.reader(copy.read_text().splitlines())) == [
@@ -124,7 +125,8 @@ def test_a_run_stopped_between_silver_writes_is_finished_by_the_next(spark, lake
     daily_run.run_batches(lake, DAY_1)
     ingest(lake, DAY_2)
     publish_until_fact(lake, DAY_2)
-    assert (lake.silver["dim_customers"].dates(), lake.facts.dates(), revenue(lake)) == ([DAY_1, DAY_2], [DAY_1], [20.0])
+    assert lake.silver["dim_customers"].dates() == [DAY_1, DAY_2]
+    assert (lake.facts.dates(), revenue(lake)) == ([DAY_1], [20.0])
 
     daily_run.catch_up(Lake(spark, tmp_path, lake.settings), [DAY_1, DAY_2])
     assert [table.read().count() for table in lake.silver.values()] == [2, 2, 2]

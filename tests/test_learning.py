@@ -120,8 +120,9 @@ def test_the_demand_forecast_beats_last_week(spark, medium_tables):
     days = frame(queries.product_demand_forecast(spark, medium_tables))
     known = set(history.product_id.dropna())
     assert len(days) == 7 * len(known)
-    assert days.actual_units.sum() == sales[sales.days_ahead.between(1, 7) & sales.product_id.isin(known)].quantity.sum()
-    assert days.baseline_units.sum() == history[history.days_ahead.between(-6, 0)].dropna(subset="product_id").quantity.sum()
+    sales, history = sales[sales.product_id.isin(known)], history[history.product_id.isin(known)]
+    assert days.actual_units.sum() == sales[sales.days_ahead.between(1, 7)].quantity.sum()
+    assert days.baseline_units.sum() == history[history.days_ahead.between(-6, 0)].quantity.sum()
     errors = days[["forecast_units", "baseline_units"]].sub(days.actual_units, axis=0).abs().sum()
     assert errors.forecast_units <= 0.95 * errors.baseline_units
 
@@ -152,7 +153,8 @@ def test_recommendations_beat_best_sellers(spark, large_tables):
 
 def test_a_buyer_of_nearly_everything_gets_what_is_left(spark):
     purchases = [("all", number) for number in range(15)] + [("most", number) for number in range(13)] + [("one", 0)]
-    sales = small_table(spark, purchases, "customer_id string, product_id int").selectExpr("*", "current_date AS order_ts")
+    sales = small_table(spark, purchases, "customer_id string, product_id int")
+    sales = sales.selectExpr("*", "TIMESTAMP_NTZ '2026-03-02 09:30:00' AS order_ts")
     advice = frame(recommend(sales)).sort_values("position").groupby("customer_id")
     assert advice.product_id.agg(list).to_dict() == {"most": [13, 14], "one": list(range(1, 11))}
     assert advice.position.agg(list)["one"] == list(range(1, 11))

@@ -19,7 +19,8 @@ def test_each_mart_leaves_out_its_own_unknowns(spark):
     sold = sales(spark, [{"product_id": "unlisted"}, {"order_id": "O2", "customer_id": "unlisted", "quantity": "5"}])
     assert values(sold, "city", "order_id") == ["Oslo", None]
     assert values(CUSTOMER_VALUE.build(sold), "lifetime_revenue") == [20.0]
-    assert values(DAILY_SALES.build(sold), "total_revenue") == values(TOP_PRODUCTS.build(sold), "total_revenue") == [50.0]
+    assert values(DAILY_SALES.build(sold), "total_revenue") == [50.0]
+    assert values(TOP_PRODUCTS.build(sold), "total_revenue") == [50.0]
 
 
 def test_a_null_product_id_matches_the_null_product(spark):

@@ -27,7 +27,7 @@ def skewed(spark, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     dice = random.Random(1)
     groups = ["hot"] * 20 + [None] * 10 + list("abcdefghijklmnopqrst")
-    rows = [(dice.choice(groups), place, dice.randrange(-9, 40), place if place % 53 == 0 else None) for place in range(500)]
+    rows = [(dice.choice(groups), place, dice.randrange(-9, 40), None if place % 53 else place) for place in range(500)]
     return small_table(spark, rows, "key string, place int, amount int, rare int")
 
 
@@ -41,7 +41,8 @@ def baskets(monkeypatch):
 
 
 def as_items(spark, baskets):
-    return small_table(spark, [(number, item) for number, held in enumerate(baskets) for item in held], "basket int, item int")
+    items = [(number, item) for number, held in enumerate(baskets) for item in held]
+    return small_table(spark, items, "basket int, item int")
 
 
 def plain_page_rank(baskets, iterations):
@@ -109,7 +110,7 @@ def test_every_pair_one_edit_apart_is_found(spark, monkeypatch, max_segments):
 
 @pytest.mark.parametrize("min_baskets", [1, 4])
 def test_frequent_sets_count_the_baskets_set_aside(spark, baskets, min_baskets):
-    counts = Counter(subset for basket in baskets for size in (2, 3, 4) for subset in combinations(sorted(basket), size))
+    counts = Counter(subset for held in baskets for size in (2, 3, 4) for subset in combinations(sorted(held), size))
     expected = [(list(subset), count) for subset, count in counts.items() if count >= min_baskets]
     assert_same_rows(frequent_itemsets(as_items(spark, baskets), min_baskets, max_size=4), expected)
 

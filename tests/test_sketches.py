@@ -93,7 +93,8 @@ def test_the_audit_sample_is_complete_fair_and_repeatable(spark, medium_tables):
     for order in exact("clean_orders", medium_tables):
         strata[order["batch_date"], order["status"]].append(order["order_id"])
     sample = queries.stratified_audit_sample(spark, medium_tables).collect()
-    assert Counter((row.batch_date, row.status) for row in sample) == {key: min(50, len(ids)) for key, ids in strata.items()}
+    drawn = Counter((row.batch_date, row.status) for row in sample)
+    assert drawn == {key: min(50, len(ids)) for key, ids in strata.items()}
     assert sum(row.weight for row in sample) == pytest.approx(sum(map(len, strata.values())))
 
     middles = {key: sorted(ids)[len(ids) // 2] for key, ids in strata.items()}

@@ -19,7 +19,7 @@ from tests.comparison import assert_same_rows, records
 def awkward_texts(count):
     """Made-up values from the characters that CSV readers trip over."""
     dice = random.Random(3)
-    return ["".join(dice.choices('a ,"\\\n\r\t#\'é😀 \x00﻿', k=dice.randrange(1, 7))) for _ in range(count)]
+    return ["".join(dice.choices('a ,"\\\n\r\t#\'é😀\u2028\x00\ufeff', k=dice.randrange(1, 7))) for _ in range(count)]
 
 
 def write_file(path, text):
@@ -30,7 +30,8 @@ def write_file(path, text):
 def test_drops_round_trip_any_text_in_order(spark, tmp_path):
     names = awkward_texts(600)
     zone = DropZone(spark, tmp_path)
-    zone.write("customers", raw_rows(spark, "customers", *[{"customer_id": name, "signup_date": name} for name in names]))
+    first_and_last_column = [{"customer_id": name, "signup_date": name} for name in names]
+    zone.write("customers", raw_rows(spark, "customers", *first_and_last_column))
     read = zone.read("customers", [DAY_1])
     assert values(read, "customer_id", "row_seq") == values(read, "signup_date", "row_seq") == names
 
@@ -45,7 +46,7 @@ def test_file_order_survives_many_splits(spark, tmp_path, set_conf):
 
 def test_each_drop_is_read_by_its_own_header(spark, tmp_path):
     root = tmp_path / "a folder"
-    write_file(root / f"{DAY_1}/products.csv", "﻿category,product_id,colour\r\nTools,007,red\r\n\r\nGarden\r\n")
+    write_file(root / f"{DAY_1}/products.csv", "\ufeffcategory,product_id,colour\r\nTools,007,red\r\n\r\nGarden\r\n")
     write_file(root / f"{DAY_2}/products.csv", "product_id,category\nP2,Toys\nP3,Toys,surplus\n")
     read = DropZone(spark, root).read("products", [DAY_1, DAY_2])
     assert_same_rows(read.select("batch_date", "product_id", "category", "colour", "unit_price", "_corrupt_record"), [

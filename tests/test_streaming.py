@@ -10,7 +10,7 @@ from orderlake.plans.marts import CUSTOMER_VALUE
 from orderlake.sources.releases import ReleasedTable
 from orderlake.streaming.aggregates import LiveTable, running_mart
 from orderlake.streaming.events import StatusChanges
-from orderlake.streaming.feeds import Feed, drain, replay
+from orderlake.streaming.feeds import Feed, drain
 from orderlake.streaming.layers import FactLog, StreamedFacts
 from orderlake.streaming.logs import IncrementLog
 from orderlake.streaming.waiting import WaitingOrders
@@ -42,6 +42,12 @@ def crash_and_resume(monkeypatch):
     return run
 
 
+def process(feed, rows, *jobs):
+    feed.deliver(rows)
+    for job in jobs:
+        drain(job)
+
+
 def test_a_mart_is_current_after_each_increment_and_crash(spark, feed, tmp_path, crash_and_resume):
     facts = FactLog(spark, tmp_path / "facts", {"customers": raw_rows(spark, "customers", {}, {"batch_date": DAY_2})})
     mart = LiveTable(spark, tmp_path / "mart", CUSTOMER_VALUE.keys, F.lit(0))
@@ -49,7 +55,7 @@ def test_a_mart_is_current_after_each_increment_and_crash(spark, feed, tmp_path,
     late = {"batch_date": DAY_2, "order_id": "O2", "order_ts": "2025-01-01"}
     orders = raw_rows(spark, "orders", {}, {"quantity": "50"}, {"batch_date": DAY_2}, late)
 
-    replay(feed, [orders.where("row_seq = 0")], silver, gold)
+    process(feed, orders.where("row_seq = 0"), silver, gold)
     assert mart.read().first()[3:] == (20.0, 1, "2026-03-02", "2026-03-02")
 
     feed.deliver(orders.where("row_seq > 0"))
@@ -61,7 +67,7 @@ def test_a_mart_is_current_after_each_increment_and_crash(spark, feed, tmp_path,
 def test_an_earlier_copy_that_arrives_later_wins(spark, feed, tmp_path, crash_and_resume):
     silver = StreamedFacts(spark, tmp_path / "silver", {})
     orders = raw_rows(spark, "orders", {"quantity": "none"}, {"quantity": "3"}, {"quantity": "7"})
-    replay(feed, [orders.where("row_seq = 2")], silver.writer(feed))
+    process(feed, orders.where("row_seq = 2"), silver.writer(feed))
     assert values(silver.read(), "quantity") == [7.0]
 
     feed.deliver(orders.where("row_seq < 2"))
@@ -73,9 +79,10 @@ def test_an_earlier_copy_that_arrives_later_wins(spark, feed, tmp_path, crash_an
 def test_each_status_change_is_appended_once(spark, feed, tmp_path, crash_and_resume):
     orders, changes = FactLog(spark, tmp_path / "orders"), StatusChanges(spark, tmp_path / "changes")
     follower = changes.writer(orders.log.stream())
-    raw = raw_rows(spark, "orders", {}, {"batch_date": DAY_2, "status": "CANCELLED"}, {"batch_date": DAY_3, "quantity": "3"})
-    replay(feed, [raw.where("row_seq < 2")], orders.writer(feed), follower)
-    replay(feed, [raw.where("row_seq = 2")], orders.writer(feed))
+    resends = [{"batch_date": DAY_2, "status": "CANCELLED"}, {"batch_date": DAY_3, "quantity": "3"}]
+    raw = raw_rows(spark, "orders", {}, *resends)
+    process(feed, raw.where("row_seq < 2"), orders.writer(feed), follower)
+    process(feed, raw.where("row_seq = 2"), orders.writer(feed))
     crash_and_resume(follower, IncrementLog, "append")
     assert values(changes.events.read(), "revenue_change", "batch_date") == [-20.0, 30.0]
 
@@ -88,11 +95,11 @@ def test_orders_wait_only_as_long_as_their_customer_can_still_come(spark, feed,
         return join.settled.read().select("order_id", "wait_days")
 
     ids = [{"order_id": name, "customer_id": name} for name in ("prompt", "slow", "too late")]
-    replay(feed, [raw_rows(spark, "orders", *ids, {"order_id": "last", "batch_date": days[4]})], job)
+    process(feed, raw_rows(spark, "orders", *ids, {"order_id": "last", "batch_date": days[4]}), job)
     assert settled().isEmpty()
 
     listed = [{"customer_id": "prompt"}, {"customer_id": "prompt", "batch_date": days[3]}]
-    replay(customers, [raw_rows(spark, "customers", *listed)], job)
+    process(customers, raw_rows(spark, "customers", *listed), job)
     assert_same_rows(settled(), [("prompt", 0)])
 
     listed = [{"customer_id": "slow", "batch_date": days[3]}, {"customer_id": "too late", "batch_date": days[4]}]
