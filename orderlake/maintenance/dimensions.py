@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import BatchDates, batch_dates, date_array, in_batches
-from orderlake.operators.joins import as_of, lookup, union_by_name
+from orderlake.operators.joins import as_of
 from orderlake.plans.cleaning import has_values
-from orderlake.plans.star import fact_attributes
 from orderlake.schemas import FACT_ATTRIBUTES, ID_COLUMN
-from orderlake.session import materialize
 from orderlake.sources.releases import NULL_PART, ReleasedTable
 
 _CUSTOMER_ATTRIBUTES = ("customer_name", "email", "city")
@@ -104,17 +102,14 @@ def repair_facts(orders: DataFrame, dimensions: Mapping[str, DataFrame]) -> Data
     ``customer_snapshot`` and ``product_snapshot`` name the snapshots used. ``repaired`` marks the rows that
     needed another snapshot, whether or not one was found; all other rows are as in the ordinary fact.
     """
-    facts, repaired = orders, F.lit(False)
+    facts, repaired, added = orders, F.lit(False), {}
     for name, snapshots in dimensions.items():
-        key, source = ID_COLUMN[name], f"{name.removesuffix('s')}_snapshot"
-        same_day = fact_attributes(snapshots, name).withColumn(source, F.col("batch_date"))
-        facts = lookup(facts, same_day, ["batch_date", key])
-        repaired |= F.isnotnull(key) & F.isnull(source)
-    facts = materialize(facts.withColumn("repaired", repaired))
-
-    orphans = facts.where("repaired").select(*orders.columns, "repaired")
-    for name, snapshots in dimensions.items():
-        orphans = as_of(
-            orphans, snapshots, ID_COLUMN[name], FACT_ATTRIBUTES[name], day="batch_date", or_earliest=True
-        ).withColumnRenamed("snapshot_date", f"{name.removesuffix('s')}_snapshot")
-    return union_by_name([facts.where("NOT repaired"), orphans])
+        key, attributes, source = ID_COLUMN[name], FACT_ATTRIBUTES[name], f"{name.removesuffix('s')}_snapshot"
+        facts = as_of(facts, snapshots, key, attributes, day="batch_date", or_earliest=True)
+        facts = facts.withColumnRenamed("snapshot_date", source)
+        same_day = F.equal_null(source, "batch_date")
+        repaired |= F.isnotnull(key) & ~same_day
+        # A null id is never resolved. It only keeps its same-day match, in rows that stay as they were.
+        stands = F.isnotnull(key) | (same_day & ~F.col("repaired"))
+        added |= {column: F.when(stands, F.col(column)) for column in (*attributes, source)}
+    return facts.withColumn("repaired", repaired).withColumns(added)

@@ -71,7 +71,7 @@ def as_of(
     """Add ``attributes`` from the key's latest snapshot on or before ``day``, and its ``snapshot_date``.
 
     ``snapshots`` has one row per key and ``batch_date``. With ``or_earliest``, a row that predates all its
-    key's snapshots takes the first one. A null key matches nothing. Consecutive equal snapshots are folded
+    key's snapshots takes the first one. Null keys match each other. Consecutive equal snapshots are folded
     into one period first, so a row is compared with its key's few changes and not with every day.
     """
     history = Window.partitionBy(key).orderBy("batch_date")
@@ -79,8 +79,7 @@ def as_of(
     seen_before = F.lag("batch_date").over(history)
     continues = (F.datediff("batch_date", seen_before) == 1) & (values == F.lag(values).over(history))
     starts = (
-        snapshots.where(F.col(key).isNotNull())
-        .withColumns({
+        snapshots.withColumns({
             "_seen_before": seen_before,
             "_seen_last": F.max("batch_date").over(Window.partitionBy(key)),
             "_continues": continues,

@@ -24,11 +24,11 @@ class BloomTable:
         self.path = path
 
     def build(self, rows: DataFrame, key: str, expected_keys: int, bits_per_key: int = 13) -> None:
-        """Replace the filter by one that holds the keys of ``rows``."""
+        """Store a filter of the keys of ``rows``. The path must be new."""
         blocks = max(1, math.ceil(expected_keys * bits_per_key / _BLOCK_BITS))
         words = [F.bit_or(bit).alias(word) for word, bit in _bits(key).items()]
         filled = rows.groupBy(_block(key, blocks).alias("block")).agg(*words)
-        filled.withColumn("blocks", F.lit(blocks)).write.mode("overwrite").parquet(self.path)
+        filled.withColumn("blocks", F.lit(blocks)).write.parquet(self.path)
 
     def screen(self, rows: DataFrame, key: str) -> DataFrame:
         """Add ``maybe_seen``, which is false only for a key that the filter certainly lacks."""

@@ -1,11 +1,13 @@
 """Headed UTF-8 CSV that spreadsheets can open and that reads back without loss."""
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderlake.sources.file_order import with_file_order, with_record_numbers
+from orderlake.sources.files import Folder
 
 # Inner quotes are doubled, backslashes and NUL are ordinary, and outer white space belongs to the value.
 CSV_DIALECT = {
@@ -17,12 +19,18 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_EXPORT_FILE = re.compile(r"_SUCCESS|_temporary|part-.*\.csv")
+
 
 def export_csv(rows: DataFrame, folder: str, single_file: bool = False) -> None:
-    """Replace ``folder`` with the rows. If they are sorted, the files' names continue the sort.
+    """Write the rows in place of any earlier export. If they are sorted, the files' names continue the sort.
 
-    ``single_file`` sends every row through one task, so use it only for a result that a person will open.
+    A folder that holds anything else is refused. ``single_file`` sends every row through one task, so use it
+    only for a result that a person will open.
     """
+    strangers = [name for name in Folder(rows.sparkSession, folder).entries() if not _EXPORT_FILE.fullmatch(name)]
+    if strangers:
+        raise FileExistsError(f"{folder} is not an earlier export: it holds {strangers[0]}")
     (rows.coalesce(1) if single_file else rows).write.mode("overwrite").options(**CSV_DIALECT).csv(folder)
 
 

@@ -59,15 +59,15 @@ class DatedTable:
     def replace(self, rows: DataFrame, dates: BatchDates, rebalance: bool = True) -> None:
         """Make ``dates`` hold exactly their share of ``rows``, and leave every other date alone.
 
-        Rebalancing gives a small date one file and spreads a large one over many tasks. Turn it off when the
-        rows already arrive grouped by date.
+        Several dates are rebalanced, which gives a small date one file and spreads a large one over many tasks.
+        Turn that off when the rows already arrive grouped by date.
         """
         wanted = batch_dates(dates)
         if not wanted:
             return
         rows = rows.where(in_batches(wanted))
         seen = Observation()
-        grouped = rows.hint("rebalance", "batch_date") if rebalance else rows
+        grouped = rows.hint("rebalance", "batch_date") if rebalance and len(wanted) > 1 else rows
         (
             grouped.observe(seen, F.collect_set("batch_date").cast("array<string>").alias("dates"))
             .write.mode("overwrite")

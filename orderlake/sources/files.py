@@ -23,6 +23,12 @@ class Folder:
         """Make the folder if it is absent."""
         self._store.mkdirs(self._locate(""))
 
+    def entries(self) -> list[str]:
+        """The names in the folder; none if it is absent, and its own name if it is a file."""
+        folder = self._locate("")
+        listed = self._store.listStatus(folder) if self._store.exists(folder) else []
+        return [status.getPath().getName() for status in listed]
+
     def holds(self, pattern: str) -> bool:
         """Whether any file or folder matches a glob pattern."""
         return len(self._glob(pattern)) > 0

@@ -107,6 +107,14 @@ def test_exports_read_back_in_order_without_loss(spark, tmp_path, set_conf, sing
     assert_same_rows(read_export(spark, str(tmp_path), rows.schema), [(row[0], *row) for row in records(rows)])
 
 
+def test_an_export_replaces_nothing_but_an_export(spark, tmp_path):
+    write_file(tmp_path / "notes.txt", "keep")
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            export_csv(spark.range(1), str(target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_a_release_replaces_only_the_partitions_it_touches(spark, tmp_path):
     table, schema = ReleasedTable(spark, tmp_path, "part"), "key string, value int, part int"
     table.upsert(small_table(spark, [("a", 1, 1), (None, 1, 1), ("b", 1, None)], schema), ["key"])
