@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import order_day
 from orderlake.functions.money import amounts_as_doubles, exact, exact_sum, ratio
-from orderlake.operators.joins import as_of, lookup
+from orderlake.operators.joins import as_of, broadcast_if_small, lookup
 from orderlake.operators.ordered import with_running_totals
 from orderlake.operators.quartiles import fourfold_quartiles
 from orderlake.plans.cleaning import has_values
@@ -65,7 +65,7 @@ def value_outliers(sales: DataFrame, min_rows: int = 20, fence: int = 5) -> Data
     side = F.when(F.expr("4 * value - q3_x4") > allowed, "high").when(F.expr("q1_x4 - 4 * value") > allowed, "low")
     quartiles = {"q1": "q1_x4", "median_total": "q2_x4", "q3": "q3_x4"}
     return (
-        lookup(values, ranges, ["product_id"], "inner")
+        lookup(values, broadcast_if_small(ranges), ["product_id"], "inner")
         .select(
             "batch_date",
             "order_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import WEEK
 from orderlake.learning.models import LogisticModel, load_parameters
-from orderlake.operators.joins import lookup
+from orderlake.operators.joins import broadcast_if_small, lookup
 from orderlake.schemas import CANCELLED, COMPLETED
 from orderlake.session import materialize
 from orderlake.sources.releases import ReleasedTable
@@ -54,7 +54,7 @@ class CancellationModel:
             .groupBy("tracked", "value", "last_week")
             .agg(F.count("*").alias("orders"), F.count_if("cancelled").alias("cancellations"))
         )
-        earlier_records = _track_records(tallies.where("NOT last_week"), typical["share"])
+        earlier_records = broadcast_if_small(_track_records(tallies.where("NOT last_week"), typical["share"]))
         examples = _with_features(history.where("last_week"), earlier_records, typical["log_price"])
         model = LogisticModel.fit(examples, _FEATURES, "cancelled")
 

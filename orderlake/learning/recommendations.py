@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderlake.analytics.baskets import basket_items
 from orderlake.operators.itemsets import frequent_itemsets
-from orderlake.operators.joins import lookup, union_by_name
+from orderlake.operators.joins import broadcast_if_small, lookup, union_by_name
 from orderlake.operators.ordered import with_running_totals
 from orderlake.plans.cleaning import has_values
 from orderlake.session import materialize
@@ -23,7 +23,8 @@ def recommend(sales: DataFrame, count: int = 10, min_baskets: int = 3, min_confi
     """
     sales = materialize(sales.where(has_values(["product_id"])).select("customer_id", "product_id", "order_ts"))
     owned = materialize(sales.groupBy("customer_id", "product_id").agg(F.count("*").alias("purchases")))
-    votes = lookup(owned, _companions(sales, min_baskets, min_confidence), ["product_id"], "inner").selectExpr(
+    rules = broadcast_if_small(_companions(sales, min_baskets, min_confidence))
+    votes = lookup(owned, rules, ["product_id"], "inner").selectExpr(
         "customer_id", "companion AS product_id", "bigint(1e6 * purchases * confidence) AS votes"
     )
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("votes"), F.asc_nulls_last("rank"), "product_id")
@@ -59,4 +60,5 @@ def _best_sellers(owned: DataFrame, count: int) -> DataFrame:
         .repartition("customer_id", "start")
         .selectExpr("customer_id", f"explode(sequence(start, least(start + {RANKS_PER_TASK - 1}, depth))) AS rank")
     )
-    return lookup(wanted, ranked.selectExpr("running_rank AS rank", "product_id"), ["rank"], "inner")
+    by_rank = broadcast_if_small(ranked.selectExpr("running_rank AS rank", "product_id"))
+    return lookup(wanted, by_rank, ["rank"], "inner")

@@ -11,7 +11,6 @@ from orderlake.functions.dates import in_batches
 from orderlake.quality.checks import run_checks
 from orderlake.schemas import ID_COLUMN
 from orderlake.session import in_parallel, small_table
-from orderlake.sketches.summaries import frequent_values
 
 # A text column is a list of values if this many of them cover this share of its rows.
 MAX_LISTED_VALUES, LISTED_COVERAGE = 12, 0.99
@@ -97,7 +96,7 @@ def _candidates(table: str, rows: DataFrame) -> list[Check]:
             F.struct(
                 F.count(name).alias("filled"),
                 F.approx_count_distinct(F.xxhash64("batch_date", name)).alias("different"),
-                frequent_values(name, MAX_LISTED_VALUES).alias("top"),
+                F.expr(f"approx_top_k({name}, {MAX_LISTED_VALUES}, 1000) FILTER (WHERE {name} IS NOT NULL) AS top"),
             ).alias(name)
             for name in texts
         ],

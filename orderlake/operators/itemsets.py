@@ -38,8 +38,9 @@ def frequent_itemsets(items: DataFrame, min_baskets: int, max_size: int) -> Data
     exponential in the size of repeated baskets.
     """
     marked = mark_large_baskets(items, set_aside=min_baskets - 1)
-    common = marked.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or("bit").alias("mask"))
-    members = lookup(marked.where("bit = 0"), common.where(F.col("baskets") >= min_baskets), ["item"], "inner")
+    singles = marked.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or("bit").alias("mask"))
+    is_frequent = F.col("baskets") >= min_baskets
+    members = lookup(marked.where("bit = 0"), broadcast_if_small(singles.where(is_frequent)), ["item"], "inner")
     members = members.selectExpr("basket", "salts", "slice(array(item), 1, 0) AS stem", "item", "mask")
 
     levels = []
@@ -54,7 +55,7 @@ def frequent_itemsets(items: DataFrame, min_baskets: int, max_size: int) -> Data
             )
         )
         counted = grown.groupBy("stem", "item", "mask").agg(F.expr("count(*) + bit_count(mask) AS baskets"))
-        frequent = materialize(counted.where(F.col("baskets") >= min_baskets).drop("mask"))
+        frequent = materialize(counted.where(is_frequent).drop("mask"))
         levels.append(frequent.selectExpr("concat(stem, array(item)) AS items", "baskets"))
         members = lookup(grown, frequent, ["stem", "item"], "left_semi")
     return union_by_name(levels)

@@ -101,7 +101,7 @@ def as_of(
         period["next_start"].isNull() | (wanted < period["next_start"])
     )
     snapshot_date = F.when(period.isNotNull(), F.greatest(period["start"], F.least(wanted, period["end"])))
-    matched = lookup(rows, periods, [key], where=in_force)
+    matched = lookup(rows, broadcast_if_small(periods), [key], where=in_force)
     return matched.withColumn("snapshot_date", snapshot_date).drop("_period")
 
 

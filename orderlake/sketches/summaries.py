@@ -3,12 +3,11 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import order_day, week_of
 from orderlake.functions.money import ratio
-from orderlake.functions.text import quoted
 from orderlake.operators.dedupe import keep_first
 from orderlake.plans.cleaning import has_values, missing_as_null
 from orderlake.session import materialize
@@ -19,12 +18,8 @@ HLL_LOG_BUCKETS = 14
 QUANTILE_ACCURACY = 2000
 # With this many counters, an estimated frequency is off by under 0.05% of all rows.
 TRACKED_IDS = 6000
-
-
-def frequent_values(name: str, count: int) -> Column:
-    """An aggregate: about the ``count`` most frequent non-null values of a column, with estimated counts."""
-    column = quoted(name)
-    return F.expr(f"approx_top_k({column}, {count}, {max(count, TRACKED_IDS)}) FILTER (WHERE {column} IS NOT NULL)")
+# The tasks' sketches are merged in this many groups first, so that no task receives them all.
+MERGE_GROUPS = 512
 
 
 def daily_distinct_sketches(sales: DataFrame) -> DataFrame:
@@ -71,18 +66,25 @@ def heavy_hitters(
 
     With the default share, every id above 0.5% is reported and none below 0.4%.
     """
-    summaries = [
+    sketches = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count(name).alias("total_rows"),
-            frequent_values(name, 2 * math.ceil(1 / min_share)).alias("top"),
+            F.count(name).alias("rows"),
+            F.expr(f"approx_top_k_accumulate({name}, {TRACKED_IDS}) FILTER (WHERE {name} IS NOT NULL) AS sketch"),
         )
         for name in columns
     ]
+    most = min(2 * math.ceil(1 / min_share), TRACKED_IDS)
     return (
         missing_as_null(raw_orders, "orders")
-        .agg(F.array(*summaries).alias("summaries"))
-        .select(F.inline("summaries"))
+        .groupBy(F.spark_partition_id() % MERGE_GROUPS)
+        .agg(F.array(*sketches).alias("sketches"))
+        .select(F.inline("sketches"))
+        .groupBy("column_name")
+        .agg(
+            F.sum("rows").alias("total_rows"),
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_IDS}), {most}) AS top"),
+        )
         .select("*", F.inline("top").alias("id_value", "approx_rows"))
         .where(F.col("approx_rows") >= F.col("total_rows") * min_share)
         .select("column_name", "id_value", "approx_rows", "total_rows")

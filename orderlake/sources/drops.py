@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.csv_fields import csv_fields
 from orderlake.functions.dates import batch_dates
+from orderlake.functions.text import quoted
 from orderlake.operators.joins import union_by_name
 from orderlake.schemas import SOURCE_COLUMNS, text_schema
 from orderlake.sources.csv_files import CSV_DIALECT
@@ -38,16 +39,15 @@ class DropZone:
         """The drops' records as text, with ``batch_date`` and file order. An absent drop is an error.
 
         Each drop is read by its own header, so columns may move and extra ones are kept. A short record is
-        padded with nulls. One with too many fields or bad quoting is also kept whole in ``_corrupt_record``.
+        padded with nulls. A record with too many fields or bad quoting, or from a drop that lacks a source
+        column, is also kept whole in ``_corrupt_record``.
         """
         layouts = defaultdict(list)
         for day in dates:
             drop = f"{day}/{table}.csv"
             layouts[self._header(table, drop)].append(self.folder / drop)
-        records = union_by_name(self._scan(header, paths) for header, paths in layouts.items())
-        absent = [name for name in SOURCE_COLUMNS.get(table, ()) if name not in records.columns]
-        added = {"batch_date": F.to_date("batch_date")} | {name: F.lit(None).cast("string") for name in absent}
-        return records.withColumns(added)
+        records = union_by_name(self._scan(table, header, paths) for header, paths in layouts.items())
+        return records.withColumn("batch_date", F.to_date("batch_date"))
 
     def write(self, table: str, rows: DataFrame) -> None:
         """Lay raw rows out as one new drop per ``batch_date``, in ``row_seq`` order."""
@@ -64,14 +64,29 @@ class DropZone:
         line = self.folder.first_line(part or drop)
         return tuple(next(csv.reader([line]))) if line else SOURCE_COLUMNS.get(table, ())
 
-    def _scan(self, header: Sequence[str], paths: list[str]) -> DataFrame:
+    def _scan(self, table: str, header: tuple[str, ...], paths: list[str]) -> DataFrame:
+        columns = _usable_names(header)
         options = CSV_DIALECT | {"multiLine": self.multiline, "columnNameOfCorruptRecord": CORRUPT_RECORD}
-        reader = self.spark.read.schema(text_schema([*header, CORRUPT_RECORD])).options(**options)
+        reader = self.spark.read.schema(text_schema([*columns, CORRUPT_RECORD])).options(**options)
+        # Unless a column was renamed, Spark verifies that every part of a drop has the same header.
+        scan = with_file_order(reader.csv(paths, enforceSchema=columns != header), batch_date=_day_of)
+
         # Spark flags short records as well, but padding them loses nothing.
-        record = F.btrim(CORRUPT_RECORD, F.lit("\r\n"))
-        fits = F.coalesce(F.array_size(csv_fields(record)) <= len(header), F.lit(False))
-        scan = with_file_order(reader.csv(paths, enforceSchema=False), batch_date=_day_of)
-        return scan.withColumn(CORRUPT_RECORD, F.when(~fits, record))
+        flagged = F.btrim(CORRUPT_RECORD, F.lit("\r\n"))
+        corrupt = F.when(F.array_size(csv_fields(flagged)) <= len(header), None).otherwise(flagged)
+        absent = {name: F.lit(None).cast("string") for name in SOURCE_COLUMNS.get(table, ()) if name not in columns}
+        if absent:
+            corrupt = F.coalesce(corrupt, F.to_csv(F.struct(*map(quoted, columns)), {"escape": '"'}))
+        return scan.withColumns(absent | {CORRUPT_RECORD: corrupt})
+
+
+def _usable_names(header: tuple[str, ...]) -> tuple[str, ...]:
+    """The header's names, with its position added to any that is empty, repeated or one of the lake's own."""
+    taken, names = {"", "batch_date", "row_seq"}, []
+    for position, name in enumerate(header, start=1):
+        names.append(f"{name}_column_{position}" if name.lower() in taken or name.startswith("_") else name)
+        taken.add(name.lower())
+    return tuple(names)
 
 
 def _day_of(path: list[str]) -> str:

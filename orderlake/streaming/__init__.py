@@ -1,5 +1,5 @@
 """The same layers kept current by Structured Streaming.
 
-Each job is a ``DataStreamWriter`` with its checkpoint beside its output. Call ``start()`` on it to run it
-continuously, or pass it to ``feeds.drain`` to process what has arrived and stop.
+Each job is a ``DataStreamWriter`` with its checkpoint beside its output. Pass it to ``feeds.start`` to run it
+continuously, or to ``feeds.drain`` to process what has arrived and stop.
 """

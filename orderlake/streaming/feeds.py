@@ -5,12 +5,20 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderlake.schemas import raw_schema, text_schema
 from orderlake.sources.csv_files import CSV_DIALECT
 from orderlake.sources.files import Folder
 
+_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class Feed:
     """A watched folder of ``parquet`` or headed ``csv`` files with the raw rows of one source table."""
@@ -61,12 +69,29 @@ def checkpointed(rows: DataFrame, output: Folder) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", output / "_checkpoint")
 
 
-def drain(*jobs: DataStreamWriter) -> None:
+def start(spark: SparkSession, job: DataStreamWriter) -> StreamingQuery:
+    """Start a job. Unless the session says otherwise, its state goes to RocksDB, in one partition per core.
+
+    Both choices are fixed by a checkpoint's first run, and Spark's own defaults would hold all state on the
+    heap, in 200 partitions whatever the size of the cluster.
+    """
+    preferred = _ROCKSDB | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    unset = [key for key in preferred if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, preferred[key])
+        return job.start()
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def drain(spark: SparkSession, *jobs: DataStreamWriter) -> None:
     """Resume the jobs from their checkpoints, side by side, and stop once they have processed all input."""
     running = []
     try:
         for job in jobs:
-            running.append(job.trigger(availableNow=True).start())
+            running.append(start(spark, job.trigger(availableNow=True)))
         for query in running:
             query.awaitTermination()
     finally:

@@ -27,7 +27,7 @@ def stream_bronze_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land arriving CSV files of orders in Bronze, each exactly once, across stops and restarts."""
     feed, bronze = _feed(spark, "orders", "csv"), new_workspace(spark, "bronze-orders")
     for _ in feed.replay(Landing(spark, sf_dir).raw("orders")):
-        drain(bronze_writer(feed, bronze))
+        drain(spark, bronze_writer(feed, bronze))
     stored = spark.read.schema(f"{feed.schema.toDDL()}, source_file string").parquet(bronze)
     return stored.select(*feed.schema.names, "source_file")
 
@@ -37,7 +37,7 @@ def stream_silver_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     landing, feed = Landing(spark, sf_dir), _feed(spark, "orders")
     silver = StreamedFacts(spark, new_workspace(spark, "silver"), landing.raw_tables(*DIMENSIONS))
     for _ in feed.replay(landing.raw("orders"), newest_first=True):
-        drain(silver.writer(feed))
+        drain(spark, silver.writer(feed))
     return silver.read()
 
 
@@ -66,7 +66,7 @@ def stream_quality_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     counts = LiveTable(spark, new_workspace(spark, "fault-counts"), ["batch_date"], F.year("batch_date"))
     job = counts.writer(fault_counts(feed.stream()))
     for _ in feed.replay(Landing(spark, sf_dir).raw("orders")):
-        drain(job)
+        drain(spark, job)
     return counts.read()
 
 
@@ -93,7 +93,7 @@ def stream_orders_await_customers(spark: SparkSession, sf_dir: str) -> DataFrame
     for arrivals in (["orders", "orders", "customers"], ["customers", "customers"], ["orders"]):
         for table in arrivals:
             next(replays[table])
-        drain(job)
+        drain(spark, job)
     join.finish()
     return join.settled.read()
 
@@ -110,8 +110,8 @@ def _follow_facts(
     facts = FactLog(spark, new_workspace(spark, "fact-log"), {name: landing.raw(name) for name in dimensions})
     downstream = followers(facts.log.stream())
     for _ in feed.replay(landing.raw("orders")):
-        drain(facts.writer(feed), *downstream)
-    drain(*downstream)
+        drain(spark, facts.writer(feed), *downstream)
+    drain(spark, *downstream)
 
 
 def _live_mart(landing: Landing, mart: Mart, part: Column) -> DataFrame:

@@ -82,9 +82,10 @@ def test_no_resend_is_missed(spark, tables):
 
 
 def test_the_bloom_table_takes_about_two_bytes_per_key(spark, tmp_path):
-    keys, seen = spark.range(200_000).selectExpr("id", "md5(string(id)) AS key"), BloomTable(spark, str(tmp_path))
+    keys = spark.range(200_000).selectExpr("id", "md5(string(id)) AS key")
+    seen = BloomTable(spark, str(tmp_path / "seen"))
     seen.build(keys.where("id < 100000"), "key", 100_000)
-    assert sum(file.stat().st_size for file in tmp_path.glob("*.parquet")) < 220_000
+    assert 100_000 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 220_000
     assert 100_000 <= seen.screen(keys, "key").where("maybe_seen").count() < 100_600
 
 

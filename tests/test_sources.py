@@ -46,14 +46,21 @@ def test_file_order_survives_many_splits(spark, tmp_path, set_conf):
 
 def test_each_drop_is_read_by_its_own_header(spark, tmp_path):
     root = tmp_path / "a folder"
-    write_file(root / f"{DAY_1}/products.csv", "\ufeffcategory,product_id,colour\r\nTools,007,red\r\n\r\nGarden\r\n")
-    write_file(root / f"{DAY_2}/products.csv", "product_id,category\nP2,Toys\nP3,Toys,surplus\n")
-    read = DropZone(spark, root).read("products", [DAY_1, DAY_2])
+    # Made-up files: one reordered with extra columns, one with a long record, and one without prices.
+    drops = {
+        DAY_1: "\ufeffcategory,product_id,colour,,colour,product_name,unit_price\r\nTools,007,red\r\n\r\nGarden\r\n",
+        DAY_2: "product_id,product_name,category,unit_price\nP2,Top,Toys,1\nP3,Kite,Toys,2,surplus\n",
+        DAY_3: "product_id,product_name,category\nP4,Saw,Tools\n",
+    }
+    for day, text in drops.items():
+        write_file(root / f"{day}/products.csv", text)
+    read = DropZone(spark, root).read("products", list(drops))
     assert_same_rows(read.select("batch_date", "product_id", "category", "colour", "unit_price", "_corrupt_record"), [
         (DAY_1, "007", "Tools", "red", None, None),
         (DAY_1, None, "Garden", None, None, None),
-        (DAY_2, "P2", "Toys", None, None, None),
-        (DAY_2, "P3", "Toys", None, None, "P3,Toys,surplus"),
+        (DAY_2, "P2", "Toys", None, "1", None),
+        (DAY_2, "P3", "Toys", None, "2", "P3,Kite,Toys,2,surplus"),
+        (DAY_3, "P4", "Tools", None, None, "P4,Saw,Tools"),
     ])
 
 

@@ -24,7 +24,7 @@ def feed(spark, tmp_path):
 
 
 @pytest.fixture
-def crash_and_resume(monkeypatch):
+def crash_and_resume(spark, monkeypatch):
     """Runs a job so that it fails after a write but before its checkpoint, and then runs it again."""
 
     def run(job, owner, method):
@@ -36,8 +36,8 @@ def crash_and_resume(monkeypatch):
 
         with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
             broken.setattr(owner, method, write_then_fail)
-            drain(job)
-        drain(job)
+            drain(spark, job)
+        drain(spark, job)
 
     return run
 
@@ -45,7 +45,7 @@ def crash_and_resume(monkeypatch):
 def process(feed, rows, *jobs):
     feed.deliver(rows)
     for job in jobs:
-        drain(job)
+        drain(feed.spark, job)
 
 
 def test_a_mart_is_current_after_each_increment_and_crash(spark, feed, tmp_path, crash_and_resume):
