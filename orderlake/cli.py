@@ -15,9 +15,11 @@ from orderlake.functions.dates import batch_date, date_range
 from orderlake.plans import daily_run
 from orderlake.plans.bronze import ingest
 from orderlake.plans.lake import Lake
+from orderlake.plans.marts import MARTS
 from orderlake.plans.silver import build_silver
 from orderlake.quality.gate import gate_failures, gate_report
 from orderlake.session import get_session
+from orderlake.sources.csv_files import export_csv
 
 log = logging.getLogger("orderlake")
 
@@ -76,33 +78,45 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     parser = _parser()
     args = parser.parse_args(argv)
+    if args.until and args.until < args.date:
+        parser.error("--until lies before --date")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-
-    if args.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name}: {inspect.getdoc(query)}")
-        return 0
-    if args.command == "query":
-        result = all_queries()[args.name](get_session(), args.tables)
-        if args.output:
-            result.write.parquet(args.output)
-        else:
-            result.show()
-        return 0
-
-    dates = [] if args.command == "gold" else date_range(args.date, args.until or args.date)
-    if args.command != "gold" and not dates:
-        parser.error("--until lies before --date")
     try:
-        errors = _LAKE_JOBS[args.command](Lake(get_session(), args.lake, args.settings), dates)
-    except FileNotFoundError as error:
+        errors = args.handler(args) or []
+    except (FileNotFoundError, FileExistsError) as error:
         errors = [error]
     for error in errors:
         log.error("%s", error)
     return 1 if errors else 0
 
 
+def _lake_job(args: argparse.Namespace) -> list[Exception]:
+    dates = date_range(args.date, args.until or args.date) if args.date else []
+    return _LAKE_JOBS[args.command](Lake(get_session(), args.lake, args.settings), dates)
+
+
+def _export(args: argparse.Namespace) -> None:
+    """Write a published mart as sorted CSV to a folder of your choice, in place of any earlier export."""
+    stored = Lake(get_session(), args.lake).gold.read(args.mart)
+    export_csv(MARTS[args.mart].present(stored), args.output, args.single_file)
+
+
+def _list(_: argparse.Namespace) -> None:
+    """List the queries."""
+    for name, query in all_queries().items():
+        print(f"{name}: {inspect.getdoc(query)}")
+
+
+def _query(args: argparse.Namespace) -> None:
+    """Run a query over a folder of landing tables."""
+    result = all_queries()[args.name](get_session(), args.tables)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
+
+
 def _read_settings(path: str) -> Settings:
     try:
         return Settings.from_mapping(yaml.safe_load(Path(path).read_text(encoding="utf-8")) or {})
@@ -112,17 +126,29 @@ def _read_settings(path: str) -> Settings:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderlake", description=__doc__)
+    parser.set_defaults(date=None, until=None)
     commands = parser.add_subparsers(dest="command", required=True)
+    lake = argparse.ArgumentParser(add_help=False)
+    lake.add_argument("--lake", required=True, help="folder that holds raw, bronze, silver and gold")
+
     for name, job in _LAKE_JOBS.items():
-        command = commands.add_parser(name, help=job.__doc__)
-        command.add_argument("--lake", required=True, help="folder that holds raw, bronze, silver and gold")
+        command = commands.add_parser(name, parents=[lake], help=job.__doc__)
+        command.set_defaults(handler=_lake_job)
         command.add_argument("--settings", type=_read_settings, default=DEFAULT_SETTINGS, help="YAML file")
         if name != "gold":
             command.add_argument("--date", required=True, type=batch_date, help="batch date, as yyyy-MM-dd")
             command.add_argument("--until", type=batch_date, help="last batch date of a range")
 
-    commands.add_parser("list", help="List the queries.")
-    query = commands.add_parser("query", help="Run a query over a folder of landing tables.")
+    export = commands.add_parser("export", parents=[lake], help=_export.__doc__)
+    export.set_defaults(handler=_export)
+    export.add_argument("mart", choices=MARTS)
+    export.add_argument("--output", required=True, help="folder for the CSV files")
+    export.add_argument("--single-file", action="store_true", help="write one file, for a mart small enough to open")
+
+    commands.add_parser("list", help=_list.__doc__).set_defaults(handler=_list)
+
+    query = commands.add_parser("query", help=_query.__doc__)
+    query.set_defaults(handler=_query)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--tables", required=True, help="folder of landing tables")
     query.add_argument("--output", help="new folder for the result as Parquet; without it, some rows are shown")

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any, Self
 
-from orderlake.schemas import CANCELLED, COMPLETED, SOURCE_TABLES
+from orderlake.schemas import CANCELLED, COMPLETED, SILVER_TABLES, SOURCE_TABLES
 
 CHECK_KINDS = ("not_null", "unique", "positive", "at_most", "one_of")
 MART_NAMES = ("daily_sales_summary", "customer_lifetime_value", "top_products")
@@ -21,6 +21,10 @@ class CleaningRules:
     customer_dedupe_on: tuple[str, ...] = ("customer_id",)
     product_dedupe_on: tuple[str, ...] = ("product_id",)
 
+    def __post_init__(self) -> None:
+        if as_text := [name for name, value in vars(self).items() if isinstance(value, str)]:
+            raise ValueError(f"{', '.join(as_text)} must be a list or a number, not text")
+
     def dedupe_on(self, dimension: str) -> tuple[str, ...]:
         """The key columns of ``customers`` or ``products``; none means that every row stays."""
         return {"customers": self.customer_dedupe_on, "products": self.product_dedupe_on}[dimension]
@@ -80,6 +84,8 @@ class Settings:
     def __post_init__(self) -> None:
         if unknown := set(self.gold_marts) - set(MART_NAMES):
             raise ValueError(f"unknown marts {sorted(unknown)}; choose from {MART_NAMES}")
+        if unknown := {check.table for check in self.gate_checks} - set(SILVER_TABLES):
+            raise ValueError(f"cannot check {sorted(unknown)}; choose from {SILVER_TABLES}")
 
     @classmethod
     def from_mapping(cls, document: Mapping[str, Any]) -> Self:

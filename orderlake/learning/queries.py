@@ -19,10 +19,10 @@ from orderlake.learning.forecasts import forecast_customer_value, forecast_deman
 from orderlake.learning.recommendations import recommend
 from orderlake.learning.rule_suggestions import suggest_checks
 from orderlake.learning.segments import SegmentModel
-from orderlake.plans.lake import DIMENSION_TABLES, FACT_TABLE, Lake
+from orderlake.plans.lake import Lake
 from orderlake.plans.silver import build_silver
 from orderlake.plans.star import LandingStar
-from orderlake.schemas import DIMENSIONS
+from orderlake.schemas import DIMENSION_TABLES, DIMENSIONS, FACT_TABLE
 from orderlake.session import materialize, new_workspace, stage
 
 log = logging.getLogger(__name__)

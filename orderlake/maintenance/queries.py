@@ -13,10 +13,10 @@ from orderlake.maintenance.dimensions import CustomerHistory, catalogue_changes,
 from orderlake.maintenance.erasure import ERASED, closed_accounts, erase_accounts
 from orderlake.maintenance.incremental_sales import IncrementalDailySales
 from orderlake.operators.joins import union_by_name
-from orderlake.plans.lake import FACT_TABLE, Lake
+from orderlake.plans.lake import Lake
 from orderlake.plans.marts import DAILY_SALES, revenue
 from orderlake.plans.star import LandingStar
-from orderlake.schemas import DIMENSIONS
+from orderlake.schemas import DIMENSIONS, FACT_TABLE
 from orderlake.session import in_parallel, new_workspace
 from orderlake.sources.dated_table import DatedTable
 

@@ -6,13 +6,10 @@ from pyspark.sql import SparkSession
 
 from orderlake.config import DEFAULT_SETTINGS, Settings
 from orderlake.plans.gold import Gold
-from orderlake.schemas import SOURCE_TABLES
+from orderlake.schemas import FACT_TABLE, SILVER_TABLES, SOURCE_TABLES
 from orderlake.sources.dated_table import DatedSource, DatedTable
 from orderlake.sources.drops import DropZone
 
-FACT_TABLE = "fact_orders"
-DIMENSION_TABLES = {"customers": "dim_customers", "products": "dim_products"}
-
 
 class Lake:
     """The ``raw``, ``bronze``, ``silver`` and ``gold`` folders under one root, and the lake's settings.
@@ -35,9 +32,7 @@ class Lake:
             for name in dict.fromkeys([*SOURCE_TABLES, *settings.raw_tables])
         }
         self.silver_inputs = silver_inputs or self.bronze
-        self.silver = {
-            name: DatedTable(spark, f"{root}/silver/{name}") for name in (*DIMENSION_TABLES.values(), FACT_TABLE)
-        }
+        self.silver = {name: DatedTable(spark, f"{root}/silver/{name}") for name in SILVER_TABLES}
         self.gold = Gold(spark, f"{root}/gold")
 
     @property

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from orderlake.functions.dates import BatchDates
 from orderlake.plans.daily_run import publish
-from orderlake.plans.lake import FACT_TABLE, Lake
+from orderlake.plans.lake import Lake
+from orderlake.schemas import FACT_TABLE
 from orderlake.sources.dated_table import DatedTable
 
 

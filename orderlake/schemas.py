@@ -23,6 +23,10 @@ CLEAN_ORDER_SCHEMA = (
 FACT_ATTRIBUTES = {"customers": ("customer_name", "city"), "products": ("product_name", "category")}
 DIMENSIONS = tuple(FACT_ATTRIBUTES)
 
+FACT_TABLE = "fact_orders"
+DIMENSION_TABLES = {"customers": "dim_customers", "products": "dim_products"}
+SILVER_TABLES = (*DIMENSION_TABLES.values(), FACT_TABLE)
+
 COMPLETED = "COMPLETED"
 CANCELLED = "CANCELLED"
 UNKNOWN = "UNKNOWN"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderlake.schemas import raw_schema, text_schema
+from orderlake.session import set_defaults
 from orderlake.sources.csv_files import CSV_DIALECT
 from orderlake.sources.files import Folder
 
@@ -75,14 +76,12 @@ def start(spark: SparkSession, job: DataStreamWriter) -> StreamingQuery:
     Both choices are fixed by a checkpoint's first run, and Spark's own defaults would hold all state on the
     heap, in 200 partitions whatever the size of the cluster.
     """
-    preferred = _ROCKSDB | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    unset = [key for key in preferred if spark.conf.get(key, None) is None]
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    borrowed = set_defaults(spark, _ROCKSDB | partitions)
     try:
-        for key in unset:
-            spark.conf.set(key, preferred[key])
         return job.start()
     finally:
-        for key in unset:
+        for key in borrowed:
             spark.conf.unset(key)
 
 

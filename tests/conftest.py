@@ -15,6 +15,8 @@ def spark() -> SparkSession:
     return get_session(
         "local[4]",
         {
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.codegen.cache.maxEntries": "1000",

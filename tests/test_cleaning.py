@@ -1,3 +1,5 @@
+"""The cleaning rules, one by one. All addresses and junk values are made up."""
+
 from dataclasses import replace
 from datetime import datetime
 

@@ -1,4 +1,4 @@
-"""The daily flow from plain CSV files, as a scheduler would call it."""
+"""The daily flow from plain CSV files, as a scheduler would call it. The files and their faults are made up."""
 
 import csv
 from dataclasses import replace
@@ -154,6 +154,17 @@ def test_the_command_line_runs_the_layers_and_reports_failure(spark, tmp_path):
     lake = Lake(spark, tmp_path)
     assert (lake.gold.marts(), revenue(lake)) == (["top_products"], [50.0])
 
+    assert main(["export", "top_products", *where[:2], "--output", str(tmp_path / "export"), "--single-file"]) == 0
+    (export,) = (tmp_path / "export").glob("*.csv")
+    assert export.read_text().splitlines()[1:] == ["P1,Kettle,Kitchen,50.0,5.0"]
+
+
+def test_the_command_line_lists_and_runs_queries(spark, small_tables, tmp_path, capsys):
+    assert main(["list"]) == 0
+    assert "top_products: Completed revenue" in capsys.readouterr().out
+    assert main(["query", "top_products", "--tables", small_tables, "--output", str(tmp_path / "result")]) == 0
+    assert spark.read.parquet(str(tmp_path / "result")).count() > 0
+
 
 def test_the_example_settings_are_the_defaults():
     example = Path(__file__).parent.parent / "conf" / "settings.example.yaml"
@@ -164,6 +175,8 @@ def test_the_example_settings_are_the_defaults():
     "document",
     [
         {"gold_marts": ["top_product"]},
+        {"silver_rules": {"customers": {"dedupe_on": "email"}}},
+        {"gate_checks": [{"table": "facts", "kind": "unique", "columns": ["order_id"]}]},
         {"silver_rules": {"orders": {"minimum": 1}}},
         {"gate_checks": [{"table": "fact_orders", "kind": "at_most", "columns": ["quantity"]}]},
     ],

@@ -1,3 +1,5 @@
+"""The laws of the maintenance jobs. The personal data in these tests is made up."""
+
 import pyarrow.parquet as pq
 import pytest
 

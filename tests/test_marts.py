@@ -1,3 +1,5 @@
+"""What the marts count, and in which order they come."""
+
 from orderlake.plans import steps
 from orderlake.plans.cleaning import clean_dimension, clean_orders
 from orderlake.plans.marts import CUSTOMER_VALUE, DAILY_SALES, TOP_PRODUCTS

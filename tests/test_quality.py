@@ -1,3 +1,5 @@
+"""The checks and the gate."""
+
 import math
 
 import pytest

@@ -1,3 +1,5 @@
+"""Files and stored tables. The awkward and broken file contents are made up."""
+
 import random
 from pathlib import Path
 
