@@ -18,8 +18,10 @@ def one_edit_apart(texts: DataFrame) -> DataFrame:
     """
     own_length = _signatures(texts, shorter_by=0)
     any_length = own_length.union(_signatures(texts, shorter_by=1))
+    # Spark's size estimate ignores how many signatures a text has, so it must not choose a broadcast here.
     candidates = (
         own_length.toDF("a", "signature")
+        .hint("merge")
         .join(any_length.toDF("b", "signature"), "signature")
         .where("a <> b")
         .selectExpr("least(a, b) AS id_a", "greatest(a, b) AS id_b")

@@ -1,6 +1,7 @@
 """Daily CSV drops: ``<raw folder>/<yyyy-MM-dd>/<table>.csv``.
 
-A drop is one headed file or, when it is large, a folder of that name with headed parts in name order.
+A drop is one headed file or, when it is large, a folder of that name with headed parts in name order. The
+parts may be compressed.
 """
 
 import csv
@@ -8,7 +9,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.csv_fields import csv_fields
@@ -70,14 +71,19 @@ class DropZone:
         reader = self.spark.read.schema(text_schema([*columns, CORRUPT_RECORD])).options(**options)
         # Unless a column was renamed, Spark verifies that every part of a drop has the same header.
         scan = with_file_order(reader.csv(paths, enforceSchema=columns != header), batch_date=_day_of)
-
-        # Spark flags short records as well, but padding them loses nothing.
-        flagged = F.btrim(CORRUPT_RECORD, F.lit("\r\n"))
-        corrupt = F.when(F.array_size(csv_fields(flagged)) <= len(header), None).otherwise(flagged)
         absent = {name: F.lit(None).cast("string") for name in SOURCE_COLUMNS.get(table, ()) if name not in columns}
-        if absent:
-            corrupt = F.coalesce(corrupt, F.to_csv(F.struct(*map(quoted, columns)), {"escape": '"'}))
-        return scan.withColumns(absent | {CORRUPT_RECORD: corrupt})
+        return scan.withColumns(absent | {CORRUPT_RECORD: _corrupt_record(columns, lacks_columns=bool(absent))})
+
+
+def _corrupt_record(columns: Sequence[str], lacks_columns: bool) -> Column:
+    # Spark flags short records as well, but padding them loses nothing.
+    flagged = F.btrim(CORRUPT_RECORD, F.lit("\r\n"))
+    too_long_or_broken = F.when(F.array_size(csv_fields(flagged)) <= len(columns), None).otherwise(flagged)
+    # It misses a quote left open in the last column, which silently takes in all the file's remaining records.
+    last = F.col(quoted(columns[-1]))
+    swallowed = last.endswith("\n") & last.rlike(rf"\n(?:[^,\n]*+,){{{len(columns) - 1}}}[^\n]*+\n")
+    rewritten = F.to_csv(F.struct(*map(quoted, columns)), {"escape": '"'})
+    return F.coalesce(too_long_or_broken, F.when(swallowed | lacks_columns, rewritten))
 
 
 def _usable_names(header: tuple[str, ...]) -> tuple[str, ...]:

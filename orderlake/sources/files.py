@@ -2,6 +2,7 @@
 
 import uuid
 from contextlib import closing
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -11,10 +12,10 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._java = spark._jvm.java
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._store = self._hadoop_path(self.path).getFileSystem(conf)
+        self._jvm = spark._jvm
+        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
+        self._conf = spark._jsparkSession.sessionState().newHadoopConf()
+        self._store = self._hadoop_path(self.path).getFileSystem(self._conf)
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -56,9 +57,11 @@ class Folder:
             raise OSError(f"could not move {self / source} to {self / target}")
 
     def first_line(self, name: str) -> str | None:
-        """The first non-blank line of a UTF-8 file, if it has one."""
-        text = self._java.io.InputStreamReader(self._store.open(self._locate(name)), "UTF-8")
-        with closing(self._java.io.BufferedReader(text)) as reader:
+        """The first non-blank line of a UTF-8 file, plain or compressed, if it has one."""
+        path, java_io = self._locate(name), self._jvm.java.io
+        stream, codec = self._store.open(path), self._codecs.getCodec(path)
+        text = java_io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        with closing(java_io.BufferedReader(text)) as reader:
             lines = (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
             return next((line for line in lines if line.strip()), None)
 
@@ -74,6 +77,10 @@ class Folder:
         """An unused name that Spark's readers skip."""
         return f"_staging/{uuid.uuid4().hex}"
 
+    @cached_property
+    def _codecs(self):
+        return self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._conf)
+
     def _locate(self, name: str):
         return self._hadoop_path(self / name)
 

@@ -18,6 +18,7 @@ from orderlake.plans.recovery import publish_until_fact
 from orderlake.plans.silver import build_silver
 from orderlake.quality.gate import QualityGateError
 from tests.builders import DAY_1, DAY_2, DAY_3, values, write_day, write_drop
+from tests.comparison import assert_same_rows
 
 LINEAGE = {"_source_file", "_batch_date", "_ingested_at"}
 
@@ -86,6 +87,21 @@ def test_junk_fails_a_day_only_in_a_valid_or_malformed_row(lake, tmp_path):
     assert lake.facts.dates() == [DAY_1]
 
 
+def test_single_days_in_any_order_give_the_same_lake_as_a_range(spark, tmp_path):
+    together, singly = Lake(spark, tmp_path / "together"), Lake(spark, tmp_path / "singly")
+    for root in (tmp_path / "together", tmp_path / "singly"):
+        write_day(root, DAY_1, {}, {"order_id": "O2"})
+        write_day(root, DAY_2, {"product_id": None})
+        write_day(root, DAY_3, {"quantity": "7"})
+    daily_run.run_batches(together, DAY_1, DAY_3)
+    for day in (DAY_3, DAY_1, DAY_2):
+        daily_run.run_batches(singly, day)
+    for name, table in together.silver.items():
+        assert_same_rows(singly.silver[name].read().drop("_ingested_at"), table.read().drop("_ingested_at"))
+    for mart in together.settings.gold_marts:
+        assert_same_rows(singly.gold.read(mart), together.gold.read(mart))
+
+
 def test_a_rerun_replaces_its_day_even_with_nothing(lake, tmp_path):
     write_day(tmp_path, DAY_1, {})
     write_day(tmp_path, DAY_2, {"quantity": "3"})

@@ -87,5 +87,5 @@ def test_erasure_leaves_no_copy_and_rewrites_only_affected_dates(spark, tmp_path
     assert erase() == erase()
     assert table.read(DAY_2).inputFiles() == unaffected
     assert values(table.read(DAY_1), "city") == ["ERASED", "Oslo"]
-    assert set(values(spark.read.parquet(str(tmp_path / "ledger")), "customer_id")) == {"C2"}
+    assert values(spark.read.parquet(str(tmp_path / "ledger")), "customer_id") == ["C2"]
     assert not any("eaver" in str(pq.ParquetFile(file).read().to_pylist()) for file in tmp_path.rglob("*.parquet"))

@@ -1,5 +1,6 @@
 """Files and stored tables. The awkward and broken file contents are made up."""
 
+import gzip
 import random
 from pathlib import Path
 
@@ -46,6 +47,16 @@ def test_file_order_survives_many_splits(spark, tmp_path, set_conf):
     assert with_record_numbers(read, ["batch_date"], "line").where("line = order_id").count() == 400
 
 
+def test_a_drop_may_come_in_compressed_parts(spark, tmp_path):
+    drop = tmp_path / f"{DAY_1}/products.csv"
+    drop.mkdir(parents=True)
+    for name, ids in (("b", ["P3", "P4", "P5"]), ("a", ["P1", "P2"])):
+        lines = ["category,product_id,product_name,unit_price", *(f"Tools,{key},Saw,1" for key in ids)]
+        (drop / f"{name}.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    read = DropZone(spark, tmp_path).read("products", [DAY_1])
+    assert values(read, "product_id", "row_seq") == ["P1", "P2", "P3", "P4", "P5"]
+
+
 def test_each_drop_is_read_by_its_own_header(spark, tmp_path):
     root = tmp_path / "a folder"
     # Made-up files: one reordered with extra columns, one with a long record, and one without prices.
@@ -66,6 +77,13 @@ def test_each_drop_is_read_by_its_own_header(spark, tmp_path):
     ])
 
 
+@pytest.mark.parametrize("record", ['P1,"Saw,Tools,1', 'P1,Saw,Tools,"1'])
+def test_an_open_quote_cannot_hide_the_rest_of_a_drop(spark, tmp_path, record):
+    write_file(tmp_path / f"{DAY_1}/products.csv", f"product_id,product_name,category,unit_price\n{record}\nP2,a,b,2\n")
+    (kept_whole,) = values(DropZone(spark, tmp_path).read("products", [DAY_1]), "_corrupt_record", "product_id")
+    assert "P2,a,b,2" in kept_whole
+
+
 def test_replacing_a_date_leaves_the_others_alone(spark, tmp_path):
     table = DatedTable(spark, tmp_path)
     table.replace(raw_rows(spark, "orders", {}, {"batch_date": DAY_2}, {"batch_date": DAY_3}), [DAY_1, DAY_2, DAY_3])
