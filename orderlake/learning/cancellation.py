@@ -32,19 +32,12 @@ class CancellationModel:
         """Learn from the completed and cancelled orders delivered by ``as_of``.
 
         The weights are fitted on the last week, with track records from before it. No order is then explained
-        by a record that contains its own outcome.
+        by a record that contains its own outcome. ``unique_facts`` is read three times, so pass a stored table.
         """
         decided = F.col("status").isin(COMPLETED, CANCELLED) & (F.col("batch_date") <= as_of)
-        history = materialize(
-            unique_facts.where(decided).select(
-                *TRACKED,
-                "quantity",
-                "unit_price",
-                "order_ts",
-                (F.col("status") == CANCELLED).alias("cancelled"),
-                (F.col("batch_date") > as_of - WEEK).alias("last_week"),
-            )
-        )
+        history = unique_facts.where(decided).withColumns({
+            "cancelled": F.col("status") == CANCELLED, "last_week": F.col("batch_date") > as_of - WEEK
+        })
         typical = history.selectExpr(
             "(count_if(cancelled) + 1) / (count(*) + 2) AS share", "coalesce(avg(log(unit_price)), 0) AS log_price"
         ).first().asDict()

@@ -22,7 +22,7 @@ from orderlake.learning.segments import SegmentModel
 from orderlake.plans.lake import Lake
 from orderlake.plans.silver import build_silver
 from orderlake.plans.star import LandingStar
-from orderlake.schemas import DIMENSION_TABLES, DIMENSIONS, FACT_TABLE
+from orderlake.schemas import DIMENSION_TABLES, DIMENSIONS, FACT_TABLE, fact_schema
 from orderlake.session import materialize, new_workspace, stage
 
 log = logging.getLogger(__name__)
@@ -49,6 +49,7 @@ def cancellation_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each new order's predicted chance of cancellation, also where its status came in unknown."""
     star, model = LandingStar(spark, sf_dir), CancellationModel(spark, new_workspace(spark, "cancellation-model"))
     facts, cut_day = star.enrich(star.unique_orders(newest=False), "products"), star.cut_day()
+    facts = materialize(facts.drop("order_date", "line_total", "product_name"))
     model.fit(facts, cut_day)
     scored = model.score(facts.where(F.col("batch_date") > cut_day))
     return scored.select("order_id", "batch_date", "status", "cancel_probability")
@@ -97,7 +98,7 @@ def quality_rule_suggestions(spark: SparkSession, sf_dir: str) -> DataFrame:
     star = LandingStar(spark, sf_dir)
     lake = Lake(spark, new_workspace(spark, "lake"), silver_inputs=star.tables)
     build_silver(lake, star.calendar())
-    layouts = {table: star.dimension(name) for name, table in DIMENSION_TABLES.items()}
-    layouts[FACT_TABLE] = star.facts(*DIMENSIONS)
-    published = {table: lake.silver[table].read_like(layout) for table, layout in layouts.items()}
+    layouts = {table: star.dimension(name).schema for name, table in DIMENSION_TABLES.items()}
+    layouts[FACT_TABLE] = fact_schema()
+    published = {table: lake.silver[table].read_as(layout) for table, layout in layouts.items()}
     return suggest_checks(published, lake.facts.dates())

@@ -51,7 +51,7 @@ def late_dimension_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
     star, stored = LandingStar(spark, sf_dir), DatedTable(spark, new_workspace(spark, "repaired-facts"))
     facts = repair_facts(star.orders(), {name: star.dimension(name) for name in DIMENSIONS})
     stored.replace(facts, star.dates("orders"))
-    return stored.read_like(facts).where("repaired").select(
+    return stored.read_as(facts.schema).where("repaired").select(
         "batch_date", "order_id",
         "customer_id", "customer_name", "city", "customer_snapshot",
         "product_id", "product_name", "category", "product_snapshot",
@@ -87,12 +87,12 @@ def closed_account_erasure(spark: SparkSession, sf_dir: str) -> DataFrame:
     dates = {"dim_customers": star.dates("customers"), FACT_TABLE: star.dates("orders")}
     in_parallel(spark, lambda name: silver[name].replace(contents[name], dates[name]), contents)
 
-    closed = closed_accounts(silver["dim_customers"].read_like(contents["dim_customers"]))
+    closed = closed_accounts(silver["dim_customers"].read_as("batch_date date, customer_id string"))
     erase_accounts(closed, [silver[name] for name in contents], f"{root}/erased_accounts")
 
     def describe(name: str) -> DataFrame:
-        groups = silver[name].read_like(contents[name]).groupBy(F.lit(name).alias("table_name"), "batch_date", "city")
-        return groups.agg(
+        stored = silver[name].read_as(contents[name].schema)
+        return stored.groupBy(F.lit(name).alias("table_name"), "batch_date", "city").agg(
             F.count("*").alias("row_count"),
             F.count_if(F.col("customer_name") == ERASED).alias("erased_rows"),
             F.count_distinct("customer_id").alias("customers"),

@@ -20,7 +20,7 @@ from orderlake.plans.marts import CUSTOMER_VALUE, DAILY_SALES, MARTS, TOP_PRODUC
 from orderlake.plans.recovery import publish_until_fact
 from orderlake.plans.silver import build_silver
 from orderlake.plans.star import LandingStar, is_sale
-from orderlake.schemas import DIMENSIONS, ORDER_COLUMNS, SOURCE_COLUMNS
+from orderlake.schemas import DIMENSIONS, ORDER_COLUMNS, SOURCE_COLUMNS, fact_schema, raw_schema
 from orderlake.session import materialize, new_workspace, small_table
 from orderlake.sources.csv_files import export_csv, read_export
 from orderlake.sources.dated_table import DatedTable
@@ -81,23 +81,17 @@ def bronze_ingest_all(spark: SparkSession, sf_dir: str) -> DataFrame:
     landing, lake = Landing(spark, sf_dir), Lake(spark, new_workspace(spark, "lake"))
     restore_drops(lake, landing.raw_tables())
     dropped = {day for table in SOURCE_COLUMNS for day in lake.drops.dates(table)}
-    written = ingest(lake, dropped, skip_absent=True)
-    stored = [
-        lake.bronze[table].read().select(
-            F.lit(table).alias("table_name"),
-            "batch_date",
-            "_split",
-            "row_seq",
-            F.col("_source_file").alias("source_file"),
-            F.array(*columns).alias("fields"),
-        )
-        for table, columns in SOURCE_COLUMNS.items()
-        if written[table]
-    ]
-    if not stored:
-        schema = "table_name string, batch_date date, line_no long, source_file string, fields array<string>"
-        return small_table(spark, [], schema)
-    numbered = with_record_numbers(union_by_name(stored), ["table_name", "batch_date"], "line_no")
+    ingest(lake, dropped, skip_absent=True)
+
+    def records(table: str) -> DataFrame:
+        stored = lake.bronze[table].read_as(f"{raw_schema(table).toDDL()}, _split long, _source_file string")
+        return stored.withColumns({
+            "table_name": F.lit(table),
+            "source_file": F.col("_source_file"),
+            "fields": F.array(*SOURCE_COLUMNS[table]),
+        })
+
+    numbered = with_record_numbers(union_by_name(map(records, SOURCE_COLUMNS)), ["table_name", "batch_date"], "line_no")
     return numbered.select("table_name", "batch_date", "line_no", "source_file", "fields")
 
 
@@ -105,7 +99,7 @@ def silver_star_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the star of every complete, readable day, without the gate, and read the fact back."""
     star, lake = _lake_over_landing(spark, sf_dir)
     build_silver(lake, star.calendar(), checks=())
-    return _stored_facts(lake, star)
+    return lake.facts.read_as(fact_schema())
 
 
 def gold_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -152,7 +146,7 @@ def replay_from_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     import_history(lake, star.tables)
 
     def fact_totals(moment: str) -> DataFrame:
-        groups = _stored_facts(lake, star).groupBy("batch_date", "status")
+        groups = lake.facts.read_as(fact_schema()).groupBy("batch_date", "status")
         return groups.agg(F.count("*").alias(f"rows_{moment}"), revenue().alias(f"amount_{moment}"))
 
     build_silver(lake, calendar)
@@ -188,7 +182,7 @@ def catch_up_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     actions = dict.fromkeys(calendar, "kept")
     for batch in daily_run.catch_up(lake, calendar).batches:
         actions[batch.batch_date] = "backfilled" if batch.published else "refused"
-    stored = _stored_facts(lake, star).groupBy("batch_date").agg(
+    stored = lake.facts.read_as(fact_schema()).groupBy("batch_date").agg(
         F.count("*").alias("fact_rows"), exact_sum("line_total", is_sale()).alias("completed_revenue")
     )
     days = small_table(spark, actions.items(), "batch_date date, action string")
@@ -205,8 +199,7 @@ def history_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     history = DatedTable(spark, new_workspace(spark, "trade-desk-history"))
     trade_desk_files(Landing(spark, sf_dir)).store(history)
     text_columns = ", ".join(f"{name} string" for name in TRADE_DESK_COLUMNS)
-    layout = small_table(spark, [], f"batch_date date, file_name string, record_no long, {text_columns}")
-    return history.read_like(layout)
+    return history.read_as(f"batch_date date, file_name string, record_no long, {text_columns}")
 
 
 def mart_csv_export(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -226,10 +219,6 @@ def _lake_over_landing(spark: SparkSession, folder: str) -> tuple[LandingStar, L
     return star, Lake(spark, new_workspace(spark, "lake"), silver_inputs=star.tables)
 
 
-def _stored_facts(lake: Lake, star: LandingStar) -> DataFrame:
-    return lake.facts.read_like(star.facts(*DIMENSIONS))
-
-
 def _stored_mart(lake: Lake, star: LandingStar, mart: Mart) -> DataFrame:
     """A published mart; if no day has been published, the same columns without rows."""
     if mart.name in lake.gold.marts():

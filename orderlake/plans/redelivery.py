@@ -21,7 +21,7 @@ def describe_dates(table: DatedTable, calendar: Sequence[date]) -> DataFrame:
     written = set(table.dates())
     days = small_table(table.spark, [(day, day in written) for day in calendar], "batch_date date, written boolean")
     contents = (
-        table.read_like(small_table(table.spark, [], "batch_date date, row_seq long"))
+        table.read_as("batch_date date, row_seq long")
         .groupBy("batch_date")
         .agg(F.count("*").alias("rows"), F.min("row_seq").alias("min_row_seq"), F.max("row_seq").alias("max_row_seq"))
     )

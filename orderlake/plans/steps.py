@@ -26,7 +26,7 @@ def bronze_lineage(spark: SparkSession, sf_dir: str) -> DataFrame:
     landing, lake = Landing(spark, sf_dir), Lake(spark, new_workspace(spark, "lake"))
     restore_drops(lake, landing.raw_tables("orders"))
     ingest(lake, lake.drops.dates("orders"), ["orders"])
-    stored = lake.bronze["orders"].read_like(landing.tables["orders"].read())
+    stored = lake.bronze["orders"].read_as("_source_file string, _batch_date string, _ingested_at timestamp")
     return stored.groupBy("_source_file", "_batch_date").agg(
         F.count("*").alias("row_count"), F.count_distinct("_ingested_at").alias("load_instants")
     )

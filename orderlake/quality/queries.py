@@ -76,7 +76,7 @@ def order_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     dropped = audits.quarantine_orders(orders.rows)
     quarantine = DatedTable(spark, new_workspace(spark, "order-quarantine"))
     quarantine.replace(dropped, orders.dates())
-    return quarantine.read_like(dropped)
+    return quarantine.read_as(dropped.schema)
 
 
 def duplicate_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -41,3 +41,9 @@ def raw_schema(table: str) -> StructType:
     """Untouched records: their order in the file, the day of the drop, then the source columns."""
     position = [StructField("row_seq", LongType()), StructField("batch_date", DateType())]
     return StructType(position + text_schema(SOURCE_COLUMNS[table]).fields)
+
+
+def fact_schema(dimensions: Iterable[str] = DIMENSIONS) -> str:
+    """A clean order's columns, followed by the attributes of the given dimensions."""
+    attributes = [f"{name} string" for dimension in dimensions for name in FACT_ATTRIBUTES[dimension]]
+    return ", ".join([CLEAN_ORDER_SCHEMA, *attributes])

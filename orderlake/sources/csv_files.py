@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from orderlake.session import materialize
 from orderlake.sources.file_order import with_file_order, with_record_numbers
 from orderlake.sources.files import Folder
 
@@ -38,5 +39,5 @@ def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     """An export's records with their ``position`` in it. Empty text and null stay apart."""
     # Spark reads a quoted empty field as null unless the null marker is something else.
     reader = spark.read.schema(schema).options(**CSV_DIALECT, nullValue=uuid.uuid4().hex, mode="FAILFAST")
-    numbered = with_record_numbers(with_file_order(reader.csv(folder)), [], "position")
+    numbered = with_record_numbers(materialize(with_file_order(reader.csv(folder))), [], "position")
     return numbered.select("position", *schema.names)

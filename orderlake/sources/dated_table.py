@@ -1,14 +1,15 @@
 """Parquet tables with one folder per batch date: ``<table>/batch_date=<yyyy-MM-dd>/``."""
 
+from collections.abc import Iterable
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake.functions.dates import BatchDates, batch_dates, in_batches
-from orderlake.operators.joins import union_by_name
-from orderlake.session import in_parallel
+from orderlake.session import in_parallel, small_table
 from orderlake.sources.files import Folder
 
 
@@ -47,14 +48,15 @@ class DatedTable:
                 raise FileNotFoundError(f"{self.folder.path} has no batch {', '.join(absent)}")
         if not wanted:
             raise FileNotFoundError(f"{self.folder.path} has no batch to read")
-        reader = self.spark.read.options(basePath=self.folder.path, mergeSchema=True)
-        rows = reader.parquet(*[self._date_folder(day) for day in wanted])
+        rows = self._load(self.spark.read.option("mergeSchema", True), wanted)
         return rows.withColumn("batch_date", F.col("batch_date").cast("date"))
 
-    def read_like(self, example: DataFrame) -> DataFrame:
-        """Whatever is stored, even nothing, in the columns of ``example``. Columns never stored are null."""
-        no_rows = example.limit(0)
-        return union_by_name([no_rows, self.read()]).select(*example.columns) if self.dates() else no_rows
+    def read_as(self, schema: StructType | str) -> DataFrame:
+        """Whatever is stored, even nothing, matched to a schema by column name. Columns not stored are null."""
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        if not (dates := self.dates()):
+            return small_table(self.spark, [], declared.toDDL())
+        return self._load(self.spark.read.schema(declared), dates).select(*declared.names)
 
     def replace(self, rows: DataFrame, dates: BatchDates, rebalance: bool = True) -> None:
         """Make ``dates`` hold exactly their share of ``rows``, and leave every other date alone.
@@ -87,8 +89,12 @@ class DatedTable:
         """The number of rows stored for each of the dates, taken from Parquet's own metadata."""
         counts = dict.fromkeys(batch_dates(dates), 0)
         if counts:
-            counts.update(self.read(counts).groupBy("batch_date").count().collect())
+            stored = self._load(self.spark.read.schema("batch_date date"), counts)
+            counts.update(stored.groupBy("batch_date").count().collect())
         return counts
 
+    def _load(self, reader: DataFrameReader, dates: Iterable[date]) -> DataFrame:
+        return reader.option("basePath", self.folder.path).parquet(*map(self._date_folder, dates))
+
     def _date_folder(self, day: date) -> str:
         return self.folder / f"batch_date={day}"

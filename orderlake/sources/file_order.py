@@ -45,7 +45,8 @@ def with_file_order(scan: DataFrame, **labels: Callable[[list[str]], str]) -> Da
 def with_record_numbers(rows: DataFrame, groups: Sequence[str], name: str) -> DataFrame:
     """Number all the rows from ``with_file_order`` from 1 within each group of files, without gaps.
 
-    Only one row per split is sorted; the records themselves stay where they are.
+    Only one row per split is sorted; the records themselves stay where they are. The rows are read twice and
+    must be stored: a second scan of the files could be split differently once executors come or go.
     """
     splits = rows.groupBy(*groups, "_split").agg(F.count("*").alias("rows"), F.max("row_seq").alias("last"))
     rows_so_far = F.sum("rows").over(Window.partitionBy(*groups).orderBy("_split"))

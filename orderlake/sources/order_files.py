@@ -20,7 +20,7 @@ from orderlake.functions.dates import in_batches
 from orderlake.functions.text import strip
 from orderlake.operators.joins import broadcast_if_small
 from orderlake.schemas import ORDER_COLUMNS
-from orderlake.session import in_parallel, stage
+from orderlake.session import in_parallel, materialize, stage
 from orderlake.sources.dated_table import DatedTable
 from orderlake.sources.file_order import with_file_order, with_record_numbers
 from orderlake.sources.landing import dates_in
@@ -85,7 +85,7 @@ class OrderFiles:
     def _lines(self) -> DataFrame:
         scan = self.spark.read.text(self.folder, lineSep=self.line_end, recursiveFileLookup=True)
         filled = scan.withColumnRenamed("value", "line_text").where(strip("line_text") != "")
-        lines = with_file_order(filled, batch_date=_day_of, file_name=_name_of)
+        lines = materialize(with_file_order(filled, batch_date=_day_of, file_name=_name_of))
         return with_record_numbers(lines.withColumn("batch_date", F.to_date("batch_date")), FILE_KEY, "line_no")
 
     @cached_property

@@ -1,6 +1,6 @@
 """Streams that fill Bronze and Silver."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +11,10 @@ from pyspark.sql.types import StructType
 from orderlake.config import DEFAULT_RULES, CleaningRules
 from orderlake.functions.dates import in_batches
 from orderlake.operators.dedupe import keep_first
-from orderlake.plans.cleaning import ORDER_KEY, clean_dimension, clean_orders
+from orderlake.plans.cleaning import ORDER_KEY, clean_dimension, clean_orders, type_orders, valid_orders
 from orderlake.plans.star import enrich
 from orderlake.quality.audits import with_rejection_reason
-from orderlake.schemas import CLEAN_ORDER_SCHEMA, FACT_ATTRIBUTES, raw_schema
+from orderlake.schemas import fact_schema, raw_schema
 from orderlake.session import side_by_side
 from orderlake.sources.files import Folder
 from orderlake.sources.landing import dates_in
@@ -49,7 +49,7 @@ class FactLog:
     ) -> None:
         self.snapshots = snapshots or {}
         self.rules = rules
-        self.log = IncrementLog(spark, path, _fact_schema(self.snapshots))
+        self.log = IncrementLog(spark, path, fact_schema(self.snapshots))
 
     def writer(self, feed: Feed) -> DataStreamWriter:
         """The job that fills the log from a feed of raw orders."""
@@ -75,27 +75,25 @@ class StreamedFacts:
 
     def writer(self, feed: Feed) -> DataStreamWriter:
         """The job that fills the fact and the quarantine from a feed of raw orders."""
-        self.table.create(StructType.fromDDL(f"row_seq long, {_fact_schema(self.snapshots)}"))
-        return checkpointed(feed.stream(), self.table.folder).foreachBatch(self.add)
-
-    def add(self, raw: DataFrame, increment: int) -> None:
-        """Upsert one micro-batch into the batch dates that it has rows for. Doing so twice changes nothing."""
-        rejected = with_rejection_reason(raw, self.rules).dropna(subset=["reason"])
-        facts = _enrich_dates(clean_orders(raw, self.rules), self.snapshots, dates_in(raw), self.rules)
-        side_by_side(
-            raw.sparkSession,
-            lambda: self.quarantine.append(rejected, increment),
-            lambda: self.table.merge(facts, lambda stored, new: keep_first(stored.unionByName(new), ORDER_KEY)),
-        )
+        self.table.create(StructType.fromDDL(f"row_seq long, {fact_schema(self.snapshots)}"))
+        return checkpointed(feed.stream(), self.table.folder).foreachBatch(self._add)
 
     def read(self) -> DataFrame:
         """The stored fact rows."""
         return self.table.read().drop("row_seq")
 
+    def _add(self, raw: DataFrame, increment: int) -> None:
+        rejected = with_rejection_reason(raw, self.rules).dropna(subset=["reason"])
+        side_by_side(raw.sparkSession, lambda: self.quarantine.append(rejected, increment), lambda: self._upsert(raw))
 
-def _fact_schema(dimensions: Iterable[str]) -> str:
-    attributes = [f"{name} string" for dimension in dimensions for name in FACT_ATTRIBUTES[dimension]]
-    return ", ".join([CLEAN_ORDER_SCHEMA, *attributes])
+    def _upsert(self, raw: DataFrame) -> None:
+        """Rewrite the batch dates that a micro-batch has rows for. Doing so twice changes nothing."""
+        dates = dates_in(raw)
+        parts = [str(day) for day in dates]
+        orders = type_orders(valid_orders(raw, self.rules), self.rules)
+        copies = _enrich_dates(orders, self.snapshots, dates, self.rules)
+        winners = keep_first(self.table.read(parts).unionByName(copies), ORDER_KEY)
+        self.table.publish(self.table.stage(winners.hint("rebalance", "batch_date"), parts))
 
 
 def _enrich_dates(

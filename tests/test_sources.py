@@ -124,6 +124,15 @@ def test_order_files_are_stored_with_their_own_columns(spark, tmp_path):
     ])
 
 
+def test_record_numbers_hold_when_the_cluster_changes_size(spark, tmp_path, set_conf):
+    write_file(tmp_path / f"{DAY_1}/orders.csv", "\n".join(["order_id", *map(str, range(1, 2001))]))
+    set_conf("spark.sql.files.maxPartitionBytes", "1000")
+    read = OrderFiles(spark, tmp_path).read()
+    # Spark derives the split size from the number of cores, so losing executors changes it.
+    set_conf("spark.sql.files.maxPartitionBytes", "1700")
+    assert read.where("record_no = order_id").count() == 2000
+
+
 @pytest.mark.parametrize("single_file", [False, True])
 def test_exports_read_back_in_order_without_loss(spark, tmp_path, set_conf, single_file):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
