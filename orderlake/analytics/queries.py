@@ -9,7 +9,11 @@ from orderlake.schemas import DIMENSIONS
 
 
 def sales_cube(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Sales by week, category and city with every subtotal; ``level`` says which are totalled over."""
+    """Sales by week, category and city with every subtotal, for dashboards.
+
+    To ``level``, 4 is added if the week is totalled over, 2 for the category and 1 for the city. That tells a
+    subtotal's null from a real one.
+    """
     return sales.cube(LandingStar(spark, sf_dir).sales(*DIMENSIONS))
 
 
@@ -36,7 +40,10 @@ def order_status_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def product_abc_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every earning product classed A, B or C by cumulative share of revenue."""
+    """Every earning product classed A, B or C by cumulative share of revenue.
+
+    A product is A while the better ones hold under 80% of revenue, and B while they hold under 95%.
+    """
     return products.abc_classes(LandingStar(spark, sf_dir).sales())
 
 
@@ -47,7 +54,11 @@ def catalogue_price_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def order_value_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Sales far outside their product's usual range of value, such as price slips and bulk orders."""
+    """Sales far outside their product's usual range of value, such as price slips and bulk orders.
+
+    A sale is listed if it lies more than five interquartile ranges outside the quartiles of a product with at
+    least 20 sales.
+    """
     return products.value_outliers(LandingStar(spark, sf_dir).sales())
 
 
@@ -57,13 +68,21 @@ def repeat_purchase_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def price_elasticity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How strongly each category's daily units respond to changes in catalogue price."""
+    """How strongly each category's daily units respond to changes in catalogue price.
+
+    An elasticity of -1.5 means that a price 1% higher goes with 1.5% fewer units. It is null if no product
+    changed its price.
+    """
     star = LandingStar(spark, sf_dir)
     return products.elasticities(star.sales(), star.dimension("products"))
 
 
 def return_matching(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The returns that cleaning drops, each tied to the purchase that it most likely reverses."""
+    """The returns that cleaning drops, each tied to the purchase that it most likely reverses.
+
+    That is the same customer's latest earlier purchase of the product within 30 days. Several returns may match
+    one purchase.
+    """
     star = LandingStar(spark, sf_dir)
     return returns.match_purchases(returns.find_returns(star.raw("orders")), star.sales())
 
@@ -75,12 +94,19 @@ def product_net_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def double_submitted_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Orders probably submitted twice under different ids, which deduplication by id cannot catch."""
+    """Orders probably submitted twice under different ids, which deduplication by id cannot catch.
+
+    An order is listed if it follows one with the same customer, product and quantity within 60 seconds.
+    """
     return orders.double_submissions(LandingStar(spark, sf_dir).unique_orders(newest=False))
 
 
 def order_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each customer's shopping sessions with their size and value."""
+    """Each customer's shopping sessions with their size and value.
+
+    A session ends after more than 30 minutes without an order. Each order counts once, as its newest batch
+    delivered it.
+    """
     return orders.sessions(LandingStar(spark, sf_dir).unique_orders(newest=True))
 
 
@@ -96,13 +122,20 @@ def cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def rolling_active_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Seven-day active buyers for every day, split into new, retained and returning, and those who lapsed."""
+    """Seven-day active buyers for every day, split into new, retained and returning, and those who lapsed.
+
+    Retained buyers also bought in the seven days before, new ones never bought earlier, and returning ones are
+    the rest. Lapsed buyers bought in the seven days before only.
+    """
     star = LandingStar(spark, sf_dir)
     return customers.rolling_activity(star.sales(), star.calendar("orders"))
 
 
 def dormant_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Current customers who never bought or have stopped buying, with contact details to win them back."""
+    """Current customers who never bought or have stopped buying, with contact details to win them back.
+
+    A customer of the newest snapshot has lapsed after 14 days without a sale.
+    """
     star = LandingStar(spark, sf_dir)
     return customers.dormant(star.dimension("customers"), star.sales(), star.last_day("customers"))
 
@@ -114,26 +147,41 @@ def signup_conversion(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def similar_customer_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pairs of accounts that probably belong to one person: same city and nearly the same name."""
+    """Pairs of accounts that probably belong to one person: same city and nearly the same name.
+
+    Ignoring case, the names are equal or differ by one inserted, deleted or replaced character.
+    """
     return identity.similar_accounts(LandingStar(spark, sf_dir).members("customers", newest=True))
 
 
 def customer_identity_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Accounts merged through shared email addresses, with the lifetime revenue of each identity."""
+    """Accounts merged through shared email addresses, with the lifetime revenue of each identity.
+
+    Addresses link accounts even across dates and through chains. An identity is named by its least customer id.
+    """
     star = LandingStar(spark, sf_dir)
     return identity.identities(star.dimension("customers"), star.sales())
 
 
 def product_affinity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Products bought together in one checkout, with confidence and lift, for cross-selling."""
+    """Products bought together in one checkout, with confidence and lift, for cross-selling.
+
+    A pair needs at least three shared baskets. A lift above 1 means that it occurs more often than by chance.
+    """
     return baskets.affinities(LandingStar(spark, sf_dir).sales())
 
 
 def frequent_product_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Sets of two to four products that often share a checkout, as candidates for bundles."""
+    """Sets of two to four products that often share a checkout, as candidates for bundles.
+
+    A set needs at least ten baskets. ``support`` is its share of all baskets.
+    """
     return baskets.frequent_sets(LandingStar(spark, sf_dir).sales())
 
 
 def product_network_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Products ranked by how central they are in the bought-together network."""
+    """Products ranked by how central they are in the bought-together network.
+
+    ``score`` is the weighted PageRank after 20 iterations with a damping of 0.85. The scores add up to 1.
+    """
     return baskets.network_rank(LandingStar(spark, sf_dir).sales())

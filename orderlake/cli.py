@@ -105,7 +105,7 @@ def _export(args: argparse.Namespace) -> None:
 def _list(_: argparse.Namespace) -> None:
     """List the queries."""
     for name, query in all_queries().items():
-        print(f"{name}: {inspect.getdoc(query)}")
+        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
 def _query(args: argparse.Namespace) -> None:

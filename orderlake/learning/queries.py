@@ -56,13 +56,19 @@ def cancellation_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def product_demand_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each product's forecast daily units for the coming week, beside what was sold."""
+    """Each product's forecast daily units for the coming week, beside what was sold.
+
+    ``baseline_units`` is the naive forecast: what was sold on the same weekday a week earlier.
+    """
     star = LandingStar(spark, sf_dir)
     return forecast_demand(star.sales(), star.cut_day())
 
 
 def customer_value_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each buyer's revenue to date and forecast revenue in the coming week, beside what they spent."""
+    """Each buyer's revenue to date and forecast revenue in the coming week, beside what they spent.
+
+    ``baseline_revenue`` is the naive forecast: what the buyer spent in the week before.
+    """
     star = LandingStar(spark, sf_dir)
     return forecast_customer_value(star.sales(), star.cut_day())
 
@@ -82,7 +88,10 @@ def product_category_imputation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def order_anomaly_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each new order's distance from what is normal for its product and customer, with the main reason."""
+    """Each new order's distance from what is normal for its product and customer, with the main reason.
+
+    The score is in standard deviations, and an order is flagged for inspection from 4 upwards.
+    """
     star, model = LandingStar(spark, sf_dir), AnomalyModel(spark, new_workspace(spark, "anomaly-model"))
     orders = with_listings(star.orders(), {name: star.dimension(name) for name in DIMENSIONS})
     is_history = F.col("batch_date") <= star.cut_day()

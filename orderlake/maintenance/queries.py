@@ -32,7 +32,11 @@ def orders_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def customer_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Customer versions with validity dates: stored from the earlier snapshots, then merged with the newest."""
+    """Customer versions with validity dates: stored from the earlier snapshots, then merged with the newest.
+
+    A change of name, email or city starts a version; being absent from a snapshot does not. ``valid_to`` is
+    exclusive.
+    """
     star, history = LandingStar(spark, sf_dir), CustomerHistory(spark, new_workspace(spark, "customer-history"))
     customers, snapshots = star.dimension("customers"), star.dates("customers")
     history.merge(customers, snapshots[:-1])
@@ -41,13 +45,19 @@ def customer_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def product_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The daily catalogue snapshots as a feed of inserts, updates and deletes."""
+    """The daily catalogue snapshots as a feed of inserts, updates and deletes.
+
+    Each snapshot is compared with the previous one that exists, so a day without a file deletes nothing.
+    """
     star = LandingStar(spark, sf_dir)
     return catalogue_changes(star.dimension("products"), star.dates("products"))
 
 
 def late_dimension_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the fact with unlisted customers and products resolved from nearby snapshots; list those rows."""
+    """Store the fact with unlisted customers and products resolved from nearby snapshots; list those rows.
+
+    The latest snapshot up to the order's batch date is used, or failing that the earliest later one.
+    """
     star, stored = LandingStar(spark, sf_dir), DatedTable(spark, new_workspace(spark, "repaired-facts"))
     facts = repair_facts(star.orders(), {name: star.dimension(name) for name in DIMENSIONS})
     stored.replace(facts, star.dates("orders"))
@@ -59,7 +69,10 @@ def late_dimension_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def gold_incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the newest week's batches to a stored daily sales mart, and say what that did to each row."""
+    """Apply the newest week's batches to a stored daily sales mart, and say what that did to each row.
+
+    ``action`` is inserted for a new row, updated for one that the new batches added to, and kept otherwise.
+    """
     star, mart = LandingStar(spark, sf_dir), IncrementalDailySales(spark, new_workspace(spark, "daily-sales"))
     sales, dates, cut_day = star.sales("products"), star.dates("orders"), star.cut_day()
     mart.refresh(sales, [day for day in dates if day <= cut_day])
@@ -80,7 +93,11 @@ def order_history_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def closed_account_erasure(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Erase closed accounts from the stored dimension and fact, and count what both then hold per city."""
+    """Erase closed accounts from the stored dimension and fact, and count what both then hold per city.
+
+    An account counts as closed when none of the three newest snapshots lists it. Its name, email and city
+    become ERASED.
+    """
     star, root = LandingStar(spark, sf_dir), new_workspace(spark, "lake")
     silver = Lake(spark, root).silver
     contents = {"dim_customers": star.dimension("customers"), FACT_TABLE: star.facts("customers")}

@@ -58,17 +58,28 @@ def enrich_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def daily_sales_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Completed revenue, distinct orders and units per order date and category."""
+    """Completed revenue, distinct orders and units per order date and category.
+
+    Sales without a category are left out, and undated ones form a group of their own. A late order counts under
+    its own order date.
+    """
     return DAILY_SALES.build(LandingStar(spark, sf_dir).sales("products"))
 
 
 def customer_lifetime_value(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Revenue to date, distinct orders, and first and last order date per customer, best first."""
+    """Revenue to date, distinct orders, and first and last order date per customer, best first.
+
+    Name and city are those of each order's batch, so a customer who changed either has several rows. Sales
+    without them are left out.
+    """
     return CUSTOMER_VALUE.build(LandingStar(spark, sf_dir).sales("customers"))
 
 
 def top_products(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Completed revenue and units of every product, best sellers first."""
+    """Completed revenue and units of every product, best sellers first.
+
+    A renamed or moved product has several rows. Sales without a product name or category are left out.
+    """
     star = LandingStar(spark, sf_dir)
     # Both measures add up, so the catalogue is joined to one row per product and day, not to every sale.
     daily = star.sales().groupBy("batch_date", "product_id")
@@ -77,7 +88,10 @@ def top_products(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def bronze_ingest_all(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Land every daily CSV drop in Bronze, and list each stored record with its place in its file."""
+    """Land every daily CSV drop in Bronze, and list each stored record with its place in its file.
+
+    ``fields`` holds the source columns exactly as delivered, except that empty text comes back as null.
+    """
     landing, lake = Landing(spark, sf_dir), Lake(spark, new_workspace(spark, "lake"))
     restore_drops(lake, landing.raw_tables())
     dropped = {day for table in SOURCE_COLUMNS for day in lake.drops.dates(table)}
@@ -103,7 +117,10 @@ def silver_star_build(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def gold_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rebuild and publish the three marts from the whole stored Silver history, and stack them."""
+    """Rebuild and publish the three marts from the whole stored Silver history, and stack them.
+
+    ``key_1`` to ``key_3`` are each mart's grouping columns. A measure that a mart lacks is null.
+    """
     star, lake = _lake_over_landing(spark, sf_dir)
     build_silver(lake, star.calendar(), checks=())
     if lake.facts.dates():
@@ -121,7 +138,11 @@ def gold_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def gated_batch_run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run every day from its CSV drops to Gold, holding back bad days, and report what each layer holds."""
+    """Run every day from its CSV drops to Gold, holding back bad days, and report what each layer holds.
+
+    ``outcome`` is the first of missing_input, parse_failed and gate_failed that applies, or published.
+    ``gold_revenue`` goes by order date, so late orders can give a failed day revenue.
+    """
     star, lake = LandingStar(spark, sf_dir), Lake(spark, new_workspace(spark, "lake"))
     restore_drops(lake, star.raw_tables())
     calendar = star.calendar()
@@ -140,7 +161,11 @@ def gated_batch_run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def replay_from_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Reprocess stored Bronze under stricter rules, and set each day's facts before and after side by side."""
+    """Reprocess stored Bronze under stricter rules, and set each day's facts before and after side by side.
+
+    The new rules require a product id and a quantity of 2, and accept the status REFUNDED. A day that fails
+    under them keeps what it had.
+    """
     star, lake = LandingStar(spark, sf_dir), Lake(spark, new_workspace(spark, "lake"))
     calendar = star.calendar()
     import_history(lake, star.tables)
@@ -157,7 +182,11 @@ def replay_from_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def batch_run_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stop the newest day's run between two Silver writes, retry it twice, and show Gold at each stage."""
+    """Stop the newest day's run between two Silver writes, retry it twice, and show Gold at each stage.
+
+    The result is the product mart when the run has stopped, has been resumed and has been repeated. The first
+    must not include the newest day, and the other two must be equal.
+    """
     star, lake = _lake_over_landing(spark, sf_dir)
     calendar, last_day = star.calendar(), star.last_day()
 
@@ -174,7 +203,10 @@ def batch_run_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def catch_up_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Backfill a lake that missed every Saturday and the newest week, and say what happened to each day."""
+    """Backfill a lake that missed every Saturday and the newest week, and say what happened to each day.
+
+    ``action`` is kept for a day published before, backfilled for one published now, and refused otherwise.
+    """
     star, lake = _lake_over_landing(spark, sf_dir)
     calendar, cut_day = star.calendar(), star.cut_day()
     daily_run.publish(lake, [day for day in calendar if day <= cut_day and day.weekday() != SATURDAY])
@@ -190,7 +222,11 @@ def catch_up_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def csv_batch_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Read the trade desk's files by their own headers, padding short records and setting bad ones aside."""
+    """Read the trade desk's files by their own headers, padding short records and setting bad ones aside.
+
+    ``shape`` is ok, short or long by the record's number of fields, or broken if its own or its header's
+    quoting is wrong.
+    """
     return trade_desk_files(Landing(spark, sf_dir)).read()
 
 

@@ -24,7 +24,11 @@ def strict_parse_check(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def dq_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The gate's four checks on every day's clean orders and customers, and how many of them fail."""
+    """The gate's four checks on every day's clean orders and customers, and how many of them fail.
+
+    The fact's three ids must not be null, its order ids must be unique and its quantities positive, and
+    customer ids must be unique. A day may be published when ``failed_checks`` is 0.
+    """
     star = LandingStar(spark, sf_dir)
     tables = {"fact_orders": star.orders(), "dim_customers": star.dimension("customers")}
     return gate_report(tables, dates=star.dates("orders", "customers"))
@@ -71,7 +75,10 @@ def rule_set_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def order_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store every order row that cleaning drops, with the reason, so that it can be repaired."""
+    """Store every order row that cleaning drops, with the reason, so that it can be repaired.
+
+    ``kept_row_seq`` points to the copy of the same order that was kept that day, if there is one.
+    """
     orders = Landing(spark, sf_dir).tables["orders"]
     dropped = audits.quarantine_orders(orders.rows)
     quarantine = DatedTable(spark, new_workspace(spark, "order-quarantine"))
@@ -87,18 +94,29 @@ def duplicate_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def cross_batch_resends(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The orders delivered on several days, and the revenue that the repeats add to the marts."""
+    """The orders delivered on several days, and the revenue that the repeats add to the marts.
+
+    ``counted_revenue`` is what the marts count over all deliveries, and ``current_revenue`` what the newest
+    delivery alone is worth.
+    """
     return integrity.resent_orders(LandingStar(spark, sf_dir).orders())
 
 
 def orphan_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The customer and product ids that orders use but the same day's snapshot lacks."""
+    """The customer and product ids that orders use but the same day's snapshot lacks.
+
+    ``known_elsewhere`` tells an id that some other day's snapshot lists from one that is never listed.
+    """
     star = LandingStar(spark, sf_dir)
     return integrity.orphan_ids(star.orders(), star.raw_tables(*DIMENSIONS))
 
 
 def mart_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each mart's revenue against the fact table's, with the difference explained by cause."""
+    """Each mart's revenue against the fact table's, with the difference explained by cause.
+
+    A mart loses a sale either because no dimension row matched it, or because the matching row has a null
+    attribute.
+    """
     star = LandingStar(spark, sf_dir)
     return integrity.reconcile_marts(star.sales(), {name: star.dimension(name) for name in DIMENSIONS})
 
@@ -114,13 +132,20 @@ def schema_drift_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def batch_volume_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The drops that are absent, cut short or unusually large."""
+    """The drops that are absent, cut short or unusually large.
+
+    The baseline is the median of the drops of the seven days before. A drop is low under half of it, and high
+    over twice.
+    """
     landing = Landing(spark, sf_dir)
     return monitors.judge_volumes(landing.raw_tables(), landing.calendar())
 
 
 def order_mix_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How far each day's mix of statuses, categories and cities lies from that of all earlier days."""
+    """How far each day's mix of statuses, categories and cities lies from that of all earlier days.
+
+    ``distance`` runs from 0 for an identical mix to 1 for one with no value in common.
+    """
     return monitors.mix_drift(LandingStar(spark, sf_dir).facts(*DIMENSIONS))
 
 

@@ -12,7 +12,11 @@ from orderlake.sources.landing import Landing
 
 
 def approx_distinct_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Distinct buyers and orders at three levels, estimated from small stored daily summaries alone."""
+    """Distinct buyers and orders at three levels, estimated from small stored daily summaries alone.
+
+    The levels are week_category, category and all. Exact daily counts could not be added up; the estimates have
+    a standard error below 1%.
+    """
     daily = summaries.daily_distinct_sketches(LandingStar(spark, sf_dir).sales("products"))
     return summaries.roll_up_sketches(stage(daily, "daily-sketches"))
 
@@ -23,7 +27,10 @@ def approx_order_value_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_heavy_hitters(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The customers and products that dominate the raw order feed, found with bounded memory."""
+    """The customers and products that dominate the raw order feed, found with bounded memory.
+
+    Every id with at least 0.5% of its column is reported, and none with under 0.4%.
+    """
     return summaries.heavy_hitters(Landing(spark, sf_dir).raw("orders"))
 
 
@@ -39,5 +46,8 @@ def approx_resend_screen(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stratified_audit_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A repeatable random sample of fifty orders from every day and status, with weights."""
+    """A repeatable random sample of fifty orders from every day and status, with weights.
+
+    ``weight`` is the number of orders that a drawn one stands for.
+    """
     return summaries.audit_sample(LandingStar(spark, sf_dir).orders())

@@ -61,7 +61,10 @@ def stream_sliding_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_quality_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Running fault counts and an alert for each batch date of the arriving orders."""
+    """Running fault counts and an alert for each batch date of the arriving orders.
+
+    The alert is raised when more than a quarter of a date's rows have a fault.
+    """
     feed = _feed(spark, "orders")
     counts = LiveTable(spark, new_workspace(spark, "fault-counts"), ["batch_date"], F.year("batch_date"))
     job = counts.writer(fault_counts(feed.stream()))
