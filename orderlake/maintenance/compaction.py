@@ -15,7 +15,7 @@ from orderlake.session import small_table
 from orderlake.sources.dated_table import DatedTable
 from orderlake.sources.releases import ReleasedTable
 
-TARGET_FILE_BYTES = 512 * 1024 * 1024
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 class CompactionError(RuntimeError):

@@ -30,7 +30,7 @@ def rank_basket_items(items: DataFrame, iterations: int = 20, damping: float = 0
     pools = materialize(marked.where("bit <> 0").select("item", "bit"))
     pools = None if pools.isEmpty() else pools
 
-    degrees = _pooled_degrees(links, pools) if pools else links.withColumn("neighbours", F.lit(1))
+    degrees = links.withColumn("neighbours", F.lit(1)) if pools is None else _pooled_degrees(links, pools)
     # Numbers are cheaper to join on than names, and being stored they are the same for every reader.
     nodes = materialize(
         degrees.groupBy("item")
@@ -49,6 +49,7 @@ def _pooled_degrees(links: DataFrame, pools: DataFrame) -> DataFrame:
     classes = pools.join(masks, "item").groupBy("bit", "mask").agg(F.count("*").alias("members"))
     sizes = classes.groupBy("bit").agg(F.sum("members").alias("size"), salts_for(F.count("*")).alias("salts"))
     classes = classes.join(F.broadcast(sizes), "bit").select("bit", "salts", "mask", "members")
+    # Two masks may share several pools, and are counted in the lowest of them only.
     reach = (
         salted_join(classes.drop("members"), classes.withColumnRenamed("mask", "other_mask"), ["bit"], "mask")
         .where("mask & other_mask & (bit - 1) = 0")
@@ -65,7 +66,7 @@ def _pooled_degrees(links: DataFrame, pools: DataFrame) -> DataFrame:
 
 def _scores(nodes: DataFrame, links: DataFrame, pools: DataFrame | None, iterations: int, damping: float) -> DataFrame:
     count = nodes.count()
-    if pools:
+    if pools is not None:
         # An item draws its own payment back from each of its pools; a negative self-link takes it away.
         links = links.union(pools.selectExpr("item", "item", "-1L"))
         pools = materialize(pools.join(nodes, "item"))
@@ -80,10 +81,11 @@ def _scores(nodes: DataFrame, links: DataFrame, pools: DataFrame | None, iterati
         if count <= MAX_BROADCAST_SCORES:
             scores = F.broadcast(scores)
         inflows = lookup(flows, scores, ["node"], "inner").selectExpr("target AS node", "share * score AS inflow")
-        if pools:
+        if pools is not None:
             paid_in = pools.join(scores, "node").groupBy("bit").agg(F.expr("sum(score / link_weight) AS inflow"))
             inflows = inflows.union(pools.join(F.broadcast(paid_in), "bit").select("node", "inflow"))
         scores = inflows.groupBy("node").agg(next_score)
-        if pools or iteration % ITERATIONS_PER_CHECKPOINT == 0:
+        # Pools read the scores a second time, which would double the plan with every iteration.
+        if pools is not None or iteration % ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
     return scores

@@ -36,7 +36,8 @@ class Feed:
         self.folder.create()
         declared = text_schema(self.schema.names) if self.file_format == "csv" else self.schema
         reader = self.spark.readStream.options(**self._options, enforceSchema=False, recursiveFileLookup=True)
-        rows = reader.load(self.folder.path, self.file_format, declared)
+        # By default Spark ignores a file that is a week older than the newest, however recently it arrived.
+        rows = reader.load(self.folder.path, self.file_format, declared, maxFileAge="36500d")
         return rows.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in self.schema[:2]})
 
     def deliver(self, rows: DataFrame) -> None:

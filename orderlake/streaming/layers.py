@@ -70,13 +70,14 @@ class StreamedFacts:
     ) -> None:
         self.snapshots = snapshots
         self.rules = rules
+        self.folder = Folder(spark, path)
         self.table = ReleasedTable(spark, f"{path}/fact_orders", partition_by="batch_date")
         self.quarantine = IncrementLog(spark, f"{path}/quarantine", f"{raw_schema('orders').toDDL()}, reason string")
 
     def writer(self, feed: Feed) -> DataStreamWriter:
         """The job that fills the fact and the quarantine from a feed of raw orders."""
         self.table.create(StructType.fromDDL(f"row_seq long, {fact_schema(self.snapshots)}"))
-        return checkpointed(feed.stream(), self.table.folder).foreachBatch(self._add)
+        return checkpointed(feed.stream(), self.folder).foreachBatch(self._add)
 
     def read(self) -> DataFrame:
         """The stored fact rows."""

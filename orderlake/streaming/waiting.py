@@ -16,6 +16,7 @@ from orderlake.functions.dates import in_batches
 from orderlake.operators.joins import lookup, union_by_name
 from orderlake.plans.cleaning import clean_dimension
 from orderlake.session import side_by_side
+from orderlake.sources.files import Folder
 from orderlake.sources.landing import dates_in
 from orderlake.streaming.feeds import Feed, checkpointed
 from orderlake.streaming.layers import FactLog
@@ -34,6 +35,7 @@ class WaitingOrders:
 
     def __init__(self, spark: SparkSession, path: str, max_wait_days: int = 3) -> None:
         self.max_wait_days = max_wait_days
+        self.folder = Folder(spark, path)
         self.orders = FactLog(spark, f"{path}/orders")
         self.customers = IncrementLog(spark, f"{path}/customers", f"batch_date date, {_CUSTOMER}")
         self.settled = IncrementLog(
@@ -46,7 +48,7 @@ class WaitingOrders:
             orders.stream().withColumn("is_order", F.lit(True)),
             customers.stream().withColumn("is_order", F.lit(False)),
         ])
-        return checkpointed(both, self.settled.folder).foreachBatch(self._add)
+        return checkpointed(both, self.folder).foreachBatch(self._add)
 
     def finish(self) -> None:
         """Once both feeds have ended for good, store the orders that are still waiting."""

@@ -1,5 +1,6 @@
 """Streams under unkind splits and crashes. Their final results are compared with SQL in ``test_queries``."""
 
+import os
 from datetime import timedelta
 
 import pytest
@@ -11,7 +12,7 @@ from orderlake.sources.releases import ReleasedTable
 from orderlake.streaming.aggregates import LiveTable, running_mart
 from orderlake.streaming.events import StatusChanges
 from orderlake.streaming.feeds import Feed, drain
-from orderlake.streaming.layers import FactLog, StreamedFacts
+from orderlake.streaming.layers import FactLog, StreamedFacts, bronze_writer
 from orderlake.streaming.logs import IncrementLog
 from orderlake.streaming.waiting import WaitingOrders
 from tests.builders import DAY_1, DAY_2, DAY_3, raw_rows, values
@@ -48,6 +49,16 @@ def process(feed, rows, *jobs):
         drain(feed.spark, job)
 
 
+def test_a_file_written_long_ago_still_lands_when_it_arrives(spark, feed, tmp_path):
+    job = bronze_writer(feed, str(tmp_path / "bronze"))
+    process(feed, raw_rows(spark, "orders", {}), job)
+    feed.deliver(raw_rows(spark, "orders", {"order_id": "O2"}))
+    for file in (tmp_path / "feed").glob("*.parquet"):
+        os.utime(file, (1e9, 1e9))
+    drain(spark, job)
+    assert values(spark.read.parquet(str(tmp_path / "bronze")), "order_id") == ["O1", "O2"]
+
+
 def test_a_mart_is_current_after_each_increment_and_crash(spark, feed, tmp_path, crash_and_resume):
     facts = FactLog(spark, tmp_path / "facts", {"customers": raw_rows(spark, "customers", {}, {"batch_date": DAY_2})})
     mart = LiveTable(spark, tmp_path / "mart", CUSTOMER_VALUE.keys, F.lit(0))
