@@ -85,12 +85,13 @@ def _sample_segment(segment: bytes, match_bytes: int, depth: int) -> tuple[np.nd
     hashes = _over_runs(np.frombuffer(segment, np.uint8).astype(np.uint32), depth, _join_hashes)
     ranks = hashes * np.uint32(_MULTIPLIER_32) & np.uint32(0xFFFF0000) | np.arange(len(hashes), dtype=np.uint32)
     lowest = _over_runs(ranks, match_bytes - depth + 1, lambda left, right, _: np.minimum(left, right))
-    starts = _changes(lowest)
+    starts = _differs_from_previous(lowest).nonzero()[0]
     prefixes = _strings_at(segment, depth)[lowest[starts] & 0xFFFF]
-    # In periodic text every period samples the same prefix again. One piece covers them all.
-    distinct = _changes(prefixes)
-    starts = starts[distinct]
-    return prefixes[distinct], starts, np.concatenate([starts[1:], [len(lowest)]]) + match_bytes - 1
+    # In periodic text every period samples the same prefix again. Two pieces, which match each other, cover them all.
+    kept = _differs_from_previous(prefixes)
+    kept[1:] = kept[1:] | kept[:-1]
+    starts = starts[kept]
+    return prefixes[kept], starts, np.concatenate([starts[1:], [len(lowest)]]) + match_bytes - 1
 
 
 def _over_runs(values: np.ndarray, width: int, join: Callable[[np.ndarray, np.ndarray, int], np.ndarray]) -> np.ndarray:
@@ -106,8 +107,8 @@ def _join_hashes(left: np.ndarray, right: np.ndarray, step: int) -> np.ndarray:
     return left * np.uint32(pow(_MULTIPLIER_32, step, 1 << 32)) + right
 
 
-def _changes(values: np.ndarray) -> np.ndarray:
-    return np.concatenate([[True], values[1:] != values[:-1]]).nonzero()[0]
+def _differs_from_previous(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([[True], values[1:] != values[:-1]])
 
 
 def _strings_at(data: bytes, length: int) -> np.ndarray:
