@@ -41,20 +41,21 @@ def fit(features: np.ndarray, labels: np.ndarray, ridge: float) -> np.ndarray:
 def fit_calibrated(features: np.ndarray, labels: np.ndarray, n_true: int, ridge: float) -> np.ndarray:
     """Weights whose output is calibrated on the first ``n_true`` rows; the others have guessed labels.
 
-    Each of those rows is scored by a model that has not seen it, and a line is fitted through those scores. See Platt,
-    "Probabilistic Outputs for Support Vector Machines" (1999).
+    Each of those rows is scored by a model that has not seen it, a line is fitted through those scores, and the models
+    are averaged. See Platt, "Probabilistic Outputs for Support Vector Machines" (1999).
     """
-    unseen = np.zeros(n_true)
+    unseen, models = np.zeros(len(labels)), []
     for fold in range(FOLDS):
-        held = np.arange(fold, n_true, FOLDS)
-        unseen[held] = log_odds(features[held], fit(np.delete(features, held, 0), np.delete(labels, held), ridge))
+        held = np.arange(len(labels)) % FOLDS == fold
+        models.append(fit(features[~held], labels[~held], ridge))
+        unseen[held] = log_odds(features[held], models[-1])
     positives = labels[:n_true].sum()
     softened = np.where(labels[:n_true] == 1, (positives + 1) / (positives + 2), 1 / (n_true - positives + 2))
-    slope, shift = fit(unseen[:, None], softened, ridge=1.0)
+    slope, shift = fit(unseen[:n_true, None], softened, ridge=1.0)
     if slope < 0:
         # A view that did worse than chance knows nothing, and must not be turned into its own opposite.
         slope, shift = 0.0, prior_log_odds(labels[:n_true])
-    weights = slope * fit(features, labels, ridge)
+    weights = slope * np.mean(models, axis=0)
     weights[-1] += shift
     return weights
 
