@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.document_views import VIEWS, Scaling, telling_words, view_columns, view_widths
+from orderlake.llm.document_views import VIEWS, Scaling, telling_stems, view_columns, view_widths
 from orderlake.llm.logistic import fit, fit_calibrated, log_odds, prior_log_odds
 from orderlake.operators.dedupe import keep_first
 from orderlake.session import stage
@@ -74,7 +74,7 @@ def co_train(
     is no label; of its repeated documents one is used. A target without labels scores 0.5 everywhere.
     """
     labelled = _labelled_sample(docs, labels, targets, max_labels)
-    vocabulary = telling_words(labelled, len(targets))
+    vocabulary = telling_stems(labelled, len(targets))
     known = labelled.select("doc_id", "labels", *view_columns(vocabulary)).toArrow().sort_by("doc_id")
     scalings = {view: Scaling.fitted(known[view], width) for view, width in view_widths(vocabulary).items()}
     lessons = _Lessons(known, scalings, len(targets))

@@ -1,6 +1,6 @@
 """The two views of a document that co-training plays off against each other. They share no feature.
 
-The text view reads the content: which telling words occur, the mix of characters, and how words repeat. The page view
+The text view reads the content: which telling stems occur, the mix of characters, and how words repeat. The page view
 knows what a crawl records about a page: its source, language and declared size, its layout, and its compressed size.
 """
 
@@ -8,7 +8,7 @@ import math
 import operator
 import string
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,13 +20,19 @@ from pyspark.sql import functions as F
 from orderlake.llm.texts import batched, bytes_of
 from orderlake.session import stage
 
+# The feature number of each stem, grouped by shortest stem so that most words need one lookup.
+Places = dict[bytes, dict[bytes, int]]
+
 VIEWS = ("text_view", "page_view")
-# Each view begins with this many measures. Its other features are flags.
+# Each view begins with this many measures. Its other features are flags and small counts.
 MEASURES = 6
 SOURCE_FLAGS = 32
 LANGUAGE_FLAGS = 16
-WORDS_PER_TARGET = 48
-# A G-statistic that chance reaches for about one word in a hundred thousand.
+# A word's stems are its first so many bytes, which lets inflected forms count together in any language.
+STEM_BYTES = (4, 6, 8)
+STEMS_PER_TARGET = 48
+MAX_FORMS = 4
+# A G-statistic that chance reaches for about one stem in a hundred thousand.
 MIN_EVIDENCE = 20.0
 
 _KNOT_QUANTILES = (0, 0.02, 0.05, 0.15, 0.5, 0.85, 0.95, 0.98, 1)
@@ -45,10 +51,12 @@ _WITHOUT_PUNCTUATION = bytes(0x20 if chr(byte) in string.punctuation else byte f
 
 def view_columns(vocabulary: Sequence[bytes]) -> list[Column]:
     """Both views of rows that have ``text``, ``source``, ``lang`` and ``n_chars``, each as packed 32-bit floats."""
-    places = {word: place for place, word in enumerate(vocabulary)}
+    places: Places = {}
+    for place, stem in enumerate(vocabulary):
+        places.setdefault(stem[: STEM_BYTES[0]], {})[stem] = place
     source = F.pmod(F.xxhash64("source"), F.lit(SOURCE_FLAGS))
     language = F.pmod(F.xxhash64("lang"), F.lit(LANGUAGE_FLAGS))
-    both = batched(partial(_views, places), "struct<text_view: binary, page_view: binary>")
+    both = batched(partial(_views, places, len(vocabulary)), "struct<text_view: binary, page_view: binary>")
     views = both(bytes_of(), F.greatest(F.col("n_chars").cast("long"), F.lit(0)), source, language)
     return [views[view].alias(view) for view in VIEWS]
 
@@ -58,27 +66,31 @@ def view_widths(vocabulary: Sequence[bytes]) -> dict[str, int]:
     return {"text_view": MEASURES + len(vocabulary), "page_view": MEASURES + SOURCE_FLAGS + LANGUAGE_FLAGS}
 
 
-def telling_words(labelled: DataFrame, n_targets: int) -> list[bytes]:
-    """The words whose presence in a ``text`` says most about each of its ``labels``, by the G-test."""
+def telling_stems(labelled: DataFrame, n_targets: int) -> list[bytes]:
+    """The stems whose presence in a ``text`` says most about each of its ``labels``, by the G-test."""
     label = [F.col("labels")[target] for target in range(n_targets)]
     tallies = F.array(*[F.array(F.count(value), F.count_if(value == 1)) for value in label]).alias("tallies")
-    distinct_words = batched(lambda text: list(set(_words(text))), "array<binary>")
-    words = labelled.select("labels", F.explode(distinct_words(bytes_of())).alias("word"))
-    counts = stage(words.groupBy("word").agg(tallies, F.count("*").alias("docs")).where("docs > 1"), "word-tallies")
+    distinct_stems = batched(lambda text: list(_stems(set(_words(text)))), "array<binary>")
+    stems = labelled.select("labels", F.explode(distinct_stems(bytes_of())).alias("stem"))
+    counts = stage(stems.groupBy("stem").agg(tallies, F.count("*").alias("docs")).where("docs > 1"), "stem-tallies")
 
     chosen = set()
     for target, (rows, positives) in enumerate(labelled.agg(tallies).first()[0]):
         having, positive = F.col("tallies")[target][0], F.col("tallies")[target][1]
         apart = _log_likelihood(having, positive) + _log_likelihood(rows - having, positives - positive)
         evidence = 2 * (apart - _log_likelihood(F.lit(rows), F.lit(positives)))
-        best = counts.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "word").limit(WORDS_PER_TARGET)
-        chosen.update(bytes(row.word) for row in best.select("word").collect())
+        best = counts.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "stem").limit(10 * STEMS_PER_TARGET)
+        unrelated: list[bytes] = []
+        for stem in (bytes(row.stem) for row in best.select("stem").collect()):
+            if not any(stem in _stems([other]) or other in _stems([stem]) for other in unrelated):
+                unrelated.append(stem)
+        chosen.update(unrelated[:STEMS_PER_TARGET])
     return sorted(chosen)
 
 
 @dataclass(frozen=True)
 class Scaling:
-    """Turns a packed view into features between 0 and 1. A measure becomes one ramp between each two ``knots``."""
+    """Turns a packed view into features. A measure becomes one ramp from 0 to 1 between each two ``knots``."""
 
     width: int
     knots: np.ndarray
@@ -110,19 +122,26 @@ def _words(text: bytes) -> list[bytes]:
     return text.translate(_WITHOUT_PUNCTUATION).split()
 
 
-def _views(places: dict[bytes, int], text: bytes, n_chars: int, source: int, language: int) -> tuple[bytes, bytes]:
-    return _text_view(places, text).tobytes(), _page_view(text, n_chars, source, language).tobytes()
+def _stems(words: Iterable[bytes]) -> set[bytes]:
+    return {word[:length] for word in words for length in STEM_BYTES}
+
+
+def _views(places: Places, n_stems: int, text: bytes, n_chars: int, source: int, language: int) -> tuple[bytes, bytes]:
+    return _text_view(places, n_stems, text).tobytes(), _page_view(text, n_chars, source, language).tobytes()
 
 
-def _text_view(places: dict[bytes, int], text: bytes) -> np.ndarray:
+def _text_view(places: Places, n_stems: int, text: bytes) -> np.ndarray:
     words = _words(text)
     distinct = set(words)
     shares = _CHARACTER_CLASSES @ np.bincount(np.frombuffer(text, np.uint8), minlength=256) / max(len(text), 1)
     variety = math.log(len(distinct) + 2) / math.log(len(words) + 2)
     stutter = sum(map(operator.eq, words, words[1:])) / max(len(words), 1)
-    view = np.zeros(MEASURES + len(places), "<f4")
+    view = np.zeros(MEASURES + n_stems, "<f4")
     view[:MEASURES] = *shares, variety, stutter
-    view[[MEASURES + places[word] for word in distinct.intersection(places)]] = 1
+    shortest = STEM_BYTES[0]
+    likely = ((word, own) for word in distinct if (own := places.get(word[:shortest])))
+    forms = np.array([own[stem] for word, own in likely for stem in _stems([word]) if stem in own], int)
+    view[MEASURES:] = np.minimum(np.bincount(forms, minlength=n_stems), MAX_FORMS)
     return view
 
 
