@@ -1,15 +1,14 @@
 """Weighted PageRank on the graph that links items by the number of baskets they share.
 
-The largest baskets are not expanded into links. Each acts as a pool into which its items pay and from which
-all of them draw, which gives the same scores at a cost linear in the basket's size. There are at most 63
-pools, so a table with one row per pool is always safe to broadcast.
+Large baskets are not expanded into links. Each acts as a pool into which its items pay and from which
+all of them draw, which gives the same scores at a cost linear in the basket's size.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.itemsets import MASK_BITS, mark_large_baskets
-from orderlake.operators.joins import lookup, salted_join, salts_for, union_by_name
+from orderlake.operators.itemsets import large_holders, mark_large_baskets
+from orderlake.operators.joins import broadcast_if_small, lookup, salted_join, salts_for, union_by_name
 from orderlake.session import materialize
 
 ITERATIONS_PER_CHECKPOINT = 5
@@ -19,15 +18,15 @@ MAX_BROADCAST_SCORES = 1_000_000
 
 def rank_basket_items(items: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``neighbours``, ``link_weight`` and ``score`` of every item that shares a basket with another."""
-    marked = mark_large_baskets(items, set_aside=MASK_BITS)
-    paired = marked.where("bit = 0").drop("bit")
+    marked = mark_large_baskets(items)
+    paired = marked.where("large IS NULL").drop("large")
     links = materialize(
         salted_join(paired, paired.withColumnRenamed("item", "other"), ["basket"], spread_by="item")
         .where("item <> other")
         .groupBy("item", "other")
         .agg(F.count("*").alias("weight"))
     )
-    pools = materialize(marked.where("bit <> 0").select("item", "bit"))
+    pools = materialize(marked.where("large IS NOT NULL").select("item", "large"))
     pools = None if pools.isEmpty() else pools
 
     degrees = links.withColumn("neighbours", F.lit(1)) if pools is None else _pooled_degrees(links, pools)
@@ -43,29 +42,35 @@ def rank_basket_items(items: DataFrame, iterations: int = 20, damping: float = 0
 def _pooled_degrees(links: DataFrame, pools: DataFrame) -> DataFrame:
     """Rows whose ``neighbours`` and ``weight`` add up to each item's, over links and pools together.
 
-    Items with one mask have the same neighbours through pools, so those are counted once per mask.
+    Items that lie in the same pools have the same neighbours through them, so those are counted once per such class.
     """
-    masks = materialize(pools.groupBy("item").agg(F.bit_or("bit").alias("mask")))
-    classes = pools.join(masks, "item").groupBy("bit", "mask").agg(F.count("*").alias("members"))
-    sizes = classes.groupBy("bit").agg(F.sum("members").alias("size"), salts_for(F.count("*")).alias("salts"))
-    classes = classes.join(F.broadcast(sizes), "bit").select("bit", "salts", "mask", "members")
-    # Two masks may share several pools, and are counted in the lowest of them only.
+    holders = large_holders(pools)
+    classes = pools.join(holders, "item").groupBy("large", "holders").agg(F.count("*").alias("members"))
+    sizes = classes.groupBy("large").agg(F.sum("members").alias("size"), salts_for(F.count("*")).alias("salts"))
+    sizes = broadcast_if_small(sizes)
+    classes = classes.join(sizes, "large").select("large", "salts", "holders", "members")
+    # Two classes may share several pools, and are counted in the lowest of them only.
     reach = (
-        salted_join(classes.drop("members"), classes.withColumnRenamed("mask", "other_mask"), ["bit"], "mask")
-        .where("mask & other_mask & (bit - 1) = 0")
-        .groupBy("mask")
+        salted_join(classes.drop("members"), classes.withColumnRenamed("holders", "others"), ["large"], "holders")
+        .where("array_min(array_intersect(holders, others)) = large")
+        .groupBy("holders")
         .agg((F.sum("members") - 1).alias("neighbours"))
     )
-    masked_links = lookup(lookup(links, masks, ["item"]), masks.toDF("other", "other_mask"), ["other"])
+    held_links = lookup(lookup(links, holders, ["item"]), holders.toDF("other", "others"), ["other"])
     return union_by_name([
-        masked_links.selectExpr("item", "weight", "if(mask & other_mask <> 0, 0, 1) AS neighbours"),
-        pools.join(F.broadcast(sizes), "bit").selectExpr("item", "size - 1 AS weight"),
-        lookup(masks, reach, ["mask"], "inner").select("item", "neighbours"),
+        held_links.selectExpr("item", "weight", "if(arrays_overlap(holders, others), 0, 1) AS neighbours"),
+        pools.join(sizes, "large").selectExpr("item", "size - 1 AS weight"),
+        lookup(holders, reach, ["holders"], "inner").select("item", "neighbours"),
     ])
 
 
 def _scores(nodes: DataFrame, links: DataFrame, pools: DataFrame | None, iterations: int, damping: float) -> DataFrame:
     count = nodes.count()
+    is_small = max(count, 0 if pools is None else pools.select("large").distinct().count()) <= MAX_BROADCAST_SCORES
+
+    def shared(table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if is_small else table
+
     if pools is not None:
         # An item draws its own payment back from each of its pools; a negative self-link takes it away.
         links = links.union(pools.selectExpr("item", "item", "-1L"))
@@ -78,12 +83,11 @@ def _scores(nodes: DataFrame, links: DataFrame, pools: DataFrame | None, iterati
     scores = nodes.select("node", F.lit(even_share).alias("score"))
     next_score = ((1 - damping) * even_share + damping * F.sum("inflow")).alias("score")
     for iteration in range(1, iterations + 1):
-        if count <= MAX_BROADCAST_SCORES:
-            scores = F.broadcast(scores)
+        scores = shared(scores)
         inflows = lookup(flows, scores, ["node"], "inner").selectExpr("target AS node", "share * score AS inflow")
         if pools is not None:
-            paid_in = pools.join(scores, "node").groupBy("bit").agg(F.expr("sum(score / link_weight) AS inflow"))
-            inflows = inflows.union(pools.join(F.broadcast(paid_in), "bit").select("node", "inflow"))
+            paid_in = pools.join(scores, "node").groupBy("large").agg(F.expr("sum(score / link_weight) AS inflow"))
+            inflows = inflows.union(pools.join(shared(paid_in), "large").select("node", "inflow"))
         scores = inflows.groupBy("node").agg(next_score)
         # Pools read the scores a second time, which would double the plan with every iteration.
         if pools is not None or iteration % ITERATIONS_PER_CHECKPOINT == 0:

@@ -1,61 +1,66 @@
-"""Counting the items that share baskets, exactly, even when a few baskets hold much of the catalogue.
+"""Counting the items that share baskets, exactly, however many baskets hold much of the catalogue.
 
-The input is a table of distinct (``basket``, ``item``) rows. Pairing the items of a basket is quadratic in its
-size, so the largest baskets are never paired: each gets one bit, and every item carries a mask of those that
-hold it. Other large baskets are spread over many tasks. No basket is collected or left out.
+The input is a table of distinct (``basket``, ``item``) rows. Pairing the items of a basket is quadratic in its size, so
+every large basket is set aside. An item knows the large baskets that hold it, and intersecting those lists tells how
+many hold a set. No basket is collected or left out.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import broadcast_if_small, lookup, salted_join, salts_for, union_by_name
 from orderlake.session import materialize
 
-MASK_BITS = 63
 
-
-def mark_large_baskets(items: DataFrame, set_aside: int) -> DataFrame:
-    """Add ``salts`` for ``salted_join``, and a ``bit`` that is 0 except in the ``set_aside`` largest baskets."""
+def mark_large_baskets(items: DataFrame) -> DataFrame:
+    """Add ``salts`` for ``salted_join``, and ``large``: a number that rises with a large basket's size, else null."""
     sizes = items.groupBy("basket").agg(salts_for(F.count("*")).alias("salts"))
-    large = materialize(sizes.where("salts > 1"))
-    largest_first = [F.desc("salts"), "basket"]
-    bits = (
-        large.orderBy(*largest_first)
-        .limit(min(set_aside, MASK_BITS))
-        .withColumn("place", F.row_number().over(Window.orderBy(*largest_first)))
-        .selectExpr("basket", "shiftleft(1L, place - 1) AS bit")
-    )
-    marks = broadcast_if_small(large.join(bits, "basket", "left"))
-    return lookup(items, marks, ["basket"]).fillna({"salts": 1, "bit": 0})
+    large = sizes.where("salts > 1").orderBy("salts", "basket").withColumn("large", F.monotonically_increasing_id())
+    return lookup(items, broadcast_if_small(large), ["basket"]).fillna({"salts": 1})
+
+
+def large_holders(marked: DataFrame) -> DataFrame:
+    """Each ``item`` of a large basket, with the sorted numbers of all large baskets that are its ``holders``."""
+    held = marked.where("large IS NOT NULL").groupBy("item")
+    return materialize(held.agg(F.sort_array(F.collect_list("large")).alias("holders")))
 
 
 def frequent_itemsets(items: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
     """Every set of 2 to ``max_size`` ``items`` found in at least ``min_baskets`` baskets, with its ``baskets``.
 
-    Sets grow by one item at a time, and only from sets that are frequent themselves. Fewer than
-    ``min_baskets`` baskets are set aside, so every frequent set shows up in some other basket; the masks then
-    tell in how many of those set aside it lies as well. MLlib's FP-growth cannot stop at a set size, and is
+    Sets grow by one item at a time, and only from sets that are frequent themselves. A frequent set that no ordinary
+    basket holds must lie in ``min_baskets`` large ones, and is found in the smallest of them. Of a large basket, only
+    the items that enough larger ones share are therefore paired. MLlib's FP-growth cannot stop at a set size, and is
     exponential in the size of repeated baskets.
     """
-    marked = mark_large_baskets(items, set_aside=min_baskets - 1)
-    singles = marked.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or("bit").alias("mask"))
-    is_frequent = F.col("baskets") >= min_baskets
-    members = lookup(marked.where("bit = 0"), broadcast_if_small(singles.where(is_frequent)), ["item"], "inner")
-    members = members.selectExpr("basket", "salts", "slice(array(item), 1, 0) AS stem", "item", "mask")
-
-    levels = []
-    for _ in range(2, max_size + 1):
+    marked, is_frequent = mark_large_baskets(items), F.col("baskets") >= min_baskets
+    holders = large_holders(marked)
+    singles = marked.groupBy("item").agg(F.count("*").alias("baskets")).where(is_frequent).join(holders, "item", "left")
+    singles = singles.select("item", F.try_element_at("holders", F.lit(-min_baskets)).alias("last_to_pair"))
+    members = (
+        lookup(marked, broadcast_if_small(singles), ["item"], "inner")
+        .where("large IS NULL OR large <= last_to_pair")
+        .selectExpr("basket", "salts", "large IS NULL AS ordinary", "slice(array(item), 1, 0) AS stem", "item")
+    )
+
+    levels, stems = [], holders.selectExpr("array(item) AS stem", "holders AS stem_holders")
+    for size in range(2, max_size + 1):
         members = materialize(members)
-        others = members.withColumnsRenamed({"item": "next_item", "mask": "next_mask"})
+        others = members.drop("ordinary").withColumnRenamed("item", "next_item")
         grown = (
             salted_join(members, others, ["basket", "stem"], spread_by="item")
             .where("item < next_item")
-            .selectExpr(
-                "basket", "salts", "concat(stem, array(item)) AS stem", "next_item AS item", "mask & next_mask AS mask"
-            )
+            .selectExpr("basket", "salts", "ordinary", "concat(stem, array(item)) AS stem", "next_item AS item")
+        )
+        grown = materialize(grown) if size < max_size else grown
+        counted = grown.groupBy("stem", "item").agg(F.count_if("ordinary").alias("baskets"))
+        frequent = materialize(
+            lookup(lookup(counted, stems, ["stem"]), holders, ["item"])
+            .select("stem", "item", "baskets", F.array_intersect("stem_holders", "holders").alias("holders"))
+            .withColumn("baskets", F.expr("baskets + coalesce(array_size(holders), 0)"))
+            .where(is_frequent)
         )
-        counted = grown.groupBy("stem", "item", "mask").agg(F.expr("count(*) + bit_count(mask) AS baskets"))
-        frequent = materialize(counted.where(is_frequent).drop("mask"))
-        levels.append(frequent.selectExpr("concat(stem, array(item)) AS items", "baskets"))
+        levels.append(frequent.selectExpr("concat(stem, array(item)) AS items", "baskets", "holders"))
+        stems = levels[-1].where("size(holders) > 0").selectExpr("items AS stem", "holders AS stem_holders")
         members = lookup(grown, frequent, ["stem", "item"], "left_semi")
-    return union_by_name(levels)
+    return union_by_name(levels).drop("holders")

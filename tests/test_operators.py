@@ -115,10 +115,10 @@ def test_frequent_sets_count_the_baskets_set_aside(spark, baskets, min_baskets):
     assert_same_rows(frequent_itemsets(as_items(spark, baskets), min_baskets, max_size=4), expected)
 
 
-@pytest.mark.parametrize(("pools", "broadcast_scores"), [(0, 0), (5, 0), (63, 1000)])
-def test_page_rank_is_the_same_with_and_without_pools(spark, monkeypatch, baskets, pools, broadcast_scores):
+@pytest.mark.parametrize(("pool_above", "broadcast_scores"), [(99, 0), (9, 0), (4, 1000)])
+def test_page_rank_is_the_same_with_and_without_pools(spark, monkeypatch, baskets, pool_above, broadcast_scores):
     monkeypatch.setattr(basket_rank, "MAX_BROADCAST_SCORES", broadcast_scores)
-    monkeypatch.setattr(basket_rank, "MASK_BITS", pools)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", pool_above)
     assert_same_rows(basket_rank.rank_basket_items(as_items(spark, baskets), iterations=3), plain_page_rank(baskets, 3))
 
 
