@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import order_day, week_of
-from orderlake.functions.money import amounts_as_doubles, exact, or_zero, ratio
+from orderlake.functions.money import add_up, as_double, or_zero, ratio
 from orderlake.functions.parsing import iso_date
 from orderlake.operators.ordered import with_running_totals
 from orderlake.plans.cleaning import has_values
@@ -22,18 +22,18 @@ WINDOW_DAYS = 7
 
 
 def rfm_measures(sales: DataFrame, today: date) -> DataFrame:
-    """Each buyer's days since the last order, distinct orders and exact spend, up to ``today``."""
+    """Each buyer's days since the last order, distinct orders and spend, up to ``today``."""
     return sales.where(order_day() <= today).groupBy("customer_id").agg(
         F.datediff(F.lit(today), F.max(order_day())).alias("recency_days"),
         distinct_orders().alias("frequency"),
-        revenue().alias("monetary"),
+        as_double(revenue()).alias("monetary"),
     )
 
 
 def rfm_scores(sales: DataFrame, today: date) -> DataFrame:
     """Score each measure from 1 to 5 by the fifth of all buyers that are strictly worse. Ties score alike."""
     buyers = materialize(rfm_measures(sales, today))
-    merits = {"r_score": exact(-F.col("recency_days")), "f_score": exact("frequency"), "m_score": F.col("monetary")}
+    merits = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
     histogram = (
         buyers.unpivot([], [merit.alias(name) for name, merit in merits.items()], "measure", "merit")
         .groupBy("measure", "merit")
@@ -51,7 +51,7 @@ def rfm_scores(sales: DataFrame, today: date) -> DataFrame:
         reached = [F.when(merits[name] >= row.least, row.score) for row in thresholds if row.measure == name]
         return F.array_max(F.array(F.lit(1), *reached))
 
-    return amounts_as_doubles(buyers.withColumns({name: score(name) for name in merits}))
+    return buyers.withColumns({name: score(name) for name in merits})
 
 
 def cohorts(sales: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def cohorts(sales: DataFrame) -> DataFrame:
         .agg(revenue().alias("revenue"))
         .withColumn("cohort_week", first_week)
         .groupBy("cohort_week", F.expr("int(datediff(week, cohort_week) div 7) AS week_offset"))
-        .agg(F.count("*").alias("active_customers"), F.sum("revenue").cast("double").alias("revenue"))
+        .agg(F.count("*").alias("active_customers"), as_double(add_up("revenue")).alias("revenue"))
         .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_week")))
         .withColumn("retention", ratio("active_customers", "cohort_size"))
         .select("cohort_week", "week_offset", "cohort_size", "active_customers", "retention", "revenue")
@@ -114,7 +114,7 @@ def dormant(customers: DataFrame, sales: DataFrame, snapshot_day: date, quiet_da
         "city",
         F.when(F.isnull("spent"), "never_bought").otherwise("lapsed").alias("state"),
         "last_order_date",
-        or_zero("spent").cast("double").alias("lifetime_revenue"),
+        or_zero(as_double("spent")).alias("lifetime_revenue"),
     )
 
 

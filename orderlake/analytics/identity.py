@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.money import amounts_as_doubles, exact_sum
+from orderlake.functions.money import add_up, amounts_as_doubles
 from orderlake.functions.text import strip
 from orderlake.operators.components import component_roots
 from orderlake.operators.edit_pairs import one_edit_apart
@@ -35,7 +35,9 @@ def similar_accounts(accounts: DataFrame) -> DataFrame:
         .union(spellings.where("holders > 1").select("id", "id", F.lit(0)))
         .join(spellings.select(F.col("id").alias("id_b"), salts_for(F.col("holders")).alias("salts")), "id_b")
     )
-    first = matches.join(holders.drop("holders").toDF("id_a", "a", "email_a"), "id_a")
+    # The holders of a common name are spread out before each of them is copied once per salt.
+    first = lookup(holders.drop("holders").toDF("id_a", "a", "email_a"), matches, ["id_a"], "inner")
+    first = first.repartition(int(accounts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a")
     second = holders.withColumn("holders", salts_for(F.col("holders"))).toDF("id_b", "b", "email_b", "salts")
     return salted_join(second, first, ["id_b"], spread_by="b").where("name_distance = 1 OR a < b").selectExpr(
         "least(a, b) AS customer_a",
@@ -60,6 +62,6 @@ def identities(customers: DataFrame, sales: DataFrame) -> DataFrame:
         .select("customer_id", F.coalesce("root", "customer_id").alias("identity_id"), "spent")
     )
     totals = accounts.groupBy("identity_id").agg(
-        F.count("*").alias("accounts"), exact_sum("spent").alias("identity_revenue")
+        F.count("*").alias("accounts"), add_up("spent").alias("identity_revenue")
     )
     return amounts_as_doubles(lookup(accounts.drop("spent"), totals, ["identity_id"], "inner"))

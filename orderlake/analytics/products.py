@@ -1,10 +1,10 @@
 """Products: revenue classes, prices, unusual sales and repeat purchases."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import order_day
-from orderlake.functions.money import amounts_as_doubles, exact, exact_sum, ratio
+from orderlake.functions.money import EXACT_TYPE, amounts_as_doubles, as_double, exact_sum, ratio
 from orderlake.operators.joins import as_of, broadcast_if_small, lookup
 from orderlake.operators.ordered import with_running_totals
 from orderlake.operators.quartiles import fourfold_quartiles
@@ -17,18 +17,22 @@ def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
     """Products by revenue, classed by the share of all revenue that the better-ranked ones hold."""
     earners = sales.where(has_values(["product_id"])).groupBy("product_id").agg(revenue().alias("revenue"))
     ranked = with_running_totals(
-        earners.where("revenue > 0"),
+        earners.where(as_double("revenue") > 0),
         groups=[],
         order=[F.desc("revenue"), "product_id"],
-        terms={"rank": F.lit(1), "amount": F.col("revenue")},
+        terms={"rank": F.lit(1), "exact": F.col("revenue.exact"), "rest": F.col("revenue.rest")},
     )
-    held_by_better, total = F.expr("(running_amount - revenue) * 100"), F.col("total_amount")
-    abc_class = F.when(held_by_better < total * a_percent, "A").when(held_by_better < total * b_percent, "B")
+
+    def better_hold_under(percent: int) -> Column:
+        excess = [f"((running_{part} - revenue.{part}) * 100 - total_{part} * {percent})" for part in ("exact", "rest")]
+        return F.expr(" + ".join(excess)) < 0
+
+    abc_class = F.when(better_hold_under(a_percent), "A").when(better_hold_under(b_percent), "B")
     return ranked.select(
         "product_id",
-        F.col("revenue").cast("double"),
+        as_double("revenue").alias("revenue"),
         F.col("running_rank").alias("sales_rank"),
-        ratio("running_amount", total).alias("cumulative_share"),
+        ratio(F.expr("running_exact + running_rest"), F.expr("total_exact + total_rest")).alias("cumulative_share"),
         abc_class.otherwise("C").alias("abc_class"),
     )
 
@@ -54,12 +58,13 @@ def price_gaps(sales: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def value_outliers(sales: DataFrame, min_rows: int = 20, fence: int = 5) -> DataFrame:
-    """Sales more than ``fence`` interquartile ranges outside their product's middle half."""
-    values = materialize(
-        sales.where(has_values(["product_id", "unit_price"])).select(
-            "batch_date", "order_id", "product_id", exact("line_total").alias("value")
-        )
-    )
+    """Sales more than ``fence`` interquartile ranges outside their product's middle half.
+
+    Values are compared exactly at six decimals. Any beyond 1e29 rank as if they were that large.
+    """
+    value = F.expr(f"cast(greatest(least(line_total, 1e29), -1e29) AS {EXACT_TYPE}) AS value")
+    priced = sales.where(has_values(["product_id", "unit_price"]))
+    values = materialize(priced.select("batch_date", "order_id", "product_id", "line_total", value))
     ranges = fourfold_quartiles(values, "product_id", "value").where(F.col("rows") >= min_rows)
     allowed = F.expr("q3_x4 - q1_x4") * fence
     side = F.when(F.expr("4 * value - q3_x4") > allowed, "high").when(F.expr("q1_x4 - 4 * value") > allowed, "low")
@@ -70,7 +75,7 @@ def value_outliers(sales: DataFrame, min_rows: int = 20, fence: int = 5) -> Data
             "batch_date",
             "order_id",
             "product_id",
-            F.col("value").cast("double").alias("line_total"),
+            F.expr("if(abs(line_total) < 1e29, double(value), line_total) AS line_total"),
             *[(F.col(fourfold).cast("double") / 4).alias(name) for name, fourfold in quartiles.items()],
             side.alias("side"),
         )
@@ -107,7 +112,7 @@ def elasticities(sales: DataFrame, catalogue: DataFrame) -> DataFrame:
     sold = (
         sales.where(has_values(["product_id", "order_ts"]))
         .groupBy("product_id", order_day().alias("day"))
-        .agg(units().alias("units"))
+        .agg(as_double(units()).alias("units"))
     )
     offered = catalogue.where("category IS NOT NULL AND unit_price > 0").withColumnRenamed("batch_date", "day")
     x, y = F.log("unit_price"), F.log("units")

@@ -28,6 +28,11 @@ def revenue_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sales.trend(DAILY_SALES.aggregate(star.sales("products")), star.calendar("orders"))
 
 
+def weekly_revenue_bridge(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each category's week-on-week change in revenue, split into volume, price, and products that came or went."""
+    return sales.revenue_bridge(LandingStar(spark, sf_dir).sales("products"))
+
+
 def daily_sales_restatements(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each day's sales figure traced to the batches that built it, showing how late orders restated it."""
     return sales.restatements(LandingStar(spark, sf_dir).sales("products"))

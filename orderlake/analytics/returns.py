@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import seconds_between
-from orderlake.functions.money import amounts_as_doubles, exact_sum, ratio
+from orderlake.functions.money import amounts_as_doubles, as_double, exact_sum, minus, ratio
 from orderlake.operators.dedupe import keep_first
 from orderlake.operators.joins import lookup, union_by_name
 from orderlake.operators.ordered import with_previous
@@ -68,6 +68,7 @@ def net_revenue(current_orders: DataFrame, returns: DataFrame) -> DataFrame:
             exact_sum("refund").alias("refunds"),
         )
         .withColumns({
-            "net_revenue": F.expr("gross_revenue - refunds"), "return_rate": ratio("returned_units", "sold_units")
+            "net_revenue": minus("gross_revenue", "refunds"),
+            "return_rate": ratio(as_double("returned_units"), as_double("sold_units")),
         })
     )

@@ -3,15 +3,16 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import date_array, order_day, week_of
-from orderlake.functions.money import amounts_as_doubles, exact, exact_sum, or_zero, ratio
+from orderlake.functions.money import EXACT_TYPE, add_up, amount, amounts_as_doubles, as_double, exact_sum, minus, ratio
 from orderlake.operators.ordered import with_running_totals
 from orderlake.plans.cleaning import has_values
-from orderlake.plans.marts import revenue
+from orderlake.plans.marts import revenue, units
 from orderlake.schemas import CANCELLED, COMPLETED, UNKNOWN
+from orderlake.session import materialize
 
 
 def cube(sales: DataFrame) -> DataFrame:
@@ -29,12 +30,12 @@ def cube(sales: DataFrame) -> DataFrame:
             *cell,
             "is_buyer",
             F.expr("if(is_buyer, customer_id, order_id) AS member"),
-            exact("line_total").alias("revenue"),
-            exact("quantity").alias("units"),
+            amount("line_total").alias("revenue"),
+            amount("quantity").alias("units"),
             F.expr("if(resent, 0, 1) AS single_orders"),
         )
     )
-    sums = [F.sum(name).alias(name) for name in ("revenue", "units", "single_orders")]
+    sums = [*(add_up(name).alias(name) for name in ("revenue", "units")), F.sum("single_orders").alias("single_orders")]
     subtotals = [[name for bit, name in enumerate(cell) if not level & (4 >> bit)] for level in range(8)]
     member = ["is_buyer", "member"]
     is_buyer = F.col("is_buyer")
@@ -45,8 +46,8 @@ def cube(sales: DataFrame) -> DataFrame:
         .agg(F.grouping_id().cast("int").alias("level"), *sums)
         .groupBy("level", *cell)
         .agg(
-            exact_sum("revenue", is_buyer).alias("revenue"),
-            exact_sum("units", is_buyer).alias("units"),
+            add_up("revenue", is_buyer).alias("revenue"),
+            add_up("units", is_buyer).alias("units"),
             F.expr("sum(if(is_buyer, single_orders, 1)) AS total_orders"),
             F.count_if(is_buyer).alias("buyers"),
         )
@@ -61,9 +62,8 @@ def weekly_leaders(sales: DataFrame, top: int = 10) -> DataFrame:
         .groupBy(week_of(order_day()).alias("order_week"), "category", "product_id")
         .agg(revenue().alias("revenue"))
     )
-    ranked = with_running_totals(
-        product_weeks, contest, [F.desc("revenue"), "product_id"], {"rank": F.lit(1), "amount": F.col("revenue")}
-    )
+    terms = {"rank": F.lit(1), "exact": F.col("revenue.exact"), "rest": F.col("revenue.rest")}
+    ranked = with_running_totals(product_weeks, contest, [F.desc("revenue"), "product_id"], terms)
     rank = F.col("running_rank").cast("int")
     a_week_on = ranked.select(
         F.date_add("order_week", 7).alias("order_week"), "category", "product_id", rank.alias("previous_rank")
@@ -72,8 +72,8 @@ def weekly_leaders(sales: DataFrame, top: int = 10) -> DataFrame:
         *contest,
         rank.alias("sales_rank"),
         "product_id",
-        F.col("revenue").cast("double"),
-        ratio("revenue", "total_amount").alias("revenue_share"),
+        as_double("revenue").alias("revenue"),
+        ratio(as_double("revenue"), F.expr("total_exact + total_rest")).alias("revenue_share"),
         "previous_rank",
     )
 
@@ -82,27 +82,78 @@ def trend(daily_sales: DataFrame, calendar: Sequence[date]) -> DataFrame:
     """The daily sales mart's revenue on every calendar day, with a moving average and comparisons."""
     days = date_array(calendar)
     # A category has at most one entry per calendar day.
-    by_day = F.map_from_entries(F.collect_list(F.struct("sales_day", exact("total_revenue"))))
+    by_day = F.map_from_entries(F.collect_list(F.struct("sales_day", "total_revenue")))
     series = (
         daily_sales.withColumn("sales_day", F.to_date("order_date"))
         .where(F.array_contains(days, F.col("sales_day")))
         .groupBy("category")
         .agg(by_day.alias("by_day"))
         .withColumn("sales_day", F.explode(days))
-        .select("sales_day", "category", or_zero(F.try_element_at("by_day", "sales_day")).alias("revenue"))
+        .select("sales_day", "category", F.coalesce(F.expr("by_day[sales_day]"), amount(F.lit(0))).alias("revenue"))
     )
     in_time = Window.partitionBy("category").orderBy("sales_day")
     last_week = in_time.rowsBetween(-6, 0)
     in_month = in_time.partitionBy("category", F.trunc("sales_day", "month"))
     return amounts_as_doubles(
         series.withColumns({
-            "average_7d": ratio(F.sum("revenue").over(last_week), F.count("*").over(last_week)),
-            "month_to_date": F.sum("revenue").over(in_month),
+            "average_7d": ratio(as_double(add_up("revenue", over=last_week)), F.count("*").over(last_week)),
+            "month_to_date": add_up("revenue", over=in_month),
             "revenue_week_before": F.lag("revenue", 7).over(in_time),
         })
     )
 
 
+def revenue_bridge(sales: DataFrame) -> DataFrame:
+    """Each category's change in revenue from one week to the next, split exactly into four effects.
+
+    A product sold in both weeks adds its change in units, at its earlier average price, to the volume effect, and the
+    rest of its change to the price effect. Any other product has started or stopped selling.
+    """
+    product_weeks = materialize(
+        sales.where(has_values(["product_id", "category", "order_ts", "line_total"]))
+        .groupBy(week_of(order_day()).alias("week"), "category", "product_id")
+        .agg(revenue().alias("revenue"), units().alias("units"))
+    )
+    last_week, now = product_weeks.agg(F.max("week")).first()[0], F.col("week") == F.col("order_week")
+    compared = (
+        product_weeks.withColumn("order_week", F.explode(F.array("week", F.date_add("week", 7))))
+        .where(F.col("order_week") <= F.lit(last_week))
+        .groupBy("order_week", "category", "product_id")
+        .agg(
+            *[add_up(name, now).alias(name) for name in ("revenue", "units")],
+            *[add_up(name, ~now).alias(f"previous_{name}") for name in ("revenue", "units")],
+            F.bool_and(now).alias("started"),
+            F.bool_and(~now).alias("stopped"),
+        )
+        .withColumns({"change": minus("revenue", "previous_revenue"), "more_units": minus("units", "previous_units")})
+        .withColumn("volume", _scaled(F.col("previous_revenue"), F.col("more_units"), F.col("previous_units")))
+    )
+    continued = F.expr("NOT started AND NOT stopped")
+    return amounts_as_doubles(
+        compared.groupBy("order_week", "category").agg(
+            *[add_up(name).alias(name) for name in ("previous_revenue", "revenue")],
+            add_up("volume", continued).alias("volume_effect"),
+            add_up(minus("change", "volume"), continued).alias("price_effect"),
+            *[add_up("change", F.col(kind)).alias(f"{kind}_effect") for kind in ("started", "stopped")],
+        )
+    )
+
+
+def _scaled(value: Column, part: Column, whole: Column) -> Column:
+    """``value * part / whole`` for amounts, rounded once to six decimals with halves away from zero.
+
+    Decimal arithmetic would round the product too, so the work is done in whole millionths.
+    """
+    x, y, divisor = (F.try_multiply(each["exact"], F.lit(10**6)).cast("decimal(38)") for each in (value, part, whole))
+    product = F.try_multiply(x, y)
+    remainder = F.try_mod(product, divisor)
+    away = F.when(2 * F.abs(remainder) >= divisor, F.signum(remainder).cast("int")).otherwise(0)
+    exact = ((F.try_divide(product - remainder, divisor) + away) / 10**6).cast(EXACT_TYPE)
+    plausible = (value["rest"] == 0) & (part["rest"] == 0) & (whole["rest"] == 0) & exact.isNotNull()
+    roughly = amount(as_double(value) * ratio(as_double(part), as_double(whole)))
+    return F.when(plausible, value.withField("exact", exact)).otherwise(roughly)
+
+
 def restatements(sales: DataFrame) -> DataFrame:
     """How each batch changed the revenue and order count of each order date and category."""
     figure = ["order_date", "category"]
@@ -118,7 +169,7 @@ def restatements(sales: DataFrame) -> DataFrame:
             "batch_date",
             F.datediff("batch_date", F.to_date("order_date")).alias("days_late"),
             "added_revenue",
-            F.sum("added_revenue").over(so_far).alias("revenue_to_date"),
+            add_up("added_revenue", over=so_far).alias("revenue_to_date"),
             F.sum("added_orders").over(so_far).alias("orders_to_date"),
         )
     )

@@ -11,15 +11,21 @@ import yaml
 
 from orderlake.catalog import all_queries
 from orderlake.config import DEFAULT_SETTINGS, Settings
-from orderlake.functions.dates import batch_date, date_range
+from orderlake.functions.dates import batch_date, date_glob, date_range
+from orderlake.maintenance.erasure import erase_from_lake
 from orderlake.plans import daily_run
 from orderlake.plans.bronze import ingest
+from orderlake.plans.extra_tables import build_table
 from orderlake.plans.lake import Lake
 from orderlake.plans.marts import MARTS
+from orderlake.plans.recovery import recover_held_batches
 from orderlake.plans.silver import build_silver
+from orderlake.plans.trade_desk import run_trade_desk
 from orderlake.quality.gate import gate_failures, gate_report
 from orderlake.session import get_session
 from orderlake.sources.csv_files import export_csv
+from orderlake.sources.files import Folder
+from orderlake.sources.order_files import OrderFiles
 
 log = logging.getLogger("orderlake")
 
@@ -37,7 +43,8 @@ def _bronze(lake: Lake, dates: list[date]) -> list[Exception]:
 
 def _silver(lake: Lake, dates: list[date]) -> list[Exception]:
     """Build Silver from Bronze for the dates that pass the gate."""
-    return daily_run.RunReport(build_silver(lake, dates)).errors
+    extra = {table.name: build_table(lake, table, dates) for table in lake.settings.extra_tables}
+    return daily_run.RunReport(build_silver(lake, dates), extra_tables=extra).errors
 
 
 def _gate(lake: Lake, dates: list[date]) -> list[Exception]:
@@ -63,14 +70,41 @@ def _catch_up(lake: Lake, dates: list[date]) -> list[Exception]:
     return daily_run.catch_up(lake, dates).errors
 
 
+def _trade_desk(lake: Lake, dates: list[date]) -> list[Exception]:
+    """Publish the dates of the order files in the lake's trade_desk folder."""
+    folder = Folder(lake.spark, f"{lake.root}/trade_desk")
+    if not folder.holds(date_glob(dates)):
+        raise FileNotFoundError(f"{folder.path} has no files for these dates")
+    return run_trade_desk(lake, OrderFiles(lake.spark, folder / date_glob(dates))).errors
+
+
+def _recover(lake: Lake, _: list[date]) -> list[Exception]:
+    """Quarantine the bad orders that hold dates back, and publish the rest of those dates."""
+    return recover_held_batches(lake).errors
+
+
+def _erase(lake: Lake, _: list[date]) -> list[Exception]:
+    """Erase the personal data of closed accounts from Bronze, Silver and Gold, for good."""
+    erase_from_lake(lake)
+    return []
+
+
+def _vacuum(lake: Lake, _: list[date]) -> list[Exception]:
+    """Empty the versions of Silver dates that later runs have replaced."""
+    lake.silver.vacuum()
+    return []
+
+
+_UNDATED_JOBS = {"gold": _gold, "recover": _recover, "erase": _erase, "vacuum": _vacuum}
 _LAKE_JOBS = {
     "run": _run,
     "bronze": _bronze,
     "silver": _silver,
     "gate": _gate,
-    "gold": _gold,
     "replay": _replay,
     "catch-up": _catch_up,
+    "trade-desk": _trade_desk,
+    **_UNDATED_JOBS,
 }
 
 
@@ -135,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=[lake], help=job.__doc__)
         command.set_defaults(handler=_lake_job)
         command.add_argument("--settings", type=_read_settings, default=DEFAULT_SETTINGS, help="YAML file")
-        if name != "gold":
+        if name not in _UNDATED_JOBS:
             command.add_argument("--date", required=True, type=batch_date, help="batch date, as yyyy-MM-dd")
             command.add_argument("--until", type=batch_date, help="last batch date of a range")
 

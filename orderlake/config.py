@@ -1,11 +1,13 @@
 """Settings of the daily run: which tables to land, how to clean them, what to check and publish."""
 
 import math
+import re
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any, Self
 
-from orderlake.schemas import CANCELLED, COMPLETED, SILVER_TABLES, SOURCE_TABLES
+from orderlake.functions.parsing import READERS
+from orderlake.schemas import CANCELLED, COMPLETED, ORDER_FEEDS, SILVER_TABLES, SOURCE_TABLES
 
 CHECK_KINDS = ("not_null", "unique", "positive", "at_most", "one_of")
 MART_NAMES = ("daily_sales_summary", "customer_lifetime_value", "top_products")
@@ -67,19 +69,60 @@ GATE_CHECKS = (
 )
 
 
+@dataclass(frozen=True)
+class SourceTable:
+    """A further table that is dropped as ``<name>.csv`` and gets a Silver table of the same name.
+
+    ``columns`` gives each column's type. Missing and unreadable values become null, the columns in ``lower_case`` and
+    ``strip`` are tidied, and nulls take the ``defaults``. Rows without all ``required`` values are then dropped, and
+    each day keeps the first row of every ``key``. A day is published if it passes all ``checks``.
+    """
+
+    name: str
+    columns: Mapping[str, str]
+    key: tuple[str, ...] = ()
+    required: tuple[str, ...] = ()
+    lower_case: tuple[str, ...] = ()
+    strip: tuple[str, ...] = ()
+    defaults: Mapping[str, Any] = field(default_factory=dict)
+    checks: tuple[Check, ...] = ()
+
+    def __post_init__(self) -> None:
+        taken = {*SOURCE_TABLES, *SILVER_TABLES, *ORDER_FEEDS.values()}
+        if not re.fullmatch("[a-z][a-z0-9_]*", self.name) or self.name in taken:
+            raise ValueError(f"{self.name!r} cannot name a further table")
+        if unknown := set(self.columns.values()) - set(READERS):
+            raise ValueError(f"unknown types {sorted(unknown)}; choose from {tuple(READERS)}")
+        if unknown := self.needed_columns.union(self.lower_case, self.strip, self.defaults) - set(self.columns):
+            raise ValueError(f"{self.name} has no columns {sorted(unknown)}")
+        if any(check.table != self.name for check in self.checks):
+            raise ValueError(f"the checks of {self.name} must be about that table")
+
+    @property
+    def needed_columns(self) -> set[str]:
+        """The columns that a drop must have. Any other is null where it is absent."""
+        return {*self.key, *self.required}.union(*(check.columns for check in self.checks))
+
+    @classmethod
+    def from_mapping(cls, document: Mapping[str, Any]) -> Self:
+        """A table from parsed YAML or JSON, in which checks need not repeat its name."""
+        checks = tuple(Check(document["name"], **_frozen(check)) for check in document.get("checks", ()))
+        return cls(**_frozen(document) | {"checks": checks})
+
+
 @dataclass(frozen=True)
 class Settings:
     """Everything that configures a lake.
 
-    Turn ``multiline_drops`` off if no value holds a line break: Spark can then split one large file
-    among many tasks.
+    With an ``export_path``, every Gold refresh also leaves each mart in ``<export_path>/<mart>/parquet`` and ``csv``.
     """
 
     raw_tables: tuple[str, ...] = SOURCE_TABLES
     rules: CleaningRules = DEFAULT_RULES
     gate_checks: tuple[Check, ...] = GATE_CHECKS
     gold_marts: tuple[str, ...] = MART_NAMES
-    multiline_drops: bool = True
+    export_path: str | None = None
+    extra_tables: tuple[SourceTable, ...] = ()
 
     def __post_init__(self) -> None:
         if unknown := set(self.gold_marts) - set(MART_NAMES):
@@ -87,6 +130,11 @@ class Settings:
         if unknown := {check.table for check in self.gate_checks} - set(SILVER_TABLES):
             raise ValueError(f"cannot check {sorted(unknown)}; choose from {SILVER_TABLES}")
 
+    @property
+    def landed_tables(self) -> tuple[str, ...]:
+        """The tables whose drops go to Bronze."""
+        return tuple(dict.fromkeys([*self.raw_tables, *(table.name for table in self.extra_tables)]))
+
     @classmethod
     def from_mapping(cls, document: Mapping[str, Any]) -> Self:
         """Settings from parsed YAML or JSON. Absent keys keep their defaults; unknown keys are errors."""
@@ -100,8 +148,9 @@ class Settings:
             }
             if "gate_checks" in fields:
                 fields["gate_checks"] = tuple(Check(**_frozen(check)) for check in fields["gate_checks"])
+            fields["extra_tables"] = tuple(map(SourceTable.from_mapping, fields.get("extra_tables", ())))
             return cls(rules=CleaningRules(**rules), **fields)
-        except (KeyError, TypeError) as error:
+        except (AttributeError, KeyError, TypeError) as error:
             raise ValueError(f"invalid settings: {error}") from error
 
 

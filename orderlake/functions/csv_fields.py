@@ -1,4 +1,4 @@
-"""Splitting a single CSV line, for files whose layout is only known from their own header.
+"""Splitting a single CSV record, for files whose layout is only known from their own header.
 
 ``from_csv`` needs a fixed schema and repairs bad quoting silently, so it can neither count fields nor tell
 that a line is broken. The patterns are possessive: long lines cost linear time and no stack.
@@ -7,13 +7,15 @@ that a line is broken. The patterns are possessive: long lines cost linear time
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
-_WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+FIELD = rf'(?:"{QUOTED_TEXT}"|(?!")[^,\n]*+)'
+
+_WELL_FORMED = rf"^{FIELD}(?:,{FIELD})*+\z"
 
 
 def csv_fields(line: Column) -> Column:
     """The line's unquoted fields, or null if a quoted field does not end at its closing quote."""
-    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({FIELD}),"), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(
         line.rlike(_WELL_FORMED), F.transform(written, _unquote)
     )

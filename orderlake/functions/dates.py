@@ -31,6 +31,11 @@ def date_range(first: date | str, last: date | str) -> list[date]:
     return [start + timedelta(days=offset) for offset in range((batch_date(last) - start).days + 1)]
 
 
+def date_glob(days: Iterable[date] | None) -> str:
+    """A file name pattern for the given dates, or for any date."""
+    return "????-??-??" if days is None else "{" + (",".join(map(str, days)) or "never") + "}"
+
+
 def date_array(days: Iterable[date]) -> Column:
     """The given dates as an array literal."""
     return F.expr(f"CAST(array({_date_list(days)}) AS ARRAY<DATE>)")

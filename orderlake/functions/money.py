@@ -1,37 +1,75 @@
-"""Exact sums. Adding doubles depends on the order of the rows, so amounts are added as decimals."""
+"""Exact sums. Adding doubles depends on the order of the rows, so values are added as decimals.
 
-from pyspark.sql import Column, DataFrame
+No decimal type holds every double, and one absurd quantity must neither stop a job nor vanish from it. An *amount*
+therefore has two parts: ``exact`` for values of any plausible size, and a double, ``rest``, for all others.
+Amounts sort by their rest first, and then exactly.
+"""
+
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import StructType
 
 EXACT_TYPE = "decimal(38,6)"
+# A trillion values below this size still add up within the exact type.
+EXACT_BELOW = 1e20
 
-
-def exact(value: Column | str) -> Column:
-    """A value taken at six decimals."""
-    return _column(value).cast(EXACT_TYPE)
+_PARTS = ["rest", "exact"]
 
 
-def or_zero(value: Column | str) -> Column:
-    """The value, or 0 in place of null."""
-    return F.coalesce(value, F.lit(0))
+def amount(value: Column | str) -> Column:
+    """A number as an amount, taken at six decimals; 0 if it is null."""
+    return _assemble(_split(value))
 
 
 def exact_sum(value: Column | str, where: Column | None = None) -> Column:
-    """The decimal sum over a group's rows, or over those that meet ``where``; 0 if there is no value."""
-    term = exact(value)
-    return or_zero(F.sum(term if where is None else F.when(where, term)))
+    """The amount that a number adds up to over a group's rows, or over those that meet ``where``; 0 if none."""
+    return _assemble([F.sum(part) for part in _split(_only(value, where))])
+
+
+def add_up(amounts: Column | str, where: Column | None = None, over: WindowSpec | None = None) -> Column:
+    """As ``exact_sum``, for values that are amounts already. With ``over``, the sum runs over a window."""
+    sums = [F.sum(_only(_column(amounts)[part], where)) for part in _PARTS]
+    return _assemble(sums if over is None else [total.over(over) for total in sums])
+
+
+def minus(left: Column | str, right: Column | str) -> Column:
+    """The difference of two amounts, in which null counts as 0."""
+    return _assemble([or_zero(_column(left)[part]) - or_zero(_column(right)[part]) for part in _PARTS])
+
+
+def as_double(total: Column | str) -> Column:
+    """An amount as the nearest double."""
+    return _column(total)["exact"].cast("double") + _column(total)["rest"]
+
+
+def amounts_as_doubles(rows: DataFrame) -> DataFrame:
+    """Turn every amount into a double, once all adding and comparing is done."""
+    structs = [field for field in rows.schema if isinstance(field.dataType, StructType)]
+    return rows.withColumns({field.name: as_double(field.name) for field in structs if field.dataType.names == _PARTS})
+
+
+def or_zero(value: Column | str) -> Column:
+    """The number, or 0 in place of null."""
+    return F.coalesce(value, F.lit(0))
 
 
 def ratio(part: Column | str, whole: Column | str) -> Column:
-    """``part`` over ``whole`` as a double; null if ``whole`` is 0."""
+    """The number ``part`` over the number ``whole`` as a double; null if ``whole`` is 0."""
     return F.try_divide(_column(part).cast("double"), _column(whole).cast("double"))
 
 
-def amounts_as_doubles(rows: DataFrame) -> DataFrame:
-    """Turn every exact amount into a double, once all adding and comparing is done."""
-    amounts = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
-    return rows.withColumns({name: F.col(name).cast("double") for name in amounts})
+def _split(value: Column | str) -> list[Column]:
+    number = _column(value)
+    plausible = F.abs(number) < EXACT_BELOW
+    return [F.when(~plausible, number.cast("double")), F.when(plausible, number.cast(EXACT_TYPE))]
+
+
+def _assemble(parts: list[Column]) -> Column:
+    return F.struct(*[or_zero(part).alias(name) for name, part in zip(_PARTS, parts, strict=True)])
+
+
+def _only(value: Column | str, where: Column | None) -> Column:
+    return _column(value) if where is None else F.when(where, _column(value))
 
 
 def _column(value: Column | str) -> Column:

@@ -24,6 +24,12 @@ def number(text: Column) -> Column:
     return F.when(text.rlike(_SHORT_DECIMAL), text).when(is_finite, stripped).try_cast("double")
 
 
+def whole_number(text: Column) -> Column:
+    """A 64-bit integer from ASCII digits with optional sign."""
+    stripped = strip(text)
+    return F.when(stripped.rlike(r"^[+-]?+\d++\z"), stripped).try_cast("bigint")
+
+
 def timestamp(text: Column) -> Column:
     """A zoneless timestamp from a real ISO date, alone or with a time of up to six fraction digits."""
     stripped = strip(text)
@@ -33,3 +39,13 @@ def timestamp(text: Column) -> Column:
 def iso_date(text: Column) -> Column:
     """A date from text that is exactly a real ``yyyy-MM-dd``."""
     return F.when(text.rlike(rf"^{_DAY}\z"), text.try_cast("date"))
+
+
+# The reader for each type that a configured column can have.
+READERS = {
+    "string": lambda text: text,
+    "bigint": whole_number,
+    "double": number,
+    "date": iso_date,
+    "timestamp_ntz": timestamp,
+}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.money import or_zero
 from orderlake.learning.models import load_parameters
-from orderlake.operators.joins import lookup
+from orderlake.operators.joins import lookup, lookup_in_batch
 from orderlake.session import materialize
 from orderlake.sources.releases import ReleasedTable
 
@@ -39,7 +39,7 @@ def with_listings(orders: DataFrame, dimensions: Mapping[str, DataFrame]) -> Dat
     """Add the batch's catalogue price as ``list_price``, and ``listed`` if its snapshot has the customer."""
     prices = dimensions["products"].selectExpr("batch_date", "product_id", "unit_price AS list_price")
     accounts = dimensions["customers"].selectExpr("batch_date", "customer_id", "true AS listed")
-    return lookup(lookup(orders, prices, ["batch_date", "product_id"]), accounts, ["batch_date", "customer_id"])
+    return lookup_in_batch(lookup_in_batch(orders, prices, "product_id"), accounts, "customer_id")
 
 
 class AnomalyModel:

@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.dates import WEEK
 from orderlake.learning.models import LogisticModel, load_parameters
 from orderlake.operators.joins import broadcast_if_small, lookup
 from orderlake.schemas import CANCELLED, COMPLETED
@@ -14,9 +13,10 @@ from orderlake.session import materialize
 from orderlake.sources.releases import ReleasedTable
 
 # Each of these columns enters the model as the past cancellation odds of its value.
-TRACKED = ("customer_id", "product_id", "category")
+TRACKED = ("customer_id", "product_id", "category", "city")
 # A value's record is blended with this many average orders, so that a short record says little.
 PRIOR_ORDERS = 10
+FOLDS = 5
 NIGHT_ENDS_AT = 6
 
 _FEATURES = ["log_price", "log_quantity", "at_night", *(f"{name}_odds" for name in TRACKED)]
@@ -29,26 +29,27 @@ class CancellationModel:
         self.records = ReleasedTable(spark, path, partition_by="tracked")
 
     def fit(self, unique_facts: DataFrame, as_of: date) -> None:
-        """Learn from the completed and cancelled orders delivered by ``as_of``.
+        """Learn from all completed and cancelled orders delivered by ``as_of``.
 
-        The weights are fitted on the last week, with track records from before it. No order is then explained
-        by a record that contains its own outcome. ``unique_facts`` is read three times, so pass a stored table.
+        Batch dates are dealt into folds, and an order sees the track records of the other folds only. No order is then
+        explained by its own outcome or its checkout's. ``unique_facts`` is read three times, so pass a stored table.
         """
         decided = F.col("status").isin(COMPLETED, CANCELLED) & (F.col("batch_date") <= as_of)
         history = unique_facts.where(decided).withColumns({
-            "cancelled": F.col("status") == CANCELLED, "last_week": F.col("batch_date") > as_of - WEEK
+            "cancelled": F.col("status") == CANCELLED, "fold": F.pmod(F.unix_date("batch_date"), F.lit(FOLDS))
         })
         typical = history.selectExpr(
             "(count_if(cancelled) + 1) / (count(*) + 2) AS share", "coalesce(avg(log(unit_price)), 0) AS log_price"
         ).first().asDict()
 
         tallies = materialize(
-            history.select("cancelled", "last_week", F.posexplode(F.array(*TRACKED)).alias("tracked", "value"))
-            .groupBy("tracked", "value", "last_week")
+            history.select("cancelled", "fold", F.posexplode(F.array(*TRACKED)).alias("tracked", "value"))
+            .groupBy("tracked", "value", "fold")
             .agg(F.count("*").alias("orders"), F.count_if("cancelled").alias("cancellations"))
         )
-        earlier_records = broadcast_if_small(_track_records(tallies.where("NOT last_week"), typical["share"]))
-        examples = _with_features(history.where("last_week"), earlier_records, typical["log_price"])
+        for_others = tallies.withColumn("fold", F.expr(f"explode(array_remove(sequence(0, {FOLDS - 1}), fold))"))
+        out_of_fold = broadcast_if_small(_track_records(for_others, typical["share"], "fold"))
+        examples = _with_features(history, out_of_fold, typical["log_price"], "fold")
         model = LogisticModel.fit(examples, _FEATURES, "cancelled")
 
         records = _track_records(tallies, typical["share"])
@@ -63,16 +64,17 @@ class CancellationModel:
         return featured.select(*facts.columns, chance.alias("cancel_probability"))
 
 
-def _track_records(tallies: DataFrame, share: float) -> DataFrame:
+def _track_records(tallies: DataFrame, share: float, *per: str) -> DataFrame:
     """Each value's log odds of cancellation, relative to those of all orders."""
     rate = (F.sum("cancellations") + PRIOR_ORDERS * share) / (F.sum("orders") + PRIOR_ORDERS)
-    return tallies.groupBy("tracked", "value").agg(F.log(rate / (1 - rate) * ((1 - share) / share)).alias("odds"))
+    odds = F.log(rate / (1 - rate) * ((1 - share) / share))
+    return tallies.groupBy("tracked", "value", *per).agg(odds.alias("odds"))
 
 
-def _with_features(facts: DataFrame, records: DataFrame, typical_log_price: float) -> DataFrame:
+def _with_features(facts: DataFrame, records: DataFrame, typical_log_price: float, *per: str) -> DataFrame:
     for index, name in enumerate(TRACKED):
-        own = records.where(F.col("tracked") == index).select("value", "odds").toDF(name, f"{name}_odds")
-        facts = lookup(facts, own, [name])
+        own = records.where(F.col("tracked") == index).select(*per, "value", "odds").toDF(*per, name, f"{name}_odds")
+        facts = lookup(facts, own, [*per, name])
     derived = {
         "log_price": F.coalesce(F.log("unit_price"), F.lit(typical_log_price)),
         "log_quantity": F.log("quantity"),

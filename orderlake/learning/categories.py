@@ -1,6 +1,6 @@
 """Predicting a product's category from the words in its name."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.dedupe import keep_first
@@ -12,10 +12,10 @@ def predict_categories(products: DataFrame) -> DataFrame:
 
     A word votes for a category with the cube of the share that the category has among the word's products,
     so one telling word outweighs several vague ones. The model is only counts: subtracting a product's own
-    contribution gives exact leave-one-out predictions in a single pass.
+    contribution gives exact leave-one-out predictions in a single pass. A name without any known word gets the
+    category that is most common among the other products.
     """
-    # Every name also holds the empty word, which votes for the common categories when no other word is known.
-    words = F.expr(r"array_union(regexp_extract_all(lower(upper(product_name)), '[\\pL\\pN]+', 0), array(''))")
+    words = F.array_distinct(F.regexp_extract_all(F.lower(F.upper("product_name")), F.lit(r"[\pL\pN]+"), 0))
     uses = products.select("product_id", "category", F.explode(words).alias("word"))
     counts = (
         uses.dropna(subset=["category"])
@@ -34,7 +34,19 @@ def predict_categories(products: DataFrame) -> DataFrame:
         .agg(F.expr("sum(bigint(1e9 * pow(in_category / (in_all + 1), 3))) AS votes"))
     )
     winners = keep_first(votes, ["product_id"], [F.desc("votes"), "predicted_category"])
-    return products.join(winners, "product_id", "left").select("product_id", "category", "predicted_category")
+    predicted = F.coalesce("predicted_category", F.when(F.isnotnull("product_name"), _most_common_other(products)))
+    joined = products.join(winners, "product_id", "left")
+    return joined.select("product_id", "category", predicted.alias("predicted_category"))
+
+
+def _most_common_other(products: DataFrame) -> Column:
+    """The commonest category once a product's own is left out, which can only be one of the top two."""
+    counts = products.dropna(subset=["product_name", "category"]).groupBy("category").count()
+    ranked = [F.lit(None).cast("struct<fewer: long, name: string>")]
+    for name, count in counts.orderBy(F.desc("count"), "category").take(2):
+        others = count - F.col("category").eqNullSafe(name).cast("long")
+        ranked.append(F.when(others > 0, F.struct((-others).alias("fewer"), F.lit(name).alias("name"))))
+    return F.array_min(F.array(*ranked))["name"]
 
 
 def held_out_accuracy(predictions: DataFrame) -> float | None:

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.dates import WEEK, order_day
+from orderlake.functions.dates import WEEK, date_array, order_day
 from orderlake.learning.models import LogisticModel, load_parameters, save_parameters
 from orderlake.plans.star import is_sale
 from orderlake.session import materialize
@@ -48,26 +48,34 @@ class ChurnModel:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.folder = Folder(spark, path)
 
-    def fit(self, activity: DataFrame, as_of: date) -> None:
-        """Learn from the last week that ``as_of`` has seen: the buyers as they stood before it, and who left."""
+    def fit(self, activity: DataFrame, as_of: date, label_weeks: int | None = None) -> None:
+        """Learn from every complete week up to ``as_of``: the buyers as they stood before it, and who left.
+
+        The work grows with the number of weeks. ``label_weeks`` limits it to the newest so many, whose buyers are
+        still described by all their history.
+        """
         known = activity.where(F.col("batch_date") <= as_of)
-        examples = with_churn_outcome(_buyer_features(known, as_of - WEEK), known, as_of - WEEK)
+        complete = (as_of - (known.agg(F.min("batch_date")).first()[0] or as_of)) // WEEK
+        eves = [as_of - WEEK * back for back in range(1, min(complete, label_weeks or complete) + 1)]
+        examples = _buyer_features(known, eves)
         save_parameters(self.folder, **asdict(LogisticModel.fit(examples, list(_FEATURES), "churned")))
 
     def score(self, activity: DataFrame, as_of: date) -> DataFrame:
         """The ``churn_probability`` of everyone with a sale delivered by ``as_of``."""
         chance = LogisticModel(**load_parameters(self.folder)).probability()
-        return _buyer_features(activity, as_of).select("customer_id", chance.alias("churn_probability"))
+        return _buyer_features(activity, [as_of]).select("customer_id", chance.alias("churn_probability"))
 
 
-def _buyer_features(activity: DataFrame, as_of: date) -> DataFrame:
-    age = F.datediff(F.lit(as_of), "day")
+def _buyer_features(activity: DataFrame, eves: list[date]) -> DataFrame:
+    """Each buyer as known on each of the days, and whether they ``churned`` in the week after it."""
+    known, ahead = F.col("batch_date") <= F.col("eve"), F.datediff("day", "eve")
     return (
-        activity.where(F.col("batch_date") <= as_of)
-        .withColumn("age", F.when(age < 0, 0).otherwise(age))
-        .groupBy("customer_id")
+        activity.withColumn("eve", F.explode(date_array(eves)))
+        .withColumn("age", F.when(known, F.when(ahead > 0, 0).otherwise(-ahead)))
+        .groupBy("customer_id", "eve")
         .agg(
-            *[F.sum(name).alias(name) for name in ("checkouts", "orders", "sales")],
+            (F.count_if(ahead.between(1, WEEK.days) & (F.col("sales") > 0)) == 0).alias("churned"),
+            *[F.sum(F.when(known, F.col(name))).alias(name) for name in ("checkouts", "orders", "sales")],
             F.min("age").alias("newest"),
             F.max("age").alias("oldest"),
             F.sum(F.exp(-F.col("age") / WEEK.days)).alias("recent_visits"),

@@ -2,7 +2,8 @@
 
 One series is too short and too sparse to be fitted alone. All series therefore share the weekday pattern and
 two parameters, chosen to give the least absolute error on the last known week: how fast old days lose weight,
-and how fast a series fades once it has been silent for longer than its own rhythm.
+and how fast a series fades once it has been silent for longer than its own rhythm. All history counts;
+only that decay makes an old sale matter less.
 """
 
 import logging
@@ -13,13 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import WEEK, order_day
-from orderlake.functions.money import amounts_as_doubles, exact_sum, or_zero
+from orderlake.functions.money import add_up, amounts_as_doubles, as_double, exact_sum, or_zero
 from orderlake.plans.cleaning import has_values
 from orderlake.session import materialize
 
 log = logging.getLogger(__name__)
 
-LOOKBACK_DAYS = 28
 HALF_LIVES = (14, 7, 28, 4)
 FADES = (0.25, 0.0, 0.5, 1.0)
 
@@ -32,8 +32,8 @@ def forecast_demand(sales: DataFrame, as_of: date) -> DataFrame:
     days = [
         F.struct(
             F.date_add(F.lit(as_of), ahead).alias("sales_day"),
-            exact_sum("amount", age == -ahead).alias("actual_units"),
-            exact_sum("amount", known & (age == WEEK.days - ahead)).alias("baseline_units"),
+            add_up("total", age == -ahead).alias("actual_units"),
+            add_up("total", known & (age == WEEK.days - ahead)).alias("baseline_units"),
             F.lit(shares[-ahead]).alias("share"),
         )
         for ahead in range(1, WEEK.days + 1)
@@ -54,16 +54,16 @@ def forecast_customer_value(sales: DataFrame, as_of: date) -> DataFrame:
         daily,
         as_of,
         _weekday_shares(daily, as_of),
-        exact_sum("amount", known).alias("past_revenue"),
-        exact_sum("amount", known & _in_week_after(as_of - WEEK)).alias("baseline_revenue"),
-        exact_sum("amount", _in_week_after(as_of)).alias("actual_revenue"),
+        add_up("total", known).alias("past_revenue"),
+        add_up("total", known & _in_week_after(as_of - WEEK)).alias("baseline_revenue"),
+        add_up("total", _in_week_after(as_of)).alias("actual_revenue"),
     )
     return amounts_as_doubles(weeks.withColumnsRenamed({"series": "customer_id", "forecast": "forecast_revenue"}))
 
 
 def _daily_amounts(sales: DataFrame, key: str, value: str) -> DataFrame:
     groups = sales.where(has_values([key])).groupBy(F.col(key).alias("series"), order_day().alias("day"), "batch_date")
-    return materialize(groups.agg(exact_sum(value).alias("amount")))
+    return materialize(groups.agg(exact_sum(value).alias("total"))).withColumn("amount", as_double("total"))
 
 
 def _in_week_after(day: date) -> Column:
@@ -71,14 +71,16 @@ def _in_week_after(day: date) -> Column:
 
 
 def _known_age(as_of: date) -> Column:
-    """A row's age in days, if it was delivered by ``as_of`` and lies within the lookback."""
+    """A row's age in days, if it was delivered by ``as_of`` and is not dated later."""
     age = F.datediff(F.lit(as_of), "day")
-    return F.when((F.col("batch_date") <= as_of) & age.between(0, LOOKBACK_DAYS - 1), age)
+    return F.when((F.col("batch_date") <= as_of) & (age >= 0), age)
 
 
 def _weekday_shares(daily: DataFrame, as_of: date) -> list[float]:
     """Each weekday's share of a week, by days before ``as_of``. Medians keep one spoilt batch from counting."""
-    totals = daily.groupBy(_known_age(as_of).alias("age")).agg(F.sum("amount").cast("double").alias("total"))
+    # Of a day before the first batch only the late orders were ever delivered, so it says nothing about its weekday.
+    observed = daily.where(F.col("day") >= F.lit(daily.agg(F.min("batch_date")).first()[0]))
+    totals = observed.groupBy(_known_age(as_of).alias("age")).agg(as_double(add_up("total")).alias("total"))
     weekdays = totals.where("age >= 0 AND total > 0").groupBy(F.col("age") % WEEK.days)
     typical = dict(weekdays.agg(F.median("total")).collect())
     average = sum(typical.values()) / len(typical) if typical else 1.0
@@ -92,12 +94,14 @@ def _states(daily: DataFrame, as_of: date, shares: list[float], *totals: Column)
 
     def level(half_life: int) -> Column:
         # Days before a series' first sale are no evidence against it, so they do not enter the divisor.
-        weeks_seen = accumulate(0.5 ** (day / half_life) * shares[day % WEEK.days] for day in range(LOOKBACK_DAYS))
-        return F.sum(F.col("amount") * F.pow(0.5, age / half_life)) / F.get(F.lit(list(weeks_seen)), F.max(age))
+        weighted = F.sum(F.col("amount") * F.pow(0.5, age / half_life))
+        return weighted / _weeks_in(F.max(age) + 1, shares, half_life)
 
+    # The rhythm is measured since the first delivery, as one order with a wrong clock could stretch it over decades.
+    span = f"greatest(least(max(age), datediff(DATE '{as_of}', min(batch_date))) - min(age), 0)"
     state = F.struct(
         *[level(half_life).alias(f"level_{half_life}") for half_life in HALF_LIVES],
-        F.expr("min(age) * bit_count(bit_or(shiftleft(1L, age))) / (max(age) - min(age) + 4) AS sale_days_missed"),
+        F.expr(f"min(age) * count(DISTINCT age) / ({span} + 4) AS sale_days_missed"),
     )
     return (
         daily.withColumn("age", _known_age(as_of))
@@ -108,13 +112,22 @@ def _states(daily: DataFrame, as_of: date, shares: list[float], *totals: Column)
     )
 
 
+def _weeks_in(days: Column, shares: list[float], half_life: int) -> Column:
+    """The newest so many days, each counted as its decayed share of a week. Whole weeks form a geometric series."""
+    first_days = [0.0, *accumulate(0.5 ** (day / half_life) * share for day, share in enumerate(shares))]
+    per_week = 0.5 ** (WEEK.days / half_life)
+    left = F.pow(per_week, F.floor(days / WEEK.days))
+    return first_days[-1] * (1 - left) / (1 - per_week) + left * F.get(F.lit(first_days), days % WEEK.days)
+
+
 def _smoothed(half_life: int, fade: float) -> Column:
     return F.expr(f"greatest(state.level_{half_life} * exp(-{fade} * state.sale_days_missed), 0)")
 
 
 def _forecast_week(daily: DataFrame, as_of: date, shares: list[float], *totals: Column) -> DataFrame:
     known, week_before = daily.where(F.col("batch_date") <= as_of), as_of - WEEK
-    trial = _states(known, week_before, shares, exact_sum("amount", _in_week_after(week_before)).alias("actual"))
+    actual = as_double(add_up("total", _in_week_after(week_before))).alias("actual")
+    trial = _states(known, week_before, shares, actual)
     candidates = list(product(HALF_LIVES, FADES))
     errors = trial.agg(*[or_zero(F.sum(F.abs(_smoothed(*pair) - F.col("actual")))) for pair in candidates]).first()
     half_life, fade = candidates[list(errors).index(min(errors))]

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.analytics.customers import rfm_measures
-from orderlake.functions.money import amounts_as_doubles
 from orderlake.learning.anomalies import AnomalyModel, with_listings
 from orderlake.learning.cancellation import CancellationModel
 from orderlake.learning.categories import held_out_accuracy, predict_categories
@@ -31,7 +30,7 @@ log = logging.getLogger(__name__)
 def customer_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five customer segments learned from recency, frequency and spend."""
     star, model = LandingStar(spark, sf_dir), SegmentModel(spark, new_workspace(spark, "segment-model"))
-    buyers = materialize(amounts_as_doubles(rfm_measures(star.sales(), star.last_day())))
+    buyers = materialize(rfm_measures(star.sales(), star.last_day()))
     model.fit(buyers)
     return model.assign(buyers)
 
@@ -48,8 +47,8 @@ def churn_prediction(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cancellation_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each new order's predicted chance of cancellation, also where its status came in unknown."""
     star, model = LandingStar(spark, sf_dir), CancellationModel(spark, new_workspace(spark, "cancellation-model"))
-    facts, cut_day = star.enrich(star.unique_orders(newest=False), "products"), star.cut_day()
-    facts = materialize(facts.drop("order_date", "line_total", "product_name"))
+    facts, cut_day = star.enrich(star.unique_orders(newest=False), *DIMENSIONS), star.cut_day()
+    facts = materialize(facts.drop("order_date", "line_total", "product_name", "customer_name"))
     model.fit(facts, cut_day)
     scored = model.score(facts.where(F.col("batch_date") > cut_day))
     return scored.select("order_id", "batch_date", "status", "cancel_probability")

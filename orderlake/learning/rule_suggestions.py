@@ -1,5 +1,6 @@
 """Learning further gate checks, with their thresholds, from the batches that were published."""
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import date
 
@@ -12,10 +13,11 @@ from orderlake.quality.checks import run_checks
 from orderlake.schemas import ID_COLUMN
 from orderlake.session import in_parallel, small_table
 
-# A text column is a list of values if this many of them cover this share of its rows.
-MAX_LISTED_VALUES, LISTED_COVERAGE = 12, 0.99
-# A value rarer than this is taken for dirt, and not put on the list.
+# A text column is a list of values if its common values cover this share of its rows.
+LISTED_COVERAGE = 0.99
+# A value rarer than this is taken for dirt, and not put on the list. Only so many values can be that common.
 MIN_VALUE_SHARE = 0.005
+_MOST_COMMON = math.ceil(1 / MIN_VALUE_SHARE)
 # A number's ceiling is this many times its 99.9th percentile.
 CEILING_FACTOR = 2
 # A check that needs a greater tolerance than this describes no rule.
@@ -27,11 +29,12 @@ _OPEN_ENDED = {*ID_COLUMN.values(), "order_date", "signup_date"}
 def suggest_checks(
     tables: Mapping[str, DataFrame], dates: Sequence[date], enforced: Sequence[Check] = GATE_CHECKS
 ) -> DataFrame:
-    """The checks that the published ``dates`` of Silver tables meet, and that are not yet ``enforced``.
+    """Every candidate check that is not yet ``enforced``, tried on the published ``dates`` of Silver tables.
 
     A check that never failed gets no tolerance. Any other may fail as many rows as in its worst batch, plus
     three standard errors. The newest fifth of the dates is held out, and ``held_out_failures`` says how many
-    of those batches the check would have stopped. Only a check that stops none is ``recommended``.
+    of those batches the check would have stopped. A check is ``recommended`` unless ``rejected_because``
+    says otherwise: it needs too much tolerance, no batch was held out to try it on, or it stops one.
     """
     is_training = in_batches(dates[: len(dates) - len(dates) // 5])
     spark = next(iter(tables.values())).sparkSession
@@ -50,6 +53,11 @@ def suggest_checks(
 
     share = F.expr("violations / checked_rows")
     margin = 3 * F.sqrt(share * (1 - share) / F.col("checked_rows"))
+    objection = (
+        F.when(F.col("tolerance") > MAX_TOLERANCE, "too_often_broken")
+        .when(F.expr("held_out_batches = 0 OR training_batches = 0"), "untested")
+        .when(F.col("held_out_failures") > 0, "stops_a_good_batch")
+    )
     return (
         run_checks(tables, candidates)
         .groupBy("check_no", "table_name", "column_name", "check_name")
@@ -58,14 +66,13 @@ def suggest_checks(
             F.count_if(is_training).alias("training_batches"),
             F.collect_list(F.when(~is_training, share)).alias("held_out"),
         )
-        .where(F.col("tolerance") <= MAX_TOLERANCE)
         .join(settings, "check_no")
         .selectExpr(
             "table_name", "column_name", "check_name", "max_value", "allowed_values", "tolerance", "training_batches",
             "bigint(size(held_out)) AS held_out_batches",
             "bigint(size(filter(held_out, share -> share > tolerance))) AS held_out_failures",
         )
-        .withColumn("recommended", F.col("held_out_failures") == 0)
+        .withColumns({"recommended": objection.isNull(), "rejected_because": objection})
     )
 
 
@@ -96,7 +103,7 @@ def _candidates(table: str, rows: DataFrame) -> list[Check]:
             F.struct(
                 F.count(name).alias("filled"),
                 F.approx_count_distinct(F.xxhash64("batch_date", name)).alias("different"),
-                F.expr(f"approx_top_k({name}, {MAX_LISTED_VALUES}, 1000) FILTER (WHERE {name} IS NOT NULL) AS top"),
+                F.expr(f"approx_top_k({name}, {_MOST_COMMON}) FILTER (WHERE {name} IS NOT NULL) AS top"),
             ).alias(name)
             for name in texts
         ],

@@ -4,34 +4,30 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.dedupe import keep_first
-from orderlake.sources.releases import ReleasedTable
+from orderlake.sources.layered_table import UPSERT_NO, LayeredTable
 
 
 class CurrentOrders:
     """Each order as its newest batch delivered it, and the date on which it first came."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = ReleasedTable(spark, path, partition_by="batch_date")
+        self.table = LayeredTable(spark, path, _newest_delivery)
 
     def merge(self, orders: DataFrame) -> None:
         """Merge clean orders of any batch dates. Loads may come in any order, and more than once.
 
-        Only the load's dates and the dates that hold one of its orders are rewritten.
+        Only the load is written. Stored orders are neither searched nor rewritten until layers are compacted.
         """
         others = [name for name in orders.columns if name not in ("order_id", "batch_date")]
-        load = orders.select("order_id", "batch_date", F.col("batch_date").alias("first_batch_date"), *others)
-        self.table.merge(load, _newest_delivery, moving_key=["order_id"])
+        first_date = F.col("batch_date").alias("first_batch_date")
+        self.table.upsert(orders.select("order_id", "batch_date", first_date, *others))
 
     def read(self) -> DataFrame:
         """One row per order."""
         return self.table.read()
 
 
-def _newest_delivery(stored: DataFrame, load: DataFrame) -> DataFrame:
-    # Clean orders have one row per batch date, which bounds each order's window.
-    deliveries = (
-        stored.withColumn("_is_stored", F.lit(True))
-        .unionByName(load.withColumn("_is_stored", F.lit(False)))
-        .withColumn("first_batch_date", F.min("first_batch_date").over(Window.partitionBy("order_id")))
-    )
-    return keep_first(deliveries, ["order_id"], [F.desc("batch_date"), "_is_stored"]).drop("_is_stored")
+def _newest_delivery(deliveries: DataFrame) -> DataFrame:
+    # A layer has one row per order and batch date at most, which bounds each order's window.
+    dated = deliveries.withColumn("first_batch_date", F.min("first_batch_date").over(Window.partitionBy("order_id")))
+    return keep_first(dated, ["order_id"], [F.desc("batch_date"), F.desc(UPSERT_NO)])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import BatchDates, batch_dates, in_batches, order_day, week_of
+from orderlake.functions.money import add_up
 from orderlake.operators.joins import lookup
 from orderlake.plans.marts import DAILY_SALES
 from orderlake.session import materialize
@@ -52,7 +53,7 @@ class IncrementalDailySales:
         )
         # Entries take effect only once the mart covers their date, so a stop between the writes is harmless.
         entries.hint("rebalance", "order_week").write.mode("append").partitionBy("order_week").parquet(self.index_path)
-        self.mart.merge(changes, _add_up, covered=[str(day) for day in sorted(covered + pending)])
+        self.mart.merge(changes, _with_changes, covered=[str(day) for day in sorted(covered + pending)])
         return pending
 
     def read(self) -> DataFrame:
@@ -68,9 +69,11 @@ class IncrementalDailySales:
         return index.where(affected & in_batches(covered)).select(*_COUNTED_ORDER).distinct()
 
 
-def _add_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def _with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return stored.unionByName(changes).groupBy(*DAILY_SALES.keys, "order_week").agg(
-        *[F.sum(name).alias(name) for name in DAILY_SALES.measures],
+        add_up("total_revenue").alias("total_revenue"),
+        F.sum("total_orders").alias("total_orders"),
+        add_up("total_units").alias("total_units"),
         F.min("first_batch_date").alias("first_batch_date"),
         F.max("last_batch_date").alias("last_batch_date"),
     )

@@ -10,14 +10,17 @@ from orderlake.functions.money import amounts_as_doubles
 from orderlake.maintenance.compaction import compact_by_week, describe_weeks
 from orderlake.maintenance.current_orders import CurrentOrders
 from orderlake.maintenance.dimensions import CustomerHistory, catalogue_changes, repair_facts
-from orderlake.maintenance.erasure import ERASED, closed_accounts, erase_accounts
+from orderlake.maintenance.erasure import ERASED, closed_accounts, erase_accounts, erase_from_lake
 from orderlake.maintenance.incremental_sales import IncrementalDailySales
 from orderlake.operators.joins import union_by_name
+from orderlake.plans.bronze import import_history
+from orderlake.plans.daily_run import publish
 from orderlake.plans.lake import Lake
-from orderlake.plans.marts import DAILY_SALES, revenue
+from orderlake.plans.marts import CUSTOMER_VALUE, DAILY_SALES, revenue
+from orderlake.plans.run_summary import stored_mart
 from orderlake.plans.star import LandingStar
 from orderlake.schemas import DIMENSIONS, FACT_TABLE
-from orderlake.session import in_parallel, new_workspace
+from orderlake.session import in_parallel, materialize, new_workspace
 from orderlake.sources.dated_table import DatedTable
 
 
@@ -98,9 +101,9 @@ def closed_account_erasure(spark: SparkSession, sf_dir: str) -> DataFrame:
     An account counts as closed when none of the three newest snapshots lists it. Its name, email and city
     become ERASED.
     """
-    star, root = LandingStar(spark, sf_dir), new_workspace(spark, "lake")
-    silver = Lake(spark, root).silver
+    star, root = LandingStar(spark, sf_dir), new_workspace(spark, "silver")
     contents = {"dim_customers": star.dimension("customers"), FACT_TABLE: star.facts("customers")}
+    silver = {name: DatedTable(spark, f"{root}/{name}") for name in contents}
     dates = {"dim_customers": star.dates("customers"), FACT_TABLE: star.dates("orders")}
     in_parallel(spark, lambda name: silver[name].replace(contents[name], dates[name]), contents)
 
@@ -117,3 +120,36 @@ def closed_account_erasure(spark: SparkSession, sf_dir: str) -> DataFrame:
         )
 
     return amounts_as_doubles(union_by_name(map(describe, contents)))
+
+
+def bronze_retention_erasure(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Erase closed accounts from every layer of a stored lake, replay it, and show that they stay erased.
+
+    For both stages, the rows of each table are counted by the id and the personal data that they hold.
+    """
+    star, lake = LandingStar(spark, sf_dir), Lake(spark, new_workspace(spark, "lake"))
+    person = ["customer_id", "customer_name", "email", "city"]
+    columns = ", ".join(f"{name} string" for name in person)
+
+    def contents(stage: str) -> DataFrame:
+        mart = stored_mart(lake, CUSTOMER_VALUE).withColumnRenamed("lifetime_revenue", "line_total")
+        tables = {
+            "bronze_customers": lake.bronze["customers"].read_as(columns),
+            "dim_customers": lake.silver["dim_customers"].read_as(columns),
+            FACT_TABLE: lake.facts.read_as(f"{columns}, line_total double"),
+            CUSTOMER_VALUE.name: mart.withColumn("email", F.lit(None).cast("string")),
+        }
+        counted = (
+            rows.groupBy(F.lit(stage).alias("stage"), F.lit(name).alias("table_name"), *person).agg(
+                F.count("*").alias("row_count"), *([revenue().alias("amount")] if "line_total" in rows.columns else [])
+            )
+            for name, rows in tables.items()
+        )
+        return materialize(amounts_as_doubles(union_by_name(counted)))
+
+    import_history(lake, star.tables)
+    publish(lake, star.calendar())
+    erase_from_lake(lake)
+    erased = contents("erased")
+    publish(lake, star.calendar())
+    return erased.union(contents("replayed"))

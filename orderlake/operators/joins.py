@@ -14,21 +14,34 @@ ROWS_PER_SALT = 256
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: Column | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    where: Column | None = None,
+    never_null: Sequence[str] = (),
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` with few rows per key. Null keys match each other.
 
     Nothing is forced into a broadcast. When the table is too large for one, the null-safe keys give both
     sides a shuffle of their own, which is what adaptive execution needs in order to split a hot key. A plain
     equi-join would reuse the shuffle that deduplicated the table, and the hot key would stay in one task.
+    Keys that are ``never_null`` are compared plainly, which lets a filter on them prune the table as well.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    matches = [F.equal_null(key, alias) for key, alias in aliases.items()]
+    matches = [
+        F.col(key) == F.col(alias) if key in never_null else F.equal_null(key, alias) for key, alias in aliases.items()
+    ]
     if where is not None:
         matches.append(where)
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def lookup_in_batch(rows: DataFrame, snapshots: DataFrame, key: str) -> DataFrame:
+    """``lookup`` in the snapshot of each row's own batch date. Only the dates that the rows are limited to are read."""
+    return lookup(rows, snapshots, ["batch_date", key], never_null=["batch_date"])
+
+
 def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Compute and measure a table, and mark it for broadcast only if it is within the limit.
 

@@ -4,7 +4,9 @@ Raw rows carry ``batch_date``, ``row_seq`` (their order in the day's file) and t
 of days is cleaned in one plan, and other columns pass through.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +52,31 @@ def is_valid_order(rules: CleaningRules) -> Column:
     return has_values(rules.drop_null_columns) & has_enough_quantity(rules)
 
 
+def spoils_batch(rules: CleaningRules) -> Column:
+    """Whether an order, as delivered, is valid and yet has a time or price that cannot be read."""
+    return (_unreadable_as_delivered("order_ts") | _unreadable_as_delivered("unit_price")) & _valid_as_delivered(rules)
+
+
+def order_faults(rules: CleaningRules) -> Column:
+    """The reasons, usually none, for which an order as delivered holds its day back under the default gate."""
+    faults = {
+        "missing_product_id": unless_missing("product_id").isNull(),
+        "unreadable_order_ts": _unreadable_as_delivered("order_ts"),
+        "unreadable_unit_price": _unreadable_as_delivered("unit_price"),
+    }
+    valid = _valid_as_delivered(rules)
+    return F.array_compact(F.array(*[F.when(found & valid, reason) for reason, found in faults.items()]))
+
+
+def _unreadable_as_delivered(name: str) -> Column:
+    return F.isnull(typed(name)) & unless_missing(name).isNotNull()
+
+
+def _valid_as_delivered(rules: CleaningRules) -> Column:
+    present = (unless_missing(name).isNotNull() for name in rules.drop_null_columns)
+    return reduce(operator.and_, present, has_enough_quantity(rules))
+
+
 def known_status(rules: CleaningRules) -> Column:
     """The status if it is exactly a valid one, else ``UNKNOWN``: a bad status must not lose an order."""
     status = F.col("status")

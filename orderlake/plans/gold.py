@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from orderlake.config import MART_NAMES
 from orderlake.plans.marts import MARTS
 from orderlake.plans.star import is_sale
-from orderlake.session import in_parallel, materialize
-from orderlake.sources.csv_files import export_csv
+from orderlake.session import in_parallel
+from orderlake.sources.csv_files import export_csv, export_parquet
 from orderlake.sources.files import Folder
 from orderlake.sources.releases import Release
 
@@ -29,11 +29,16 @@ class MartRefresh:
 
 
 class Gold:
-    """The published marts. Readers see all marts of the last finished refresh, never one in progress."""
+    """The published marts. Readers see all marts of the last finished refresh, never one in progress.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    For tools that know only a path, each refresh also replaces ``<export_path>/<mart>/parquet`` and ``csv``. Those
+    folders are overwritten in place, so they are complete whenever they hold a ``_SUCCESS`` file.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, export_path: str | None = None) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.export_path = export_path
 
     def refresh(self, facts: DataFrame, marts: Sequence[str] = MART_NAMES) -> list[MartRefresh]:
         """Replace each named mart whole, as Parquet and as a sorted CSV copy, from all fact rows."""
@@ -42,14 +47,17 @@ class Gold:
 
         def rebuild(name: str) -> MartRefresh:
             slot = self.folder / f"{name}/{current.spare_slot(name)}"
-            rows, written = materialize(MARTS[name].build(sales)), Observation()
+            rows, written = MARTS[name].build(sales), Observation()
             rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(f"{slot}/parquet")
-            export_csv(rows, f"{slot}/csv")
+            stored = self.spark.read.schema(rows.schema).parquet(f"{slot}/parquet")
+            export_csv(MARTS[name].present(stored), f"{slot}/csv")
             return MartRefresh(name, written.get["rows"], datetime.now(UTC))
 
         refreshes = in_parallel(self.spark, rebuild, marts)
         current.followed_by(marts).publish(self.folder)
         self.register_views()
+        if self.export_path:
+            in_parallel(self.spark, self._export, marts)
         for done in refreshes:
             log.info("gold %s: %d rows at %s", done.mart, done.rows, done.refreshed_at.isoformat())
         return refreshes
@@ -72,3 +80,14 @@ class Gold:
     def register_views(self) -> None:
         """Make every published mart available to ``spark.sql`` under its name."""
         in_parallel(self.spark, lambda mart: self.read(mart).createOrReplaceTempView(mart), self.marts())
+
+    def clear_previous(self) -> None:
+        """Overwrite the marts of the refresh before the last with no rows."""
+        current, nothing = Release.latest(self.folder), self.spark.range(0, numPartitions=1)
+        spare = filter(self.folder.holds, (f"{mart}/{current.spare_slot(mart)}" for mart in MART_NAMES))
+        in_parallel(self.spark, lambda slot: nothing.write.mode("overwrite").parquet(self.folder / slot), spare)
+
+    def _export(self, mart: str) -> None:
+        rows = MARTS[mart].present(self.read(mart))
+        export_parquet(rows, f"{self.export_path}/{mart}/parquet")
+        export_csv(rows, f"{self.export_path}/{mart}/csv")

@@ -6,13 +6,14 @@ from pyspark.sql import SparkSession
 
 from orderlake.config import DEFAULT_SETTINGS, Settings
 from orderlake.plans.gold import Gold
-from orderlake.schemas import FACT_TABLE, SILVER_TABLES, SOURCE_TABLES
+from orderlake.schemas import FACT_TABLE, ORDER_FEEDS, SILVER_TABLES, SOURCE_COLUMNS
 from orderlake.sources.dated_table import DatedSource, DatedTable
 from orderlake.sources.drops import DropZone
+from orderlake.sources.table_set import CommittedTable, TableSet
 
 
 class Lake:
-    """The ``raw``, ``bronze``, ``silver`` and ``gold`` folders under one root, and the lake's settings.
+    """The ``raw``, ``bronze``, ``silver``, ``gold`` and ``quarantine`` folders under one root, and the settings.
 
     Silver is built from ``silver_inputs``. They are the lake's own Bronze tables unless others are given.
     """
@@ -24,18 +25,21 @@ class Lake:
         settings: Settings = DEFAULT_SETTINGS,
         silver_inputs: Mapping[str, DatedSource] | None = None,
     ) -> None:
+        extra = {table.name: tuple(table.columns) for table in settings.extra_tables}
         self.spark = spark
+        self.root = str(root)
         self.settings = settings
-        self.drops = DropZone(spark, f"{root}/raw", settings.multiline_drops)
+        self.drops = DropZone(spark, f"{root}/raw", SOURCE_COLUMNS | extra)
         self.bronze = {
             name: DatedTable(spark, f"{root}/bronze/{name}")
-            for name in dict.fromkeys([*SOURCE_TABLES, *settings.raw_tables])
+            for name in dict.fromkeys([*SOURCE_COLUMNS, *ORDER_FEEDS.values(), *settings.landed_tables])
         }
-        self.silver_inputs = silver_inputs or self.bronze
-        self.silver = {name: DatedTable(spark, f"{root}/silver/{name}") for name in SILVER_TABLES}
-        self.gold = Gold(spark, f"{root}/gold")
+        self.silver_inputs = self.bronze | dict(silver_inputs or {})
+        self.silver = TableSet(spark, f"{root}/silver", [*SILVER_TABLES, *extra])
+        self.gold = Gold(spark, f"{root}/gold", settings.export_path)
+        self.quarantine = DatedTable(spark, f"{root}/quarantine/orders")
 
     @property
-    def facts(self) -> DatedTable:
-        """The Silver order fact. It is written last, so its dates are the published ones."""
+    def facts(self) -> CommittedTable:
+        """The Silver order fact, with the rows of all feeds."""
         return self.silver[FACT_TABLE]

@@ -5,28 +5,33 @@ from there.
 """
 
 from calendar import SATURDAY
+from collections.abc import Callable
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.config import DEFAULT_RULES
-from orderlake.functions.money import amounts_as_doubles, exact_sum
+from orderlake.config import DEFAULT_RULES, DEFAULT_SETTINGS, Check, Settings, SourceTable
+from orderlake.functions.money import add_up, amounts_as_doubles
 from orderlake.operators.joins import union_by_name
+from orderlake.operators.ordered import with_running_totals
 from orderlake.plans import daily_run
 from orderlake.plans.bronze import import_history, ingest, restore_drops
+from orderlake.plans.extra_tables import build_table
 from orderlake.plans.lake import Lake
 from orderlake.plans.marts import CUSTOMER_VALUE, DAILY_SALES, MARTS, TOP_PRODUCTS, Mart, revenue, units
-from orderlake.plans.recovery import publish_until_fact
+from orderlake.plans.recovery import publish_until_fact, recover_held_batches
+from orderlake.plans.run_summary import gold_revenue, run_and_summarize, stored_mart, with_fact_totals
 from orderlake.plans.silver import build_silver
-from orderlake.plans.star import LandingStar, is_sale
-from orderlake.schemas import DIMENSIONS, ORDER_COLUMNS, SOURCE_COLUMNS, fact_schema, raw_schema
+from orderlake.plans.star import LandingStar
+from orderlake.plans.trade_desk import run_trade_desk
+from orderlake.schemas import DIMENSIONS, SOURCE_COLUMNS, TRADE_DESK_COLUMNS, TRADE_DESK_EXTRAS, fact_schema, raw_schema
 from orderlake.session import materialize, new_workspace, small_table
-from orderlake.sources.csv_files import export_csv, read_export
+from orderlake.sources.csv_files import export_csv, read_csv, read_export
 from orderlake.sources.dated_table import DatedTable
-from orderlake.sources.file_order import with_record_numbers
 from orderlake.sources.landing import Landing
-from orderlake.sources.order_files import OrderFiles, write_order_files
+from orderlake.sources.order_files import RECORD_KEY, OrderFiles, write_order_files
 
 REPLAY_RULES = replace(
     DEFAULT_RULES,
@@ -34,7 +39,24 @@ REPLAY_RULES = replace(
     valid_status_values=(*DEFAULT_RULES.valid_status_values, "REFUNDED"),
     min_quantity=2.0,
 )
-TRADE_DESK_COLUMNS = (*ORDER_COLUMNS, "channel", "gift_note", "coupon_code")
+EVENTS = SourceTable(
+    name="events",
+    columns={
+        "event_id": "bigint",
+        "ts": "timestamp_ntz",
+        "user_id": "bigint",
+        "event_type": "string",
+        "value": "double",
+        "props": "string",
+    },
+    key=("event_id",),
+    required=("ts", "user_id"),
+    lower_case=("event_type",),
+    strip=("event_type",),
+    defaults={"event_type": "UNKNOWN"},
+    checks=(Check("events", "unique", ("event_id",)), Check("events", "positive", ("value",))),
+)
+DROP_OF_UNDATED_EVENTS = date(1970, 1, 1)
 
 
 def clean_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -84,7 +106,8 @@ def top_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     # Both measures add up, so the catalogue is joined to one row per product and day, not to every sale.
     daily = star.sales().groupBy("batch_date", "product_id")
     totals = daily.agg(revenue().alias("line_total"), units().alias("quantity"))
-    return TOP_PRODUCTS.build(star.enrich(totals, "products"))
+    measures = {"total_revenue": add_up("line_total"), "total_units_sold": add_up("quantity")}
+    return TOP_PRODUCTS.present(TOP_PRODUCTS.aggregate(star.enrich(totals, "products"), **measures))
 
 
 def bronze_ingest_all(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -98,15 +121,18 @@ def bronze_ingest_all(spark: SparkSession, sf_dir: str) -> DataFrame:
     ingest(lake, dropped, skip_absent=True)
 
     def records(table: str) -> DataFrame:
-        stored = lake.bronze[table].read_as(f"{raw_schema(table).toDDL()}, _split long, _source_file string")
-        return stored.withColumns({
-            "table_name": F.lit(table),
-            "source_file": F.col("_source_file"),
-            "fields": F.array(*SOURCE_COLUMNS[table]),
-        })
+        stored = lake.bronze[table].read_as(f"{raw_schema(table).toDDL()}, _source_file string")
+        return stored.select(
+            F.lit(table).alias("table_name"),
+            "batch_date",
+            "row_seq",
+            F.col("_source_file").alias("source_file"),
+            F.array(*SOURCE_COLUMNS[table]).alias("fields"),
+        )
 
-    numbered = with_record_numbers(union_by_name(map(records, SOURCE_COLUMNS)), ["table_name", "batch_date"], "line_no")
-    return numbered.select("table_name", "batch_date", "line_no", "source_file", "fields")
+    drop, rows = ["table_name", "batch_date"], union_by_name(map(records, SOURCE_COLUMNS))
+    numbered = with_running_totals(rows, drop, ["row_seq"], {"rows": F.lit(1)})
+    return numbered.select(*drop, F.col("running_rows").alias("line_no"), "source_file", "fields")
 
 
 def silver_star_build(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -119,22 +145,39 @@ def silver_star_build(spark: SparkSession, sf_dir: str) -> DataFrame:
 def gold_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rebuild and publish the three marts from the whole stored Silver history, and stack them.
 
-    ``key_1`` to ``key_3`` are each mart's grouping columns. A measure that a mart lacks is null.
+    ``key_1`` to ``key_3`` are each mart's grouping columns. A measure that a mart lacks is null. Having no
+    history at all is an error.
     """
     star, lake = _lake_over_landing(spark, sf_dir)
     build_silver(lake, star.calendar(), checks=())
-    if lake.facts.dates():
-        daily_run.refresh_gold(lake)
+    daily_run.refresh_gold(lake)
+    return _stacked_marts(lambda mart: lake.gold.read(mart.name))
 
-    def in_common_columns(mart: Mart) -> DataFrame:
-        keys = {key: f"key_{place}" for place, key in enumerate(mart.keys, start=1)}
-        common = {revenue: "revenue", units: "units"}
-        measures = {name: common.get(measure, name) for name, measure in mart.measures.items()}
-        return _stored_mart(lake, star, mart).withColumnsRenamed(keys | measures).withColumn("mart", F.lit(mart.name))
 
-    return union_by_name(map(in_common_columns, MARTS.values())).select(
-        "mart", "key_1", "key_2", "key_3", "revenue", "total_orders", "units", "first_order_date", "last_order_date"
-    )
+def gold_fixed_path_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish the history and then the newest week, and after each read every mart from its unchanging export path.
+
+    The columns are as in ``gold_refresh``. A refresh leaves nothing stale behind, and both formats give equal rows.
+    """
+    export = new_workspace(spark, "export")
+    star, lake = _lake_over_landing(spark, sf_dir, Settings(export_path=export))
+    calendar, cut_day = star.calendar(), star.cut_day()
+
+    def exported(mart: Mart) -> DataFrame:
+        layout, folder = stored_mart(lake, mart), f"{export}/{mart.name}"
+        if not lake.gold.marts():
+            return layout.withColumn("file_format", F.lit(""))
+        copies = {
+            "parquet": spark.read.parquet(f"{folder}/parquet"), "csv": read_csv(spark, f"{folder}/csv", layout.schema)
+        }
+        return union_by_name(rows.withColumn("file_format", F.lit(name)) for name, rows in copies.items())
+
+    seen = []
+    for refresh_no, is_history in enumerate([True, False], start=1):
+        daily_run.publish(lake, [day for day in calendar if (day <= cut_day) == is_history])
+        rows = _stacked_marts(exported, "file_format")
+        seen.append(materialize(rows.select(F.lit(refresh_no).alias("refresh_no"), "*")))
+    return union_by_name(seen)
 
 
 def gated_batch_run(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -145,19 +188,54 @@ def gated_batch_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     star, lake = LandingStar(spark, sf_dir), Lake(spark, new_workspace(spark, "lake"))
     restore_drops(lake, star.raw_tables())
-    calendar = star.calendar()
-    run = daily_run.run_batches(lake, calendar[0], calendar[-1]) if calendar else daily_run.RunReport([])
-    outcomes = small_table(
-        spark,
-        [
-            (day.batch_date, day.outcome.value, run.bronze_rows["orders"].get(day.batch_date, 0), day.orders_out)
-            for day in run.batches
-        ],
-        "batch_date date, outcome string, bronze_orders long, fact_rows long",
-    )
-    gold = _stored_mart(lake, star, DAILY_SALES).groupBy(F.to_date("order_date").alias("batch_date"))
-    gold_revenue = amounts_as_doubles(gold.agg(exact_sum("total_revenue").alias("gold_revenue")))
-    return outcomes.join(gold_revenue, "batch_date", "left").fillna(0)
+    summary = run_and_summarize(lake, star.calendar())
+    return summary.select("batch_date", "outcome", "bronze_orders", "fact_rows", "gold_revenue")
+
+
+def held_batch_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quarantine the few bad orders that hold a day back, publish the rest, and show how Gold is restated.
+
+    ``action`` is kept for a day published before, recovered for one published now, and refused otherwise.
+    """
+    star, lake = _lake_over_landing(spark, sf_dir)
+    dates = star.dates("orders")
+    daily_run.publish(lake, dates)
+    kept, before = lake.facts.dates(), materialize(gold_revenue(lake, "gold_revenue_before"))
+    recover_held_batches(lake)
+
+    actions = dict.fromkeys(dates, "refused") | dict.fromkeys(lake.facts.dates(), "recovered")
+    days = small_table(spark, (actions | dict.fromkeys(kept, "kept")).items(), "batch_date date, action string")
+    quarantined = lake.quarantine.read_as("batch_date date").groupBy("batch_date").count()
+    days = with_fact_totals(lake, days.join(quarantined.toDF("batch_date", "quarantined_rows"), "batch_date", "left"))
+    after = gold_revenue(lake, "gold_revenue_after")
+    return days.join(before, "batch_date", "left").join(after, "batch_date", "left").fillna(0)
+
+
+def trade_desk_silver_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish the shop's and the trade desk's orders into one fact, each feed's bad dates held back, and read it."""
+    star, lake = _lake_over_landing(spark, sf_dir)
+    daily_run.publish(lake, star.calendar())
+    run_trade_desk(lake, trade_desk_files(star))
+    extras = ", ".join(f"{name} string" for name in TRADE_DESK_EXTRAS)
+    return lake.facts.read_as(f"feed string, {fact_schema()}, {extras}")
+
+
+def source_table_onboarding(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Take the table ``events``, as daily CSV drops, through Bronze and the gate into Silver by settings alone.
+
+    Events without a time or user are dropped, and each day keeps the first of an id. A day with a value at or below
+    zero is held back.
+    """
+    lake = Lake(spark, new_workspace(spark, "lake"), Settings(extra_tables=(EVENTS,)))
+    columns = ", ".join(f"{name} {data_type}" for name, data_type in EVENTS.columns.items())
+    events = spark.read.schema(columns).parquet(f"{sf_dir}/{EVENTS.name}.parquet")
+    dated = events.withColumn("batch_date", F.coalesce(F.col("ts").cast("date"), F.lit(DROP_OF_UNDATED_EVENTS)))
+    lake.drops.write(EVENTS.name, dated, list(map(F.asc_nulls_last, dict.fromkeys(["ts", *EVENTS.columns]))))
+
+    dates = lake.drops.dates(EVENTS.name)
+    ingest(lake, dates, [EVENTS.name])
+    build_table(lake, EVENTS, dates)
+    return lake.silver[EVENTS.name].read_as(f"batch_date date, {columns}")
 
 
 def replay_from_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -191,7 +269,7 @@ def batch_run_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     calendar, last_day = star.calendar(), star.last_day()
 
     def product_mart_at(stage: str) -> DataFrame:
-        return materialize(_stored_mart(lake, star, TOP_PRODUCTS).select(F.lit(stage).alias("stage"), "*"))
+        return materialize(stored_mart(lake, TOP_PRODUCTS).select(F.lit(stage).alias("stage"), "*"))
 
     daily_run.publish(lake, [day for day in calendar if day < last_day])
     publish_until_fact(lake, last_day)
@@ -214,11 +292,7 @@ def catch_up_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     actions = dict.fromkeys(calendar, "kept")
     for batch in daily_run.catch_up(lake, calendar).batches:
         actions[batch.batch_date] = "backfilled" if batch.published else "refused"
-    stored = lake.facts.read_as(fact_schema()).groupBy("batch_date").agg(
-        F.count("*").alias("fact_rows"), exact_sum("line_total", is_sale()).alias("completed_revenue")
-    )
-    days = small_table(spark, actions.items(), "batch_date date, action string")
-    return days.join(amounts_as_doubles(stored), "batch_date", "left").fillna(0)
+    return with_fact_totals(lake, small_table(spark, actions.items(), "batch_date date, action string"))
 
 
 def csv_batch_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -231,11 +305,12 @@ def csv_batch_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def history_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store each trade desk drop with its own columns, and read all drops back as one table."""
+    """Store each trade desk drop with its own columns, and read all back as one table. Having none is an error."""
     history = DatedTable(spark, new_workspace(spark, "trade-desk-history"))
     trade_desk_files(Landing(spark, sf_dir)).store(history)
-    text_columns = ", ".join(f"{name} string" for name in TRADE_DESK_COLUMNS)
-    return history.read_as(f"batch_date date, file_name string, record_no long, {text_columns}")
+    stored = history.read()
+    never_sent = {name: F.lit(None).cast("string") for name in TRADE_DESK_COLUMNS if name not in stored.columns}
+    return stored.withColumns(never_sent).select(*RECORD_KEY, *TRADE_DESK_COLUMNS)
 
 
 def mart_csv_export(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -250,13 +325,21 @@ def trade_desk_files(landing: Landing) -> OrderFiles:
     return write_order_files(landing.order_file_lines(), new_workspace(landing.spark, "trade-desk"))
 
 
-def _lake_over_landing(spark: SparkSession, folder: str) -> tuple[LandingStar, Lake]:
+def _lake_over_landing(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> tuple[LandingStar, Lake]:
     star = LandingStar(spark, folder)
-    return star, Lake(spark, new_workspace(spark, "lake"), silver_inputs=star.tables)
+    return star, Lake(spark, new_workspace(spark, "lake"), settings, star.tables)
 
 
-def _stored_mart(lake: Lake, star: LandingStar, mart: Mart) -> DataFrame:
-    """A published mart; if no day has been published, the same columns without rows."""
-    if mart.name in lake.gold.marts():
-        return lake.gold.read(mart.name)
-    return mart.build(star.sales(mart.dimension).limit(0))
+def _stacked_marts(read: Callable[[Mart], DataFrame], *leading: str) -> DataFrame:
+    def in_common_columns(mart: Mart) -> DataFrame:
+        keys = {key: f"key_{place}" for place, key in enumerate(mart.keys, start=1)}
+        common = {revenue: "revenue", units: "units"}
+        measures = {name: common.get(measure, name) for name, measure in mart.measures.items()}
+        return read(mart).withColumnsRenamed(keys | measures).withColumn("mart", F.lit(mart.name))
+
+    return union_by_name(map(in_common_columns, MARTS.values())).select(
+        *leading, "mart", "key_1", "key_2", "key_3",
+        "revenue", "total_orders", "units", "first_order_date", "last_order_date",
+    )

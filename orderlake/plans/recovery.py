@@ -1,30 +1,53 @@
-"""A drill that stops a run at its most delicate point, to prove that a lake recovers from it."""
+"""Getting a lake back on track: rescuing days that a few bad orders hold back, and a drill for stopped runs."""
 
 import copy
 from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from orderlake.functions.dates import BatchDates
-from orderlake.plans.daily_run import publish
+from orderlake.plans.cleaning import order_faults
+from orderlake.plans.daily_run import RunReport, publish, refresh_gold
 from orderlake.plans.lake import Lake
-from orderlake.schemas import FACT_TABLE
-from orderlake.sources.dated_table import DatedTable
+from orderlake.plans.silver import build_silver
+from orderlake.schemas import FACT_TABLE, SHOP, SOURCE_TABLES
+from orderlake.sources.table_set import Load, TableSet
+
+
+def recover_held_batches(lake: Lake) -> RunReport:
+    """Publish the complete Bronze dates that Silver lacks, without the orders that hold them back.
+
+    Those orders go to the lake's quarantine as delivered, with their ``reasons``. A later sound copy of one can then
+    take its place. The rest must still pass the gate. Bronze and the dates already published are not rewritten.
+    """
+    complete = set.intersection(*(set(lake.silver_inputs[table].dates()) for table in SOURCE_TABLES))
+    held = complete - set(lake.facts.of_feed(SHOP).dates())
+    reasons = order_faults(lake.settings.rules)
+    if held:
+        orders = lake.silver_inputs["orders"].read(held)
+        lake.quarantine.replace(orders.withColumn("reasons", reasons).where("size(reasons) > 0"), held)
+    batches = build_silver(lake, held, set_aside=F.size(reasons) > 0)
+    return RunReport(batches, refresh_gold(lake) if lake.facts.dates() else ())
 
 
 class _RunStopped(Exception):
     pass
 
 
-class _StoppingTable(DatedTable):
-    def replace(self, rows: DataFrame, dates: BatchDates, rebalance: bool = True) -> None:
-        raise _RunStopped
+class _StoppingLoad(Load):
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        if name == FACT_TABLE:
+            raise _RunStopped
+        return super().write(name, rows)
+
+    def discard(self) -> None:
+        """Leave the files behind, as a job that is killed would."""
 
 
 def publish_until_fact(lake: Lake, day: date) -> None:
-    """Run the real publishing job, and abort it after the dimensions are stored and before the fact is."""
+    """Run the real publishing job, and abort it after the dimensions are written and before the fact is."""
     failing = copy.copy(lake)
-    failing.silver = lake.silver | {FACT_TABLE: _StoppingTable(lake.spark, lake.facts.folder.path)}
+    failing.silver = TableSet(lake.spark, lake.silver.folder.path, lake.silver, _StoppingLoad)
     with suppress(_RunStopped):
         publish(failing, day)

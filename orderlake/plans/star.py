@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import lookup
+from orderlake.operators.joins import lookup_in_batch
 from orderlake.plans import cleaning
 from orderlake.schemas import COMPLETED, FACT_ATTRIBUTES, ID_COLUMN
 from orderlake.sources.landing import Landing
@@ -27,7 +27,7 @@ def enrich(orders: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     An order without a match keeps null attributes.
     """
     for dimension, snapshots in dimensions.items():
-        orders = lookup(orders, fact_attributes(snapshots, dimension), ["batch_date", ID_COLUMN[dimension]])
+        orders = lookup_in_batch(orders, fact_attributes(snapshots, dimension), ID_COLUMN[dimension])
     return orders
 
 

@@ -23,51 +23,51 @@ SOURCE_CHECKS = (
 )
 
 
-def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check], dates: Iterable[date] = ()) -> DataFrame:
+def run_checks(
+    tables: Mapping[str, DataFrame], checks: Sequence[Check], dates: Iterable[date] | None = None
+) -> DataFrame:
     """One row per table, batch date, check and column, with its number of ``violations``.
 
-    ``check_no`` is the check's place in the list. The given ``dates`` are reported even where a table has no
-    rows on them; such a table passes.
+    ``check_no`` is the check's place in the list. Each table is reported on its own dates. If ``dates`` are given, even
+    none, all tables are reported on those and on each other's dates; a table without rows passes.
     """
     if not checks:
         raise ValueError("there are no checks to run")
-    expected = [(day,) for day in dates]
-    names = dict.fromkeys(check.table for check in checks)
-    return union_by_name(_check_table(name, tables[name], checks, expected) for name in names)
+    tests = [(check_no, check, column) for check_no, check in enumerate(checks) for column in check.columns]
 
-
-def _check_table(table: str, rows: DataFrame, checks: Sequence[Check], expected: list[tuple[date]]) -> DataFrame:
-    tests = [
-        (check_no, check, column)
-        for check_no, check in enumerate(checks)
-        if check.table == table
-        for column in check.columns
-    ]
-    counts = rows.groupBy("batch_date").agg(
-        F.count("*").alias("checked_rows"),
-        F.array(*[_violations(rows, check, column) for _, check, column in tests]).alias("counts"),
-    )
-    if expected:
-        counts = counts.join(small_table(rows.sparkSession, expected, "batch_date date"), "batch_date", "full")
+    def count(table: str) -> DataFrame:
+        own = [(test, check, column) for test, (_, check, column) in enumerate(tests) if check.table == table]
+        return tables[table].groupBy("batch_date").agg(
+            *[F.count("*").alias(f"rows_{test}") for test, _, _ in own],
+            *[_violations(tables[table], check, column).alias(f"bad_{test}") for test, check, column in own],
+        )
 
     def of_test(values: Iterable) -> Column:
-        return F.lit(list(values))[F.col("test")]
+        return F.lit(list(values))[F.col("pos")]
 
-    return (
-        counts.withColumn("test", F.explode(F.lit(list(range(len(tests))))))
+    counts = [count(table) for table in dict.fromkeys(check.table for check in checks)]
+    if expected := [(day,) for day in dates or ()]:
+        counts.append(small_table(counts[0].sparkSession, expected, "batch_date date"))
+    results = ", ".join(f"struct(max(rows_{test}) AS seen, max(bad_{test}) AS bad)" for test in range(len(tests)))
+    report = (
+        union_by_name(counts)
+        .groupBy("batch_date")
+        .agg(F.expr(f"array({results}) AS results"))
+        .select("batch_date", F.posexplode("results"))
         .select(
-            F.lit(table).alias("table_name"),
+            of_test(check.table for _, check, _ in tests).alias("table_name"),
             "batch_date",
             of_test(check_no for check_no, _, _ in tests).alias("check_no"),
             of_test(check.kind for _, check, _ in tests).alias("check_name"),
             of_test(column for _, _, column in tests).alias("column_name"),
             of_test(float(check.tolerance) for _, check, _ in tests).alias("tolerance"),
-            or_zero("checked_rows").alias("checked_rows"),
-            or_zero(F.get("counts", "test")).alias("violations"),
+            or_zero("col.seen").alias("checked_rows"),
+            or_zero("col.bad").alias("violations"),
         )
         .withColumn("passed", F.expr("violations <= tolerance * checked_rows"))
         .drop("tolerance")
     )
+    return report.where("checked_rows > 0") if dates is None else report
 
 
 def _violations(rows: DataFrame, check: Check, name: str) -> Column:
@@ -78,8 +78,8 @@ def _violations(rows: DataFrame, check: Check, name: str) -> Column:
         case "not_null":
             return F.count_if(F.isnull(value))
         case "unique":
-            # Wrapped in a struct, null is a value like any other, so repeated nulls count as copies.
-            return F.count("*") - F.count_distinct(F.struct(value))
+            # Null is a value like any other, so repeated nulls count as copies.
+            return F.count("*") - F.count_distinct(value) - F.max(F.isnull(value).cast("int"))
         case "one_of":
             return F.count_if(~value.isin(list(check.values)))
     amount = number(value) if isinstance(data_type, StringType) else value

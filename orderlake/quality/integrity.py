@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.money import amounts_as_doubles, exact, exact_sum, or_zero
+from orderlake.functions.money import add_up, amount, amounts_as_doubles, exact_sum, minus
 from orderlake.functions.text import unless_missing
 from orderlake.operators.joins import lookup, union_by_name
 from orderlake.plans.marts import MARTS, Mart, revenue
@@ -15,7 +15,7 @@ from orderlake.schemas import ID_COLUMN
 
 def resent_orders(orders: DataFrame) -> DataFrame:
     """Clean orders delivered on several dates, and by how much the repeats overstate revenue."""
-    deliveries = orders.withColumn("earned", or_zero(F.when(is_sale(), exact("line_total"))))
+    deliveries = orders.withColumn("earned", F.when(is_sale(), F.col("line_total")))
     return amounts_as_doubles(
         deliveries.groupBy("order_id")
         .agg(
@@ -24,11 +24,11 @@ def resent_orders(orders: DataFrame) -> DataFrame:
             F.max("batch_date").alias("last_batch_date"),
             F.min_by("status", "batch_date").alias("first_status"),
             F.max_by("status", "batch_date").alias("last_status"),
-            F.sum("earned").alias("counted_revenue"),
-            F.max_by("earned", "batch_date").alias("current_revenue"),
+            exact_sum("earned").alias("counted_revenue"),
+            amount(F.max_by("earned", "batch_date")).alias("current_revenue"),
         )
         .where("deliveries > 1")
-        .withColumn("overstated_revenue", F.expr("counted_revenue - current_revenue"))
+        .withColumn("overstated_revenue", minus("counted_revenue", "current_revenue"))
     )
 
 
@@ -45,14 +45,14 @@ def orphan_ids(orders: DataFrame, raw_dimensions: Mapping[str, DataFrame]) -> Da
     ).distinct()
     ids = F.array(*[F.struct(*labelled(table, F.col(ID_COLUMN[table]))) for table in raw_dimensions])
     used = (
-        orders.select("batch_date", F.when(is_sale(), exact("line_total")).alias("earned"), F.inline(ids))
+        orders.select("batch_date", F.when(is_sale(), F.col("line_total")).alias("earned"), F.inline(ids))
         .dropna(subset=["orphan_id"])
         .groupBy(*key, "batch_date")
-        .agg(F.count("*").alias("order_rows"), F.sum("earned").alias("earned"))
+        .agg(F.count("*").alias("order_rows"), exact_sum("earned").alias("earned"))
     )
     orphans = used.join(listed, [*key, "batch_date"], "left_anti").groupBy(*key).agg(
         F.sum("order_rows").alias("order_rows"),
-        exact_sum("earned").alias("completed_revenue"),
+        add_up("earned").alias("completed_revenue"),
         F.min("batch_date").alias("first_batch_date"),
         F.max("batch_date").alias("last_batch_date"),
     )
@@ -80,9 +80,9 @@ def reconcile_marts(sales: DataFrame, dimensions: Mapping[str, DataFrame]) -> Da
         .unpivot(["batch_date", "sales", "amount"], list(MARTS), "mart", "fate")
         .groupBy("mart", "batch_date")
         .agg(
-            exact_sum("amount").alias("fact_revenue"),
+            add_up("amount").alias("fact_revenue"),
             *[
-                exact_sum("amount", fate == cause).alias(f"{cause}_revenue")
+                add_up("amount", fate == cause).alias(f"{cause}_revenue")
                 for cause in ("mart", "unmatched", "null_attribute")
             ],
             F.sum(F.when(fate != "mart", F.col("sales")).otherwise(0)).alias("dropped_rows"),

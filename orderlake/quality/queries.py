@@ -31,7 +31,7 @@ def dq_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     star = LandingStar(spark, sf_dir)
     tables = {"fact_orders": star.orders(), "dim_customers": star.dimension("customers")}
-    return gate_report(tables, dates=star.dates("orders", "customers"))
+    return gate_report(tables)
 
 
 def dq_source_checks(spark: SparkSession, sf_dir: str, checks: Sequence[Check] = SOURCE_CHECKS) -> DataFrame:

@@ -12,8 +12,16 @@ SOURCE_COLUMNS = {
 }
 SOURCE_TABLES = tuple(SOURCE_COLUMNS)
 ORDER_COLUMNS = SOURCE_COLUMNS["orders"]
+# Nothing in the default flow reads these, so a drop may lack them.
+OPTIONAL_COLUMNS = {"customers": ("signup_date",), "products": ("unit_price",)}
 ID_COLUMN = {table: columns[0] for table, columns in SOURCE_COLUMNS.items()}
 
+SHOP, TRADE_DESK = "shop", "trade_desk"
+# The Bronze table in which each feed's orders land.
+ORDER_FEEDS = {SHOP: "orders", TRADE_DESK: "trade_desk_orders"}
+TRADE_DESK_EXTRAS = ("channel", "gift_note", "coupon_code")
+TRADE_DESK_COLUMNS = (*ORDER_COLUMNS, *TRADE_DESK_EXTRAS)
+
 CLEAN_ORDER_SCHEMA = (
     "batch_date date, order_id string, customer_id string, product_id string, quantity double, "
     "unit_price double, order_ts timestamp_ntz, status string, order_date string, line_total double"

@@ -1,4 +1,4 @@
-"""Headed UTF-8 CSV that spreadsheets can open and that reads back without loss."""
+"""Exports for other tools: Parquet, and headed UTF-8 CSV that spreadsheets open and that reads back without loss."""
 
 import re
 import uuid
@@ -18,10 +18,9 @@ CSV_DIALECT = {
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
-_EXPORT_FILE = re.compile(r"_SUCCESS|_temporary|part-.*\.csv")
-
 
 def export_csv(rows: DataFrame, folder: str, single_file: bool = False) -> None:
     """Write the rows in place of any earlier export. If they are sorted, the files' names continue the sort.
@@ -29,15 +28,29 @@ def export_csv(rows: DataFrame, folder: str, single_file: bool = False) -> None:
     A folder that holds anything else is refused. ``single_file`` sends every row through one task, so use it
     only for a result that a person will open.
     """
-    strangers = [name for name in Folder(rows.sparkSession, folder).entries() if not _EXPORT_FILE.fullmatch(name)]
-    if strangers:
-        raise FileExistsError(f"{folder} is not an earlier export: it holds {strangers[0]}")
+    _require_export_or_nothing(Folder(rows.sparkSession, folder), "csv")
     (rows.coalesce(1) if single_file else rows).write.mode("overwrite").options(**CSV_DIALECT).csv(folder)
 
 
-def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """An export's records with their ``position`` in it. Empty text and null stay apart."""
+def export_parquet(rows: DataFrame, folder: str) -> None:
+    """Write the rows as Parquet in place of any earlier export. A folder that holds anything else is refused."""
+    _require_export_or_nothing(Folder(rows.sparkSession, folder), "parquet")
+    rows.write.mode("overwrite").parquet(folder)
+
+
+def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """A CSV export's records. Empty text and null stay apart."""
     # Spark reads a quoted empty field as null unless the null marker is something else.
-    reader = spark.read.schema(schema).options(**CSV_DIALECT, nullValue=uuid.uuid4().hex, mode="FAILFAST")
-    numbered = with_record_numbers(materialize(with_file_order(reader.csv(folder))), [], "position")
+    return spark.read.schema(schema).options(**CSV_DIALECT, nullValue=uuid.uuid4().hex, mode="FAILFAST").csv(folder)
+
+
+def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """A CSV export's records with their ``position`` in it."""
+    numbered = with_record_numbers(materialize(with_file_order(read_csv(spark, folder, schema))), [], "position")
     return numbered.select("position", *schema.names)
+
+
+def _require_export_or_nothing(folder: Folder, extension: str) -> None:
+    for name in folder.entries():
+        if not re.fullmatch(rf"_SUCCESS|_temporary|part-.*\.{extension}", name):
+            raise FileExistsError(f"{folder.path} is not an earlier export: it holds {name}")

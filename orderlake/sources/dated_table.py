@@ -1,14 +1,17 @@
 """Parquet tables with one folder per batch date: ``<table>/batch_date=<yyyy-MM-dd>/``."""
 
-from collections.abc import Iterable
+from abc import ABC, abstractmethod
+from collections.abc import Collection
 from datetime import date
+from itertools import chain
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlake.functions.dates import BatchDates, batch_dates, in_batches
+from orderlake.functions.dates import BatchDates, batch_date, batch_dates, date_glob, in_batches
+from orderlake.functions.text import quoted
 from orderlake.session import in_parallel, small_table
 from orderlake.sources.files import Folder
 
@@ -16,47 +19,85 @@ from orderlake.sources.files import Folder
 class DatedSource(Protocol):
     """A table that can be read batch by batch."""
 
-    def dates(self) -> list[date]:
-        """The batch dates that the table holds, in order."""
+    def dates(self, among: Collection[date] | None = None) -> list[date]:
+        """The batch dates, or those of some dates, that the table holds, in order."""
 
     def read(self, dates: BatchDates | None = None) -> DataFrame:
         """The rows of the given batch dates, or of all."""
 
 
-class DatedTable:
-    """A stored table whose unit of replacement is the batch date.
-
-    A date written without rows holds an empty file. That tells it from a date that was never written.
-    """
+class StoredBatches(ABC):
+    """Reading a Parquet table that keeps each batch date in folders of its own."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
 
-    def dates(self) -> list[date]:
-        """The written dates. A date folder without a data file does not count."""
-        written = [name for name in self.folder.find("batch_date=*") if self.folder.holds(f"{name}/*.parquet")]
-        return batch_dates(name.partition("=")[2] for name in written)
+    def dates(self, among: Collection[date] | None = None) -> list[date]:
+        """The written dates, or those of some dates, in order."""
+        return sorted(self._locations(among))
 
     def read(self, dates: BatchDates | None = None) -> DataFrame:
         """The given dates, or all, combined by column name. Asking for what is not stored is an error."""
-        if dates is None:
-            wanted = self.dates()
-        else:
-            wanted = batch_dates(dates)
-            if absent := [str(day) for day in wanted if not self.folder.holds(f"batch_date={day}/*.parquet")]:
-                raise FileNotFoundError(f"{self.folder.path} has no batch {', '.join(absent)}")
-        if not wanted:
+        wanted = None if dates is None else batch_dates(dates)
+        stored = self._locations(wanted)
+        if absent := [str(day) for day in wanted or () if day not in stored]:
+            raise FileNotFoundError(f"{self.folder.path} has no batch {', '.join(absent)}")
+        if not stored:
             raise FileNotFoundError(f"{self.folder.path} has no batch to read")
-        rows = self._load(self.spark.read.option("mergeSchema", True), wanted)
-        return rows.withColumn("batch_date", F.col("batch_date").cast("date"))
+        return self._load(stored, self._known_schema())
+
+    def read_as(self, schema: StructType | str, among: Collection[date] | None = None) -> DataFrame:
+        """Whatever is stored of all or some dates, even nothing, matched to a schema. Columns not stored are null."""
+        return self._load(self._locations(among), StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+
+    def row_counts(self, dates: BatchDates) -> dict[date, int]:
+        """The number of rows stored for each of the dates, taken from Parquet's own metadata."""
+        counts = dict.fromkeys(batch_dates(dates), 0)
+        if counts:
+            counts.update(self.read_as("batch_date date", counts).groupBy("batch_date").count().collect())
+        return counts
+
+    @abstractmethod
+    def _locations(self, among: Collection[date] | None) -> dict[date, list[str]]:
+        """The folders of each written date."""
+
+    @abstractmethod
+    def _known_schema(self) -> StructType | None:
+        """The columns of all dates together, if they are known without opening the files."""
+
+    def _load(self, locations: dict[date, list[str]], schema: StructType | None) -> DataFrame:
+        folders = list(chain.from_iterable(locations.values()))
+        reader = self.spark.read.option("basePath", self.folder.path)
+        if schema is None:
+            return reader.parquet(*folders, mergeSchema=True).withColumn("batch_date", F.col("batch_date").cast("date"))
+        if not folders:
+            return small_table(self.spark, [], schema.toDDL())
+        return reader.schema(schema).parquet(*folders).select(*map(quoted, schema.names))
+
+
+class DatedTable(StoredBatches):
+    """A stored table whose unit of replacement is the batch date.
+
+    A date written without rows holds an empty file. That tells it from a date that was never written, and from a
+    date folder without a data file, which does not count.
+    """
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to whichever dates they have."""
+        rows.hint("rebalance", "batch_date").write.mode("append").partitionBy("batch_date").parquet(self.folder.path)
 
-    def read_as(self, schema: StructType | str) -> DataFrame:
-        """Whatever is stored, even nothing, matched to a schema by column name. Columns not stored are null."""
-        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        if not (dates := self.dates()):
-            return small_table(self.spark, [], declared.toDDL())
-        return self._load(self.spark.read.schema(declared), dates).select(*declared.names)
+    def overwrite(self, rows: DataFrame) -> list[date]:
+        """Replace the dates for which there are rows, and return those dates."""
+        seen = Observation()
+        (
+            rows.observe(seen, F.collect_set("batch_date").cast("array<string>").alias("dates"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_date")
+            .parquet(self.folder.path)
+        )
+        return batch_dates(seen.get["dates"])
 
     def replace(self, rows: DataFrame, dates: BatchDates, rebalance: bool = True) -> None:
         """Make ``dates`` hold exactly their share of ``rows``, and leave every other date alone.
@@ -68,33 +109,17 @@ class DatedTable:
         if not wanted:
             return
         rows = rows.where(in_batches(wanted))
-        seen = Observation()
-        grouped = rows.hint("rebalance", "batch_date") if rebalance and len(wanted) > 1 else rows
-        (
-            grouped.observe(seen, F.collect_set("batch_date").cast("array<string>").alias("dates"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_date")
-            .parquet(self.folder.path)
-        )
-        # A dynamic overwrite skips dates without rows, which would leave their old rows in place.
+        filled = self.overwrite(rows.hint("rebalance", "batch_date") if rebalance and len(wanted) > 1 else rows)
         no_rows = rows.drop("batch_date").limit(0)
         in_parallel(
             self.spark,
-            lambda day: no_rows.write.mode("overwrite").parquet(self._date_folder(day)),
-            set(wanted) - set(batch_dates(seen.get["dates"])),
+            lambda day: no_rows.write.mode("overwrite").parquet(self.folder / f"batch_date={day}"),
+            set(wanted) - set(filled),
         )
 
-    def row_counts(self, dates: BatchDates) -> dict[date, int]:
-        """The number of rows stored for each of the dates, taken from Parquet's own metadata."""
-        counts = dict.fromkeys(batch_dates(dates), 0)
-        if counts:
-            stored = self._load(self.spark.read.schema("batch_date date"), counts)
-            counts.update(stored.groupBy("batch_date").count().collect())
-        return counts
-
-    def _load(self, reader: DataFrameReader, dates: Iterable[date]) -> DataFrame:
-        return reader.option("basePath", self.folder.path).parquet(*map(self._date_folder, dates))
+    def _locations(self, among: Collection[date] | None) -> dict[date, list[str]]:
+        folders = {name.partition("/")[0] for name in self.folder.find(f"batch_date={date_glob(among)}/*.parquet")}
+        return {batch_date(name.partition("=")[2]): [self.folder / name] for name in sorted(folders)}
 
-    def _date_folder(self, day: date) -> str:
-        return self.folder / f"batch_date={day}"
+    def _known_schema(self) -> None:
+        return None

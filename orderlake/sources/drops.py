@@ -1,94 +1,103 @@
 """Daily CSV drops: ``<raw folder>/<yyyy-MM-dd>/<table>.csv``.
 
-A drop is one headed file or, when it is large, a folder of that name with headed parts in name order. The
-parts may be compressed.
+A drop is one headed file of any size, or a folder of that name with headed parts in name order. The parts may be
+compressed.
 """
 
 import csv
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.csv_fields import csv_fields
-from orderlake.functions.dates import batch_dates
+from orderlake.functions.dates import batch_dates, date_glob
 from orderlake.functions.text import quoted
 from orderlake.operators.joins import union_by_name
-from orderlake.schemas import SOURCE_COLUMNS, text_schema
+from orderlake.schemas import SOURCE_COLUMNS
+from orderlake.session import new_workspace
 from orderlake.sources.csv_files import CSV_DIALECT
-from orderlake.sources.file_order import with_file_order
+from orderlake.sources.csv_records import read_records
 from orderlake.sources.files import Folder
 
 CORRUPT_RECORD = "_corrupt_record"
+ABSENT_COLUMNS = "_absent_columns"
 
 
 class DropZone:
-    """The folder in which the source system leaves its daily files."""
+    """The folder in which the source system leaves its daily files. ``columns`` says what each table should have."""
 
-    def __init__(self, spark: SparkSession, path: str, multiline: bool = True) -> None:
+    def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, Sequence[str]] = SOURCE_COLUMNS) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.multiline = multiline
+        self.columns = columns
 
-    def dates(self, table: str) -> list[date]:
-        """The days on which the table was dropped."""
-        return batch_dates(name.split("/")[0] for name in self.folder.find(f"????-??-??/{table}.csv"))
+    def dates(self, table: str, among: Iterable[date] | None = None) -> list[date]:
+        """The days, or those of some days, on which the table was dropped."""
+        return batch_dates(name.split("/")[0] for name in self.folder.find(f"{date_glob(among)}/{table}.csv"))
 
-    def read(self, table: str, dates: Sequence[date]) -> DataFrame:
+    def read(self, table: str, dates: Sequence[date], scratch: str | None = None) -> DataFrame:
         """The drops' records as text, with ``batch_date`` and file order. An absent drop is an error.
 
-        Each drop is read by its own header, so columns may move and extra ones are kept. A short record is
-        padded with nulls. A record with too many fields or bad quoting, or from a drop that lacks a source
-        column, is also kept whole in ``_corrupt_record``.
+        Each drop is read by its own header, so columns may move and extra ones are kept. Those that it lacks are null,
+        and named in ``_absent_columns``. A short record is padded with nulls. A record with too many fields or bad
+        quoting, and a part's header that differs from the drop's, is also kept whole in ``_corrupt_record``.
+        Working copies of large files go to the folder ``scratch``.
         """
-        layouts = defaultdict(list)
-        for day in dates:
-            drop = f"{day}/{table}.csv"
-            layouts[self._header(table, drop)].append(self.folder / drop)
-        records = union_by_name(self._scan(table, header, paths) for header, paths in layouts.items())
-        return records.withColumn("batch_date", F.to_date("batch_date"))
-
-    def write(self, table: str, rows: DataFrame) -> None:
-        """Lay raw rows out as one new drop per ``batch_date``, in ``row_seq`` order."""
+        if absent := set(dates) - set(self.dates(table, dates)):
+            raise FileNotFoundError(f"no drop at {self.folder / str(min(absent))}/{table}.csv")
+        drops, pattern = {str(day): {} for day in dates}, f"{date_glob(dates)}/{table}.csv"
+        for name, size in (self.folder.file_sizes(pattern) | self.folder.file_sizes(f"{pattern}/[^_.]*")).items():
+            drops[name.split("/")[0]][name] = size
+        layouts = defaultdict(dict)
+        for sizes in drops.values():
+            layouts[self._header(table, sizes)] |= {self.folder / name: size for name, size in sizes.items()}
+        scratch = scratch or new_workspace(self.spark, "drop-lines")
+        return union_by_name(
+            self._scan(table, header, sizes, f"{scratch}/{number}")
+            for number, (header, sizes) in enumerate(layouts.items())
+        )
+
+    def write(self, table: str, rows: DataFrame, order: Sequence[Column | str] = ("row_seq",)) -> None:
+        """Lay rows out as one new drop per ``batch_date``, each in the given order."""
         staging = self.folder.staging_name()
-        ordered = rows.orderBy("batch_date", "row_seq").drop("row_seq")
+        ordered = rows.orderBy("batch_date", *order).drop("row_seq")
         ordered.write.partitionBy("batch_date").options(**CSV_DIALECT).csv(self.folder / staging)
         for written in self.folder.find(f"{staging}/batch_date=*"):
             self.folder.move(written, f"{written.rpartition('=')[2]}/{table}.csv")
 
-    def _header(self, table: str, drop: str) -> tuple[str, ...]:
-        part = self.folder.last(f"{drop}/[^_.]*")
-        if part is None and not self.folder.holds(drop):
-            raise FileNotFoundError(f"no drop at {self.folder / drop}")
-        line = self.folder.first_line(part or drop)
-        return tuple(next(csv.reader([line]))) if line else SOURCE_COLUMNS.get(table, ())
-
-    def _scan(self, table: str, header: tuple[str, ...], paths: list[str]) -> DataFrame:
-        columns = _usable_names(header)
-        options = CSV_DIALECT | {"multiLine": self.multiline, "columnNameOfCorruptRecord": CORRUPT_RECORD}
-        reader = self.spark.read.schema(text_schema([*columns, CORRUPT_RECORD])).options(**options)
-        # Unless a column was renamed, Spark verifies that every part of a drop has the same header.
-        scan = with_file_order(reader.csv(paths, enforceSchema=columns != header), batch_date=_day_of)
-        absent = {name: F.lit(None).cast("string") for name in SOURCE_COLUMNS.get(table, ()) if name not in columns}
-        return scan.withColumns(absent | {CORRUPT_RECORD: _corrupt_record(columns, lacks_columns=bool(absent))})
+    def _header(self, table: str, parts: Iterable[str]) -> tuple[str, ...]:
+        line = next(filter(None, map(self.folder.first_line, parts)), None)
+        return tuple(next(csv.reader([line])) if line else self.columns.get(table, ()))
 
+    def _scan(self, table: str, header: tuple[str, ...], sizes: Mapping[str, int], scratch: str) -> DataFrame:
+        def is_header(record: Column) -> Column:
+            return csv_fields(record).eqNullSafe(F.lit(list(header)))
 
-def _corrupt_record(columns: Sequence[str], lacks_columns: bool) -> Column:
-    # Spark flags short records as well, but padding them loses nothing.
-    flagged = F.btrim(CORRUPT_RECORD, F.lit("\r\n"))
-    too_long_or_broken = F.when(F.array_size(csv_fields(flagged)) <= len(columns), None).otherwise(flagged)
-    # It misses a quote left open in the last column, which silently takes in all the file's remaining records.
-    last = F.col(quoted(columns[-1]))
-    swallowed = last.endswith("\n") & last.rlike(rf"\n(?:[^,\n]*+,){{{len(columns) - 1}}}[^\n]*+\n")
-    rewritten = F.to_csv(F.struct(*map(quoted, columns)), {"escape": '"'})
-    return F.coalesce(too_long_or_broken, F.when(swallowed | lacks_columns, rewritten))
+        records = read_records(self.spark, sizes, is_header, scratch, batch_date=_day_of)
+        columns = _usable_names(header)
+        absent = [name for name in self.columns.get(table, ()) if name not in columns]
+        return (
+            records.where(~(F.col("is_first") & is_header(F.col("record"))))
+            .withColumn("fields", csv_fields(F.col("record")))
+            .withColumn("cells", F.expr("coalesce(fields, split(record, ','))"))
+            .selectExpr(
+                *[f"nullif(get(cells, {place}), '') AS {quoted(name)}" for place, name in enumerate(columns)],
+                *[f"string(NULL) AS {quoted(name)}" for name in absent],
+                f"if(array_size(fields) <= {len(columns)} AND NOT is_first, NULL, record) AS {CORRUPT_RECORD}",
+                "date(batch_date) AS batch_date",
+                "row_seq",
+                "_split",
+            )
+            .withColumn(ABSENT_COLUMNS, F.lit(",".join(absent)))
+        )
 
 
 def _usable_names(header: tuple[str, ...]) -> tuple[str, ...]:
     """The header's names, with its position added to any that is empty, repeated or one of the lake's own."""
-    taken, names = {"", "batch_date", "row_seq"}, []
+    taken, names = {"", "batch_date", "row_seq", "feed"}, []
     for position, name in enumerate(header, start=1):
         names.append(f"{name}_column_{position}" if name.lower() in taken or name.startswith("_") else name)
         taken.add(name.lower())

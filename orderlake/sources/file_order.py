@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import broadcast_if_small
@@ -14,14 +14,15 @@ _FILE_SPAN = 1 << 42
 _PATH_DEPTH = 3
 
 
-def with_file_order(scan: DataFrame, **labels: Callable[[list[str]], str]) -> DataFrame:
+def with_file_order(scan: DataFrame, among: Sequence[str] = (), **labels: Callable[[list[str]], str]) -> DataFrame:
     """Add ``row_seq`` to a fresh file scan. It rises through each file, and from file to file by name.
 
     Also adds ``_split``, the same for all rows that one task read in a run, and a text column for each of the
     ``labels``, worked out once per file from the last three parts of its path. A task reads fewer rows than a
-    split has bytes, so counting on from the split's byte offset never reaches the next split.
+    split has bytes, so counting on from the split's byte offset never reaches the next split. Scans that are to
+    continue each other name all their files in ``among``.
     """
-    tails = [uri.split("/")[-_PATH_DEPTH:] for uri in scan.inputFiles()]
+    tails = [uri.split("/")[-_PATH_DEPTH:] for uri in among or scan.inputFiles()]
     named = sorted(([unquote(part) for part in tail], "/".join(tail)) for tail in tails)
     files = small_table(
         scan.sparkSession,
@@ -42,6 +43,11 @@ def with_file_order(scan: DataFrame, **labels: Callable[[list[str]], str]) -> Da
     )
 
 
+def file_number() -> Column:
+    """Which of its scan's files a row from ``with_file_order`` lies in."""
+    return F.expr(f"row_seq DIV {_FILE_SPAN}")
+
+
 def with_record_numbers(rows: DataFrame, groups: Sequence[str], name: str) -> DataFrame:
     """Number all the rows from ``with_file_order`` from 1 within each group of files, without gaps.
 

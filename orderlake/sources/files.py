@@ -1,14 +1,15 @@
-"""The few file-system calls that Spark's readers and writers do not offer. None of them deletes."""
+"""The few file-system calls that Spark's readers and writers do not offer."""
 
 import uuid
 from contextlib import closing
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on any Hadoop-compatible store. Names passed to the methods are relative to it."""
+    """A folder on any Hadoop-compatible store. Names passed to the methods are relative to it. None deletes."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
@@ -36,12 +37,17 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The relative names that match a glob pattern, in order."""
-        return [self._relative(status, pattern) for status in self._glob(pattern)]
+        return self._names(self._glob(pattern), pattern)
+
+    def file_sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of each file that matches a glob pattern, by relative name and in order."""
+        matches = self._glob(pattern)
+        named = zip(self._names(matches, pattern), matches, strict=True)
+        return {name: status.getLen() for name, status in named if status.isFile()}
 
     def last(self, pattern: str) -> str | None:
         """The last relative name that matches a glob pattern, if any does."""
-        matches = self._glob(pattern)
-        return self._relative(matches[-1], pattern) if len(matches) else None
+        return max(self.find(pattern), default=None)
 
     def size_in_bytes(self) -> int:
         """The total size of all files in the folder and below."""
@@ -87,7 +93,28 @@ class Folder:
     def _glob(self, pattern: str):
         return self._store.globStatus(self._locate(pattern)) or []
 
-    @staticmethod
-    def _relative(status, pattern: str) -> str:
-        depth = pattern.count("/") + 1
-        return "/".join(status.getPath().toString().split("/")[-depth:])
+    def _names(self, matches, pattern: str) -> list[str]:
+        if not len(matches):
+            return []
+        # All paths cross from the JVM in one call.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)
+        listed = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
+        return ["/".join(path.split("/")[-pattern.count("/") - 1 :]) for path in listed]
+
+
+class OwnFolder(Folder):
+    """A folder under a new, random name. Its maker may delete from it, and as a context it deletes itself."""
+
+    def __init__(self, spark: SparkSession, prefix: str) -> None:
+        super().__init__(spark, f"{prefix}-{uuid.uuid4().hex}")
+        self.name = self.path.rpartition("/")[2]
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.discard()
+
+    def discard(self, name: str = "") -> None:
+        """Delete the folder, or something in it."""
+        self._store.delete(self._locate(name), True)

@@ -4,6 +4,7 @@ It holds ``landing_orders``, ``landing_customers`` and ``landing_products``, the
 ``order_file_lines``, and candidate cleaning settings in ``rule_sets``, each as ``<name>.parquet``.
 """
 
+from collections.abc import Collection
 from datetime import date
 from functools import cached_property
 
@@ -15,8 +16,6 @@ from orderlake.schemas import SOURCE_COLUMNS, SOURCE_TABLES, raw_schema
 from orderlake.session import in_parallel
 from orderlake.sources.drops import with_lineage
 
-MAX_RULE_SETS = 1000
-
 # A table without rows gives the same results whichever day is taken as its first and last.
 _DAY_OF_EMPTY_TABLE = date(2000, 1, 1)
 
@@ -39,9 +38,9 @@ class LandingTable:
         """``row_seq``, ``batch_date`` and the source columns as delivered."""
         return self.spark.read.schema(raw_schema(self.name)).parquet(self.path)
 
-    def dates(self) -> list[date]:
-        """The batch dates on which the table has rows."""
-        return list(self._dates)
+    def dates(self, among: Collection[date] | None = None) -> list[date]:
+        """The batch dates, or those of some dates, on which the table has rows."""
+        return [day for day in self._dates if among is None or day in among]
 
     def read(self, dates: BatchDates | None = None) -> DataFrame:
         """The given dates, or all, with lineage columns as in Bronze."""
@@ -98,9 +97,7 @@ class Landing:
 
     def rule_sets(self) -> dict[str, CleaningRules]:
         """The candidate cleaning rules by name. List entries that name no source column are ignored."""
-        rows = self.spark.read.parquet(f"{self.folder}/rule_sets.parquet").take(MAX_RULE_SETS + 1)
-        if len(rows) > MAX_RULE_SETS:
-            raise ValueError(f"rule_sets is a settings table and may hold at most {MAX_RULE_SETS} rows")
+        rows = self.spark.read.parquet(f"{self.folder}/rule_sets.parquet").collect()
         return {
             row.rule_set: CleaningRules(
                 drop_null_columns=_source_columns("orders", row.drop_null_columns),

@@ -47,20 +47,25 @@ class OrderFiles:
         self.folder = str(folder)
         self.line_end = line_end
 
-    def read(self, strict: bool = False) -> DataFrame:
+    def read(
+        self, strict: bool = False, columns: Sequence[str] = ORDER_COLUMNS, absent_as: str | None = None
+    ) -> DataFrame:
         """One row per record, with its ``shape``: ok, short, long or broken.
 
         Short records are padded with nulls. Long and broken ones are set aside in ``corrupt_record``; a
-        ``strict`` read raises an error that names their dates instead.
+        ``strict`` read raises an error that names their dates instead. With ``absent_as``, a column of that name lists
+        the order columns that the record's file lacks.
         """
         readable = F.expr(_READABLE)
         if strict and (failed := dates_in(self._records.where(~readable))):
             raise MalformedFileError(failed)
+        absent = F.array_join(F.array_except(F.lit(list(ORDER_COLUMNS)), "header"), ",")
         return self._records.select(
             *RECORD_KEY,
             "shape",
-            *[F.when(readable, _field(name)).alias(name) for name in ORDER_COLUMNS],
+            *[F.when(readable, _field(name)).alias(name) for name in columns],
             F.when(~readable, F.col("line_text")).alias("corrupt_record"),
+            *([absent.alias(absent_as)] if absent_as else []),
         )
 
     def store(self, history: DatedTable) -> None:
@@ -91,7 +96,7 @@ class OrderFiles:
     @cached_property
     def _headers(self) -> DataFrame:
         first_lines = self._lines.where("line_no = 1")
-        return broadcast_if_small(first_lines.select(*FILE_KEY, csv_fields(F.col("line_text")).alias("header")))
+        return broadcast_if_small(first_lines.select(*FILE_KEY, _header_names(F.col("line_text"))))
 
     @cached_property
     def _records(self) -> DataFrame:
@@ -115,7 +120,7 @@ def write_order_files(lines: DataFrame, folder: str) -> OrderFiles:
 def stored_headers(lines: DataFrame) -> DataFrame:
     """The ``header`` names of each file in a table of stored lines; null if the header is broken."""
     filled = lines.where(strip("line_text") != "")
-    return filled.groupBy(*FILE_KEY).agg(csv_fields(F.min_by("line_text", "line_seq")).alias("header"))
+    return filled.groupBy(*FILE_KEY).agg(_header_names(F.min_by("line_text", "line_seq")))
 
 
 def storable_name(header_name: str) -> str:
@@ -129,6 +134,11 @@ def storable_name(header_name: str) -> str:
     return f"{re.sub('[^a-z0-9]+', '_', header_name.lower())}__{header_name.encode().hex()}"
 
 
+def _header_names(line: Column) -> Column:
+    """A byte order mark is no part of the first name."""
+    return csv_fields(F.ltrim(line, F.lit("\N{BYTE ORDER MARK}"))).alias("header")
+
+
 def _day_of(path: list[str]) -> str:
     return path[-3].removeprefix("batch_date=") if path[-2].startswith("file_name=") else path[-2]
 

@@ -7,6 +7,7 @@ write after it began.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any, Self
@@ -32,9 +33,16 @@ class Release:
 
     @classmethod
     def latest(cls, folder: Folder) -> Self:
-        """The dataset's current release; number 0 if nothing was ever published."""
-        name = folder.last("_releases/*.json")
-        return cls(**json.loads(folder.first_line(name))) if name else cls()
+        """The dataset's current release; number 0 if nothing was ever published.
+
+        Numbers have no gaps, so it is found by doubling and halving, without listing all that came before.
+        """
+        beyond = 1
+        while folder.holds(_release_file(beyond)):
+            beyond *= 2
+        untried = range(beyond // 2 + 1, beyond)
+        number = beyond // 2 + bisect_left(untried, True, key=lambda each: not folder.holds(_release_file(each)))
+        return cls(**json.loads(folder.first_line(_release_file(number)))) if number else cls()
 
     def spare_slot(self, part: str) -> str:
         """The slot of a part that may be overwritten."""
@@ -48,7 +56,11 @@ class Release:
 
     def publish(self, folder: Folder) -> None:
         """Make this release the current one. Fails if another writer has taken its number."""
-        folder.write_line(f"_releases/{self.number:012d}.json", json.dumps(asdict(self)))
+        folder.write_line(_release_file(self.number), json.dumps(asdict(self)))
+
+
+def _release_file(number: int) -> str:
+    return f"_releases/{number:012d}.json"
 
 
 class ReleasedTable:
@@ -104,26 +116,11 @@ class ReleasedTable:
         """Switch readers over to a staged release."""
         release.publish(self.folder)
 
-    def merge(
-        self,
-        load: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        moving_key: Sequence[str] = (),
-        **notes: Any,
-    ) -> None:
-        """Replace the partitions that ``load`` touches by ``combine(their stored rows, load)``.
-
-        If a key's row can move between partitions, name the key in ``moving_key``: the stored keys are then
-        searched, so that the partition it leaves is rewritten as well.
-        """
+    def merge(self, load: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **notes: Any) -> None:
+        """Replace the partitions that ``load`` touches by ``combine(their stored rows, load)``."""
         load = materialize(load)
-        published = self.latest().number > 0
-        touching = load.select(self.partition_by)
-        if published and moving_key:
-            known = self.read().join(load, list(moving_key), "left_semi")
-            touching = touching.union(known.select(self.partition_by))
-        parts = {row[0] for row in touching.distinct().select(self._part()).collect()}
-        merged = combine(self.read(parts) if published else load.limit(0), load)
+        parts = {row[0] for row in load.select(self._part()).distinct().collect()}
+        merged = combine(self.read(parts) if self.latest().number else load.limit(0), load)
         self.publish(self.stage(merged.hint("rebalance", self.partition_by), parts, **notes))
 
     def upsert(self, load: DataFrame, keys: Sequence[str]) -> None:

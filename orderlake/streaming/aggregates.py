@@ -6,42 +6,37 @@ belongs in the RocksDB state store, but a micro-batch touches only the keys that
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderlake.config import DEFAULT_RULES, CleaningRules
 from orderlake.functions.money import amounts_as_doubles
+from orderlake.operators.dedupe import keep_first
 from orderlake.operators.joins import union_by_name
 from orderlake.plans import cleaning
 from orderlake.plans.marts import Mart, revenue, units
 from orderlake.plans.star import is_sale
 from orderlake.schemas import ID_COLUMN, UNKNOWN
-from orderlake.sources.releases import ReleasedTable
+from orderlake.sources.layered_table import UPSERT_NO, LayeredTable
 from orderlake.streaming.feeds import checkpointed
 
 
 class LiveTable:
-    """The stored form of a streaming aggregate, into which each micro-batch upserts the rows it changed.
+    """The stored form of a streaming aggregate, into which each micro-batch upserts just the rows it changed."""
 
-    ``part`` derives a date or a whole number from the keys; only the parts with changed rows are rewritten.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], part: Column) -> None:
-        self.table = ReleasedTable(spark, path, partition_by="part")
-        self.keys = keys
-        self.part = part
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+        self.table = LayeredTable(spark, path, lambda versions: keep_first(versions, keys, [F.desc(UPSERT_NO)]))
 
     def writer(self, aggregate: DataFrame) -> DataStreamWriter:
         """The job that follows ``aggregate``. It writes totals, not differences, so a replay is harmless."""
-        rows = aggregate.withColumn("part", self.part)
-        self.table.create(rows.schema)
-        updates = checkpointed(rows, self.table.folder).outputMode("update")
-        return updates.foreachBatch(lambda changed, _: self.table.upsert(changed, self.keys))
+        self.table.create(aggregate.schema)
+        updates = checkpointed(aggregate, self.table.folder).outputMode("update")
+        return updates.foreachBatch(lambda changed, _: self.table.upsert(changed))
 
     def read(self) -> DataFrame:
         """The aggregate as of the last finished micro-batch."""
-        return amounts_as_doubles(self.table.read().drop("part"))
+        return amounts_as_doubles(self.table.read())
 
 
 def running_mart(facts: DataFrame, mart: Mart) -> DataFrame:

@@ -10,7 +10,6 @@ from orderlake.plans.star import is_sale
 from orderlake.schemas import CLEAN_ORDER_SCHEMA
 from orderlake.session import materialize
 from orderlake.sources.files import Folder
-from orderlake.sources.landing import dates_in
 from orderlake.streaming.feeds import checkpointed
 from orderlake.streaming.logs import IncrementLog
 
@@ -32,13 +31,15 @@ class StatusChanges:
     def writer(self, orders: DataFrame) -> DataStreamWriter:
         """The job that follows a stream of clean orders in batch date order."""
         earned = or_zero(F.when(is_sale(), F.col("line_total"))).alias("earned")
-        deliveries = F.sort_array(F.collect_list(F.struct("batch_date", "status", earned)))
-        histories = orders.groupBy("order_id").agg(deliveries.alias("deliveries"))
+        deliveries = F.sort_array(F.collect_list(F.struct("batch_date", "status", earned, "arrived")))
+        stamped = orders.withColumn("arrived", F.current_timestamp())
+        histories = stamped.groupBy("order_id").agg(deliveries.alias("deliveries"))
+        # An updated order brings all its deliveries, but only those that arrived together with the last are news.
         changes = (
             histories.where("size(deliveries) > 1")
             .select("*", F.posexplode("deliveries").alias("index", "new"))
             .withColumn("old", F.expr("get(deliveries, index - 1)"))
-            .where("old.status <> new.status")
+            .where("old.status <> new.status AND new.arrived = element_at(deliveries, -1).arrived")
             .selectExpr(
                 "order_id",
                 "new.batch_date",
@@ -48,12 +49,11 @@ class StatusChanges:
                 "new.earned - old.earned AS revenue_change",
             )
         )
-        return checkpointed(changes, self.events.folder).outputMode("update").foreachBatch(self._append_new)
+        return checkpointed(changes, self.events.folder).outputMode("update").foreachBatch(self._append)
 
-    def _append_new(self, changes: DataFrame, increment: int) -> None:
-        # An updated order repeats its earlier changes too.
-        changes = materialize(changes)
-        self.events.append(self.events.unseen(changes, "order_id", dates_in(changes)), increment)
+    def _append(self, changes: DataFrame, increment: int) -> None:
+        # The state moves on only if the micro-batch is computed, even when an earlier attempt has logged its events.
+        self.events.append(materialize(changes), increment)
 
 
 class LateOrderRouter:

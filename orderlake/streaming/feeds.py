@@ -12,6 +12,7 @@ from orderlake.session import set_defaults
 from orderlake.sources.csv_files import CSV_DIALECT
 from orderlake.sources.files import Folder
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -71,27 +72,33 @@ def checkpointed(rows: DataFrame, output: Folder) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", output / "_checkpoint")
 
 
-def start(spark: SparkSession, job: DataStreamWriter) -> StreamingQuery:
-    """Start a job. Unless the session says otherwise, its state goes to RocksDB, in one partition per core.
+def start(spark: SparkSession, job: DataStreamWriter, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a job. Unless the session says otherwise, its state goes to RocksDB instead of the heap.
 
-    Both choices are fixed by a checkpoint's first run, and Spark's own defaults would hold all state on the
-    heap, in 200 partitions whatever the size of the cluster.
+    A checkpoint's first run fixes ``state_partitions`` for good, so choose it for the size that the state will grow to.
+    On a cluster it must be given, or set as ``spark.sql.shuffle.partitions``. A local session takes one per core.
     """
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    borrowed = set_defaults(spark, _ROCKSDB | partitions)
+    context, configured = spark.sparkContext, spark.conf.get(_PARTITIONS, None)
+    if not (state_partitions or configured or context.master.startswith("local")):
+        raise ValueError(f"choose the number of state partitions: pass state_partitions, or set {_PARTITIONS}")
+    borrowed = set_defaults(spark, _ROCKSDB | {_PARTITIONS: str(context.defaultParallelism)})
     try:
+        if state_partitions:
+            spark.conf.set(_PARTITIONS, state_partitions)
         return job.start()
     finally:
+        if configured:
+            spark.conf.set(_PARTITIONS, configured)
         for key in borrowed:
             spark.conf.unset(key)
 
 
-def drain(spark: SparkSession, *jobs: DataStreamWriter) -> None:
+def drain(spark: SparkSession, *jobs: DataStreamWriter, state_partitions: int | None = None) -> None:
     """Resume the jobs from their checkpoints, side by side, and stop once they have processed all input."""
     running = []
     try:
         for job in jobs:
-            running.append(start(spark, job.trigger(availableNow=True)))
+            running.append(start(spark, job.trigger(availableNow=True), state_partitions))
         for query in running:
             query.awaitTermination()
     finally:

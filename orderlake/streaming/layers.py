@@ -1,9 +1,9 @@
 """Streams that fill Bronze and Silver."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -12,13 +12,14 @@ from orderlake.config import DEFAULT_RULES, CleaningRules
 from orderlake.functions.dates import in_batches
 from orderlake.operators.dedupe import keep_first
 from orderlake.plans.cleaning import ORDER_KEY, clean_dimension, clean_orders, type_orders, valid_orders
-from orderlake.plans.star import enrich
+from orderlake.plans.star import enrich, fact_attributes
 from orderlake.quality.audits import with_rejection_reason
 from orderlake.schemas import fact_schema, raw_schema
-from orderlake.session import side_by_side
+from orderlake.session import in_parallel, materialize, side_by_side
+from orderlake.sources.dated_table import DatedTable
 from orderlake.sources.files import Folder
 from orderlake.sources.landing import dates_in
-from orderlake.sources.releases import ReleasedTable
+from orderlake.sources.layered_table import LayeredTable
 from orderlake.streaming.feeds import Feed, checkpointed
 from orderlake.streaming.logs import IncrementLog
 
@@ -32,12 +33,46 @@ def bronze_writer(feed: Feed, path: str) -> DataStreamWriter:
     return writer.format("parquet").partitionBy("batch_date").option("path", path)
 
 
+def first_copies(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Each key's first row in a stream that arrives in ``row_seq`` order, exactly once. Needs the update output mode.
+
+    ``dropDuplicates`` would keep an arbitrary copy within a micro-batch. Here the state store keeps each key's first
+    row, and the times of the first and last micro-batch that brought the key. It is new as long as those are the same.
+    """
+    groups = rows.withColumn("_arrived", F.current_timestamp()).groupBy(*keys)
+    first = F.min_by(F.struct(*rows.columns), "row_seq").alias("_first")
+    return groups.agg(first, F.expr("min(_arrived) = max(_arrived) AS _is_new")).where("_is_new").select("_first.*")
+
+
+class CleanSnapshots:
+    """Raw customer or product tables, of which each date is cleaned and stored when orders first need it.
+
+    A stream-static join would read and deduplicate all history again in every micro-batch.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, raw: Mapping[str, DataFrame], rules: CleaningRules) -> None:
+        self.cleaned = {name: fact_attributes(clean_dimension(rows, name, rules), name) for name, rows in raw.items()}
+        self.stored = {name: DatedTable(spark, f"{path}/{name}") for name in raw}
+
+    def enrich(self, orders: DataFrame) -> DataFrame:
+        """The orders with the attributes from their own batch dates."""
+        dates = dates_in(orders) if self.stored else []
+
+        def snapshots(name: str) -> DataFrame:
+            cleaned, stored = self.cleaned[name], self.stored[name]
+            if new := set(dates) - set(stored.dates(dates)):
+                stored.overwrite(cleaned.where(in_batches(new)).hint("rebalance", "batch_date"))
+            return stored.read_as(cleaned.schema, dates)
+
+        ready = in_parallel(orders.sparkSession, snapshots, self.stored)
+        return enrich(orders, dict(zip(self.stored, ready, strict=True)))
+
+
 class FactLog:
     """Silver for a feed that delivers each date's rows in file order: a log that Gold streams can follow.
 
-    The first valid copy of an order is final, so facts are only ever appended. ``dropDuplicates`` cannot find
-    it, as it keeps an arbitrary copy within a micro-batch. ``snapshots`` are the raw customer or product
-    tables whose attributes the facts should carry.
+    The first valid copy of an order is final, so facts are only ever appended. ``snapshots`` are the raw customer or
+    product tables whose attributes the facts should carry.
     """
 
     def __init__(
@@ -47,19 +82,17 @@ class FactLog:
         snapshots: Mapping[str, DataFrame] | None = None,
         rules: CleaningRules = DEFAULT_RULES,
     ) -> None:
-        self.snapshots = snapshots or {}
+        self.snapshots = CleanSnapshots(spark, f"{path}/snapshots", snapshots or {}, rules)
         self.rules = rules
-        self.log = IncrementLog(spark, path, fact_schema(self.snapshots))
+        self.log = IncrementLog(spark, f"{path}/facts", fact_schema(snapshots or ()))
 
     def writer(self, feed: Feed) -> DataStreamWriter:
         """The job that fills the log from a feed of raw orders."""
-        return checkpointed(feed.stream(), self.log.folder).foreachBatch(self.add)
+        firsts = first_copies(valid_orders(feed.stream(), self.rules), ORDER_KEY)
+        return checkpointed(firsts, self.log.folder).outputMode("update").foreachBatch(self._add)
 
-    def add(self, raw: DataFrame, increment: int) -> None:
-        """Append the orders of one micro-batch that their batch date has not delivered before."""
-        dates = dates_in(raw)
-        orders = self.log.unseen(clean_orders(raw, self.rules), "order_id", dates)
-        self.log.append(_enrich_dates(orders, self.snapshots, dates, self.rules), increment)
+    def _add(self, firsts: DataFrame, increment: int) -> None:
+        self.log.append(self.snapshots.enrich(type_orders(materialize(firsts), self.rules)), increment)
 
 
 class StreamedFacts:
@@ -68,15 +101,15 @@ class StreamedFacts:
     def __init__(
         self, spark: SparkSession, path: str, snapshots: Mapping[str, DataFrame], rules: CleaningRules = DEFAULT_RULES
     ) -> None:
-        self.snapshots = snapshots
+        self.snapshots = CleanSnapshots(spark, f"{path}/snapshots", snapshots, rules)
         self.rules = rules
         self.folder = Folder(spark, path)
-        self.table = ReleasedTable(spark, f"{path}/fact_orders", partition_by="batch_date")
+        self.table = LayeredTable(spark, f"{path}/fact_orders", partial(keep_first, keys=ORDER_KEY), ["batch_date"])
         self.quarantine = IncrementLog(spark, f"{path}/quarantine", f"{raw_schema('orders').toDDL()}, reason string")
 
     def writer(self, feed: Feed) -> DataStreamWriter:
         """The job that fills the fact and the quarantine from a feed of raw orders."""
-        self.table.create(StructType.fromDDL(f"row_seq long, {fact_schema(self.snapshots)}"))
+        self.table.create(StructType.fromDDL(f"row_seq long, {fact_schema(self.snapshots.stored)}"))
         return checkpointed(feed.stream(), self.folder).foreachBatch(self._add)
 
     def read(self) -> DataFrame:
@@ -84,22 +117,10 @@ class StreamedFacts:
         return self.table.read().drop("row_seq")
 
     def _add(self, raw: DataFrame, increment: int) -> None:
+        """Upsert a micro-batch's own first copies. Doing so twice changes nothing."""
         rejected = with_rejection_reason(raw, self.rules).dropna(subset=["reason"])
-        side_by_side(raw.sparkSession, lambda: self.quarantine.append(rejected, increment), lambda: self._upsert(raw))
-
-    def _upsert(self, raw: DataFrame) -> None:
-        """Rewrite the batch dates that a micro-batch has rows for. Doing so twice changes nothing."""
-        dates = dates_in(raw)
-        parts = [str(day) for day in dates]
-        orders = type_orders(valid_orders(raw, self.rules), self.rules)
-        copies = _enrich_dates(orders, self.snapshots, dates, self.rules)
-        winners = keep_first(self.table.read(parts).unionByName(copies), ORDER_KEY)
-        self.table.publish(self.table.stage(winners.hint("rebalance", "batch_date"), parts))
-
-
-def _enrich_dates(
-    orders: DataFrame, snapshots: Mapping[str, DataFrame], dates: Sequence[date], rules: CleaningRules
-) -> DataFrame:
-    """Enrich from the snapshots of ``dates`` only. A stream-static join would rescan all history each time."""
-    wanted = in_batches(dates)
-    return enrich(orders, {name: clean_dimension(raw.where(wanted), name, rules) for name, raw in snapshots.items()})
+        side_by_side(
+            raw.sparkSession,
+            lambda: self.quarantine.append(rejected, increment),
+            lambda: self.table.upsert(self.snapshots.enrich(materialize(clean_orders(raw, self.rules)))),
+        )

@@ -1,13 +1,8 @@
 """Append-only tables that a stream fills exactly once, and that further streams can follow."""
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, LongType, StructType
 
-from orderlake.functions.dates import batch_date
-from orderlake.operators.joins import lookup
 from orderlake.sources.files import Folder
 
 
@@ -15,7 +10,7 @@ class IncrementLog:
     """Parquet under ``increment=<micro-batch>/batch_date=<date>/``.
 
     An increment appears in one rename and is never written twice, so a replayed micro-batch adds nothing.
-    Unlike Spark's file sink, the log can be written from ``foreachBatch``, after a look at what it holds.
+    Unlike Spark's file sink, the log can be written from ``foreachBatch``. Appending never looks at earlier increments.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
@@ -26,28 +21,16 @@ class IncrementLog:
         in_files = StructType([field for field in declared if field.name != "batch_date"])
         self._stored_schema = in_files.add("increment", LongType()).add("batch_date", DateType())
 
-    def contents(self) -> list[tuple[int, date]]:
-        """Which increments brought rows of which batch dates."""
-        names = (name.split("/") for name in self.folder.find("increment=*/batch_date=*"))
-        return [(int(number.partition("=")[2]), batch_date(day.partition("=")[2])) for number, day in names]
-
-    def read(self, dates: Sequence[date] | None = None) -> DataFrame:
-        """The rows of the given batch dates, or of all."""
-        wanted = "*" if dates is None else "{" + ",".join(map(str, dates)) + "}"
-        folders = [self.folder / name for name in self.folder.find(f"increment=*/batch_date={wanted}")]
+    def read(self) -> DataFrame:
+        """All rows."""
         self.folder.create()
-        reader = self.spark.read.schema(self._stored_schema).option("basePath", self.folder.path)
-        return reader.parquet(*folders).select(*self.columns)
+        return self.spark.read.schema(self._stored_schema).parquet(self.folder.path).select(*self.columns)
 
     def stream(self) -> DataFrame:
         """The rows as they are appended."""
         self.folder.create()
         return self.spark.readStream.schema(self._stored_schema).parquet(self.folder.path).select(*self.columns)
 
-    def unseen(self, rows: DataFrame, key: str, dates: Sequence[date]) -> DataFrame:
-        """The rows whose batch date and key the log lacks. Only ``dates``, those of the rows, are searched."""
-        return lookup(rows, self.read(dates).select("batch_date", key), ["batch_date", key], "left_anti")
-
     def append(self, rows: DataFrame, increment: int) -> None:
         """Add the rows as the given increment, unless an earlier attempt has done so."""
         target = f"increment={increment}"

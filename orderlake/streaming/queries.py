@@ -6,8 +6,7 @@ and resume from their checkpoints. Every result is read back from what the jobs
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderlake.plans.marts import CUSTOMER_VALUE, DAILY_SALES, Mart
@@ -20,8 +19,6 @@ from orderlake.streaming.feeds import Feed, drain
 from orderlake.streaming.layers import FactLog, StreamedFacts, bronze_writer
 from orderlake.streaming.waiting import WaitingOrders
 
-CUSTOMER_BUCKETS = 8
-
 
 def stream_bronze_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land arriving CSV files of orders in Bronze, each exactly once, across stops and restarts."""
@@ -43,19 +40,17 @@ def stream_silver_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_daily_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the daily sales mart current as orders arrive, restating past days for late orders."""
-    return _live_mart(Landing(spark, sf_dir), DAILY_SALES, F.trunc(F.to_date("order_date"), "month"))
+    return _live_mart(Landing(spark, sf_dir), DAILY_SALES)
 
 
 def stream_customer_value(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep every customer's lifetime value current as orders arrive, without rebuilding from history."""
-    bucket = F.pmod(F.hash("customer_id"), F.lit(CUSTOMER_BUCKETS))
-    return _live_mart(Landing(spark, sf_dir), CUSTOMER_VALUE, bucket)
+    return _live_mart(Landing(spark, sf_dir), CUSTOMER_VALUE)
 
 
 def stream_sliding_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Revenue per category in one-hour windows of order time that advance every fifteen minutes."""
-    keys, month = ["window_start", "category"], F.trunc(F.col("window_start").cast("date"), "month")
-    windows = LiveTable(spark, new_workspace(spark, "sliding-revenue"), keys, month)
+    windows = LiveTable(spark, new_workspace(spark, "sliding-revenue"), ["window_start", "category"])
     _follow_facts(Landing(spark, sf_dir), ["products"], lambda facts: [windows.writer(sliding_revenue(facts))])
     return windows.read()
 
@@ -66,7 +61,7 @@ def stream_quality_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     The alert is raised when more than a quarter of a date's rows have a fault.
     """
     feed = _feed(spark, "orders")
-    counts = LiveTable(spark, new_workspace(spark, "fault-counts"), ["batch_date"], F.year("batch_date"))
+    counts = LiveTable(spark, new_workspace(spark, "fault-counts"), ["batch_date"])
     job = counts.writer(fault_counts(feed.stream()))
     for _ in feed.replay(Landing(spark, sf_dir).raw("orders")):
         drain(spark, job)
@@ -117,7 +112,7 @@ def _follow_facts(
     drain(spark, *downstream)
 
 
-def _live_mart(landing: Landing, mart: Mart, part: Column) -> DataFrame:
-    stored = LiveTable(landing.spark, new_workspace(landing.spark, mart.name), mart.keys, part)
+def _live_mart(landing: Landing, mart: Mart) -> DataFrame:
+    stored = LiveTable(landing.spark, new_workspace(landing.spark, mart.name), mart.keys)
     _follow_facts(landing, [mart.dimension], lambda facts: [stored.writer(running_mart(facts, mart))])
     return stored.read()

@@ -1,29 +1,31 @@
 """Joining the order stream to the customer stream, where a customer may be listed days after ordering.
 
 Spark's stream-stream outer join cannot pick the earliest of several matches, and never releases the unmatched
-orders of the last days. Here both feeds are logged by batch date, and each micro-batch looks only at the dates
-that can still change.
+orders of the last days. Here a micro-batch looks only at its own orders and at those that are still waiting.
 """
 
-from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from orderlake.functions.dates import in_batches
+from orderlake.functions.dates import batch_date
 from orderlake.operators.joins import lookup, union_by_name
-from orderlake.plans.cleaning import clean_dimension
-from orderlake.session import side_by_side
+from orderlake.plans.cleaning import standardize, valid_orders
+from orderlake.session import materialize
+from orderlake.sources.dated_table import DatedTable
 from orderlake.sources.files import Folder
 from orderlake.sources.landing import dates_in
+from orderlake.sources.releases import ReleasedTable
 from orderlake.streaming.feeds import Feed, checkpointed
-from orderlake.streaming.layers import FactLog
+from orderlake.streaming.layers import first_copies
 from orderlake.streaming.logs import IncrementLog
 
 _END_OF_FEEDS = -1
-_CUSTOMER = "customer_id string, customer_name string, city string"
+_ORDER = "batch_date date, order_id string, customer_id string"
+_ATTRIBUTES = "customer_name string, city string"
 
 
 class WaitingOrders:
@@ -36,60 +38,53 @@ class WaitingOrders:
     def __init__(self, spark: SparkSession, path: str, max_wait_days: int = 3) -> None:
         self.max_wait_days = max_wait_days
         self.folder = Folder(spark, path)
-        self.orders = FactLog(spark, f"{path}/orders")
-        self.customers = IncrementLog(spark, f"{path}/customers", f"batch_date date, {_CUSTOMER}")
-        self.settled = IncrementLog(
-            spark, f"{path}/settled", f"batch_date date, order_id string, {_CUSTOMER}, wait_days int"
-        )
+        self.customers = DatedTable(spark, f"{path}/customers")
+        self.waiting = ReleasedTable(spark, f"{path}/waiting", partition_by="batch_date")
+        self.settled = IncrementLog(spark, f"{path}/settled", f"{_ORDER}, {_ATTRIBUTES}, wait_days int")
+        self._order = StructType.fromDDL(_ORDER)
+        self._customer = StructType.fromDDL(f"batch_date date, customer_id string, {_ATTRIBUTES}")
 
     def writer(self, orders: Feed, customers: Feed) -> DataStreamWriter:
-        """The job that follows both feeds under one checkpoint."""
+        """The job that follows both feeds under one checkpoint. Customers are the rows without an order id."""
+        self.waiting.create(self._order)
         both = union_by_name([
-            orders.stream().withColumn("is_order", F.lit(True)),
-            customers.stream().withColumn("is_order", F.lit(False)),
+            valid_orders(orders.stream()).select("row_seq", *self._order.names),
+            standardize(customers.stream(), "customers").select("row_seq", *self._customer.names),
         ])
-        return checkpointed(both, self.folder).foreachBatch(self._add)
+        firsts = first_copies(both, ["batch_date", "order_id", F.when(F.isnull("order_id"), F.col("customer_id"))])
+        return checkpointed(firsts, self.folder).outputMode("update").foreachBatch(self._add)
 
     def finish(self) -> None:
         """Once both feeds have ended for good, store the orders that are still waiting."""
-        newest = max((day for _, day in self.customers.contents()), default=None)
-        waiting = self._still_open((day for _, day in self.orders.log.contents()), newest)
-        self.settled.append(self._unsettled(waiting), _END_OF_FEEDS)
+        self.settled.append(self._matched(self.waiting.read()), _END_OF_FEEDS)
 
     def _add(self, rows: DataFrame, increment: int) -> None:
-        side_by_side(
-            rows.sparkSession,
-            lambda: self.orders.add(rows.where("is_order"), increment),
-            lambda: self._add_customers(rows.where("NOT is_order"), increment),
-        )
-        orders, customers = self.orders.log.contents(), self.customers.contents()
-        newest_before = max((day for number, day in customers if number < increment), default=None)
-        newest = max((day for _, day in customers), default=None)
-        arrived = {day for number, day in orders if number == increment}
-        dates = sorted(arrived.union(self._still_open((day for _, day in orders), newest_before)))
-        keeps_waiting = F.isnull("wait_days") & in_batches(self._still_open(dates, newest))
-        self.settled.append(self._unsettled(dates).where(~keeps_waiting), increment)
-
-    def _add_customers(self, raw: DataFrame, increment: int) -> None:
-        first_copies = self.customers.unseen(clean_dimension(raw, "customers"), "customer_id", dates_in(raw))
-        self.customers.append(first_copies, increment)
+        rows, before = materialize(rows), self.waiting.latest()
+        if before.notes.get("increment") == increment:
+            return
+        listed = rows.where("order_id IS NULL").select(*self._customer.names)
+        self.customers.append(listed)
+        newest = max([batch_date(before.notes.get("snapshot", date.min)), *dates_in(listed)])
 
-    def _still_open(self, order_dates: Iterable[date], newest_snapshot: date | None) -> list[date]:
-        """The order dates for which a customer may yet arrive; the newest snapshot may be incomplete."""
-        return sorted({
-            day for day in order_dates if newest_snapshot is None or (newest_snapshot - day).days <= self.max_wait_days
-        })
+        arrived = rows.where("order_id IS NOT NULL").select(*self._order.names)
+        matched = materialize(self._matched(self.waiting.read().union(arrived)))
+        # The newest snapshot may be incomplete.
+        keeps_waiting = F.expr(f"wait_days IS NULL AND datediff(DATE '{newest}', batch_date) <= {self.max_wait_days}")
+        self.settled.append(matched.where(~keeps_waiting), increment)
+        waiting = matched.where(keeps_waiting).select(*self._order.names).hint("rebalance", "batch_date")
+        self.waiting.publish(self.waiting.stage(waiting, before.slots, increment=increment, snapshot=str(newest)))
 
-    def _unsettled(self, dates: list[date]) -> DataFrame:
-        """The orders of these dates that are not stored yet, each with its match so far."""
-        snapshots = {day + timedelta(days=wait) for day in dates for wait in range(self.max_wait_days + 1)}
-        # A customer row is the first match for the days since that customer's previous row.
+    def _matched(self, orders: DataFrame) -> DataFrame:
+        """The orders, each with its match so far."""
+        waits = [timedelta(days=days) for days in range(self.max_wait_days + 1)]
+        # A customer row is the first match for the days since that customer's previous row. A row that a replayed
+        # micro-batch has stored a second time has no such days.
         listed_before = F.lag("batch_date").over(Window.partitionBy("customer_id").orderBy("batch_date"))
         answers = (
-            self.customers.read(sorted(snapshots))
+            self.customers.read_as(self._customer, {day + wait for day in dates_in(orders) for wait in waits})
             .withColumn("longest", F.least(F.datediff("batch_date", listed_before) - 1, F.lit(self.max_wait_days)))
+            .where("longest >= 0")
             .withColumn("wait_days", F.explode(F.sequence(F.lit(0), "longest")))
             .withColumn("batch_date", F.date_sub("batch_date", "wait_days"))
         )
-        orders = self.settled.unseen(self.orders.log.read(dates), "order_id", dates)
         return lookup(orders, answers, ["batch_date", "customer_id"])

@@ -18,14 +18,18 @@ _USUAL = {
 }
 
 
-def raw_rows(spark: SparkSession, table: str, *changes: dict) -> DataFrame:
+def raw_records(table: str, *changes: dict) -> list[tuple]:
     """One raw row per dictionary of changes to the usual row, in file order."""
-    schema = raw_schema(table)
-    rows = [
-        dict(zip(schema.names, (place, DAY_1, *_USUAL[table]), strict=True)) | change
+    names = raw_schema(table).names
+    return [
+        tuple((dict(zip(names, (place, DAY_1, *_USUAL[table]), strict=True)) | change).values())
         for place, change in enumerate(changes)
     ]
-    return small_table(spark, [row.values() for row in rows], schema.toDDL())
+
+
+def raw_rows(spark: SparkSession, table: str, *changes: dict) -> DataFrame:
+    """``raw_records`` as a table."""
+    return small_table(spark, raw_records(table, *changes), raw_schema(table).toDDL())
 
 
 def write_drop(root: Path, day: date, table: str, *changes: dict) -> Path:

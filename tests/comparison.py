@@ -8,7 +8,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("landing_orders", "landing_customers", "landing_products", "order_file_lines", "rule_sets")
+TABLES = ("landing_orders", "landing_customers", "landing_products", "order_file_lines", "rule_sets", "events")
 
 
 def run_sql(sql: str, folder: str | Path) -> pa.Table:

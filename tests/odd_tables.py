@@ -1,5 +1,6 @@
 """Small landing tables full of awkward rows. All names, addresses and corrupt text are made up for the tests."""
 
+import math
 import random
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
@@ -53,7 +54,7 @@ RULE_SETS = [
 
 
 def write_odd_tables(folder: Path, seed: int = 7) -> str:
-    """Write all five tables, with their rows in random order."""
+    """Write all tables, with their rows in random order."""
     dice = random.Random(seed)
     contents = {
         "landing_orders": _orders(dice),
@@ -64,11 +65,11 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
     numbered = {name: [(7 * place - 50, *row) for place, row in enumerate(rows)] for name, rows in contents.items()}
     for rows in numbered.values():
         dice.shuffle(rows)
-    return write_tables(folder, numbered | {"rule_sets": RULE_SETS})
+    return write_tables(folder, numbered | {"rule_sets": RULE_SETS, "events": _events(dice)})
 
 
 def write_empty_tables(folder: Path) -> str:
-    """Write all five tables without rows."""
+    """Write all tables without rows."""
     return write_tables(folder, {})
 
 
@@ -84,6 +85,9 @@ def write_tables(folder: Path, contents: dict[str, list[tuple]]) -> str:
         rule_set=text, drop_null_columns=names, valid_status_values=names, min_quantity=pa.float64(),
         customer_dedupe_on=names, product_dedupe_on=names,
     )
+    schemas["events"] = dict(
+        event_id=pa.int64(), ts=pa.timestamp("us"), user_id=pa.int64(), event_type=text, value=pa.float64(), props=text
+    )
     for name, fields in schemas.items():
         rows = [dict(zip(fields, row, strict=True)) for row in contents.get(name, [])]
         pq.write_table(pa.Table.from_pylist(rows, pa.schema(fields)), folder / f"{name}.parquet")
@@ -136,6 +140,21 @@ def _snapshots(dice: random.Random, ids: list[str], choices: list[list[str]], da
     return rows
 
 
+def _events(dice: random.Random) -> list[tuple]:
+    moments = [datetime.combine(day, time(hour, 30, 0, 7)) for day in DAYS for hour in (2, 23)]
+    return [
+        (
+            dice.choice([*range(12), 2**63 - 1]),
+            _pick(dice, moments, [None]),
+            _pick(dice, [1, -2], [None]),
+            _pick(dice, ["click", " View\t", "ÉCHEC", " "], MISSING, chance=0.2),
+            _pick(dice, [0.1, 1e-7, 1e300, None, math.nan, -math.inf], [0.0, -1.0], chance=0.04),
+            _pick(dice, NAMES, MISSING),
+        )
+        for _ in range(300)
+    ]
+
+
 def _file_lines(dice: random.Random) -> list[tuple]:
     rows = [(DAYS[-1], "header-only.csv", "coupon_code,order_id"), (DAYS[-2], "blank.csv", " ")]
     for day in DAYS[:7]:

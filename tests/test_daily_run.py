@@ -42,10 +42,11 @@ def test_one_day_reaches_every_layer(spark, tmp_path):
     report = daily_run.run_batches(lake, str(DAY_1))
 
     (batch,) = report.batches
-    assert (batch.outcome, batch.orders_in, batch.orders_out, batch.orders_dropped) == ("published", 3, 1, 2)
+    assert (batch.outcome, batch.rows_in, batch.rows_out, batch.rows_dropped) == ("published", 3, 1, 2)
     assert report.bronze_rows == {"orders": {DAY_1: 3}, "customers": {DAY_1: 1}, "products": {DAY_1: 1}}
     assert [mart.rows for mart in report.marts] == [1, 1, 1]
-    assert all(set(table.read().columns) > LINEAGE for table in (*lake.bronze.values(), *lake.silver.values()))
+    tables = [*map(lake.bronze.get, report.bronze_rows), *lake.silver.values()]
+    assert all(set(table.read().columns) > LINEAGE for table in tables)
     fact = lake.facts.read().select("note", "_source_file", "_batch_date").first()
     assert fact == ("extra", "orders.csv", str(DAY_1))
     assert spark.sql("SELECT lifetime_revenue FROM customer_lifetime_value").first()[0] == 20.0
@@ -141,7 +142,8 @@ def test_a_run_stopped_between_silver_writes_is_finished_by_the_next(spark, lake
     daily_run.run_batches(lake, DAY_1)
     ingest(lake, DAY_2)
     publish_until_fact(lake, DAY_2)
-    assert lake.silver["dim_customers"].dates() == [DAY_1, DAY_2]
+    assert list(tmp_path.glob(f"silver/dim_customers/*/batch_date={DAY_2}/*.parquet"))
+    assert lake.silver["dim_customers"].dates() == [DAY_1]
     assert (lake.facts.dates(), revenue(lake)) == ([DAY_1], [20.0])
 
     daily_run.catch_up(Lake(spark, tmp_path, lake.settings), [DAY_1, DAY_2])

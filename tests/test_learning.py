@@ -11,17 +11,20 @@ import pytest
 
 from orderlake.functions.dates import in_batches
 from orderlake.learning import queries
+from orderlake.learning.cancellation import CancellationModel
 from orderlake.learning.categories import predict_categories
+from orderlake.learning.forecasts import forecast_customer_value, forecast_demand
 from orderlake.learning.models import LogisticModel
 from orderlake.learning.recommendations import recommend
-from orderlake.learning.rule_suggestions import as_checks
+from orderlake.learning.rule_suggestions import as_checks, suggest_checks
 from orderlake.learning.segments import SegmentModel
+from orderlake.plans.cleaning import clean_orders
 from orderlake.plans.star import LandingStar
 from orderlake.quality.gate import gate_report
 from orderlake.schemas import DIMENSIONS
-from orderlake.session import small_table
+from orderlake.session import materialize, small_table
 from orderlake.specs import sql_spec
-from tests.builders import values
+from tests.builders import DAY_1, raw_rows, values
 from tests.comparison import assert_same_rows, records, run_sql
 from tests.odd_tables import DAYS
 
@@ -115,6 +118,27 @@ def test_cancellations_are_ranked_and_calibrated(spark, medium_tables):
     assert decided.cancel_probability.mean() == pytest.approx(cancelled.mean(), abs=0.05)
 
 
+def test_cancellations_stay_calibrated_without_the_last_week_of_history(spark, medium_tables, tmp_path):
+    star, model = LandingStar(spark, medium_tables), CancellationModel(spark, tmp_path)
+    facts, cut_day = materialize(star.enrich(star.unique_orders(newest=False), *DIMENSIONS)), star.cut_day()
+    model.fit(facts.where(facts.batch_date <= cut_day - timedelta(days=7)), cut_day)
+    scored = frame(model.score(facts.where((facts.batch_date > cut_day) & (facts.status != "UNKNOWN"))))
+    assert scored.cancel_probability.mean() == pytest.approx((scored.status == "CANCELLED").mean(), abs=0.05)
+
+
+@pytest.mark.parametrize("forecast", [forecast_demand, forecast_customer_value])
+def test_a_sale_ninety_days_old_moves_the_forecast(spark, forecast):
+    def sale(name, days_ago, quantity):
+        day = DAY_1 - timedelta(days=days_ago)
+        ids = dict.fromkeys(["order_id", "customer_id", "product_id"], name)
+        return ids | {"batch_date": day, "order_ts": str(day), "quantity": quantity}
+
+    sales = [sale("less", 90, "1"), sale("less", 0, "1"), sale("more", 90, "5000"), sale("more", 0, "1")]
+    weeks = frame(forecast(clean_orders(raw_rows(spark, "orders", *sales)), DAY_1))
+    less, more = weeks.iloc[:, -1].groupby(weeks.iloc[:, 0]).sum()
+    assert more > 2 * less > 0
+
+
 def test_the_demand_forecast_beats_last_week(spark, medium_tables):
     sales, history, _ = split_sales(spark, medium_tables)
     days = frame(queries.product_demand_forecast(spark, medium_tables))
@@ -184,6 +208,16 @@ def test_price_slips_and_bulk_orders_are_flagged(spark, large_tables):
     assert orders.flagged.mean() < 0.02 and orders.anomaly_score.notna().all()
 
 
+@pytest.mark.parametrize(("days", "objection"), [(5, None), (4, "untested")])
+def test_twenty_values_make_a_list_and_no_candidate_vanishes(spark, days, objection):
+    rows = [(day, f"size {number % 20}", None) for day in DAYS[:days] for number in range(100)]
+    table = small_table(spark, rows, "batch_date date, size string, note string")
+    found = {(row.column_name, row.check_name): row for row in suggest_checks({"t": table}, DAYS[:days]).collect()}
+    listed, broken = found["size", "one_of"], found["note", "not_null"]
+    assert (len(listed.allowed_values), listed.recommended, listed.rejected_because) == (20, not objection, objection)
+    assert (broken.recommended, broken.rejected_because) == (False, "too_often_broken")
+
+
 def test_suggested_checks_pass_good_days_and_stop_a_bad_one(spark, medium_tables):
     suggestions = queries.quality_rule_suggestions(spark, medium_tables).where("table_name = 'fact_orders'")
     checks = as_checks(suggestions)

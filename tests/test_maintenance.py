@@ -32,6 +32,20 @@ def test_order_loads_merge_in_any_order_and_twice(spark, star, tmp_path):
     assert_matches_sql(current.read(), sql_spec("orders_upsert"), star.folder)
 
 
+def test_a_small_load_costs_the_same_however_large_the_table_is(spark, tmp_path):
+    current, seen, written = CurrentOrders(spark, tmp_path), set(), []
+    for load in range(20):
+        day = f"date_add(DATE '2026-03-01', {load}) AS batch_date"
+        current.merge(spark.range(8 * load, 8 * load + 10).selectExpr("id AS order_id", day))
+        new = set(tmp_path.rglob("*.parquet")) - seen
+        written.append(sum(pq.read_metadata(file).num_rows for file in new))
+        seen |= new
+    # Every eighth load also compacts the last eight, which hold 66 different orders.
+    assert written == [10] * 7 + [76] + [10] * 7 + [76] + [10] * 4
+    resent = current.read().selectExpr("count(*)", "count_if(batch_date > first_batch_date)").first()
+    assert resent == (162, 38) and len(current.read().inputFiles()) == 6
+
+
 def test_customer_history_does_not_depend_on_how_snapshots_are_merged(spark, star, tmp_path):
     history, customers, dates = CustomerHistory(spark, tmp_path), star.dimension("customers"), star.dates("customers")
     for load in (dates[:1], dates[1:2], dates[:6], dates[6:7], dates, dates[-1:]):

@@ -6,14 +6,20 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.analytics.identity import similar_accounts
+from orderlake.functions.dates import in_batches
+from orderlake.learning.anomalies import with_listings
+from orderlake.operators import basket_rank, itemsets
 from orderlake.operators.basket_rank import rank_basket_items
 from orderlake.operators.itemsets import frequent_itemsets
-from orderlake.operators.joins import broadcast_if_small
+from orderlake.operators.joins import broadcast_if_small, salted_join
 from orderlake.plans.cleaning import clean_dimension, clean_orders
 from orderlake.plans.queries import top_products
-from orderlake.plans.star import enrich
+from orderlake.plans.star import LandingStar, enrich
+from orderlake.quality.queries import dq_gate
+from orderlake.schemas import DIMENSIONS
 from orderlake.session import new_workspace, shared_folder
-from tests.builders import raw_rows
+from tests.builders import DAY_1, DAY_2, raw_rows
 
 
 def plan_of(rows, capsys, mode="simple"):
@@ -62,6 +68,40 @@ def test_a_basket_of_the_whole_catalogue_is_never_paired(spark):
     assert ranks.first() == (size - 1, size + 1, pytest.approx(1))
 
 
+def test_a_hundred_large_baskets_of_frequent_products_are_never_paired(spark, monkeypatch):
+    large = spark.range(100 * 300).selectExpr("-1 - id div 300 AS basket", "id AS item")
+    singles = spark.range(2 * 100 * 300).selectExpr("id + 9 AS basket", "id div 2 AS item")
+    items, paired = large.union(singles).union(spark.range(4).selectExpr("id div 2", "id % 2")), []
+
+    def spy(spread, *arguments, **options):
+        paired.extend([spread.where("basket < 0").count()] if "basket" in spread.columns else [])
+        return salted_join(spread, *arguments, **options)
+
+    for module in (itemsets, basket_rank):
+        monkeypatch.setattr(module, "salted_join", spy)
+    assert frequent_itemsets(items, min_baskets=3, max_size=2).collect() == [([0, 1], 3)]
+    assert rank_basket_items(items, iterations=1).select("neighbours").distinct().collect() == [(299,)]
+    assert paired == [0, 0]
+
+
+def test_the_holders_of_a_common_name_are_spread_before_they_are_copied(spark, capsys):
+    pairs = similar_accounts(many(spark, "customers", 600, customer_id="string(id)"))
+    assert len(pairs.toArrow()) == 600 * 599 // 2
+    assert re.search(r"Generate explode\(sequence(.*\n){1,4}.*hashpartitioning\(a#", plan_of(pairs, capsys))
+
+
+def test_a_filter_on_the_batch_date_reaches_every_snapshot(spark, small_tables, capsys):
+    star = LandingStar(spark, small_tables)
+    for joined in (star.sales(*DIMENSIONS), with_listings(star.orders(), {name: star.dimension(name) for name in DIMENSIONS})):
+        pushed = re.findall(r"PushedFilters: (.*)", plan_of(joined.where(in_batches([DAY_1, DAY_2])), capsys, "formatted"))
+        assert len(pushed) == 3 and all("In(batch_date" in filters for filters in pushed)
+
+
+def test_the_gate_shuffles_each_table_once_and_then_only_counts(spark, small_tables, capsys):
+    exchanges = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan_of(dq_gate(spark, small_tables), capsys))
+    assert sum("_id" in keys for keys in exchanges) == 2 and len(exchanges) <= 5
+
+
 def test_only_a_table_measured_to_be_small_is_broadcast(spark, set_conf, capsys):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     for limit, is_broadcast in ((100, False), (100_000, True)):

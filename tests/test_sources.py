@@ -9,11 +9,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from orderlake.session import small_table
+from orderlake.sources import csv_records
 from orderlake.sources.csv_files import export_csv, read_export
 from orderlake.sources.dated_table import DatedTable
 from orderlake.sources.drops import DropZone
 from orderlake.sources.file_order import with_record_numbers
-from orderlake.sources.order_files import MalformedFileError, OrderFiles
+from orderlake.sources.order_files import MalformedFileError, OrderFiles, stored_headers, write_order_files
 from orderlake.sources.releases import ReleasedTable
 from tests.builders import DAY_1, DAY_2, DAY_3, raw_rows, values, write_drop
 from tests.comparison import assert_same_rows, records
@@ -30,7 +31,20 @@ def write_file(path, text):
     path.write_bytes(text.encode())
 
 
-def test_drops_round_trip_any_text_in_order(spark, tmp_path):
+@pytest.fixture
+def large_files(monkeypatch, set_conf):
+    """Makes every file count as large, and splits it finely."""
+    monkeypatch.setattr(csv_records, "WHOLE_FILE_BYTES", 0)
+    set_conf("spark.sql.files.maxPartitionBytes", "3000")
+
+
+@pytest.fixture(params=["small", "large"])
+def any_file_size(request):
+    if request.param == "large":
+        request.getfixturevalue("large_files")
+
+
+def test_drops_round_trip_any_text_in_order(spark, tmp_path, any_file_size):
     names = awkward_texts(600)
     zone = DropZone(spark, tmp_path)
     first_and_last_column = [{"customer_id": name, "signup_date": name} for name in names]
@@ -39,10 +53,10 @@ def test_drops_round_trip_any_text_in_order(spark, tmp_path):
     assert values(read, "customer_id", "row_seq") == values(read, "signup_date", "row_seq") == names
 
 
-def test_file_order_survives_many_splits(spark, tmp_path, set_conf):
+def test_file_order_survives_many_splits(spark, tmp_path, set_conf, large_files):
     set_conf("spark.sql.files.maxPartitionBytes", "2000")
     write_drop(tmp_path, DAY_1, "orders", *[{"order_id": str(number)} for number in range(1, 401)])
-    read = DropZone(spark, tmp_path / "raw", multiline=False).read("orders", [DAY_1])
+    read = DropZone(spark, tmp_path / "raw").read("orders", [DAY_1])
     assert read.select("_split").distinct().count() > 5
     assert with_record_numbers(read, ["batch_date"], "line").where("line = order_id").count() == 400
 
@@ -57,7 +71,7 @@ def test_a_drop_may_come_in_compressed_parts(spark, tmp_path):
     assert values(read, "product_id", "row_seq") == ["P1", "P2", "P3", "P4", "P5"]
 
 
-def test_each_drop_is_read_by_its_own_header(spark, tmp_path):
+def test_each_drop_is_read_by_its_own_header(spark, tmp_path, any_file_size):
     root = tmp_path / "a folder"
     # Made-up files: one reordered with extra columns, one with a long record, and one without prices.
     drops = {
@@ -73,15 +87,46 @@ def test_each_drop_is_read_by_its_own_header(spark, tmp_path):
         (DAY_1, None, "Garden", None, None, None),
         (DAY_2, "P2", "Toys", None, "1", None),
         (DAY_2, "P3", "Toys", None, "2", "P3,Kite,Toys,2,surplus"),
-        (DAY_3, "P4", "Tools", None, None, "P4,Saw,Tools"),
+        (DAY_3, "P4", "Tools", None, None, None),
     ])
+    assert values(read, "_absent_columns", "batch_date") == ["", "", "", "", "unit_price"]
 
 
-@pytest.mark.parametrize("record", ['P1,"Saw,Tools,1', 'P1,Saw,Tools,"1'])
-def test_an_open_quote_cannot_hide_the_rest_of_a_drop(spark, tmp_path, record):
-    write_file(tmp_path / f"{DAY_1}/products.csv", f"product_id,product_name,category,unit_price\n{record}\nP2,a,b,2\n")
-    (kept_whole,) = values(DropZone(spark, tmp_path).read("products", [DAY_1]), "_corrupt_record", "product_id")
-    assert "P2,a,b,2" in kept_whole
+def test_an_open_quote_cannot_hide_the_rest_of_a_drop(spark, tmp_path, any_file_size):
+    header = "product_id,product_name,category,unit_price"
+    parts = {
+        "a": f'{header}\nP1,"Saw,Tools,1\nP2,a,b,2\n',
+        "b": f'{header}\nP3,Saw,Tools,"1\nP4,a,b,2',
+        "c": f'\n{header}\nP5,Saw,Tools,"1\nP6,a,b,2\nP7,a,b,"3"\n',
+        "d": f'{header}\r\nP8,5" disk,b,"note\na,b,c,d\n"\r\nP9,"a\n\n","\nb",2\r\n{header}\r\n',
+        "e": "category,product_id\n",
+    }
+    for name, text in parts.items():
+        write_file(tmp_path / f"{DAY_1}/products.csv/{name}.csv", text)
+    read = DropZone(spark, tmp_path).read("products", [DAY_1]).orderBy("row_seq")
+    assert records(read.select("product_id", "product_name", "unit_price", "_corrupt_record")) == [
+        ("P1", '"Saw', "1", 'P1,"Saw,Tools,1'), ("P2", "a", "2", None),
+        ("P3", "Saw", '"1', 'P3,Saw,Tools,"1'), ("P4", "a", "2", None),
+        ("P5", "Saw", '"1', 'P5,Saw,Tools,"1'), ("P6", "a", "2", None), ("P7", "a", "3", None),
+        ("P8", '5" disk', "note\na,b,c,d\n", None), ("P9", "a\n\n", "2", None),
+        ("product_id", "product_name", "unit_price", None),
+        ("category", "product_id", None, "category,product_id"),
+    ]
+
+
+def test_one_large_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, large_files):
+    names = [f'line\n"{number}",\n' * (number % 9) + "end" for number in range(400)]
+    write_drop(tmp_path, DAY_1, "customers", *[{"customer_name": name} for name in names])
+    rows = DropZone(spark, tmp_path / "raw").read("customers", [DAY_1]).orderBy("row_seq").collect()
+    assert [(row.customer_name, row["_corrupt_record"]) for row in rows] == [(name, None) for name in names]
+    assert len({row["_split"] for row in rows}) > 10
+
+
+def test_a_byte_order_mark_is_no_part_of_a_header(spark, tmp_path):
+    lines = [(1, DAY_1, "a.csv", "\N{BYTE ORDER MARK}order_id,status"), (2, DAY_1, "a.csv", "O1,DONE")]
+    stored = small_table(spark, lines, "line_seq long, batch_date date, file_name string, line_text string")
+    assert values(stored_headers(stored), "header") == [["order_id", "status"]]
+    assert values(write_order_files(stored, str(tmp_path / "files")).read(), "order_id") == ["O1"]
 
 
 def test_replacing_a_date_leaves_the_others_alone(spark, tmp_path):

@@ -3,12 +3,12 @@
 import os
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from orderlake.plans.marts import CUSTOMER_VALUE
-from orderlake.sources.releases import ReleasedTable
+from orderlake.sources.releases import Release
 from orderlake.streaming.aggregates import LiveTable, running_mart
 from orderlake.streaming.events import StatusChanges
 from orderlake.streaming.feeds import Feed, drain
@@ -61,7 +61,7 @@ def test_a_file_written_long_ago_still_lands_when_it_arrives(spark, feed, tmp_pa
 
 def test_a_mart_is_current_after_each_increment_and_crash(spark, feed, tmp_path, crash_and_resume):
     facts = FactLog(spark, tmp_path / "facts", {"customers": raw_rows(spark, "customers", {}, {"batch_date": DAY_2})})
-    mart = LiveTable(spark, tmp_path / "mart", CUSTOMER_VALUE.keys, F.lit(0))
+    mart = LiveTable(spark, tmp_path / "mart", CUSTOMER_VALUE.keys)
     silver, gold = facts.writer(feed), mart.writer(running_mart(facts.log.stream(), CUSTOMER_VALUE))
     late = {"batch_date": DAY_2, "order_id": "O2", "order_ts": "2025-01-01"}
     orders = raw_rows(spark, "orders", {}, {"quantity": "50"}, {"batch_date": DAY_2}, late)
@@ -71,10 +71,22 @@ def test_a_mart_is_current_after_each_increment_and_crash(spark, feed, tmp_path,
 
     feed.deliver(orders.where("row_seq > 0"))
     crash_and_resume(silver, IncrementLog, "append")
-    crash_and_resume(gold, ReleasedTable, "publish")
+    crash_and_resume(gold, Release, "publish")
     assert [row[3:] for row in mart.read().collect()] == [(60.0, 2, "2025-01-01", "2026-03-02")]
 
 
+def test_an_increment_writes_only_what_it_changes_into_the_chosen_state_partitions(spark, feed, tmp_path):
+    totals = LiveTable(spark, tmp_path / "totals", ["customer_id"])
+    job = totals.writer(feed.stream().groupBy("customer_id").count())
+    for customers in (range(50), [7], [7, 50]):
+        feed.deliver(raw_rows(spark, "orders", *[{"customer_id": str(number)} for number in customers]))
+        drain(spark, job, state_partitions=2)
+    assert [pq.read_table(layer).num_rows for layer in sorted(tmp_path.glob("totals/_tier=0/*"))] == [50, 1, 2]
+    assert values(totals.read(), "count") == [1] * 50 + [3]
+    assert len(list(tmp_path.glob("totals/_checkpoint/state/0/[0-9]"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+
+
 def test_an_earlier_copy_that_arrives_later_wins(spark, feed, tmp_path, crash_and_resume):
     silver = StreamedFacts(spark, tmp_path / "silver", {})
     orders = raw_rows(spark, "orders", {"quantity": "none"}, {"quantity": "3"}, {"quantity": "7"})
@@ -82,7 +94,7 @@ def test_an_earlier_copy_that_arrives_later_wins(spark, feed, tmp_path, crash_an
     assert values(silver.read(), "quantity") == [7.0]
 
     feed.deliver(orders.where("row_seq < 2"))
-    crash_and_resume(silver.writer(feed), ReleasedTable, "publish")
+    crash_and_resume(silver.writer(feed), Release, "publish")
     assert values(silver.read(), "quantity") == [3.0]
     assert values(silver.quarantine.read(), "reason") == ["unreadable_quantity"]
 
