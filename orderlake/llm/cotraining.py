@@ -51,7 +51,8 @@ class CoTrainedClassifier:
             text, page = (F.col("odds")[view][place] for view in VIEWS)
             # Both views' odds contain the prior, which may count only once.
             parts = {"score": text + page - prior, "text_score": text, "page_score": page}
-            scores.append(F.struct(*[(1 / (1 + F.exp(-part))).alias(name) for name, part in parts.items()]).alias(target))
+            chances = [(1 / (1 + F.exp(-part))).alias(name) for name, part in parts.items()]
+            scores.append(F.struct(*chances).alias(target))
         return docs.select(F.struct("*").alias("doc"), odds.alias("odds")).select("doc", *scores)
 
 
@@ -66,7 +67,7 @@ def co_train(
 ) -> CoTrainedClassifier:
     """Learn the 0/1 columns ``targets`` of ``labels``, which names some of ``docs`` by ``doc_id``.
 
-    At most ``max_labels`` labelled documents, drawn by hash, are used. In each of the ``exchanges``, all other documents
+    At most ``max_labels`` labelled documents, drawn by hash, are used. In each of the ``exchanges``, all others
     are searched for those on which one view reaches ``confidence`` while the other is not as sure of the opposite.
     About ``per_exchange`` of them per view, target and class are passed on. Reruns give the same classifier.
 
@@ -148,13 +149,14 @@ def _log_odds_column(
 
 
 def _pseudo_labels(judged: DataFrame, n_targets: int, confidence: float, wanted: int, seed: int) -> pa.Table:
-    """An even draw from all confident guesses: the ``pupil`` view, its ``example``, the ``target`` and the ``label``."""
+    """An even draw from all confident guesses: the ``pupil`` view, its ``example``, ``target`` and ``label``."""
     sure = math.log(confidence / (1 - confidence))
     offers = []
     for (teacher, pupil), target in product([VIEWS, VIEWS[::-1]], range(n_targets)):
         own, other = F.col("odds")[teacher][target], F.col("odds")[pupil][target]
-        kind = F.struct(F.lit(pupil).alias("pupil"), F.lit(target).alias("target"), (own > 0).cast("int").alias("label"))
-        offers.append(F.when((F.abs(own) >= sure) & (F.signum(own) * other > -sure), kind))
+        label = (own > 0).cast("int").alias("label")
+        offer = F.struct(F.lit(pupil).alias("pupil"), F.lit(target).alias("target"), label)
+        offers.append(F.when((F.abs(own) >= sure) & (F.signum(own) * other > -sure), offer))
     guesses = judged.select(*VIEWS, F.inline(F.array_compact(F.array(*offers))))
 
     kind = F.concat_ws("/", "pupil", "target", "label")

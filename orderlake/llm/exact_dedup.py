@@ -29,7 +29,7 @@ _BUCKETS_PER_PARTITION = 4
 
 
 def exact_duplicates(docs: DataFrame, content: Column | str = "text", bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, and the SHA-256 ``digest`` of its content.
+    """Per row of ``docs``: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, and its content's SHA-256 ``digest``.
 
     Rows are equal if their ``content``, a column or a normalising expression, is identical. Of equal rows, that with
     the largest id is ``kept``. ``bucket_bytes`` bounds the contents in one table, and does not affect the result.

@@ -91,7 +91,8 @@ def _targets(sized: DataFrame, weights: DataFrame, scale: float, max_epochs: int
     open_weight = F.sum("weight").over(filling.rowsBetween(0, Window.unboundedFollowing))
     estimate = (scale * F.sum("source_size").over(everything) - in_full_sources) / open_weight
     share = F.coalesce(F.max("level").over(everything) * F.col("weight"), F.lit(0.0))
-    return sources.withColumn("level", estimate).select("source", "source_size", F.least(ceiling, share).alias("target"))
+    target = F.least(ceiling, share).alias("target")
+    return sources.withColumn("level", estimate).select("source", "source_size", target)
 
 
 def _with_blocks(sources: DataFrame, block_words: int) -> DataFrame:

@@ -46,7 +46,7 @@ def context_trie(counts: DataFrame, order: int) -> DataFrame:
     edges = _walk(counts, F.lit(0), order).groupBy("depth", "context", "symbol").agg(F.sum("count").alias("count"))
     follow = F.map_from_entries(F.collect_list(F.struct("symbol", "count")))
     nodes = stage(edges.groupBy("depth", "context").agg(follow.alias("follow"), F.sum("count").alias("total")), "ppm")
-    parents = nodes.where(F.col("depth") < order).selectExpr("depth + 1 AS depth", "context AS parent", "follow AS above")
+    parents = nodes.where(f"depth < {order}").selectExpr("depth + 1 AS depth", "context AS parent", "follow AS above")
     children = nodes.withColumn("parent", _newest(F.col("context"), F.greatest(F.col("depth") - 1, F.lit(0))))
     excluded = F.expr("aggregate(map_keys(follow), 0L, (mass, symbol) -> mass + above[symbol]) AS excluded")
     linked = children.join(parents, ["depth", "parent"], "left")
@@ -55,7 +55,8 @@ def context_trie(counts: DataFrame, order: int) -> DataFrame:
 
 def _price(counts: DataFrame, trie: DataFrame, order: int, rows: DataFrame) -> DataFrame:
     """Walk each different event from its longest context towards the root, and add up what the steps cost."""
-    events = rows.select("event").distinct().join(counts, "event", "left").selectExpr("event", "count > 0 IS TRUE known")
+    counted = rows.select("event").distinct().join(counts, "event", "left")
+    events = counted.select("event", F.isnotnull("count").alias("known"))
     walks = _walk(events, F.when(F.col("known"), order).otherwise(0), order)
     steps = lookup(walks, trie, ["depth", "context"]).select(
         "event",

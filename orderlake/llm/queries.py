@@ -160,7 +160,7 @@ def training_mix(docs: DataFrame) -> Mix:
 
 
 def tokenize_and_verify(docs: DataFrame, path: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write ``docs`` as token records under ``path``; from the files: ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32``.
+    """Write ``docs`` as token records under ``path``, and read back each one's id, place, length and checksum.
 
     The vocabulary lies in ``tokenizer_dir``, or else in the folder that the variable ``TOKENIZER_DIR`` names.
     """

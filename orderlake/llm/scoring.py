@@ -42,7 +42,8 @@ class CountedModel:
 
 def count_events(docs: DataFrame, events: Events, event_type: str) -> DataFrame:
     """Every ``event`` of all texts with its ``count``. Events are counted in each task before they are shuffled."""
-    counted = docs.select(text_of().alias("text")).mapInArrow(partial(_count, events), f"event {event_type}, count long")
+    texts = docs.select(text_of().alias("text"))
+    counted = texts.mapInArrow(partial(_count, events), f"event {event_type}, count long")
     return stage(counted.groupBy("event").agg(F.sum("count").alias("count")), "event-counts")
 
 

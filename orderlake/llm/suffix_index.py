@@ -92,7 +92,7 @@ class SuffixIndex:
         self._folder.write_line(f"commits/{len(state['loads']):06d}", json.dumps(state))
 
     def deduplicated(self) -> DataFrame:
-        """Every row added so far, without each byte that lies in a string of ``match_bytes`` that also starts elsewhere.
+        """Every row added so far, without the bytes of any string of ``match_bytes`` that also starts elsewhere.
 
         Returns ``doc_id``, the ``n_bytes`` of its UTF-8 text, the maximal removed ``spans``, and the ``kept`` bytes,
         which may be cut inside a character. All occurrences go, overlapping ones and those within one document too,

@@ -52,8 +52,10 @@ def write_awkward_corpus(samples: str, folder: Path) -> str:
             {"doc_id": doc_id, "text": text, "source": None if place % 4 > 1 else "Émigré"}
             for place, (doc_id, text) in enumerate(texts)
         ],
-        "labels": [{}, {"quality": 1}, {"doc_id": 9011, "quality": 1}, {"doc_id": 9011, "quality": 0}, {"doc_id": 9001}],
-        "benchmark": [{"item_id": 100, "text": "short item"}, {"item_id": 99, "text": item}, {"item_id": 98}, {"text": "?"}],
+        "labels": [{}, {"quality": 1}, {"doc_id": 9001}, *({"doc_id": 9011, "quality": vote} for vote in (0, 1))],
+        "benchmark": [
+            {"item_id": 100, "text": "short item"}, {"item_id": 99, "text": item}, {"item_id": 98}, {"text": "?"},
+        ],
         "pages": [{}, {"page_id": 9001, "html": ""}, *[{"page_id": 9002, "html": "<p>Twice."}] * 2],
     }
     for name in TABLES:

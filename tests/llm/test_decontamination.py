@@ -28,7 +28,8 @@ def test_no_documents_give_no_rows(spark, empty_corpus):
 def test_passages_point_into_the_original_text(spark, automaton_text_bytes):
     items = [("q1", "Why is the sky so blue?", "Light scatters"), (None, "the sky so wide", None), ("q3", "", "sky s")]
     benchmark = small_table(spark, items, "item_id string, question string, answer string")
-    texts = ["😀 WHY -- is the\nsky so wide", "light, scatters" + " x" * 38, "light scatters" + " x" * 39, "twilight scatters"]
+    diluted = ["light, scatters" + " x" * others for others in (38, 39)]
+    texts = ["😀 WHY -- is the\nsky so wide", *diluted, "twilight scatters"]
     found = find_contamination(documents(spark, texts), benchmark, ["question", "answer"], 3, 20, automaton_text_bytes)
     rows = sorted(found.collect())
     assert [(row.n_hit, row.contaminated) for row in rows] == [(6, True), (2, True), (2, False), (0, False)]

@@ -81,6 +81,6 @@ def test_a_very_long_article_stays_whole():
 def test_no_tag_soup_raises():
     dice = random.Random(4)
     tags = "p div li ul td tr table a b h1 article script svg button br".split()
-    parts = [*(f"<{tag}>" for tag in tags), *(f"</{tag}>" for tag in tags), "text.", "<", "&", "<!--", "<a href", "<p/>"]
+    parts = [*(f"<{end}{tag}>" for tag in tags for end in ("", "/")), "text.", "<", "&", "<!--", "<a href", "<p/>"]
     for _ in range(2000):
         assert "\n\n" not in main_text("".join(dice.choices(parts, k=25)))

@@ -30,7 +30,8 @@ def test_no_documents_give_an_empty_mix(spark, empty_corpus):
 
 
 def test_slots_hold_equal_blocks_in_even_proportions_under_any_partitioning(spark, set_conf):
-    rows = [(number, "x " * (number % 23), ["hot", "hot", "warm", None, "unwanted"][number % 5]) for number in range(1000)]
+    sources, shares = ["hot", "hot", "warm", None, "unwanted"], {"hot": 0.6, "warm": 0.3, None: 0.1}
+    rows = [(number, "x " * (number % 23), sources[number % 5]) for number in range(1000)]
     docs = small_table(spark, rows, "doc_id long, text string, source string")
     weights = small_table(spark, [("hot", 6), ("warm", 3), (None, 1), ("absent", 9)], "source string, weight int")
     pieces = plan_mix(docs, weights, block_words=10).pieces.collect()
@@ -49,4 +50,4 @@ def test_slots_hold_equal_blocks_in_even_proportions_under_any_partitioning(spar
     for count, block in enumerate(slots.values(), start=1):
         seen.update({piece.source for piece in block})
         assert seen.total() == count
-        assert all(abs(seen[source] - share * count) < 5 for source, share in [("hot", 0.6), ("warm", 0.3), (None, 0.1)])
+        assert all(abs(seen[source] - share * count) < 5 for source, share in shares.items())

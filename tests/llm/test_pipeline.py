@@ -64,7 +64,8 @@ def test_each_source_comes_within_half_a_document_of_its_target(kept):
         sizes[row.source] += size
         longest[row.source] = max(longest[row.source], size)
         taken[row.source] += size * kept["mixing"].count(row)
-    assert all(abs(taken[source] - target) <= longest[source] / 2 + 1 for source, target in plain.mix_targets(sizes).items())
+    for source, target in plain.mix_targets(sizes).items():
+        assert abs(taken[source] - target) <= longest[source] / 2 + 1
     assert max(Counter(kept["mixing"]).values()) == 2
 
 

@@ -20,7 +20,7 @@ def test_groups_equal_brute_force_on_awkward_rows(spark, corpus):
     groups = plain.components(prints, plain.close_pairs(prints, 2))
 
     def least_id(fingerprint):
-        return min((doc_id for doc_id, other in rows if other in groups[fingerprint] and doc_id is not None), default=None)
+        return min({doc_id for doc_id, other in rows if other in groups[fingerprint]} - {None}, default=None)
 
     assert_same_rows(simhash_groups(spark, corpus), [(doc_id, f"{own:016x}", least_id(own)) for doc_id, own in rows])
 

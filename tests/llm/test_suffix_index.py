@@ -47,7 +47,7 @@ def test_a_growing_index_merges_like_a_counter_and_splits_crowded_prefixes(spark
     for load in (range(30), range(30, 90), range(90, 150)):
         index = SuffixIndex(spark, str(tmp_path), match_bytes=16, shard_text_bytes=1000, task_windows=60)
         index.add(docs.where(docs.doc_id.isin(*load)), batches=len(load) // 30)
-        sizes.append([level.n_bytes // 2400 for level in index.levels()])
+        sizes.append([round(level.n_bytes / 2400) for level in index.levels()])
     assert sizes == [[1], [2, 1], [4, 1]]
     found = [([tuple(span) for span in row.spans], row.kept) for row in sorted(index.deduplicated().collect())]
     assert found == list(plain_removal([text.encode() for text in texts], 16))

@@ -37,7 +37,8 @@ def test_the_encoder_equals_the_tokenizer(name, by_word, cache_bytes):
     encoder = Encoder(plain.tokenizer(name).to_str(), cache_bytes)
     assert encoder.by_word == by_word
     for texts in (["", " "], [prose(1, 3000), "ΟΔΟΣ J̌ <|endoftext|>x y"], [" "], [prose(1, 20), ""]):
-        assert encoder.encode(pa.array(["skipped", *texts])[1:]).to_pylist() == [plain.token_ids(text, name) for text in texts]
+        sliced = pa.array(["skipped", *texts])[1:]
+        assert encoder.encode(sliced).to_pylist() == [plain.token_ids(text, name) for text in texts]
 
 
 def test_shards_continue_each_other_and_can_be_read_shuffled(spark, tmp_path):
