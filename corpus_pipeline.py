@@ -3,8 +3,12 @@
 Every stage takes a session, the documents that the stage before it kept, and the folder of corpus tables. All but the
 last return rows of ``documents`` unchanged, with any further columns whatever their names. Texts of any length are
 read whole, a null text counts as empty, and no documents give no rows.
+
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.llm.decontamination import find_contamination
@@ -17,7 +21,7 @@ from orderlake.llm.queries import (
     training_mix,
 )
 from orderlake.llm.simhash import drop_near_duplicates
-from orderlake.session import new_workspace, stage
+from orderlake.session import get_session, new_workspace, stage
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         settings = {"output": output} if step is write_tokens else {}
         docs = stage(step(spark, docs, sf_dir, **settings), f"corpus-{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new shared folder for the token records, as a URI or an absolute path")
+    arguments = parser.parse_args()
+    print(f"{run(get_session(), arguments.tables, arguments.output).count()} records written")
