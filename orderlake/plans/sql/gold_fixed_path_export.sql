@@ -1,6 +1,7 @@
 -- uses: published_facts
 WITH exported AS (
-    SELECT * FROM published_facts, (VALUES (1), (2)) runs(refresh_no), (VALUES ('parquet'), ('csv')) formats(file_format)
+    SELECT *
+    FROM published_facts, (VALUES (1), (2)) runs(refresh_no), (VALUES ('parquet'), ('csv')) formats(file_format)
     WHERE status = 'COMPLETED' AND (refresh_no = 2 OR batch_date <= (SELECT max(batch_date) - 7 FROM landing_orders))
 )
 SELECT refresh_no, file_format, 'daily_sales_summary' AS mart, order_date AS key_1, category AS key_2,

@@ -14,7 +14,8 @@ SELECT batch_date,
        (SELECT count(*) FROM stored s WHERE s.batch_date = b.batch_date) AS fact_rows,
        (SELECT coalesce(sum(earned), 0)::DOUBLE FROM stored s WHERE s.batch_date = b.batch_date) AS completed_revenue,
        (SELECT coalesce(sum(earned), 0)::DOUBLE FROM stored s
-        WHERE order_ts::DATE = b.batch_date AND category IS NOT NULL AND s.outcome = 'published') AS gold_revenue_before,
+        WHERE order_ts::DATE = b.batch_date AND category IS NOT NULL AND s.outcome = 'published')
+           AS gold_revenue_before,
        (SELECT coalesce(sum(earned), 0)::DOUBLE FROM stored s
         WHERE order_ts::DATE = b.batch_date AND category IS NOT NULL) AS gold_revenue_after
 FROM batch_outcomes b

@@ -13,7 +13,7 @@ from orderlake.functions.dates import in_batches
 from orderlake.learning import queries
 from orderlake.learning.cancellation import CancellationModel
 from orderlake.learning.categories import predict_categories
-from orderlake.learning.forecasts import forecast_customer_value, forecast_demand
+from orderlake.learning.forecasts import HALF_LIVES, forecast_customer_value, forecast_demand
 from orderlake.learning.models import LogisticModel
 from orderlake.learning.recommendations import recommend
 from orderlake.learning.rule_suggestions import as_checks, suggest_checks
@@ -136,7 +136,8 @@ def test_a_sale_ninety_days_old_moves_the_forecast(spark, forecast):
     sales = [sale("less", 90, "1"), sale("less", 0, "1"), sale("more", 90, "5000"), sale("more", 0, "1")]
     weeks = frame(forecast(clean_orders(raw_rows(spark, "orders", *sales)), DAY_1))
     less, more = weeks.iloc[:, -1].groupby(weeks.iloc[:, 0]).sum()
-    assert more > 2 * less > 0
+    weights = [0.5 ** (90 / half_life) for half_life in HALF_LIVES]
+    assert more / less in [pytest.approx((1 + 5000 * weight) / (1 + weight), rel=1e-5) for weight in weights]
 
 
 def test_the_demand_forecast_beats_last_week(spark, medium_tables):

@@ -92,8 +92,10 @@ def test_the_holders_of_a_common_name_are_spread_before_they_are_copied(spark, c
 
 def test_a_filter_on_the_batch_date_reaches_every_snapshot(spark, small_tables, capsys):
     star = LandingStar(spark, small_tables)
-    for joined in (star.sales(*DIMENSIONS), with_listings(star.orders(), {name: star.dimension(name) for name in DIMENSIONS})):
-        pushed = re.findall(r"PushedFilters: (.*)", plan_of(joined.where(in_batches([DAY_1, DAY_2])), capsys, "formatted"))
+    snapshots = {name: star.dimension(name) for name in DIMENSIONS}
+    for join in (enrich, with_listings):
+        two_days = join(star.orders(), snapshots).where(in_batches([DAY_1, DAY_2]))
+        pushed = re.findall(r"PushedFilters: (.*)", plan_of(two_days, capsys, "formatted"))
         assert len(pushed) == 3 and all("In(batch_date" in filters for filters in pushed)
 
 

@@ -20,7 +20,7 @@ NEXT_WEEK = DAY_1 + timedelta(days=7)
 
 @pytest.fixture
 def shop(tmp_path):
-    """Stores landing tables from changes to the usual rows. Orders are numbered O0, O1, ... unless they say otherwise."""
+    """Stores landing tables from changes to the usual rows. By default, orders are numbered O0, O1 and so on."""
 
     def write(orders, customers=({},), products=({},)):
         numbered = [{"order_id": f"O{number}"} | order for number, order in enumerate(orders)]
