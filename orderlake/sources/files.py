@@ -21,6 +21,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @cached_property
+    def uri(self) -> str:
+        """The path with its store spelled out, so that it means the same to programs other than Spark."""
+        return self._store.makeQualified(self._locate("")).toString()
+
     def create(self) -> None:
         """Make the folder if it is absent."""
         self._store.mkdirs(self._locate(""))
