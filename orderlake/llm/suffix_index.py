@@ -68,6 +68,7 @@ class SuffixIndex:
         if not 2 <= match_bytes <= SEGMENT_BYTES // 2:
             raise ValueError(f"match_bytes must be between 2 and {SEGMENT_BYTES // 2}")
         self._spark, self._folder = spark, Folder(spark, path)
+        self._texts = f"{self._folder.uri}/texts"
         self._match_bytes, self._depth = match_bytes, min(PREFIX_BYTES, match_bytes // 2)
         self._shard_text_bytes, self._task_windows = shard_text_bytes, task_windows
         if (built_for := self._state()["match_bytes"]) != match_bytes:
@@ -81,11 +82,11 @@ class SuffixIndex:
         """Index the ``doc_id`` and ``text`` of more documents, in so many ``batches`` one after another."""
         state, levels, name = self._state(), self.levels(), uuid.uuid4().hex
         listing = f"loads/{name}"
-        store_blocks(docs, self._folder / "texts", len(state["loads"]), batches).write.parquet(self._folder / listing)
+        store_blocks(docs, self._texts, len(state["loads"]), batches).write.parquet(self._folder / listing)
         blocks = self._read([listing], "block long, batch long, n_bytes long")
         for batch, n_bytes in sorted(blocks.groupBy("batch").sum("n_bytes").collect()):
             if n_bytes >= self._match_bytes:
-                texts = TextBlocks(self._folder / "texts", blocks.where(F.col("batch") == batch), n_bytes)
+                texts = TextBlocks(self._texts, blocks.where(F.col("batch") == batch), n_bytes)
                 levels = self._add_batch(texts, levels, f"{name}-{batch}")
                 state["matches"].append(f"matches/{name}-{batch}")
         state |= {"levels": levels, "loads": [*state["loads"], listing]}
@@ -103,7 +104,7 @@ class SuffixIndex:
         """
         state = self._state()
         n_bytes = sum(level.n_bytes for level in self.levels())
-        texts = TextBlocks(self._folder / "texts", self._read(state["loads"], "block long"), n_bytes)
+        texts = TextBlocks(self._texts, self._read(state["loads"], "block long"), n_bytes)
         matches = self._read(state["matches"], f"{PLACE_SCHEMA}, seed long")
         repeats = repeated_places(texts, matches, self._match_bytes, self._depth, self._task_windows)
         schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
@@ -122,7 +123,7 @@ class SuffixIndex:
             partial(_block_suffixes, self._match_bytes, self._depth, merged.shards),
             f"prefix binary, {PLACE_SCHEMA}, shard long, matched boolean",
         )
-        folder, depth = self._folder / "levels", self._depth
+        folder, depth = f"{self._folder.uri}/levels", self._depth
 
         def merge_scan(shard: pa.Table, arrivals: pa.Table) -> pa.Table:
             arrivals = _with_prefix_type(arrivals, pa.binary(depth))

@@ -1,6 +1,6 @@
 """Files that tasks read and write themselves, in a folder that all executors share.
 
-A path is a URI of any store that Arrow knows (``hdfs://``, ``s3://``, ``gs://``, ``abfs://``) or a shared mount.
+Paths are URIs of a shared mount or of a store that Arrow knows (``hdfs://``, ``s3://``, ``gs://``, ``abfs://``).
 """
 
 import posixpath

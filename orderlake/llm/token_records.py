@@ -81,7 +81,7 @@ class TokenRecords:
         rows = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"), F.spark_partition_id().alias("part"))
         order = [F.asc_nulls_last("doc_id"), F.xxhash64("text"), "part"]
         ranged = rows.repartitionByRange(shards, *order) if shards else rows.repartitionByRange(*order)
-        write_shard = partial(_write_shard, self._folder.path, vocabulary, end_id, width)
+        write_shard = partial(_write_shard, self._folder.uri, vocabulary, end_id, width)
         schema = ", ".join(f"{name} long" for name in _WRITTEN.names)
         written = stage(ranged.sortWithinPartitions(*order).mapInArrow(write_shard, schema), "token-offsets")
 
@@ -108,7 +108,7 @@ class TokenRecords:
         if entries is None:
             entries = self.index().repartitionByRange(self._shards(), "start").sortWithinPartitions("start")
         return entries.select("shard", "offset", "n_bytes", "start").mapInArrow(
-            partial(_read_records, self._folder.path), "doc_id long, start long, n_tokens long, ids binary"
+            partial(_read_records, self._folder.uri), "doc_id long, start long, n_tokens long, ids binary"
         )
 
     def _shards(self) -> int:
