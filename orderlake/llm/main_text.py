@@ -106,7 +106,8 @@ def _tag_paths(elements: list[Element], blocks: list[Block]) -> tuple[list[_Path
         stands_alone = element.tag in ("div", "td") and not element.classes and blocks_below[position] > 1
         step = (id(parent), element.tag, position if stands_alone else element.classes, element.names)
         if step not in paths:
-            holds_story = has_headline[position] and 2 * chars_below[position] > chars_below[0]
+            holds_most = 2 * chars_below[position] > chars_below[0]
+            holds_story = has_headline[position] and (element.tag == "article" or holds_most)
             wraps_page = element.tag in ("html", "body", "main") or (holds_story and element.tag != "header")
             furniture = parent.furniture or (not wraps_page and _is_furniture(element, parent.in_article))
             paths[step] = _Path(parent, element.tag, furniture, parent.in_article or element.tag == "article")

@@ -30,6 +30,7 @@ LAYOUTS = {
         f"<div class=x1>{MENU}</div><div class=x2>{NOTE}</div><div class=x3>{STORY}</div><div class=x4>{REPLIES}</div>"
     ),
     "no names": f"<div>{MENU}</div><div><div>{STORY}</div><div><h3>More</h3>{MENU}</div></div><div><p>{NOTE}</div>",
+    "tagged article": f"<article class='tag-social has-comments'>{STORY}</article><div id=comments>{REPLIES}</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>{NOTE}<tr><td>{NOTE}</table>",
     "one form around everything": f"<form><div>{MENU}</div><div>{STORY}</div></form>",
 }
