@@ -73,6 +73,6 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
-    parser.add_argument("output", help="new shared folder for the token records, as a URI or an absolute path")
+    parser.add_argument("output", help="new shared folder for the token records")
     arguments = parser.parse_args()
     print(f"{run(get_session(), arguments.tables, arguments.output).count()} records written")
