@@ -27,7 +27,7 @@ from orderlake.plans.silver import build_silver
 from orderlake.plans.star import LandingStar
 from orderlake.plans.trade_desk import run_trade_desk
 from orderlake.schemas import DIMENSIONS, SOURCE_COLUMNS, TRADE_DESK_COLUMNS, TRADE_DESK_EXTRAS, fact_schema, raw_schema
-from orderlake.session import materialize, new_workspace, small_table
+from orderlake.session import materialize, new_workspace, side_by_side, small_table
 from orderlake.sources.csv_files import export_csv, read_csv, read_export
 from orderlake.sources.dated_table import DatedTable
 from orderlake.sources.landing import Landing
@@ -187,8 +187,8 @@ def gated_batch_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     ``gold_revenue`` goes by order date, so late orders can give a failed day revenue.
     """
     star, lake = LandingStar(spark, sf_dir), Lake(spark, new_workspace(spark, "lake"))
-    restore_drops(lake, star.raw_tables())
-    summary = run_and_summarize(lake, star.calendar())
+    calendar, _ = side_by_side(spark, star.calendar, lambda: restore_drops(lake, star.raw_tables()))
+    summary = run_and_summarize(lake, calendar)
     return summary.select("batch_date", "outcome", "bronze_orders", "fact_rows", "gold_revenue")
 
 

@@ -20,7 +20,7 @@ from orderlake.sources.order_files import stored_headers
 
 def strict_parse_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The days whose Silver build must fail because a valid order has an unreadable time or price."""
-    return parse_report(Landing(spark, sf_dir).raw("orders")).drop("raw_rows")
+    return parse_report(Landing(spark, sf_dir).raw("orders"))
 
 
 def dq_gate(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ write after it began.
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from typing import Any, Self
 
@@ -123,14 +123,5 @@ class ReleasedTable:
         merged = combine(self.read(parts) if self.latest().number else load.limit(0), load)
         self.publish(self.stage(merged.hint("rebalance", self.partition_by), parts, **notes))
 
-    def upsert(self, load: DataFrame, keys: Sequence[str]) -> None:
-        """Insert the rows of ``load``, in place of stored rows with equal ``keys`` in the same partition."""
-
-        def newest_wins(stored: DataFrame, new: DataFrame) -> DataFrame:
-            replaced = new.select(F.struct(*keys).alias("_key"))
-            return stored.join(replaced, F.struct(*keys) == F.col("_key"), "left_anti").unionByName(new)
-
-        self.merge(load, newest_wins)
-
     def _part(self) -> Column:
         return F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PART))

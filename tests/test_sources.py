@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from orderlake.operators.joins import lookup
 from orderlake.session import small_table
 from orderlake.sources import csv_records
 from orderlake.sources.csv_files import export_csv, read_export
@@ -196,12 +197,16 @@ def test_an_export_replaces_nothing_but_an_export(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def newest_wins(stored, load):
+    return lookup(stored, load.select("key"), ["key"], "anti").union(load)
+
+
 def test_a_release_replaces_only_the_partitions_it_touches(spark, tmp_path):
     table, schema = ReleasedTable(spark, tmp_path, "part"), "key string, value int, part int"
-    table.upsert(small_table(spark, [("a", 1, 1), (None, 1, 1), ("b", 1, None)], schema), ["key"])
+    table.merge(small_table(spark, [("a", 1, 1), (None, 1, 1), ("b", 1, None)], schema), newest_wins)
     untouched = table.read().where("part IS NULL").select(F.input_file_name()).first()
     for value in (2, 3, 4):
-        table.upsert(small_table(spark, [(None, value, 1)], schema), ["key"])
+        table.merge(small_table(spark, [(None, value, 1)], schema), newest_wins)
     assert_same_rows(table.read(), [("a", 1, 1), (None, 4, 1), ("b", 1, None)])
     assert table.read().where("part IS NULL").select(F.input_file_name()).first() == untouched
     assert len(list(Path(tmp_path).glob("*/part=1"))) == 2
@@ -209,7 +214,7 @@ def test_a_release_replaces_only_the_partitions_it_touches(spark, tmp_path):
 
 def test_a_stopped_write_leaves_the_previous_release_readable(spark, tmp_path):
     table, rows = ReleasedTable(spark, tmp_path, "part"), small_table(spark, [(1, 1)], "value int, part int")
-    table.upsert(rows, ["part"])
+    table.merge(rows, lambda _, load: load)
     with pytest.raises(PySparkException):
         table.merge(rows, lambda stored, _: stored.withColumn("value", F.raise_error(F.lit("stop")).cast("int")))
     staged = table.stage(rows.withColumn("value", F.lit(2)), ["1"])
