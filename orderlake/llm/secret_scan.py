@@ -87,8 +87,10 @@ class BlobLedger:
 
         unseen = stage(self._unseen(places, current), "unseen-blobs")
         if not unseen.isEmpty():
+            # A first scan's list grows with the corpus. Later lists may be short enough to save shuffling the texts.
+            listed = unseen if self.entries().isEmpty() else broadcast_if_small(unseen)
             # The place is part of the join key, so the copies of one blob are spread over all tasks.
-            due = contents.withColumn("chosen", F.xxhash64("place")).join(broadcast_if_small(unseen), ["blob", "chosen"])
+            due = contents.withColumn("chosen", F.xxhash64("place")).join(listed, ["blob", "chosen"])
             _scanned(due, rules).write.mode("append").parquet(self._folder.path)
 
         found = lookup(places, self._findings(current), ["blob"])
