@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.document_views import VIEWS, Scaling, telling_stems, view_columns, view_widths
+from orderlake.llm.document_views import VIEWS, Scaling, both_views, telling_stems, view_widths
 from orderlake.llm.logistic import fit, fit_calibrated, log_odds, prior_log_odds
 from orderlake.operators.dedupe import keep_first
 from orderlake.session import stage
@@ -45,7 +45,8 @@ class CoTrainedClassifier:
         A null source or language is a category of its own, and a null size is 0. Rows are judged one by one without a
         shuffle, whatever their ids and other columns are. An empty table gives no rows.
         """
-        odds = _log_odds_column(self.scalings, self.weights, view_columns(self.vocabulary))
+        # Called directly on each other, the two functions share one Python worker.
+        odds = _log_odds_column(self.scalings, self.weights, both_views(self.vocabulary))
         scores = []
         for place, (target, prior) in enumerate(zip(self.targets, self.priors, strict=True)):
             text, page = (F.col("odds")[view][place] for view in VIEWS)
@@ -76,15 +77,16 @@ def co_train(
     """
     labelled = _labelled_sample(docs, labels, targets, max_labels)
     vocabulary = telling_stems(labelled, len(targets))
-    known = labelled.select("doc_id", "labels", *view_columns(vocabulary)).toArrow().sort_by("doc_id")
+    views = both_views(vocabulary)
+    known = labelled.select("*", views).select("doc_id", "labels", "views.*").toArrow().sort_by("doc_id")
     scalings = {view: Scaling.fitted(known[view], width) for view, width in view_widths(vocabulary).items()}
     lessons = _Lessons(known, scalings, len(targets))
 
     # The sample has at most max_labels ids.
     unlabelled = docs.join(F.broadcast(labelled.select("doc_id")), "doc_id", "anti")
-    pool = stage(unlabelled.select(*view_columns(vocabulary)).distinct(), "unlabelled-views")
+    pool = stage(unlabelled.select(views).select("views.*").distinct(), "unlabelled-views")
     for exchange in range(exchanges):
-        judged = pool.withColumn("odds", _log_odds_column(scalings, lessons.weights(), VIEWS))
+        judged = pool.withColumn("odds", _log_odds_column(scalings, lessons.weights(), F.struct(*VIEWS)))
         lessons.add(_pseudo_labels(judged, len(targets), confidence, per_exchange, seed=exchange))
     weights = lessons.weights(calibrated=True)
     return CoTrainedClassifier(targets, vocabulary, scalings, weights, lessons.priors(), lessons.pseudo_labels())
@@ -135,17 +137,15 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, targets: Sequence[str],
     return stage(keep_first(rows, ["doc_id"], ["text", *_METADATA]), "labelled")
 
 
-def _log_odds_column(
-    scalings: Mapping[str, Scaling], weights: Mapping[str, np.ndarray], views: Sequence[Column | str]
-) -> Column:
+def _log_odds_column(scalings: Mapping[str, Scaling], weights: Mapping[str, np.ndarray], views: Column) -> Column:
     """By view, an array of the log odds of every target."""
 
-    def apply(*packed: pa.Array) -> pa.Array:
-        odds = [log_odds(scalings[view](column), weights[view]) for view, column in zip(VIEWS, packed, strict=True)]
+    def apply(packed: pa.Array) -> pa.Array:
+        odds = [log_odds(scalings[view](packed.field(view)), weights[view]) for view in VIEWS]
         lists = [pa.ListArray.from_arrays(np.arange(0, own.size + 1, own.shape[1]), own.ravel()) for own in odds]
         return pa.StructArray.from_arrays(lists, VIEWS)
 
-    return F.arrow_udf(apply, ", ".join(f"{view} array<double>" for view in VIEWS))(*views)
+    return F.arrow_udf(apply, ", ".join(f"{view} array<double>" for view in VIEWS))(views)
 
 
 def _pseudo_labels(judged: DataFrame, n_targets: int, confidence: float, wanted: int, seed: int) -> pa.Table:

@@ -49,16 +49,15 @@ _CHARACTER_CLASSES = np.array([
 _WITHOUT_PUNCTUATION = bytes(0x20 if chr(byte) in string.punctuation else byte for byte in range(256)).lower()
 
 
-def view_columns(vocabulary: Sequence[bytes]) -> list[Column]:
-    """Both views of rows that have ``text``, ``source``, ``lang`` and ``n_chars``, each as packed 32-bit floats."""
+def both_views(vocabulary: Sequence[bytes]) -> Column:
+    """The ``views`` of rows that have ``text``, ``source``, ``lang`` and ``n_chars``, each as packed 32-bit floats."""
     places: Places = {}
     for place, stem in enumerate(vocabulary):
         places.setdefault(stem[: STEM_BYTES[0]], {})[stem] = place
     source = F.pmod(F.xxhash64("source"), F.lit(SOURCE_FLAGS))
     language = F.pmod(F.xxhash64("lang"), F.lit(LANGUAGE_FLAGS))
     both = batched(partial(_views, places, len(vocabulary)), "struct<text_view: binary, page_view: binary>")
-    views = both(bytes_of(), F.greatest(F.col("n_chars").cast("long"), F.lit(0)), source, language)
-    return [views[view].alias(view) for view in VIEWS]
+    return both(bytes_of(), F.greatest(F.col("n_chars").cast("long"), F.lit(0)), source, language).alias("views")
 
 
 def view_widths(vocabulary: Sequence[bytes]) -> dict[str, int]:

@@ -48,9 +48,11 @@ def test_every_awkward_row_gets_scores(spark, corpus):
     assert null_text == pytest.approx(empty_text)
 
 
-def test_without_labels_every_document_stays(spark, corpus, empty_corpus):
+def test_without_labels_every_document_stays_after_one_pass_through_python(spark, corpus, empty_corpus, capsys):
     judged = judge_quality(read_table(spark, corpus, "documents"), read_table(spark, empty_corpus, "labels"))
     assert set(judged.select("keep", "quality.score").collect()) == {(True, 0.5)}
+    judged.where("keep").select("doc.*").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
 
 
 def test_no_documents_give_no_scores(spark, empty_corpus):
