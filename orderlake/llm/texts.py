@@ -63,7 +63,8 @@ def document_key(*columns: str) -> Column:
 
 def take_copies(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """For each ``key`` in ``wanted``, as many ``copies`` of one row of ``docs`` with that key, unchanged."""
-    packed = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    # With keys of exactly the same type, the join needs no second shuffle of the texts.
+    packed = docs.select(key.cast(wanted.schema["key"].dataType).alias("key"), F.struct("*").alias("row"))
     once = keep_first(packed, ["key"], [F.xxhash64(F.col("row").cast("string"))])
     copies = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
     return once.join(wanted, "key").select("row", copies).select("row.*")

@@ -1,17 +1,18 @@
 """SimHash groups against a comparison of all pairs."""
 
 import random
+import re
 
 import numpy as np
 import pytest
 
 from orderlake.llm.golay import error_patterns, fuzzy_keys, nearby_indices
 from orderlake.llm.queries import simhash_groups
-from orderlake.llm.simhash import fingerprint_links
+from orderlake.llm.simhash import drop_near_duplicates, fingerprint_links
 from orderlake.session import small_table
 from tests.comparison import assert_same_rows, records
 from tests.llm import plain
-from tests.llm.corpora import rows_of
+from tests.llm.corpora import documents, rows_of
 
 
 def test_groups_equal_brute_force_on_awkward_rows(spark, corpus):
@@ -25,6 +26,12 @@ def test_groups_equal_brute_force_on_awkward_rows(spark, corpus):
     assert_same_rows(simhash_groups(spark, corpus), [(doc_id, f"{own:016x}", least_id(own)) for doc_id, own in rows])
 
 
+def test_dropping_copies_shuffles_the_texts_once(spark, set_conf, capsys):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    drop_near_duplicates(documents(spark, ["a b c", "A B C"])).explain("formatted")
+    assert len(re.findall(r"Exchange\nInput .*row#", capsys.readouterr().out)) == 1
+
+
 def test_no_documents_give_no_groups(spark, empty_corpus):
     assert simhash_groups(spark, empty_corpus).collect() == []
 
