@@ -1,6 +1,7 @@
 """Column and Arrow helpers that the corpus operators share."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -11,6 +12,9 @@ from pyspark.sql.types import DataType
 
 from orderlake.operators.dedupe import keep_first
 
+# Python objects take many times the room of Arrow values, so only this many rows' results are held as objects.
+_RESULTS_IN_PYTHON = 256
+
 
 def text_of(column: str = "text") -> Column:
     """A text column in which null counts as empty."""
@@ -28,8 +32,11 @@ def batched(function: Callable[..., Any], result_type: str) -> Callable[..., Col
     arrow_type = to_arrow_type(spark_type)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        rows = zip(*columns, strict=True)
-        return pa.array([function(*(value.as_py() for value in row)) for row in rows], arrow_type)
+        results = (function(*(value.as_py() for value in row)) for row in zip(*columns, strict=True))
+        parts = [pa.array([], arrow_type)]
+        while some := list(islice(results, _RESULTS_IN_PYTHON)):
+            parts.append(pa.array(some, arrow_type))
+        return pa.concat_arrays(parts)
 
     return F.arrow_udf(apply, spark_type)
 
