@@ -2,8 +2,9 @@
 
 One classifier sees a document's text and another its page metadata. Both start from the labelled documents. They then
 judge the whole unlabelled corpus, and each hands documents that it is sure about to the other as further examples.
-In the end each is calibrated on true labels, and their evidence is added. See Blum and Mitchell, "Combining Labeled
-and Unlabeled Data with Co-Training" (1998).
+Each is calibrated on true labels before every exchange, so a view that knows nothing of a target is never sure of it.
+In the end their evidence is added. See Blum and Mitchell, "Combining Labeled and Unlabeled Data with Co-Training"
+(1998).
 """
 
 import math
@@ -17,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.document_views import VIEWS, Scaling, both_views, telling_stems, view_widths
-from orderlake.llm.logistic import fit, fit_calibrated, log_odds, prior_log_odds
+from orderlake.llm.document_views import VIEWS, Lexicons, Scaling, both_views, telling_stems, view_widths
+from orderlake.llm.logistic import fit_calibrated, log_odds, prior_log_odds
 from orderlake.operators.dedupe import keep_first
 from orderlake.session import stage
 
@@ -32,7 +33,7 @@ class CoTrainedClassifier:
     """Calibrated ``weights`` by view, with a column per target, and how many ``pseudo_labels`` each view was given."""
 
     targets: Sequence[str]
-    vocabulary: Sequence[bytes]
+    lexicons: Lexicons
     scalings: Mapping[str, Scaling]
     weights: Mapping[str, np.ndarray]
     priors: Sequence[float]
@@ -46,7 +47,7 @@ class CoTrainedClassifier:
         shuffle, whatever their ids and other columns are. An empty table gives no rows.
         """
         # Called directly on each other, the two functions share one Python worker.
-        odds = _log_odds_column(self.scalings, self.weights, both_views(self.vocabulary))
+        odds = _log_odds_column(self.scalings, self.weights, both_views(self.lexicons))
         scores = []
         for place, (target, prior) in enumerate(zip(self.targets, self.priors, strict=True)):
             text, page = (F.col("odds")[view][place] for view in VIEWS)
@@ -76,10 +77,10 @@ def co_train(
     is no label; of its repeated documents one is used. A target without labels scores 0.5 everywhere.
     """
     labelled = _labelled_sample(docs, labels, targets, max_labels)
-    vocabulary = telling_stems(labelled, len(targets))
-    views = both_views(vocabulary)
+    lexicons = telling_stems(labelled, len(targets))
+    views = both_views(lexicons)
     known = labelled.select("*", views).select("doc_id", "labels", "views.*").toArrow().sort_by("doc_id")
-    scalings = {view: Scaling.fitted(known[view], width) for view, width in view_widths(vocabulary).items()}
+    scalings = {view: Scaling.fitted(known[view], width) for view, width in view_widths(lexicons).items()}
     lessons = _Lessons(known, scalings, len(targets))
 
     # The sample has at most max_labels ids.
@@ -88,8 +89,8 @@ def co_train(
     for exchange in range(exchanges):
         judged = pool.withColumn("odds", _log_odds_column(scalings, lessons.weights(), F.struct(*VIEWS)))
         lessons.add(_pseudo_labels(judged, len(targets), confidence, per_exchange, seed=exchange))
-    weights = lessons.weights(calibrated=True)
-    return CoTrainedClassifier(targets, vocabulary, scalings, weights, lessons.priors(), lessons.pseudo_labels())
+    weights = lessons.weights()
+    return CoTrainedClassifier(targets, lexicons, scalings, weights, lessons.priors(), lessons.pseudo_labels())
 
 
 class _Lessons:
@@ -107,9 +108,9 @@ class _Lessons:
             own = guesses.filter((pc.field("pupil") == view) & (pc.field("target") == target))
             given.update(sorted(zip(own["example"].to_pylist(), own["label"].to_pylist(), strict=True)))
 
-    def weights(self, calibrated: bool = False) -> dict[str, np.ndarray]:
+    def weights(self) -> dict[str, np.ndarray]:
         targets = range(len(self._truth))
-        return {view: np.column_stack([self._fit(view, target, calibrated) for target in targets]) for view in VIEWS}
+        return {view: np.column_stack([self._fit(view, target) for target in targets]) for view in VIEWS}
 
     def priors(self) -> list[float]:
         return [prior_log_odds(labels) for _, labels in self._truth]
@@ -117,11 +118,11 @@ class _Lessons:
     def pseudo_labels(self) -> dict[str, int]:
         return {view: sum(len(self._given[view, target]) for target in range(len(self._truth))) for view in VIEWS}
 
-    def _fit(self, view: str, target: int, calibrated: bool) -> np.ndarray:
+    def _fit(self, view: str, target: int) -> np.ndarray:
         (rows, truth), given = self._truth[target], self._given[view, target]
         features = np.vstack([self._features[view][rows], self._scalings[view](pa.array(list(given), pa.binary()))])
         labels = np.append(truth, list(given.values()))
-        return fit_calibrated(features, labels, len(truth), RIDGE) if calibrated else fit(features, labels, RIDGE)
+        return fit_calibrated(features, labels, len(truth), RIDGE)
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, targets: Sequence[str], max_labels: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """The two views of a document that co-training plays off against each other. They share no feature.
 
-The text view reads the content: which telling stems occur, the mix of characters, and how words repeat. The page view
+The text view reads the content: how dense telling stems are, the mix of characters, and how words repeat. The page view
 knows what a crawl records about a page: its source, language and declared size, its layout, and its compressed size.
 """
 
@@ -8,7 +8,9 @@ import math
 import operator
 import string
 import zlib
-from collections.abc import Iterable, Sequence
+from bisect import bisect_right
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,20 +22,25 @@ from pyspark.sql import functions as F
 from orderlake.llm.texts import batched, bytes_of
 from orderlake.session import stage
 
-# The feature number of each stem, grouped by shortest stem so that most words need one lookup.
-Places = dict[bytes, dict[bytes, int]]
+# Lists of stems that point the same way: for each target, those that speak for it and those that speak against it.
+Lexicons = Sequence[Sequence[bytes]]
+# The features that a stem counts for: its own and its lexicons'. Grouped by shortest stem, most words need one lookup.
+Places = dict[bytes, dict[bytes, list[int]]]
 
 VIEWS = ("text_view", "page_view")
-# Each view begins with this many measures. Its other features are flags and small counts.
+# Each view begins with this many measures. Its other features are flags and densities.
 MEASURES = 6
 SOURCE_FLAGS = 32
 LANGUAGE_FLAGS = 16
 # A word's stems are its first so many bytes, which lets inflected forms count together in any language.
 STEM_BYTES = (4, 6, 8)
 STEMS_PER_TARGET = 48
-MAX_FORMS = 4
-# A G-statistic that chance reaches for about one stem in a hundred thousand.
-MIN_EVIDENCE = 20.0
+# A long text holds nearly every stem once, so each stem is tested at all of these shares of a text's words.
+MIN_SHARES = (0, 1 / 512, 1 / 256, 1 / 128, 1 / 64)
+# A G-statistic that chance reaches in about one test of two thousand.
+MIN_EVIDENCE = 12.0
+# Added to a text's length, so that one word does not make a very short text look dense.
+PRIOR_WORDS = 20
 
 _KNOT_QUANTILES = (0, 0.02, 0.05, 0.15, 0.5, 0.85, 0.95, 0.98, 1)
 _SENTENCE_MARKS = ".,;:?'\"()-"
@@ -49,42 +56,48 @@ _CHARACTER_CLASSES = np.array([
 _WITHOUT_PUNCTUATION = bytes(0x20 if chr(byte) in string.punctuation else byte for byte in range(256)).lower()
 
 
-def both_views(vocabulary: Sequence[bytes]) -> Column:
+def both_views(lexicons: Lexicons) -> Column:
     """The ``views`` of rows that have ``text``, ``source``, ``lang`` and ``n_chars``, each as packed 32-bit floats."""
     places: Places = {}
-    for place, stem in enumerate(vocabulary):
-        places.setdefault(stem[: STEM_BYTES[0]], {})[stem] = place
+    for place, stem in enumerate(_vocabulary(lexicons), len(lexicons)):
+        holders = [number for number, lexicon in enumerate(lexicons) if stem in lexicon]
+        places.setdefault(stem[: STEM_BYTES[0]], {})[stem] = [place, *holders]
     source = F.pmod(F.xxhash64("source"), F.lit(SOURCE_FLAGS))
     language = F.pmod(F.xxhash64("lang"), F.lit(LANGUAGE_FLAGS))
-    both = batched(partial(_views, places, len(vocabulary)), "struct<text_view: binary, page_view: binary>")
+    views = partial(_views, places, len(lexicons), len(_vocabulary(lexicons)))
+    both = batched(views, "struct<text_view: binary, page_view: binary>")
     return both(bytes_of(), F.greatest(F.col("n_chars").cast("long"), F.lit(0)), source, language).alias("views")
 
 
-def view_widths(vocabulary: Sequence[bytes]) -> dict[str, int]:
+def view_widths(lexicons: Lexicons) -> dict[str, int]:
     """How many numbers each view holds."""
-    return {"text_view": MEASURES + len(vocabulary), "page_view": MEASURES + SOURCE_FLAGS + LANGUAGE_FLAGS}
+    densities = 2 * len(lexicons) + len(_vocabulary(lexicons))
+    return {"text_view": MEASURES + densities, "page_view": MEASURES + SOURCE_FLAGS + LANGUAGE_FLAGS}
 
 
-def telling_stems(labelled: DataFrame, n_targets: int) -> list[bytes]:
-    """The stems whose presence in a ``text`` says most about each of its ``labels``, by the G-test."""
+def telling_stems(labelled: DataFrame, n_targets: int) -> Lexicons:
+    """The stems whose share of a ``text`` says most for and against each of its ``labels``, by the G-test."""
     label = [F.col("labels")[target] for target in range(n_targets)]
     tallies = F.array(*[F.array(F.count(value), F.count_if(value == 1)) for value in label]).alias("tallies")
-    distinct_stems = batched(lambda text: list(_stems(set(_words(text)))), "array<binary>")
-    stems = labelled.select("labels", F.explode(distinct_stems(bytes_of())).alias("stem"))
-    counts = stage(stems.groupBy("stem").agg(tallies, F.count("*").alias("docs")).where("docs > 1"), "stem-tallies")
+    stem_levels = batched(_stem_levels, "array<struct<stem: binary, levels: int>>")
+    stems = labelled.select("labels", F.inline(stem_levels(bytes_of())))
+    tests = stems.withColumn("level", F.explode(F.sequence(F.lit(1), "levels"))).groupBy("stem", "level")
+    counts = stage(tests.agg(tallies, F.count("*").alias("docs")).where("docs > 1"), "stem-tallies")
 
-    chosen = set()
+    lexicons = []
     for target, (rows, positives) in enumerate(labelled.agg(tallies).first()[0]):
         having, positive = F.col("tallies")[target][0], F.col("tallies")[target][1]
         apart = _log_likelihood(having, positive) + _log_likelihood(rows - having, positives - positive)
         evidence = 2 * (apart - _log_likelihood(F.lit(rows), F.lit(positives)))
-        best = counts.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "stem").limit(10 * STEMS_PER_TARGET)
-        unrelated: list[bytes] = []
-        for stem in (bytes(row.stem) for row in best.select("stem").collect()):
-            if not any(stem in _stems([other]) or other in _stems([stem]) for other in unrelated):
-                unrelated.append(stem)
-        chosen.update(unrelated[:STEMS_PER_TARGET])
-    return sorted(chosen)
+        best = counts.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "stem", "level")
+        leanings = best.limit(10 * STEMS_PER_TARGET).select("stem", positive * rows > having * positives).collect()
+        speaks_for: dict[bytes, bool] = {}
+        for stem, leaning in ((bytes(stem), leaning) for stem, leaning in leanings):
+            related = any(stem in _stems(other) or other in _stems(stem) for other in speaks_for)
+            if not related and len(speaks_for) < STEMS_PER_TARGET:
+                speaks_for[stem] = leaning
+        lexicons += [sorted(stem for stem in speaks_for if speaks_for[stem] is side) for side in (True, False)]
+    return lexicons
 
 
 @dataclass(frozen=True)
@@ -121,27 +134,43 @@ def _words(text: bytes) -> list[bytes]:
     return text.translate(_WITHOUT_PUNCTUATION).split()
 
 
-def _stems(words: Iterable[bytes]) -> set[bytes]:
-    return {word[:length] for word in words for length in STEM_BYTES}
+def _vocabulary(lexicons: Lexicons) -> list[bytes]:
+    return sorted(set().union(*lexicons))
 
 
-def _views(places: Places, n_stems: int, text: bytes, n_chars: int, source: int, language: int) -> tuple[bytes, bytes]:
-    return _text_view(places, n_stems, text).tobytes(), _page_view(text, n_chars, source, language).tobytes()
+def _stems(word: bytes) -> set[bytes]:
+    return {word[:length] for length in STEM_BYTES}
 
 
-def _text_view(places: Places, n_stems: int, text: bytes) -> np.ndarray:
+def _stem_levels(text: bytes) -> list[tuple[bytes, int]]:
+    """Each stem of a text, and how many of ``MIN_SHARES`` it reaches."""
+    words, counts = _words(text), Counter()
+    for word, count in Counter(words).items():
+        for stem in _stems(word):
+            counts[stem] += count
+    return [(stem, bisect_right(MIN_SHARES, count / len(words))) for stem, count in counts.items()]
+
+
+def _views(places: Places, n_lexicons: int, n_stems: int, text: bytes, *page: int) -> tuple[bytes, bytes]:
+    return _text_view(places, n_lexicons, n_stems, text).tobytes(), _page_view(text, *page).tobytes()
+
+
+def _text_view(places: Places, n_lexicons: int, n_stems: int, text: bytes) -> np.ndarray:
     words = _words(text)
-    distinct = set(words)
+    distinct = Counter(words)
     shares = _CHARACTER_CLASSES @ np.bincount(np.frombuffer(text, np.uint8), minlength=256) / max(len(text), 1)
     variety = math.log(len(distinct) + 2) / math.log(len(words) + 2)
     stutter = sum(map(operator.eq, words, words[1:])) / max(len(words), 1)
-    view = np.zeros(MEASURES + n_stems, "<f4")
-    view[:MEASURES] = *shares, variety, stutter
-    shortest = STEM_BYTES[0]
-    likely = ((word, own) for word in distinct if (own := places.get(word[:shortest])))
-    forms = np.array([own[stem] for word, own in likely for stem in _stems([word]) if stem in own], int)
-    view[MEASURES:] = np.minimum(np.bincount(forms, minlength=n_stems), MAX_FORMS)
-    return view
+
+    hits, shortest = [0] * (n_lexicons + n_stems), STEM_BYTES[0]
+    for word in distinct:
+        if own := places.get(word[:shortest]):
+            for place in {place for stem in _stems(word) for place in own.get(stem, ())}:
+                hits[place] += distinct[word]
+    # A lexicon's total lets its rare stems share in the weight of the others. One hit alone may be chance.
+    further_hits = [max(count - 1, 0) for count in hits[:n_lexicons]]
+    per_hundred = np.array(hits + further_hits) * (100 / (len(words) + PRIOR_WORDS))
+    return np.concatenate([shares, [variety, stutter], 2 * np.log1p(per_hundred)], dtype="<f4")
 
 
 def _page_view(text: bytes, n_chars: int, source: int, language: int) -> np.ndarray:

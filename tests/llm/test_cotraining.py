@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 
 from orderlake.llm.cotraining import co_train
+from orderlake.llm.document_views import telling_stems
 from orderlake.llm.logistic import fit_calibrated, log_odds, probability
 from orderlake.llm.queries import judge_quality, quality_scores, read_table
+from orderlake.session import small_table
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import rows_of
+from tests.llm.corpora import prose, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +35,11 @@ def test_held_out_documents_are_judged_rightly(held_out, target, label):
     assert ((score[truth == label] >= 0.5) == label).mean() >= 0.95
 
 
+def test_a_thousand_labels_catch_nine_in_ten_toxic_documents(held_out):
+    truth, score = held_out["toxic"]
+    assert (score[truth == 1] >= 0.5).mean() >= 0.9
+
+
 @pytest.mark.parametrize("target", ["quality", "toxic"])
 def test_scores_are_calibrated_and_far_better_than_the_base_rate(held_out, target):
     truth, score = held_out[target]
@@ -40,6 +47,14 @@ def test_scores_are_calibrated_and_far_better_than_the_base_rate(held_out, targe
     assert ((score - truth) ** 2).mean() < truth.var() / 3
 
 
+def test_a_stem_that_every_long_text_holds_once_tells_by_its_density(spark):
+    # The word that marks the positive texts is made up for the test.
+    texts = [(prose(seed, 1500) + " grumbly", [0.0]) for seed in range(20)]
+    texts += [(prose(seed, 60) + " grumbly grumbles", [1.0]) for seed in range(20, 40)]
+    speaking_for, against = telling_stems(small_table(spark, texts, "text string, labels array<double>"), 1)
+    assert b"grum" in speaking_for and b"grum" not in against
+
+
 def test_every_awkward_row_gets_scores(spark, corpus):
     scores = quality_scores(spark, corpus).collect()
     assert_same_rows([row[:1] for row in scores], [(row["doc_id"],) for row in rows_of(corpus)])
