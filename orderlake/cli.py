@@ -89,13 +89,7 @@ def _erase(lake: Lake, _: list[date]) -> list[Exception]:
     return []
 
 
-def _vacuum(lake: Lake, _: list[date]) -> list[Exception]:
-    """Empty the versions of Silver dates that later runs have replaced."""
-    lake.silver.vacuum()
-    return []
-
-
-_UNDATED_JOBS = {"gold": _gold, "recover": _recover, "erase": _erase, "vacuum": _vacuum}
+_UNDATED_JOBS = {"gold": _gold, "recover": _recover, "erase": _erase}
 _LAKE_JOBS = {
     "run": _run,
     "bronze": _bronze,

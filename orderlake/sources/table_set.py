@@ -114,17 +114,17 @@ class TableSet(Mapping[str, CommittedTable]):
         finally:
             load.discard()
 
-    def vacuum(self) -> None:
-        """Overwrite superseded batches, and loads that were never committed, with no rows.
+    def clear_previous(self, names: Collection[str]) -> None:
+        """Overwrite the named tables' superseded batches, and their loads that were never committed, with no rows.
 
-        Readers that began before the latest commit must have finished.
+        This is only for data that must not be kept. Readers that began before the latest commit must have finished.
         """
         live = defaultdict(set)
         for part, load in Release.latest(self.folder).slots.items():
             name, _, day = part.split("/")
             live[f"{name}/{load}"].add(f"batch_date={day}")
         stale = set()
-        for stored in (found for name in self for found in self.folder.find(f"{name}/_load=id*/batch_date=*")):
+        for stored in (found for name in names for found in self.folder.find(f"{name}/_load=id*/batch_date=*")):
             load, _, batch = stored.rpartition("/")
             if batch not in live[load]:
                 stale.add(stored if live[load] else load)
