@@ -32,6 +32,11 @@ def raw_rows(spark: SparkSession, table: str, *changes: dict) -> DataFrame:
     return small_table(spark, raw_records(table, *changes), raw_schema(table).toDDL())
 
 
+def worth(total: float, **changes: object) -> dict:
+    """The changes that give an order this line total."""
+    return {"quantity": "1", "unit_price": str(total)} | changes
+
+
 def write_drop(root: Path, day: date, table: str, *changes: dict) -> Path:
     """Write a table's CSV file of one day into a lake's drop zone."""
     path = root / "raw" / str(day) / f"{table}.csv"

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from orderlake.session import get_session
-from tests.odd_tables import write_empty_tables, write_odd_tables
+from tests.builders import raw_records
+from tests.odd_tables import write_empty_tables, write_odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -76,3 +77,15 @@ def odd_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_empty_tables(tmp_path_factory.mktemp("empty-tables"))
+
+
+@pytest.fixture
+def shop(tmp_path: Path) -> Callable[..., str]:
+    """Stores landing tables from changes to the usual rows. By default, orders are numbered O0, O1 and so on."""
+
+    def write(orders, customers=({},), products=({},)):
+        numbered = [{"order_id": f"O{number}"} | order for number, order in enumerate(orders)]
+        tables = {"orders": numbered, "customers": customers, "products": products}
+        return write_tables(tmp_path, {f"landing_{name}": raw_records(name, *rows) for name, rows in tables.items()})
+
+    return write

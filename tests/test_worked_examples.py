@@ -11,33 +11,16 @@ from orderlake.quality import queries as quality
 from orderlake.quality.audits import quarantine_orders
 from orderlake.sources.dated_table import DatedTable
 from orderlake.streaming import queries as streaming
-from tests.builders import DAY_1, DAY_2, DAY_3, raw_records, raw_rows, values
+from tests.builders import DAY_1, DAY_2, DAY_3, raw_rows, values, worth
 from tests.comparison import assert_same_rows
-from tests.odd_tables import write_tables
 
 NEXT_WEEK = DAY_1 + timedelta(days=7)
 
 
-@pytest.fixture
-def shop(tmp_path):
-    """Stores landing tables from changes to the usual rows. By default, orders are numbered O0, O1 and so on."""
-
-    def write(orders, customers=({},), products=({},)):
-        numbered = [{"order_id": f"O{number}"} | order for number, order in enumerate(orders)]
-        tables = {"orders": numbered, "customers": customers, "products": products}
-        return write_tables(tmp_path, {f"landing_{name}": raw_records(name, *rows) for name, rows in tables.items()})
-
-    return write
-
-
 def at(*clock_times):
     return [{"order_ts": f"2026-03-02 {clock}"} for clock in clock_times]
 
 
-def worth(total, **changes):
-    return {"quantity": "1", "unit_price": str(total)} | changes
-
-
 def test_a_pause_of_exactly_thirty_minutes_continues_a_session(spark, shop):
     sessions = analytics.order_sessions(spark, shop(at("09:00", "09:30", "10:00:00.000001")))
     assert_same_rows(sessions.select("session_no", "total_orders", "completed_revenue"), [(1, 2, 40.0), (2, 1, 20.0)])
