@@ -2,13 +2,18 @@
 
 Items and documents are normalised alike: A-Z are lower-cased, and a word is a run of ASCII letters, digits and
 characters beyond ASCII. Case, punctuation and spacing therefore hide nothing.
+
+The automaton holds each item once, cut into pieces of half a window, and so grows with the items' text and not with
+that of all their overlapping windows. Every window contains a whole piece, and the few windows around a piece that the
+scan finds are then compared exactly.
 """
 
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import ahocorasick
 from pyspark import Broadcast
@@ -16,16 +21,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.texts import batched, bytes_of, text_of
+from orderlake.operators.joins import broadcast_if_small, lookup, union_by_name
 from orderlake.session import stage
 
-# An automaton takes several hundred bytes of memory for each byte of item text.
-AUTOMATON_TEXT_BYTES = 512 * 1024
+# A matcher takes about a hundred bytes of memory for each byte of item text.
+AUTOMATON_TEXT_BYTES = 2 * 1024 * 1024
 
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
 _NORMALISED = bytes(byte if _WORD.match(chr(byte)) else 0x20 for byte in range(256)).lower()
 _PASSAGES = "array<struct<first_word: long, end_word: long, item_id: string, start: long, end: long>>"
 
 
+class _Matcher(NamedTuple):
+    """``pieces`` gives a piece's words and the widths of its windows, and ``owners`` the items that hold a window."""
+
+    pieces: ahocorasick.Automaton | None
+    owners: dict[bytes, list[str]]
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -45,6 +58,7 @@ def find_contamination(
 
     The benchmark is measured before it is broadcast. Up to ``automaton_text_bytes`` it makes one automaton, which
     scans each text once. A larger one is dealt into parts of about that size, with one scan each and equal results.
+    Only the passages found are stored between the scans, never the texts.
 
     Texts of any length are read whole; null and empty ones have no words, and are clean. Rows with null or repeated
     ids are judged one by one, whatever other columns they have. Items that share an ``item_id`` count as one, and a
@@ -55,20 +69,35 @@ def find_contamination(
     n_bytes = items.agg(F.sum(F.length("text") + F.octet_length("item_id"))).first()[0] or 1
     parts = math.ceil(n_bytes / automaton_text_bytes)
 
-    rows = docs.select(F.struct("*").alias("doc"), F.array().cast(_PASSAGES).alias("passages"))
-    for part in range(parts):
+    def matcher_of(part: int) -> Broadcast:
         dealt = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        automaton = docs.sparkSession.sparkContext.broadcast(_automaton(dealt, window_words))
-        scan = batched(partial(_scan, automaton), f"struct<n_words: long, passages: {_PASSAGES}>")
-        scanned = (stage(rows, "contamination") if part else rows).withColumn("scan", scan(bytes_of("doc.text")))
-        rows = scanned.select("doc", "scan.n_words", F.expr("sort_array(passages || scan.passages) AS passages"))
+        return docs.sparkSession.sparkContext.broadcast(_matcher(dealt, window_words))
 
+    rows = _scanned(docs, matcher_of(0))
+    if parts > 1:
+        rows = _with_further_passages(rows, docs, map(matcher_of, range(1, parts)))
     return rows.withColumn("n_hit", _covered_words("passages")).withColumns({
         "items": F.sort_array(F.array_distinct("passages.item_id")),
         "contaminated": (F.col("n_hit") > 0) & (one_word_in * F.col("n_hit") >= F.col("n_words")),
     })
 
 
+def _scanned(docs: DataFrame, matcher: Broadcast) -> DataFrame:
+    scan = batched(partial(_scan, matcher), f"struct<n_words: long, passages: {_PASSAGES}>")
+    return docs.select(F.struct("*").alias("doc"), scan(bytes_of()).alias("scan")).select("doc", "scan.*")
+
+
+def _with_further_passages(rows: DataFrame, docs: DataFrame, matchers: Iterable[Broadcast]) -> DataFrame:
+    """Scan with one matcher after another, and give what they find to all ``rows`` that have the same text."""
+    digest, found = F.unhex(F.sha2(bytes_of("doc.text"), 256)).alias("digest"), []
+    for matcher in matchers:
+        found.append(stage(_scanned(docs, matcher).select(digest, F.explode("passages").alias("passage")), "passages"))
+        matcher.destroy()
+    further = union_by_name(found).groupBy("digest").agg(F.collect_set("passage").alias("further"))
+    joined = lookup(rows.select("*", digest), broadcast_if_small(further), ["digest"])
+    return joined.selectExpr("doc", "n_words", "coalesce(sort_array(passages || further), passages) AS passages")
+
+
 def _words(text: bytes) -> list[bytes]:
     return text.translate(_NORMALISED).split()
 
@@ -78,39 +107,51 @@ def _spelled(words: list[bytes]) -> str:
     return b" ".join([b"", *words, b""]).decode("latin-1")
 
 
-def _automaton(items: Iterable[tuple[str, bytes]], window_words: int) -> ahocorasick.Automaton | None:
-    owners = defaultdict(set)
+def _matcher(items: Iterable[tuple[str, bytes]], window_words: int) -> _Matcher:
+    widths, owners = defaultdict(set), defaultdict(list)
     for item_id, text in items:
         if words := _words(bytes(text)):
-            for first in range(max(1, len(words) - window_words + 1)):
-                owners[_spelled(words[first : first + window_words])].add(item_id)
+            width = min(window_words, len(words))
+            step = width if width == len(words) else (width + 1) // 2
+            for first in range(0, len(words) - step + 1, step):
+                widths[_spelled(words[first : first + step])].add(width)
+            for window in {b" ".join(words[first : first + width]) for first in range(len(words) - width + 1)}:
+                owners[window].append(item_id)
     if not owners:
-        return None
-    automaton = ahocorasick.Automaton()
-    for window, item_ids in owners.items():
-        automaton.add_word(window, (window.count(" ") - 1, tuple(item_ids)))
-    automaton.make_automaton()
-    return automaton
+        return _Matcher(None, {})
+    pieces = ahocorasick.Automaton()
+    for piece, own in widths.items():
+        pieces.add_word(piece, (piece.count(" ") - 1, tuple(own)))
+    pieces.make_automaton()
+    return _Matcher(pieces, dict(owners))
 
 
-def _scan(automaton: Broadcast, text: bytes) -> tuple[int, list[tuple]]:
-    words = _words(text)
+def _windows_near_pieces(pieces: ahocorasick.Automaton | None, words: list[bytes]) -> Iterator[tuple[int, int]]:
+    """The end and the width, in words, of every stretch of a text that could be a window because it holds a piece."""
     line = _spelled(words)
-    runs = defaultdict(list)
     end_word = position = 0
-    for last, (n_words, item_ids) in automaton.value.iter(line) if automaton.value else ():
+    for last, (n_words, widths) in pieces.iter(line) if pieces else ():
         end_word, position = end_word + line.count(" ", position, last), last
-        for item_id in item_ids:
-            first_word, own = end_word - n_words, runs[item_id]
+        for width in widths:
+            for end in range(max(end_word, width), min(end_word + width - n_words, len(words)) + 1):
+                yield end, width
+
+
+def _scan(matcher: Broadcast, text: bytes) -> tuple[int, list[tuple]]:
+    (pieces, owners), words = matcher.value, _words(text)
+    runs = defaultdict(list)
+    for end_word, width in sorted(set(_windows_near_pieces(pieces, words))):
+        for item_id in owners.get(b" ".join(words[end_word - width : end_word]), ()):
+            first_word, own = end_word - width, runs[item_id]
             while own and own[-1][1] >= first_word:
                 first_word = min(first_word, own.pop()[0])
             own.append((first_word, end_word))
     places = [word.span() for word in _WORD.finditer(text.decode(errors="replace"))] if runs else []
-    return len(words), [
+    return len(words), sorted(
         (first, end, item_id, places[first][0], places[end - 1][1])
         for item_id, own in runs.items()
         for first, end in own
-    ]
+    )
 
 
 def _covered_words(passages: str) -> Column:

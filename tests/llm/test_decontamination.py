@@ -1,5 +1,7 @@
 """Benchmark passages against a comparison of every window. The questions and answers are made up."""
 
+import random
+
 import pytest
 
 from orderlake.llm.decontamination import find_contamination
@@ -41,3 +43,28 @@ def test_passages_point_into_the_original_text(spark, automaton_text_bytes):
 def test_an_empty_benchmark_hits_nothing(spark):
     found = find_contamination(documents(spark, ["two words"]), small_table(spark, [], "item_id long, text string"))
     assert_same_rows(found.select("n_words", "n_hit", "items", "contaminated"), [(2, 0, [], False)])
+
+
+@pytest.mark.parametrize("automaton_text_bytes", [10_000, 400])
+def test_hits_equal_brute_force_where_pieces_of_items_occur_everywhere(spark, automaton_text_bytes):
+    dice = random.Random(5)
+
+    def babble(n_words: int) -> str:
+        return " ".join(dice.choices(["a", "ab"], k=n_words))
+
+    items = [{"item_id": n_words % 17, "text": babble(n_words)} for n_words in range(7, 30)]
+    texts = [babble(dice.randrange(120)) for _ in range(60)] * 2 + [item["text"] for item in items] + [None]
+    benchmark = small_table(spark, (item.values() for item in items), "item_id long, text string")
+    found = find_contamination(documents(spark, texts), benchmark, automaton_text_bytes=automaton_text_bytes)
+    expected = [(doc_id, *plain.contamination(text or "", items)) for doc_id, text in enumerate(texts)]
+    assert_same_rows(found.select("doc.doc_id", "n_words", "n_hit", "items"), expected)
+
+
+@pytest.mark.parametrize("window_words", [1, 2, 8, 13])
+def test_a_window_is_found_at_every_place_in_an_item_and_one_word_less_is_not(spark, window_words):
+    words = [f"w{number}" for number in range(33)]
+    quotes = [words[at : at + size] for size in (window_words - 1, window_words) for at in range(34 - size)]
+    benchmark = small_table(spark, [(1, " ".join(words))], "item_id long, text string")
+    found = find_contamination(documents(spark, map(" ".join, quotes)), benchmark, window_words=window_words)
+    expected = [(doc_id, window_words * (len(quote) == window_words)) for doc_id, quote in enumerate(quotes)]
+    assert_same_rows(found.select("doc.doc_id", "n_hit"), expected)
