@@ -81,12 +81,6 @@ class Gold:
         """Make every published mart available to ``spark.sql`` under its name."""
         in_parallel(self.spark, lambda mart: self.read(mart).createOrReplaceTempView(mart), self.marts())
 
-    def clear_previous(self, marts: Sequence[str]) -> None:
-        """Overwrite the named marts of the refresh before the last with no rows, for data that must not be kept."""
-        current, nothing = Release.latest(self.folder), self.spark.range(0, numPartitions=1)
-        spare = filter(self.folder.holds, (f"{mart}/{current.spare_slot(mart)}" for mart in marts))
-        in_parallel(self.spark, lambda slot: nothing.write.mode("overwrite").parquet(self.folder / slot), spare)
-
     def _export(self, mart: str) -> None:
         rows = MARTS[mart].present(self.read(mart))
         export_parquet(rows, f"{self.export_path}/{mart}/parquet")

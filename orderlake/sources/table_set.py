@@ -5,8 +5,6 @@ file then names the load that holds each table's share of each feed and date. Wh
 entirely as it was or entirely as it is meant to become.
 """
 
-import logging
-from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import replace
@@ -16,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderlake.functions.dates import batch_date
-from orderlake.session import in_parallel
 from orderlake.sources.dated_table import StoredBatches
 from orderlake.sources.files import Folder, OwnFolder
 from orderlake.sources.releases import Release
 
-log = logging.getLogger(__name__)
+# The folders that name one stored version of a batch.
+BATCH_VERSION = ["_load", "batch_date"]
 
 
 class CommittedTable(StoredBatches):
@@ -114,20 +112,17 @@ class TableSet(Mapping[str, CommittedTable]):
         finally:
             load.discard()
 
-    def clear_previous(self, names: Collection[str]) -> None:
-        """Overwrite the named tables' superseded batches, and their loads that were never committed, with no rows.
+    def previous(self, name: str) -> DataFrame | None:
+        """The rows of a table's superseded and never committed batches, with their ``_load``; None without any."""
+        folder, slots = self[name].folder, Release.latest(self.folder).slots
+        live = {f"{load}/batch_date={part.rpartition('/')[2]}" for part, load in slots.items()}
+        stale = [folder / batch for batch in folder.find("_load=id*/batch_date=*") if batch not in live]
+        return self.spark.read.option("basePath", folder.path).parquet(*stale, mergeSchema=True) if stale else None
 
-        This is only for data that must not be kept. Readers that began before the latest commit must have finished.
+    def amend_previous(self, name: str, rows: DataFrame) -> None:
+        """Store corrected ``rows`` of whole batches from ``previous`` in their place. All other batches stay.
+
+        Readers that began before the latest commit must have finished.
         """
-        live = defaultdict(set)
-        for part, load in Release.latest(self.folder).slots.items():
-            name, _, day = part.split("/")
-            live[f"{name}/{load}"].add(f"batch_date={day}")
-        stale = set()
-        for stored in (found for name in names for found in self.folder.find(f"{name}/_load=id*/batch_date=*")):
-            load, _, batch = stored.rpartition("/")
-            if batch not in live[load]:
-                stale.add(stored if live[load] else load)
-        nothing = self.spark.range(0, numPartitions=1)
-        in_parallel(self.spark, lambda name: nothing.write.mode("overwrite").parquet(self.folder / name), stale)
-        log.info("emptied %d stale folders in %s", len(stale), self.folder.path)
+        writer = rows.hint("rebalance", *BATCH_VERSION).write.partitionBy(BATCH_VERSION)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self[name].folder.path)
