@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import order_day, week_of
 from orderlake.functions.money import amounts_as_doubles
 from orderlake.operators.joins import lookup
+from orderlake.operators.slices import spread
 from orderlake.plans.marts import distinct_orders, revenue
 from orderlake.session import small_table
 from orderlake.sources.dated_table import DatedTable
 from orderlake.sources.releases import ReleasedTable
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# One task sorts each file, and in memory an order is about ten times its stored size.
+MAX_ROWS_PER_FILE = 2_000_000
 
 
 class CompactionError(RuntimeError):
@@ -25,13 +28,14 @@ class CompactionError(RuntimeError):
 def compact_by_week(daily: DatedTable, path: str, target_file_bytes: int = TARGET_FILE_BYTES) -> ReleasedTable:
     """Copy all stored orders into a table by ``order_week``, and publish it only if every week's count is right.
 
-    Each week gets as many files, and so as many tasks, as its share of the daily table's bytes calls for.
+    Each week gets as many files, and so as many tasks, as its share of the daily table's bytes calls for, and
+    more if they would hold over ``MAX_ROWS_PER_FILE`` rows.
     """
     spark = daily.spark
     orders = daily.read().withColumn("order_week", week_of(order_day()))
     expected = _rows_per_week(orders)
     rows_per_file = max(1, target_file_bytes * sum(expected.values()) // daily.folder.size_in_bytes())
-    files = {week: math.ceil(rows / rows_per_file) for week, rows in expected.items()}
+    files = {week: math.ceil(rows / min(rows_per_file, MAX_ROWS_PER_FILE)) for week, rows in expected.items()}
 
     first_files = zip(files, files.values(), accumulate(files.values(), initial=0), strict=False)
     layout = small_table(spark, first_files, "order_week date, _files int, _first_file int")
@@ -53,18 +57,17 @@ def compact_by_week(daily: DatedTable, path: str, target_file_bytes: int = TARGE
 
 def describe_weeks(weekly: ReleasedTable) -> DataFrame:
     """The contents and number of files of each week in a compacted table."""
-    rows = weekly.read().withColumn("file", F.input_file_name())
-    return amounts_as_doubles(
-        rows.groupBy("order_week").agg(
-            F.count("*").alias("order_rows"),
-            distinct_orders().alias("distinct_orders"),
-            F.count_distinct("batch_date").alias("source_batches"),
-            revenue().alias("amount"),
-            F.min("order_ts").alias("first_order_ts"),
-            F.max("order_ts").alias("last_order_ts"),
-            F.count_distinct("file").alias("file_count"),
-        )
+    rows = weekly.read()
+    ids = spread(rows.select("order_week", "order_id"), ["order_id"], rows.count())
+    counts = ids.groupBy("order_week").agg(F.count("*").alias("order_rows"), distinct_orders().alias("distinct_orders"))
+    contents = rows.withColumn("file", F.input_file_name()).groupBy("order_week").agg(
+        F.count_distinct("batch_date").alias("source_batches"),
+        revenue().alias("amount"),
+        F.min("order_ts").alias("first_order_ts"),
+        F.max("order_ts").alias("last_order_ts"),
+        F.count_distinct("file").alias("file_count"),
     )
+    return amounts_as_doubles(lookup(counts, contents, ["order_week"], "inner"))
 
 
 def _rows_per_week(orders: DataFrame) -> dict[date | None, int]:

@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import BatchDates, batch_dates, date_array, in_batches
 from orderlake.operators.joins import as_of
+from orderlake.operators.slices import SLICE, DaySlices
 from orderlake.plans.cleaning import has_values
 from orderlake.schemas import FACT_ATTRIBUTES, ID_COLUMN
 from orderlake.sources.releases import NULL_PART, ReleasedTable
@@ -96,20 +98,22 @@ def catalogue_changes(products: DataFrame, snapshot_dates: Sequence[date]) -> Da
     )
 
 
-def repair_facts(orders: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+def repair_facts(orders: DataFrame, dimensions: Mapping[str, DataFrame], slices: DaySlices | None = None) -> DataFrame:
     """The order fact in which an id absent from its day's snapshot is resolved from the nearest that has it.
 
     ``customer_snapshot`` and ``product_snapshot`` name the snapshots used. ``repaired`` marks the rows that
-    needed another snapshot, whether or not one was found; all other rows are as in the ordinary fact.
+    needed another snapshot, whether or not one was found; all other rows are as in the ordinary fact. Orders that
+    come from ``slices`` are not shuffled again.
     """
     facts, repaired, added = orders, F.lit(False), {}
     for name, snapshots in dimensions.items():
         key, attributes, source = ID_COLUMN[name], FACT_ATTRIBUTES[name], f"{name.removesuffix('s')}_snapshot"
-        facts = as_of(facts, snapshots, key, attributes, day="batch_date", or_earliest=True)
+        find = partial(as_of, snapshots=snapshots, key=key, attributes=attributes, day="batch_date", or_earliest=True)
+        facts = slices.attach(facts, key, find) if slices else find(facts)
         facts = facts.withColumnRenamed("snapshot_date", source)
         same_day = F.equal_null(source, "batch_date")
         repaired |= F.isnotnull(key) & ~same_day
         # A null id is never resolved. It only keeps its same-day match, in rows that stay as they were.
         stands = F.isnotnull(key) | (same_day & ~F.col("repaired"))
         added |= {column: F.when(stands, F.col(column)) for column in (*attributes, source)}
-    return facts.withColumn("repaired", repaired).withColumns(added)
+    return facts.withColumn("repaired", repaired).withColumns(added).drop(SLICE)

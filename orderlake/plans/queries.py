@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlake.config import DEFAULT_RULES, DEFAULT_SETTINGS, Check, Settings, SourceTable
 from orderlake.functions.money import add_up, amounts_as_doubles
 from orderlake.operators.joins import union_by_name
-from orderlake.operators.ordered import with_running_totals
+from orderlake.operators.ordered import with_positions
 from orderlake.plans import daily_run
 from orderlake.plans.bronze import import_history, ingest, restore_drops
 from orderlake.plans.extra_tables import build_table
@@ -131,8 +131,7 @@ def bronze_ingest_all(spark: SparkSession, sf_dir: str) -> DataFrame:
         )
 
     drop, rows = ["table_name", "batch_date"], union_by_name(map(records, SOURCE_COLUMNS))
-    numbered = with_running_totals(rows, drop, ["row_seq"], {"rows": F.lit(1)})
-    return numbered.select(*drop, F.col("running_rows").alias("line_no"), "source_file", "fields")
+    return with_positions(rows, drop, "row_seq", "line_no").select(*drop, "line_no", "source_file", "fields")
 
 
 def silver_star_build(spark: SparkSession, sf_dir: str) -> DataFrame:

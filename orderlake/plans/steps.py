@@ -126,7 +126,7 @@ def grouped_sum(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def grouped_distinct_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean rows and different orders per order date and status; re-sends make the two differ."""
-    groups = LandingStar(spark, sf_dir).orders().groupBy("order_date", "status")
+    groups = LandingStar(spark, sf_dir).by_id("orders").groupBy("order_date", "status")
     return groups.agg(F.count("*").alias("order_rows"), marts.distinct_orders().alias("total_orders"))
 
 

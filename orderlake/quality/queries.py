@@ -30,7 +30,7 @@ def dq_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
     customer ids must be unique. A day may be published when ``failed_checks`` is 0.
     """
     star = LandingStar(spark, sf_dir)
-    tables = {"fact_orders": star.orders(), "dim_customers": star.dimension("customers")}
+    tables = {"fact_orders": star.by_id("orders"), "dim_customers": star.by_id("customers")}
     return gate_report(tables)
 
 

@@ -8,7 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderlake.plans.marts import CUSTOMER_VALUE
+from orderlake.session import shared_folder
 from orderlake.sources.releases import Release
+from orderlake.specs import sql_spec
+from orderlake.streaming import queries
 from orderlake.streaming.aggregates import LiveTable, running_mart
 from orderlake.streaming.events import StatusChanges
 from orderlake.streaming.feeds import Feed, drain
@@ -16,7 +19,7 @@ from orderlake.streaming.layers import FactLog, StreamedFacts, bronze_writer
 from orderlake.streaming.logs import IncrementLog
 from orderlake.streaming.waiting import WaitingOrders
 from tests.builders import DAY_1, DAY_2, DAY_3, raw_rows, values
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture
@@ -133,3 +136,40 @@ def test_orders_wait_only_as_long_as_their_customer_can_still_come(spark, feed,
     join.finish()
     join.finish()
     assert_same_rows(settled(), [("prompt", 0), ("slow", 3), ("too late", None), ("last", None)])
+
+
+@pytest.fixture
+def unconfigured_cluster(spark, set_conf, monkeypatch):
+    """Lets the session pass for one on a cluster, with a made-up address, where no number of partitions is set."""
+    shared_folder(spark)
+    set_conf("spark.sql.shuffle.partitions", "3")
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster.example:7077")
+
+
+def test_a_small_cluster_leaves_room_for_the_state_to_grow(spark, feed, tmp_path, unconfigured_cluster):
+    totals = LiveTable(spark, tmp_path / "totals", ["customer_id"])
+    process(feed, raw_rows(spark, "orders", {}, {}), totals.writer(feed.stream().groupBy("customer_id").count()))
+    assert values(totals.read(), "count") == [2]
+    assert len(list(tmp_path.glob("totals/_checkpoint/state/0/[0-9]*"))) == 48
+    assert spark.conf.get("spark.sql.shuffle.partitions", None) is None
+
+
+def test_bronze_is_filled_on_a_cluster_without_settings(spark, shop, unconfigured_cluster):
+    assert values(queries.stream_bronze_ingest(spark, shop([{}, {}])), "order_id") == ["O0", "O1"]
+
+
+@pytest.mark.parametrize("name", [
+    "stream_customer_value",
+    "stream_daily_sales",
+    "stream_late_order_routing",
+    "stream_orders_await_customers",
+    "stream_quality_monitor",
+    "stream_silver_orders",
+    "stream_sliding_revenue",
+    "stream_status_changes",
+])
+def test_a_stream_runs_on_a_cluster_without_settings(spark, shop, unconfigured_cluster, monkeypatch, name):
+    monkeypatch.setattr("orderlake.streaming.feeds.MIN_CLUSTER_STATE_PARTITIONS", 4, raising=False)
+    tables = shop([{}, {"batch_date": DAY_2, "order_id": "O0", "status": "CANCELLED"}])
+    assert_matches_sql(getattr(queries, name)(spark, tables), sql_spec(name), tables)
