@@ -7,9 +7,9 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.dedupe import keep_first, thin_out_hot_keys
+from orderlake.operators.dedupe import MAX_BROADCAST_HASHES, keep_first, thin_out_hot_keys
 from orderlake.operators.joins import lookup
-from orderlake.session import small_table
+from orderlake.session import materialize, small_table
 
 SLICE = "_day_slice"
 ROWS_PER_SLICE = 1_000_000
@@ -27,6 +27,22 @@ def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
     return rows.repartition(max(cores, math.ceil(row_count / ROWS_PER_AGGREGATION)), *keys)
 
 
+def split_off_repeats(rows: DataFrame, key: str, row_count: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` surely occurs once, left where they are, and all others, ``spread`` by it.
+
+    Only the keys are shuffled to find those that repeat. Their hashes pick the others, so a collision merely moves a
+    row that could have stayed. If too many keys repeat for a broadcast, all rows are spread.
+    """
+    key_hash = F.xxhash64(key)
+    counted = spread(rows.select(key), [key], row_count).groupBy(key).agg(F.count("*").alias("_copies"))
+    repeated = materialize(counted.where("_copies > 1").select(key_hash.alias("_repeated"), "_copies"))
+    hashes, copies = repeated.agg(F.count("*"), F.sum("_copies")).first()
+    if hashes > MAX_BROADCAST_HASHES:
+        return rows.limit(0), spread(rows, [key], row_count)
+    single, others = (rows.join(F.broadcast(repeated), key_hash == F.col("_repeated"), how) for how in ("anti", "semi"))
+    return single, spread(others, [key], copies or 0)
+
+
 class DaySlices:
     """Rows cut by batch date, and a large date further by the hash of ``keys``, with one task for each slice.
 

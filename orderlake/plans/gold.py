@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.config import MART_NAMES
+from orderlake.operators.slices import split_off_repeats
 from orderlake.plans.marts import MARTS
 from orderlake.plans.star import is_sale
 from orderlake.session import in_parallel
@@ -43,11 +44,11 @@ class Gold:
     def refresh(self, facts: DataFrame, marts: Sequence[str] = MART_NAMES) -> list[MartRefresh]:
         """Replace each named mart whole, as Parquet and as a sorted CSV copy, from all fact rows."""
         current = Release.latest(self.folder)
-        sales = facts.where(is_sale())
+        rebuilt = _marts_from(facts, marts)
 
         def rebuild(name: str) -> MartRefresh:
             slot = self.folder / f"{name}/{current.spare_slot(name)}"
-            rows, written = MARTS[name].build(sales), Observation()
+            rows, written = rebuilt[name], Observation()
             rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(f"{slot}/parquet")
             stored = self.spark.read.schema(rows.schema).parquet(f"{slot}/parquet")
             export_csv(MARTS[name].present(stored), f"{slot}/csv")
@@ -85,3 +86,12 @@ class Gold:
         rows = MARTS[mart].present(self.read(mart))
         export_parquet(rows, f"{self.export_path}/{mart}/parquet")
         export_csv(rows, f"{self.export_path}/{mart}/csv")
+
+
+def _marts_from(facts: DataFrame, names: Sequence[str]) -> dict[str, DataFrame]:
+    """The named marts. Those that count orders share one search for the re-sent ones, and shuffle no other sale."""
+    sales, counting = facts.where(is_sale()), {name for name in names if MARTS[name].order_counts()}
+    split = split_off_repeats(sales, "order_id", facts.count()) if counting else ()
+    return {
+        name: MARTS[name].build_from_split(*split) if name in counting else MARTS[name].build(sales) for name in names
+    }

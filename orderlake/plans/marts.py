@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import order_day
@@ -74,6 +74,16 @@ class Mart:
         """The finished mart from completed fact rows."""
         return self.present(self.aggregate(sales))
 
+    def order_counts(self) -> list[str]:
+        """The names of the measures that count different orders."""
+        return [name for name, measure in self.measures.items() if measure is distinct_orders]
+
+    def build_from_split(self, single: DataFrame, resent: DataFrame) -> DataFrame:
+        """As ``build``, given the sales whose order id occurs once and the rest. Only the rest are compared."""
+        is_first = F.row_number().over(Window.partitionBy("order_id", *self.keys).orderBy("order_id")) == 1
+        sales = single.union(resent.withColumn("order_id", F.when(is_first, F.col("order_id"))))
+        return self.present(self.aggregate(sales, **dict.fromkeys(self.order_counts(), F.count("order_id"))))
+
 
 DAILY_SALES = Mart(
     name="daily_sales_summary",

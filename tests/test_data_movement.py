@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlake.catalog import all_queries
 from orderlake.learning import recommendations
-from orderlake.operators import dedupe, ordered
+from orderlake.operators import dedupe, ordered, slices
 from orderlake.plans import cleaning, star
 from orderlake.schemas import DIMENSIONS
 from orderlake.specs import sql_spec
@@ -82,6 +82,25 @@ def test_storing_keeps_the_first_copies_however_many_keys_repeat(spark, monkeypa
     assert_same_rows(kept.select("row_seq", "batch_date"), [(0, DAY_1), (2, DAY_1), (4, DAY_2)])
 
 
+def test_only_rows_whose_key_repeats_are_split_off(spark):
+    rows = raw_rows(spark, "orders", *[{"order_id": name} for name in ("A", "B", "A", None, None, "C")])
+    single, others = slices.split_off_repeats(rows, "order_id", 6)
+    assert (values(single, "row_seq"), values(others, "row_seq")) == ([1, 5], [0, 2, 3, 4])
+    assert shuffles_of("customer_id", single) == 0
+
+
+@pytest.mark.parametrize("hashes", [0, 10])
+def test_gold_counts_orders_by_comparing_only_the_resent_ones(spark, shop, written, monkeypatch, hashes):
+    monkeypatch.setattr(slices, "MAX_BROADCAST_HASHES", hashes)
+    resends = [{"order_id": "O0", "batch_date": DAY_2}, {"order_id": "O1", "batch_date": DAY_2, "customer_id": "C2"}]
+    customers = [{}, {"batch_date": DAY_2}, {"batch_date": DAY_2, "customer_id": "C2"}]
+    marts = QUERIES["gold_refresh"](spark, shop([{}, {}, {}, *resends], customers, [{}, {"batch_date": DAY_2}]))
+    expected = [("2026-03-02", 100.0, 3), ("C1", 80.0, 3), ("C2", 20.0, 1), ("P1", 100.0, None)]
+    assert_same_rows(marts.select("key_1", "revenue", "total_orders"), expected)
+    (plan,) = map(plan_of, written("customer_lifetime_value"))
+    assert "count(distinct" not in plan and ("LeftAnti" in plan) == (hashes > 0)
+
+
 def test_the_copies_of_a_hot_key_are_thinned_out_before_they_are_dealt(spark):
     rows = spark.range(30_000).selectExpr("id AS row_seq", "if(id < 10, id div 2, NULL) AS order_id")
     assert values(dedupe.thin_out_hot_keys(rows, ["order_id"], 30_000), "row_seq") == list(range(11))
