@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderlake.schemas import raw_schema, text_schema
-from orderlake.session import set_defaults
+from orderlake.session import PARQUET_CODEC, set_defaults, temporary_defaults
 from orderlake.sources.csv_files import CSV_DIALECT
+from orderlake.sources.dated_table import UNSORTED_WRITES
 from orderlake.sources.files import Folder
 
 # A cluster may have few executors, or none, at the moment when a job first starts.
 MIN_CLUSTER_STATE_PARTITIONS = 48
+# A CSV file is read by one task.
+MAX_ROWS_PER_FILE = 500_000
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _ROCKSDB = {
@@ -52,18 +55,18 @@ class Feed:
     def replay(self, raw: DataFrame, increments: int = 3, newest_first: bool = False) -> Iterator[int]:
         """Let stored raw rows arrive again, one increment at each step of the iterator.
 
-        The increments follow the order of delivery, and each ends in the middle of a batch date.
+        The increments follow the order of delivery, and each ends in the middle of a batch date. Their files are
+        compressed, and written by the tasks that read the rows.
         """
         middles = sorted(raw.groupBy("batch_date").agg(F.expr("min(row_seq) div 2 + max(row_seq) div 2")).collect())
         cuts = [middles[len(middles) * cut // increments] for cut in range(1, increments) if middles]
         passed = [F.expr(f"int((batch_date, row_seq) > (DATE '{day}', {row_seq}L))") for day, row_seq in cuts]
         staging = self.folder.staging_name()
-        (
-            raw.select(*self.schema.names, sum(passed, F.lit(0)).alias("increment"))
-            .hint("rebalance", "batch_date")
-            .write.options(**self._options)
-            .save(self.folder / staging, self.file_format, partitionBy="increment")
-        )
+        numbered = raw.select(*self.schema.names, sum(passed, F.lit(0)).alias("increment"))
+        codec = "gzip" if self.file_format == "csv" else PARQUET_CODEC
+        writer = numbered.write.options(**self._options, compression=codec, maxRecordsPerFile=MAX_ROWS_PER_FILE)
+        with temporary_defaults(self.spark, UNSORTED_WRITES):
+            writer.save(self.folder / staging, self.file_format, partitionBy="increment")
         for number in sorted(range(increments), reverse=newest_first):
             if self.folder.holds(staged := f"{staging}/increment={number}"):
                 self.folder.move(staged, uuid.uuid4().hex)
@@ -84,7 +87,8 @@ def start(spark: SparkSession, job: DataStreamWriter, state_partitions: int | No
     """
     context, configured = spark.sparkContext, spark.conf.get(_PARTITIONS, None)
     fewest = 1 if context.master.startswith("local") else MIN_CLUSTER_STATE_PARTITIONS
-    borrowed = set_defaults(spark, _ROCKSDB | {_PARTITIONS: str(max(fewest, context.defaultParallelism))})
+    partitions = {_PARTITIONS: str(max(fewest, context.defaultParallelism))}
+    borrowed = set_defaults(spark, _ROCKSDB | UNSORTED_WRITES | partitions)
     try:
         if state_partitions:
             spark.conf.set(_PARTITIONS, state_partitions)
@@ -100,10 +104,12 @@ def drain(spark: SparkSession, *jobs: DataStreamWriter, state_partitions: int |
     """Resume the jobs from their checkpoints, side by side, and stop once they have processed all input."""
     running = []
     try:
-        for job in jobs:
-            running.append(start(spark, job.trigger(availableNow=True), state_partitions))
-        for query in running:
-            query.awaitTermination()
+        # File sinks go by this session's settings, not by the copy that a job takes when it starts.
+        with temporary_defaults(spark, UNSORTED_WRITES):
+            for job in jobs:
+                running.append(start(spark, job.trigger(availableNow=True), state_partitions))
+            for query in running:
+                query.awaitTermination()
     finally:
         for query in running:
             query.stop()

@@ -15,7 +15,7 @@ from orderlake.plans.cleaning import ORDER_KEY, clean_dimension, clean_orders, t
 from orderlake.plans.star import enrich, fact_attributes
 from orderlake.quality.audits import with_rejection_reason
 from orderlake.schemas import fact_schema, raw_schema
-from orderlake.session import in_parallel, materialize, side_by_side
+from orderlake.session import PARQUET_CODEC, in_parallel, materialize, side_by_side
 from orderlake.sources.dated_table import DatedTable
 from orderlake.sources.files import Folder
 from orderlake.sources.landing import dates_in
@@ -30,7 +30,7 @@ def bronze_writer(feed: Feed, path: str) -> DataStreamWriter:
         "source_file": F.col("_metadata.file_name"), "ingested_at": F.current_timestamp()
     })
     writer = checkpointed(stamped, Folder(feed.spark, path))
-    return writer.format("parquet").partitionBy("batch_date").option("path", path)
+    return writer.format("parquet").partitionBy("batch_date").options(path=path, compression=PARQUET_CODEC)
 
 
 def first_copies(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
