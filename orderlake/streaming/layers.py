@@ -1,6 +1,8 @@
 """Streams that fill Bronze and Silver."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,14 +13,14 @@ from pyspark.sql.types import StructType
 from orderlake.config import DEFAULT_RULES, CleaningRules
 from orderlake.functions.dates import in_batches
 from orderlake.operators.dedupe import keep_first
-from orderlake.plans.cleaning import ORDER_KEY, clean_dimension, clean_orders, type_orders, valid_orders
-from orderlake.plans.star import enrich, fact_attributes
+from orderlake.plans.cleaning import ORDER_KEY, dimension_for_storing, order_slices, type_orders, valid_orders
+from orderlake.plans.star import fact_attributes, sliced_facts
 from orderlake.quality.audits import with_rejection_reason
 from orderlake.schemas import fact_schema, raw_schema
 from orderlake.session import PARQUET_CODEC, in_parallel, materialize, side_by_side
+from orderlake.sources.buckets import working_buckets
 from orderlake.sources.dated_table import DatedTable
 from orderlake.sources.files import Folder
-from orderlake.sources.landing import dates_in
 from orderlake.sources.layered_table import LayeredTable
 from orderlake.streaming.feeds import Feed, checkpointed
 from orderlake.streaming.logs import IncrementLog
@@ -51,21 +53,24 @@ class CleanSnapshots:
     """
 
     def __init__(self, spark: SparkSession, path: str, raw: Mapping[str, DataFrame], rules: CleaningRules) -> None:
-        self.cleaned = {name: fact_attributes(clean_dimension(rows, name, rules), name) for name, rows in raw.items()}
+        self.raw, self.rules = raw, rules
         self.stored = {name: DatedTable(spark, f"{path}/{name}") for name in raw}
+        self._scratch = f"{path}/_scratch"
 
-    def enrich(self, orders: DataFrame) -> DataFrame:
-        """The orders with the attributes from their own batch dates."""
-        dates = dates_in(orders) if self.stored else []
+    @contextmanager
+    def facts(self, raw_orders: DataFrame) -> Iterator[DataFrame]:
+        """The clean orders with the attributes from their own batch dates, to be stored by date within the block."""
+        spark = raw_orders.sparkSession
+        with working_buckets(spark, self._scratch) as buckets:
+            orders = order_slices(raw_orders, self.rules, buckets)
+            ready = in_parallel(spark, partial(self._snapshots, orders.layout.dates), self.stored)
+            yield sliced_facts(orders, dict(zip(self.stored, ready, strict=True)))
 
-        def snapshots(name: str) -> DataFrame:
-            cleaned, stored = self.cleaned[name], self.stored[name]
-            if new := set(dates) - set(stored.dates(dates)):
-                stored.overwrite(cleaned.where(in_batches(new)).hint("rebalance", "batch_date"))
-            return stored.read_as(cleaned.schema, dates)
-
-        ready = in_parallel(orders.sparkSession, snapshots, self.stored)
-        return enrich(orders, dict(zip(self.stored, ready, strict=True)))
+    def _snapshots(self, dates: Sequence[date], name: str) -> DataFrame:
+        raw, stored = self.raw[name], self.stored[name]
+        if new := set(dates) - set(stored.dates(dates)):
+            stored.overwrite(fact_attributes(dimension_for_storing(raw.where(in_batches(new)), name, self.rules), name))
+        return stored.read_as(fact_attributes(raw, name).schema, dates)
 
 
 class FactLog:
@@ -84,7 +89,7 @@ class FactLog:
     ) -> None:
         self.snapshots = CleanSnapshots(spark, f"{path}/snapshots", snapshots or {}, rules)
         self.rules = rules
-        self.log = IncrementLog(spark, f"{path}/facts", fact_schema(snapshots or ()))
+        self.log = IncrementLog(spark, f"{path}/facts", fact_schema(snapshots or ()), rebalance=not snapshots)
 
     def writer(self, feed: Feed) -> DataStreamWriter:
         """The job that fills the log from a feed of raw orders."""
@@ -92,7 +97,11 @@ class FactLog:
         return checkpointed(firsts, self.log.folder).outputMode("update").foreachBatch(self._add)
 
     def _add(self, firsts: DataFrame, increment: int) -> None:
-        self.log.append(self.snapshots.enrich(type_orders(materialize(firsts), self.rules)), increment)
+        if self.snapshots.stored:
+            with self.snapshots.facts(materialize(firsts)) as facts:
+                self.log.append(facts, increment)
+        else:
+            self.log.append(type_orders(materialize(firsts), self.rules), increment)
 
 
 class StreamedFacts:
@@ -104,7 +113,8 @@ class StreamedFacts:
         self.snapshots = CleanSnapshots(spark, f"{path}/snapshots", snapshots, rules)
         self.rules = rules
         self.folder = Folder(spark, path)
-        self.table = LayeredTable(spark, f"{path}/fact_orders", partial(keep_first, keys=ORDER_KEY), ["batch_date"])
+        earliest = partial(keep_first, keys=ORDER_KEY)
+        self.table = LayeredTable(spark, f"{path}/fact_orders", earliest, ["batch_date"])
         self.quarantine = IncrementLog(spark, f"{path}/quarantine", f"{raw_schema('orders').toDDL()}, reason string")
 
     def writer(self, feed: Feed) -> DataStreamWriter:
@@ -119,8 +129,8 @@ class StreamedFacts:
     def _add(self, raw: DataFrame, increment: int) -> None:
         """Upsert a micro-batch's own first copies. Doing so twice changes nothing."""
         rejected = with_rejection_reason(raw, self.rules).dropna(subset=["reason"])
-        side_by_side(
-            raw.sparkSession,
-            lambda: self.quarantine.append(rejected, increment),
-            lambda: self.table.upsert(self.snapshots.enrich(materialize(clean_orders(raw, self.rules)))),
-        )
+        side_by_side(raw.sparkSession, lambda: self.quarantine.append(rejected, increment), lambda: self._upsert(raw))
+
+    def _upsert(self, raw: DataFrame) -> None:
+        with self.snapshots.facts(raw) as facts:
+            self.table.upsert(facts)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, LongType, StructType
 
+from orderlake.session import PARQUET_CODEC
 from orderlake.sources.files import Folder
 
 
@@ -11,11 +12,13 @@ class IncrementLog:
 
     An increment appears in one rename and is never written twice, so a replayed micro-batch adds nothing.
     Unlike Spark's file sink, the log can be written from ``foreachBatch``. Appending never looks at earlier increments.
+    Turn ``rebalance`` off when the rows already arrive grouped by date.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, rebalance: bool = True) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.rebalance = rebalance
         declared = StructType.fromDDL(schema)
         self.columns = declared.names
         in_files = StructType([field for field in declared if field.name != "batch_date"])
@@ -36,6 +39,7 @@ class IncrementLog:
         target = f"increment={increment}"
         if not self.folder.holds(target):
             staging = self.folder.staging_name()
-            by_date = rows.select(*self.columns).hint("rebalance", "batch_date")
-            by_date.write.partitionBy("batch_date").parquet(self.folder / staging)
+            logged = rows.select(*self.columns)
+            by_date = logged.hint("rebalance", "batch_date") if self.rebalance else logged
+            by_date.write.partitionBy("batch_date").parquet(self.folder / staging, compression=PARQUET_CODEC)
             self.folder.move(staging, target)

@@ -79,3 +79,13 @@ def test_copies_are_counted_slice_by_slice_without_shuffling_the_ids(spark, buck
     expected = [(DAY_1, "unique", 7, 3), (DAY_1, "not_null", 7, 2), (DAY_2, "unique", 1, 0), (DAY_2, "not_null", 1, 0)]
     assert_same_rows(report.select("batch_date", "check_name", "checked_rows", "violations"), expected)
     assert shuffles_of("order_id", report) == 0
+
+
+@pytest.mark.parametrize("name", [
+    "stream_customer_value",
+])
+def test_a_large_load_gives_the_same_rows_without_shuffling_its_orders(spark, shop, fact_shuffles, name):
+    orders = [{}, {"order_id": "O0", "quantity": "9"}, {"customer_id": "C2"}, {"batch_date": DAY_2}]
+    tables = shop(orders, [{}, {"batch_date": DAY_2, "customer_id": "C2"}], [{}, {"batch_date": DAY_2}])
+    assert_matches_sql(QUERIES[name](spark, tables), sql_spec(name), tables)
+    assert fact_shuffles == {0}
