@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from orderlake.session import PARQUET_CODEC
 from orderlake.sources.files import Folder
 from orderlake.sources.releases import Release
 
@@ -49,13 +50,16 @@ class LayeredTable:
             raise FileNotFoundError(f"{self.folder.path} has not been published")
         return self._resolved(notes["layers"], notes["schema"]).drop(UPSERT_NO)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Add rows for new keys and known ones. The stored rows are not read unless a compaction is due."""
+    def upsert(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Add rows for new keys and known ones. The stored rows are not read unless a compaction is due.
+
+        Turn ``rebalance`` off when the rows already arrive grouped as their files should be.
+        """
         self.create(rows.schema)
         current = Release.latest(self.folder)
         upserts = current.notes["upserts"] + 1
         stamped = rows.withColumn(UPSERT_NO, F.lit(upserts).cast("long"))
-        layers, tier, number = [*current.notes["layers"], self._write(stamped, 0, upserts)], 0, upserts
+        layers, tier, number = [*current.notes["layers"], self._write(stamped, 0, upserts, rebalance)], 0, upserts
         while number % FAN_IN == 0:
             tier, number = tier + 1, number // FAN_IN
             layers[-FAN_IN:] = [self._write(self._resolved(layers[-FAN_IN:], current.notes["schema"]), tier, number)]
@@ -66,8 +70,9 @@ class LayeredTable:
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
         return self.resolve(reader.parquet(*(self.folder / layer for layer in layers)).select(*schema.names))
 
-    def _write(self, rows: DataFrame, tier: int, number: int) -> str:
+    def _write(self, rows: DataFrame, tier: int, number: int, rebalance: bool = True) -> str:
         layer = f"_tier={tier}/_slot={number % (2 * FAN_IN)}"
-        writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(self.partition_by)
+        arranged = rows.hint("rebalance", *self.partition_by) if rebalance else rows
+        writer = arranged.write.partitionBy(self.partition_by).option("compression", PARQUET_CODEC)
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.folder / layer)
         return layer

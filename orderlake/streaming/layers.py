@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from orderlake.config import DEFAULT_RULES, CleaningRules
 from orderlake.functions.dates import in_batches
-from orderlake.operators.dedupe import keep_first
+from orderlake.operators.dedupe import keep_first_for_storing
 from orderlake.plans.cleaning import ORDER_KEY, dimension_for_storing, order_slices, type_orders, valid_orders
 from orderlake.plans.star import fact_attributes, sliced_facts
 from orderlake.quality.audits import with_rejection_reason
@@ -113,7 +113,7 @@ class StreamedFacts:
         self.snapshots = CleanSnapshots(spark, f"{path}/snapshots", snapshots, rules)
         self.rules = rules
         self.folder = Folder(spark, path)
-        earliest = partial(keep_first, keys=ORDER_KEY)
+        earliest = partial(keep_first_for_storing, keys=ORDER_KEY)
         self.table = LayeredTable(spark, f"{path}/fact_orders", earliest, ["batch_date"])
         self.quarantine = IncrementLog(spark, f"{path}/quarantine", f"{raw_schema('orders').toDDL()}, reason string")
 
@@ -133,4 +133,4 @@ class StreamedFacts:
 
     def _upsert(self, raw: DataFrame) -> None:
         with self.snapshots.facts(raw) as facts:
-            self.table.upsert(facts)
+            self.table.upsert(facts, rebalance=False)

@@ -34,3 +34,10 @@ def test_a_stream_stores_its_tables_as_compactly_as_the_lake(spark, shop, tmp_pa
     for folder in folders:
         files = [pq.read_metadata(part) for part in (tmp_path / folder).rglob("part-*.parquet")]
         assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_reading_the_streamed_fact_compares_only_orders_that_are_in_several_layers(spark, shop, capsys):
+    facts = queries.stream_silver_orders(spark, shop([{"quantity": "3"}, {}, {}, {"order_id": "O0", "quantity": "7"}]))
+    assert values(facts, "quantity", "order_id") == [3.0, 2.0, 2.0]
+    facts.explain()
+    assert "LeftAnti" in capsys.readouterr().out
