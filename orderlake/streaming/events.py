@@ -8,7 +8,7 @@ from orderlake.functions.dates import order_day
 from orderlake.functions.money import amounts_as_doubles, exact_sum, or_zero
 from orderlake.plans.star import is_sale
 from orderlake.schemas import CLEAN_ORDER_SCHEMA
-from orderlake.session import materialize
+from orderlake.session import PARQUET_CODEC, materialize
 from orderlake.sources.files import Folder
 from orderlake.streaming.feeds import checkpointed
 from orderlake.streaming.logs import IncrementLog
@@ -71,7 +71,9 @@ class LateOrderRouter:
         """One job per table, both following a stream of clean orders."""
         is_late = F.coalesce(_days_late() > self.allowed_days, F.lit(False))
         return [
-            checkpointed(orders.where(is_sale() & belongs), folder).format("parquet").option("path", folder.path)
+            checkpointed(orders.where(is_sale() & belongs), folder)
+            .format("parquet")
+            .options(path=folder.path, compression=PARQUET_CODEC)
             for folder, belongs in ((self.on_time, ~is_late), (self.late, is_late))
         ]
 
