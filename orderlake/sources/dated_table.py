@@ -88,7 +88,8 @@ class DatedTable(StoredBatches):
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to whichever dates they have."""
-        rows.hint("rebalance", "batch_date").write.mode("append").partitionBy("batch_date").parquet(self.folder.path)
+        writer = rows.hint("rebalance", "batch_date").write.mode("append").partitionBy("batch_date")
+        writer.parquet(self.folder.path, compression=PARQUET_CODEC)
 
     def overwrite(self, rows: DataFrame) -> list[date]:
         """Replace the dates for which there are rows, and return those dates."""
