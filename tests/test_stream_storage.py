@@ -30,6 +30,7 @@ def test_a_replay_writes_compressed_files_of_bounded_size_without_a_shuffle(spar
     ("stream_late_order_routing", ["routed-sales"]),
     ("stream_orders_await_customers", ["customers-feed", "waiting-orders/customers", "waiting-orders/settled"]),
     ("stream_quality_monitor", ["orders-feed", "fault-counts"]),
+    ("stream_status_changes", ["fact-log", "status-changes"]),
 ])
 def test_a_stream_stores_its_tables_as_compactly_as_the_lake(spark, shop, tmp_path, monkeypatch, name, folders):
     monkeypatch.setattr(queries, "new_workspace", lambda _, label: str(tmp_path / label))
