@@ -82,6 +82,7 @@ def test_copies_are_counted_slice_by_slice_without_shuffling_the_ids(spark, buck
 
 
 @pytest.mark.parametrize("name", [
+    "replay_from_bronze",
     "stream_customer_value",
     "stream_daily_sales",
     "stream_silver_orders",
