@@ -93,3 +93,11 @@ def test_a_large_load_gives_the_same_rows_without_shuffling_its_orders(spark, sh
     tables = shop(orders, [{}, {"batch_date": DAY_2, "customer_id": "C2"}], [{}, {"batch_date": DAY_2}])
     assert_matches_sql(QUERIES[name](spark, tables), sql_spec(name), tables)
     assert fact_shuffles == {0}
+
+
+@pytest.mark.parametrize("name", [
+    "trade_desk_silver_orders",
+])
+def test_a_large_load_does_not_shuffle_its_orders(spark, small_tables, fact_shuffles, name):
+    assert not QUERIES[name](spark, small_tables).isEmpty()
+    assert fact_shuffles == {0}
