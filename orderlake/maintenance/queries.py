@@ -22,6 +22,7 @@ from orderlake.plans.run_summary import stored_mart
 from orderlake.plans.star import LandingStar, sliced_facts
 from orderlake.schemas import DIMENSIONS, FACT_TABLE
 from orderlake.session import materialize, new_workspace, temporary_defaults
+from orderlake.sources.buckets import working_buckets
 from orderlake.sources.dated_table import UNSORTED_WRITES, DatedTable
 
 
@@ -63,9 +64,11 @@ def late_dimension_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
     The latest snapshot up to the order's batch date is used, or failing that the earliest later one.
     """
     star, stored = LandingStar(spark, sf_dir), DatedTable(spark, new_workspace(spark, "repaired-facts"))
-    slices, snapshots = order_slices(star.raw("orders")), {name: star.dimension(name) for name in DIMENSIONS}
-    facts = repair_facts(with_derived_values(slices.first_rows()), snapshots, slices)
-    stored.replace(facts, star.dates("orders"), rebalance=False)
+    snapshots = {name: star.dimension(name) for name in DIMENSIONS}
+    with working_buckets(spark, stored.folder.path) as buckets:
+        slices = order_slices(star.raw("orders"), buckets=buckets)
+        facts = repair_facts(with_derived_values(slices.first_rows()), snapshots, slices)
+        stored.replace(facts, star.dates("orders"), rebalance=False)
     return stored.read_as(facts.schema).where("repaired").select(
         "batch_date", "order_id",
         "customer_id", "customer_name", "city", "customer_snapshot",
