@@ -96,8 +96,9 @@ def gold_incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 def order_history_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rewrite the daily order files into few files per order week, and describe each week."""
     star, daily = LandingStar(spark, sf_dir), DatedTable(spark, new_workspace(spark, "daily-orders"))
-    orders = sliced_facts(order_slices(star.raw("orders")), {})
-    daily.replace(orders.drop("row_seq"), star.dates("orders") or star.last_day(), rebalance=False)
+    with working_buckets(spark, daily.folder.path) as buckets:
+        orders = sliced_facts(order_slices(star.raw("orders"), buckets=buckets), {})
+        daily.replace(orders.drop("row_seq"), star.dates("orders") or star.last_day(), rebalance=False)
     return describe_weeks(compact_by_week(daily, new_workspace(spark, "weekly-orders")))
 
 

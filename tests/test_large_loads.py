@@ -104,6 +104,7 @@ def test_a_large_load_gives_the_same_rows_without_shuffling_its_orders(spark, sh
 @pytest.mark.parametrize("name", [
     "trade_desk_silver_orders",
     "quality_rule_suggestions",
+    "order_history_compaction",
 ])
 def test_a_large_load_does_not_shuffle_its_orders(spark, small_tables, fact_shuffles, name):
     assert not QUERIES[name](spark, small_tables).isEmpty()
