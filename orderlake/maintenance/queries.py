@@ -21,9 +21,9 @@ from orderlake.plans.marts import CUSTOMER_VALUE, DAILY_SALES, revenue
 from orderlake.plans.run_summary import stored_mart
 from orderlake.plans.star import LandingStar, sliced_facts
 from orderlake.schemas import DIMENSIONS, FACT_TABLE
-from orderlake.session import materialize, new_workspace, temporary_defaults
+from orderlake.session import materialize, new_workspace
 from orderlake.sources.buckets import working_buckets
-from orderlake.sources.dated_table import UNSORTED_WRITES, DatedTable
+from orderlake.sources.dated_table import DatedTable
 
 
 def orders_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -116,9 +116,10 @@ def closed_account_erasure(spark: SparkSession, sf_dir: str) -> DataFrame:
         silver[name].replace(contents[name], star.dates(source), rebalance=False)
         return silver[name].read_as(contents[name].schema)
 
-    with temporary_defaults(spark, UNSORTED_WRITES):
+    with working_buckets(spark, f"{root}/_scratch") as buckets:
         customers = store("dim_customers", dimension_for_storing(star.raw("customers"), "customers"), "customers")
-        store(FACT_TABLE, sliced_facts(order_slices(star.raw("orders")), {"customers": customers}), "orders")
+        slices = order_slices(star.raw("orders"), buckets=buckets)
+        store(FACT_TABLE, sliced_facts(slices, {"customers": customers}), "orders")
 
     closed = closed_accounts(silver["dim_customers"].read_as("batch_date date, customer_id string"))
     erase_accounts(closed, [silver[name] for name in contents], f"{root}/erased_accounts")

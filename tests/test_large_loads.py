@@ -93,6 +93,7 @@ def test_copies_are_counted_slice_by_slice_without_shuffling_the_ids(spark, buck
     "catch_up_batches",
     "silver_star_build",
     "late_dimension_repair",
+    "closed_account_erasure",
 ])
 def test_a_large_load_gives_the_same_rows_without_shuffling_its_orders(spark, shop, fact_shuffles, name):
     orders = [{}, {"order_id": "O0", "quantity": "9"}, {"customer_id": "C2"}, {"batch_date": DAY_2}]
