@@ -56,14 +56,14 @@ class Feed:
         """Let stored raw rows arrive again, one increment at each step of the iterator.
 
         The increments follow the order of delivery, and each ends in the middle of a batch date. Their files are
-        compressed, and written by the tasks that read the rows.
+        written by the tasks that read the rows. CSV stays plain, as a source system delivers it.
         """
         middles = sorted(raw.groupBy("batch_date").agg(F.expr("min(row_seq) div 2 + max(row_seq) div 2")).collect())
         cuts = [middles[len(middles) * cut // increments] for cut in range(1, increments) if middles]
         passed = [F.expr(f"int((batch_date, row_seq) > (DATE '{day}', {row_seq}L))") for day, row_seq in cuts]
         staging = self.folder.staging_name()
         numbered = raw.select(*self.schema.names, sum(passed, F.lit(0)).alias("increment"))
-        codec = "gzip" if self.file_format == "csv" else PARQUET_CODEC
+        codec = "none" if self.file_format == "csv" else PARQUET_CODEC
         writer = numbered.write.options(**self._options, compression=codec, maxRecordsPerFile=MAX_ROWS_PER_FILE)
         with temporary_defaults(self.spark, UNSORTED_WRITES):
             writer.save(self.folder / staging, self.file_format, partitionBy="increment")

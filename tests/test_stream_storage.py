@@ -20,9 +20,9 @@ def test_a_replay_writes_compressed_files_of_bounded_size_without_a_shuffle(spar
     monkeypatch.setattr(DataFrameWriter, "save", spy)
     monkeypatch.setattr("orderlake.streaming.feeds.MAX_ROWS_PER_FILE", 2)
     orders = raw_rows(spark, "orders", *[{}] * 6).coalesce(1)
-    list(Feed(spark, tmp_path, "orders", "csv").replay(orders, increments=1))
+    list(Feed(spark, tmp_path, "orders").replay(orders, increments=1))
     assert shuffles == [0]
-    assert [part.suffix for part in tmp_path.rglob("part-*")] == [".gz"] * 3
+    assert [part.suffixes[-2] for part in tmp_path.rglob("part-*")] == [".zstd"] * 3
 
 
 @pytest.mark.parametrize(("name", "folders"), [
