@@ -1,12 +1,19 @@
 """How many bytes the streams spend on delivering and storing their rows."""
 
+from contextlib import suppress
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkFiles
 from pyspark.sql import DataFrameWriter
 
+from orderlake.sources.layered_table import LayeredTable
+from orderlake.specs import sql_spec
 from orderlake.streaming import queries
 from orderlake.streaming.feeds import Feed
 from tests.builders import DAY_2, raw_rows, values
+from tests.comparison import assert_matches_sql
 from tests.test_data_movement import shuffles_of
 
 
@@ -45,3 +52,22 @@ def test_reading_the_streamed_fact_compares_only_orders_that_are_in_several_laye
     assert values(facts, "quantity", "order_id") == [3.0, 2.0, 2.0]
     facts.explain()
     assert "LeftAnti" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("name", [
+    "stream_daily_sales",
+])
+def test_a_state_store_reserves_no_disk_in_advance(spark, shop, monkeypatch, name):
+    local, upsert, reserved = Path(SparkFiles.getRootDirectory()).parent, LayeredTable.upsert, []
+
+    def spy(*arguments):
+        upsert(*arguments)
+        for manifest in local.glob("StateStoreId*/*/MANIFEST-*"):
+            # Spark may close the stores of stopped jobs at any moment.
+            with suppress(FileNotFoundError):
+                reserved.append(512 * manifest.stat().st_blocks)
+
+    monkeypatch.setattr(LayeredTable, "upsert", spy)
+    tables = shop([{}])
+    assert_matches_sql(getattr(queries, name)(spark, tables), sql_spec(name), tables)
+    assert max(reserved) < 1_000_000
