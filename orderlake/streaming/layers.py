@@ -20,7 +20,7 @@ from orderlake.schemas import fact_schema, raw_schema
 from orderlake.session import PARQUET_CODEC, in_parallel, materialize, side_by_side
 from orderlake.sources.buckets import working_buckets
 from orderlake.sources.dated_table import DatedTable
-from orderlake.sources.files import Folder
+from orderlake.sources.files import Folder, OwnFolder
 from orderlake.sources.layered_table import LayeredTable
 from orderlake.streaming.feeds import Feed, checkpointed
 from orderlake.streaming.logs import IncrementLog
@@ -90,6 +90,7 @@ class FactLog:
         self.snapshots = CleanSnapshots(spark, f"{path}/snapshots", snapshots or {}, rules)
         self.rules = rules
         self.log = IncrementLog(spark, f"{path}/facts", fact_schema(snapshots or ()), rebalance=not snapshots)
+        self._scratch = f"{path}/_scratch/orders"
 
     def writer(self, feed: Feed) -> DataStreamWriter:
         """The job that fills the log from a feed of raw orders."""
@@ -98,11 +99,18 @@ class FactLog:
 
     def _add(self, firsts: DataFrame, increment: int) -> None:
         if self.snapshots.stored:
-            with self.snapshots.facts(materialize(firsts)) as facts:
+            with self._stored(firsts) as orders, self.snapshots.facts(orders) as facts:
                 self.log.append(facts, increment)
         else:
             self.log.append(type_orders(materialize(firsts), self.rules), increment)
 
+    @contextmanager
+    def _stored(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """A compressed working copy that goes with the block. A checkpoint would be uncompressed, and stay."""
+        with OwnFolder(rows.sparkSession, self._scratch) as copy:
+            rows.write.parquet(copy.path, compression=PARQUET_CODEC)
+            yield rows.sparkSession.read.schema(rows.schema).parquet(copy.path)
+
 
 class StreamedFacts:
     """Silver for a feed in any order: an earlier copy of an order replaces a later one that came first."""

@@ -3,7 +3,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.session import get_session
 from tests.builders import raw_records
@@ -46,6 +46,20 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def checkpoints(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[DataFrame]:
+    """The tables that are checkpointed during one test."""
+    frame, tables = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def spy(rows: DataFrame) -> DataFrame:
+        tables.append(rows.select("*"))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", spy)
+    return tables
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample tables at three sizes."""

@@ -71,3 +71,14 @@ def test_a_state_store_reserves_no_disk_in_advance(spark, shop, monkeypatch, nam
     tables = shop([{}])
     assert_matches_sql(getattr(queries, name)(spark, tables), sql_spec(name), tables)
     assert max(reserved) < 1_000_000
+
+
+@pytest.mark.parametrize("name", [
+    "stream_sliding_revenue",
+])
+def test_a_stream_keeps_no_working_copy_of_its_orders(spark, shop, tmp_path, monkeypatch, checkpoints, name):
+    monkeypatch.setattr(queries, "new_workspace", lambda _, label: str(tmp_path / label))
+    tables = shop([{}, {"batch_date": DAY_2, "order_id": "O0", "status": "CANCELLED"}])
+    assert_matches_sql(getattr(queries, name)(spark, tables), sql_spec(name), tables)
+    assert [rows.columns for rows in checkpoints if "order_id" in rows.columns] == []
+    assert list(tmp_path.glob("fact-log/_scratch/*")) == []
