@@ -38,8 +38,7 @@ def recommend(sales: DataFrame, count: int = 10, min_baskets: int = 3, min_confi
 
 
 def _best_products(sales: DataFrame, tasks: int, count: int, min_baskets: int, min_confidence: float) -> DataFrame:
-    purchases = sales.groupBy("customer_id", "product_id").agg(F.count("*").alias("purchases"))
-    owned = materialize(purchases.repartition(tasks, "customer_id", "product_id"))
+    owned = materialize(_purchases(sales, tasks))
     rules = broadcast_if_small(_companions(sales, min_baskets, min_confidence))
     votes = lookup(owned, rules, ["product_id"], "inner").selectExpr(
         "customer_id", "companion AS product_id", "bigint(1e6 * purchases * confidence) AS votes"
@@ -55,6 +54,12 @@ def _best_products(sales: DataFrame, tasks: int, count: int, min_baskets: int, m
     )
 
 
+def _purchases(sales: DataFrame, tasks: int) -> DataFrame:
+    """How often each buyer bought each product. Counting after the shuffle keeps every hash table small."""
+    pair = ["customer_id", "product_id"]
+    return sales.repartition(tasks, *pair).groupBy(*pair).agg(F.count("*").alias("purchases"))
+
+
 def _companions(sales: DataFrame, min_baskets: int, min_confidence: float) -> DataFrame:
     """The learned rules: how likely a basket with ``product_id`` is to hold ``companion`` too."""
     items = basket_items(sales)

@@ -165,3 +165,10 @@ def test_order_ids_are_counted_after_one_shuffle_that_widens_with_the_table(spar
     result = QUERIES[name](spark, tables)
     assert tasks_by("order_id", result) == ["10"]
     assert_matches_sql(result, sql_spec(name), tables)
+
+
+def test_purchases_are_counted_only_in_tasks_of_bounded_size(spark, checkpoints):
+    sales = raw_rows(spark, "orders", {}, {}, {"customer_id": "C2", "product_id": "P2"})
+    assert_same_rows(recommendations.recommend(sales), [("C1", 1, "P2"), ("C2", 1, "P1")])
+    (owned,) = [rows for rows in checkpoints if "purchases" in rows.columns]
+    assert re.findall(r"\(\d+\) (Exchange|HashAggregate)", plan_of(owned)) == ["Exchange", *["HashAggregate"] * 2]
