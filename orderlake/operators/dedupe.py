@@ -1,6 +1,7 @@
 """Deduplication with a defined winner. ``dropDuplicates`` would keep an arbitrary copy."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 from orderlake.operators.joins import BROADCAST_LIMIT_BYTES, broadcast_if_small, lookup
 from orderlake.session import materialize
 
-MAX_BROADCAST_HASHES = BROADCAST_LIMIT_BYTES // 8
+MAX_FILTER_WORDS = BROADCAST_LIMIT_BYTES // 16
+# A filter with so many hashes to a word lets about a sixth of all other rows through.
+MAX_BROADCAST_HASHES = 16 * MAX_FILTER_WORDS
 HOT_KEY_COPIES = 5_000
 _SAMPLE_SHARE = 0.01
 
@@ -39,6 +42,28 @@ def thin_out_hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int) -> D
     return rows.where(~key_hash.isin(hot)).union(keep_first(rows.where(key_hash.isin(hot)), keys))
 
 
+def split_by_hash(rows: DataFrame, key_hash: Column, hashes: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key_hash`` is surely not among the ``count`` in the first column of ``hashes``, and the others.
+
+    No row is moved. The hashes are broadcast as a Bloom filter of bounded size, with four bits in one word for each.
+    """
+
+    def word(value: Column) -> Column:
+        return F.shiftrightunsigned(value, 24) % max(1, min(count, MAX_FILTER_WORDS))
+
+    def bits(value: Column) -> Column:
+        places = (F.shiftright(value, shift).bitwiseAND(63).cast("int") for shift in range(0, 24, 6))
+        single = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+        return reduce(lambda mask, bit: mask.bitwiseOR(bit), single)
+
+    listed, own = F.col(hashes.columns[0]), F.col("_key_hash")
+    words = F.broadcast(hashes.groupBy(word(listed).alias("_word")).agg(F.bit_or(bits(listed)).alias("_bits")))
+    matches = (word(own) == F.col("_word")) & (bits(own).bitwiseAND(F.bitwise_not("_bits")) == 0)
+    hashed = rows.withColumn("_key_hash", key_hash)
+    unlisted, others = (hashed.join(words, matches, how).drop("_key_hash") for how in ("anti", "semi"))
+    return unlisted, others
+
+
 def keep_first_for_storing(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``keep_first``, ready to be written by batch date. A row without a copy stays in its task.
 
@@ -48,9 +73,9 @@ def keep_first_for_storing(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     key_hash = F.xxhash64(*keys)
     counted = rows.groupBy(*keys).agg(F.count("*").alias("_copies"))
     repeated = materialize(counted.where("_copies > 1").select(key_hash.alias("_repeated")))
-    if repeated.count() > MAX_BROADCAST_HASHES:
+    if (hashes := repeated.count()) > MAX_BROADCAST_HASHES:
         return keep_first(rows, keys).hint("rebalance", "batch_date")
-    single, copies = (rows.join(F.broadcast(repeated), key_hash == F.col("_repeated"), how) for how in ("anti", "semi"))
+    single, copies = split_by_hash(rows, key_hash, repeated, hashes)
     return single.union(keep_first(copies, keys).hint("rebalance", "batch_date"))
 
 

@@ -172,3 +172,13 @@ def test_purchases_are_counted_only_in_tasks_of_bounded_size(spark, checkpoints)
     assert_same_rows(recommendations.recommend(sales), [("C1", 1, "P2"), ("C2", 1, "P1")])
     (owned,) = [rows for rows in checkpoints if "purchases" in rows.columns]
     assert re.findall(r"\(\d+\) (Exchange|HashAggregate)", plan_of(owned)) == ["Exchange", *["HashAggregate"] * 2]
+
+
+@pytest.mark.parametrize(("words", "most_let_through"), [(1, 10_000), (125, 1_500)])
+def test_a_filter_smaller_than_its_hashes_misses_none_of_them(spark, monkeypatch, words, most_let_through):
+    monkeypatch.setattr(dedupe, "MAX_FILTER_WORDS", words)
+    rows, key_hash = spark.range(10_000), F.xxhash64("id")
+    parts = dedupe.split_by_hash(rows, key_hash, rows.where("id < 1000").select(key_hash.alias("listed")), 1_000)
+    unlisted, others = (values(part, "id") for part in parts)
+    assert sorted(unlisted + others) == list(range(10_000))
+    assert others[:1_000] == list(range(1_000)) and len(others) <= most_let_through
