@@ -12,9 +12,12 @@ from orderlake.catalog import all_queries
 from orderlake.learning import recommendations
 from orderlake.operators import dedupe, ordered, slices
 from orderlake.plans import cleaning, star
+from orderlake.plans.bronze import ingest
+from orderlake.plans.lake import Lake
+from orderlake.plans.silver import build_silver
 from orderlake.schemas import DIMENSIONS
 from orderlake.specs import sql_spec
-from tests.builders import DAY_1, DAY_2, raw_rows, values
+from tests.builders import DAY_1, DAY_2, raw_rows, values, write_day
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 QUERIES = all_queries()
@@ -182,3 +185,13 @@ def test_a_filter_smaller_than_its_hashes_misses_none_of_them(spark, monkeypatch
     unlisted, others = (values(part, "id") for part in parts)
     assert sorted(unlisted + others) == list(range(10_000))
     assert others[:1_000] == list(range(1_000)) and len(others) <= most_let_through
+
+
+def test_no_snapshot_is_stored_for_a_date_that_lacks_a_needed_column(spark, tmp_path, written):
+    lake, dates = Lake(spark, tmp_path), [DAY_1, DAY_2]
+    for day in dates:
+        write_day(tmp_path, day, {})
+    (tmp_path / f"raw/{DAY_2}/customers.csv").write_text("customer_id,city\nC1,Oslo\n")
+    ingest(lake, dates)
+    assert [batch.outcome for batch in build_silver(lake, dates)] == ["published", "missing_column"]
+    assert [values(snapshots, "batch_date") for snapshots in written("silver/dim_")] == [[DAY_1]] * 2
