@@ -14,6 +14,9 @@ from orderlake.functions.money import or_zero
 from orderlake.operators.joins import broadcast_if_small, lookup
 from orderlake.session import materialize
 
+# Every row of a block is compared with all the block's gaps.
+MAX_LISTED_GAPS = 512
+
 _PIECE = ["_slice", "_group"]
 _BLOCK_BITS = 16
 
@@ -47,21 +50,22 @@ def with_running_totals(
 def with_positions(rows: DataFrame, groups: Sequence[str], sequence: str, name: str) -> DataFrame:
     """Number stored rows from 1 within each group by ``sequence``, a whole number that is unique there.
 
-    The running total is taken over blocks of neighbouring numbers. In a block without gaps a row's place follows from
-    its number, so only the rows of the other blocks are shuffled.
+    The running total is taken over blocks of neighbouring numbers. A row's place in its block follows from its number
+    and the gaps below it, so only the rows of blocks with too many gaps to list are shuffled.
     """
     block, blocked = [*groups, "_block"], rows.withColumn("_block", F.shiftright(sequence, _BLOCK_BITS))
-    blocks = blocked.groupBy(*block).agg(
-        F.count("*").alias("_rows"), F.min(sequence).alias("_low"), F.max(sequence).alias("_high")
-    )
-    starts = with_running_totals(materialize(blocks), groups, ["_block"], {"rows": F.col("_rows")}).select(
-        *block, "_low", F.expr("running_rows - _rows AS _before"), F.expr("_high - _low + 1 = _rows AS _gapless")
+    blocks = materialize(_blocks(blocked, block, sequence))
+    starts = with_running_totals(blocks, groups, ["_block"], {"rows": F.col("_rows")}).select(
+        *block, "_low", "_gaps", F.expr("running_rows - _rows AS _before")
     )
     placed = lookup(blocked, broadcast_if_small(starts), block, "inner")
-    counted = placed.where("_gapless").withColumn(name, F.col(sequence) - F.col("_low") + 1)
-    in_block = Window.partitionBy(*block).orderBy(sequence)
-    ranked = placed.where("NOT _gapless").withColumn(name, F.row_number().over(in_block))
-    return counted.union(ranked).select(*rows.columns, (F.col("_before") + F.col(name)).alias(name))
+    offset = F.col(sequence) - F.col("_low")
+    skipped = F.array_size(F.filter("_gaps", lambda gap: gap < offset))
+    numbered = placed.where("_gaps IS NOT NULL").withColumn(name, offset - skipped + 1)
+    if not blocks.where("_gaps IS NULL").isEmpty():
+        in_block = Window.partitionBy(*block).orderBy(sequence)
+        numbered = numbered.union(placed.where("_gaps IS NULL").withColumn(name, F.row_number().over(in_block)))
+    return numbered.select(*rows.columns, (F.col("_before") + F.col(name)).alias(name))
 
 
 def with_previous(rows: DataFrame, groups: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
@@ -93,6 +97,29 @@ def with_previous(rows: DataFrame, groups: Sequence[str], order: Sequence[str],
     )
 
 
+def _blocks(rows: DataFrame, block: Sequence[str], sequence: str) -> DataFrame:
+    """Each block's ``_rows``, its lowest number, and its ``_gaps`` as distances from that; null if they are many.
+
+    The numbers reach their block as the bits of 64-bit words.
+    """
+    number = F.col(sequence).cast("long")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+    words = rows.groupBy(*block, number.bitwiseAND(-64).alias("_base")).agg(
+        F.bit_or(bit).alias("_bits"), F.min(number).alias("_low"), F.max(number).alias("_high")
+    )
+    blocks = words.groupBy(*block).agg(
+        F.sum(F.bit_count("_bits")).alias("_rows"),
+        F.min("_low").alias("_low"),
+        F.expr("max(_high) - min(_low) AS _last"),
+        F.collect_list(F.struct("_base", "_bits")).alias("_words"),
+    )
+    in_word = "filter(sequence(word._base - _low, word._base - _low + 63), (_, bit) -> getbit(word._bits, bit) = 1)"
+    gaps = F.expr(f"array_except(sequence(0L, _last), flatten(transform(_words, word -> {in_word})))")
+    missing = F.expr("_last + 1 - _rows")
+    listed = F.when(missing == 0, F.array()).when(missing <= MAX_LISTED_GAPS, gaps)
+    return blocks.select(*block, "_rows", "_low", listed.alias("_gaps"))
+
+
 def _sliced(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     # Range boundaries come from a sample, so the slices are stored before anything reads them twice.
     ranged = rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id())

@@ -195,3 +195,10 @@ def test_no_snapshot_is_stored_for_a_date_that_lacks_a_needed_column(spark, tmp_
     ingest(lake, dates)
     assert [batch.outcome for batch in build_silver(lake, dates)] == ["published", "missing_column"]
     assert [values(snapshots, "batch_date") for snapshots in written("silver/dim_")] == [[DAY_1]] * 2
+
+
+def test_rows_are_numbered_across_a_few_gaps_without_a_shuffle(spark):
+    rows = spark.range(140_000).selectExpr("id AS payload", "id - 70000 + id div 999 + 130 * (id div 50000) AS seq")
+    numbered = ordered.with_positions(rows, [], "seq", "place")
+    assert shuffles_of("payload", numbered) == 0
+    assert numbered.agg(F.count("*"), F.expr("count_if(place = payload + 1)")).first() == (140_000, 140_000)
