@@ -8,7 +8,7 @@ from orderlake.functions.dates import order_day
 from orderlake.functions.money import amounts_as_doubles, exact_sum, or_zero
 from orderlake.plans.star import is_sale
 from orderlake.schemas import CLEAN_ORDER_SCHEMA
-from orderlake.session import PARQUET_CODEC, materialize
+from orderlake.session import PARQUET_CODEC
 from orderlake.sources.files import Folder
 from orderlake.streaming.feeds import checkpointed
 from orderlake.streaming.logs import IncrementLog
@@ -49,11 +49,7 @@ class StatusChanges:
                 "new.earned - old.earned AS revenue_change",
             )
         )
-        return checkpointed(changes, self.events.folder).outputMode("update").foreachBatch(self._append)
-
-    def _append(self, changes: DataFrame, increment: int) -> None:
-        # The state moves on only if the micro-batch is computed, even when an earlier attempt has logged its events.
-        self.events.append(materialize(changes), increment)
+        return checkpointed(changes, self.events.folder).outputMode("update").foreachBatch(self.events.consume)
 
 
 class LateOrderRouter:

@@ -17,7 +17,7 @@ from orderlake.plans.cleaning import ORDER_KEY, dimension_for_storing, order_sli
 from orderlake.plans.star import fact_attributes, sliced_facts
 from orderlake.quality.audits import with_rejection_reason
 from orderlake.schemas import fact_schema, raw_schema
-from orderlake.session import PARQUET_CODEC, in_parallel, materialize, side_by_side
+from orderlake.session import PARQUET_CODEC, in_parallel, side_by_side
 from orderlake.sources.buckets import working_buckets
 from orderlake.sources.dated_table import DatedTable
 from orderlake.sources.files import Folder, OwnFolder
@@ -102,7 +102,7 @@ class FactLog:
             with self._stored(firsts) as orders, self.snapshots.facts(orders) as facts:
                 self.log.append(facts, increment)
         else:
-            self.log.append(type_orders(materialize(firsts), self.rules), increment)
+            self.log.consume(type_orders(firsts, self.rules), increment)
 
     @contextmanager
     def _stored(self, rows: DataFrame) -> Iterator[DataFrame]:

@@ -43,3 +43,10 @@ class IncrementLog:
             by_date = logged.hint("rebalance", "batch_date") if self.rebalance else logged
             by_date.write.partitionBy("batch_date").parquet(self.folder / staging, compression=PARQUET_CODEC)
             self.folder.move(staging, target)
+
+    def consume(self, rows: DataFrame, increment: int) -> None:
+        """``append`` a stateful step's micro-batch. One that is logged already is still computed, to move the state."""
+        if self.folder.holds(f"increment={increment}"):
+            rows.write.save(format="noop", mode="append")
+        else:
+            self.append(rows, increment)
