@@ -9,13 +9,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from orderlake.catalog import all_queries
+from orderlake.config import Check
 from orderlake.learning import recommendations
 from orderlake.operators import dedupe, ordered, slices
 from orderlake.plans import cleaning, star
 from orderlake.plans.bronze import ingest
 from orderlake.plans.lake import Lake
 from orderlake.plans.silver import build_silver
-from orderlake.schemas import DIMENSIONS
+from orderlake.schemas import DIMENSIONS, ORDER_FEEDS, TRADE_DESK
 from orderlake.specs import sql_spec
 from tests.builders import DAY_1, DAY_2, raw_rows, values, write_day
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -197,6 +198,15 @@ def test_no_snapshot_is_stored_for_a_date_that_lacks_a_needed_column(spark, tmp_
     assert [values(snapshots, "batch_date") for snapshots in written("silver/dim_")] == [[DAY_1]] * 2
 
 
+def test_a_second_feed_stores_only_the_customer_columns_that_it_joins_or_checks(spark, shop, tmp_path, written):
+    tables = star.LandingStar(spark, shop([{}], [{"signup_date": None}])).tables
+    lake = Lake(spark, tmp_path / "lake", silver_inputs=tables | {ORDER_FEEDS[TRADE_DESK]: tables["orders"]})
+    (batch,) = build_silver(lake, DAY_1, checks=[Check("dim_customers", "not_null", ("signup_date",))], feed=TRADE_DESK)
+    assert batch.outcome == "gate_failed"
+    (customers,) = written("dim_customers")
+    assert customers.columns == ["batch_date", "customer_id", "customer_name", "city", "signup_date"]
+
+
 def test_rows_are_numbered_across_a_few_gaps_without_a_shuffle(spark):
     rows = spark.range(140_000).selectExpr("id AS payload", "id - 70000 + id div 999 + 130 * (id div 50000) AS seq")
     numbered = ordered.with_positions(rows, [], "seq", "place")
