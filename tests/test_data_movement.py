@@ -207,6 +207,16 @@ def test_a_second_feed_stores_only_the_customer_columns_that_it_joins_or_checks(
     assert customers.columns == ["batch_date", "customer_id", "customer_name", "city", "signup_date"]
 
 
+@pytest.mark.parametrize("name", [
+    "held_batch_recovery",
+])
+def test_no_snapshot_is_stored_for_an_unreadable_date(spark, shop, written, name):
+    both_days = [{}, {"batch_date": DAY_2}]
+    tables = shop([{}, {"batch_date": DAY_2, "unit_price": "ten"}], both_days, both_days)
+    assert_matches_sql(QUERIES[name](spark, tables), sql_spec(name), tables)
+    assert values(written("dim_customers")[0], "batch_date") == [DAY_1]
+
+
 def test_rows_are_numbered_across_a_few_gaps_without_a_shuffle(spark):
     rows = spark.range(140_000).selectExpr("id AS payload", "id - 70000 + id div 999 + 130 * (id div 50000) AS seq")
     numbered = ordered.with_positions(rows, [], "seq", "place")
