@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.day_layout import SLICE, DayLayout
-from orderlake.operators.dedupe import MAX_BROADCAST_HASHES, keep_first, thin_out_hot_keys
+from orderlake.operators.dedupe import MAX_BROADCAST_HASHES, keep_first, split_by_hash, thin_out_hot_keys
 from orderlake.operators.joins import lookup, lookup_in_batch
 from orderlake.session import materialize
 from orderlake.sources.buckets import Buckets
@@ -39,7 +39,7 @@ def split_off_repeats(rows: DataFrame, key: str, row_count: int) -> tuple[DataFr
     hashes, copies = repeated.agg(F.count("*"), F.sum("_copies")).first()
     if hashes > MAX_BROADCAST_HASHES:
         return rows.limit(0), spread(rows, [key], row_count)
-    single, others = (rows.join(F.broadcast(repeated), key_hash == F.col("_repeated"), how) for how in ("anti", "semi"))
+    single, others = split_by_hash(rows, key_hash, repeated, hashes)
     return single, spread(others, [key], copies or 0)
 
 

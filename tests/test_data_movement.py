@@ -217,6 +217,16 @@ def test_no_snapshot_is_stored_for_an_unreadable_date(spark, shop, written, name
     assert values(written("dim_customers")[0], "batch_date") == [DAY_1]
 
 
+def test_single_orders_stay_in_place_when_more_are_resent_than_a_broadcast_has_rows(spark, monkeypatch):
+    monkeypatch.setattr(dedupe, "MAX_FILTER_WORDS", 100)
+    rows = spark.range(10_000).selectExpr("id", "if(id < 1000, id div 2, id) AS order_id")
+    single, others = slices.split_off_repeats(rows, "order_id", 10_000)
+    assert "bit_or" in plan_of(single) and shuffles_of("order_id", single) == 0
+    stayed, moved = values(single, "id"), values(others, "id")
+    assert sorted(stayed + moved) == list(range(10_000))
+    assert stayed[0] >= 1_000 and len(moved) < 1_500
+
+
 def test_rows_are_numbered_across_a_few_gaps_without_a_shuffle(spark):
     rows = spark.range(140_000).selectExpr("id AS payload", "id - 70000 + id div 999 + 130 * (id div 50000) AS seq")
     numbered = ordered.with_positions(rows, [], "seq", "place")
