@@ -210,6 +210,7 @@ def test_a_second_feed_stores_only_the_customer_columns_that_it_joins_or_checks(
 @pytest.mark.parametrize("name", [
     "held_batch_recovery",
     "gold_fixed_path_export",
+    "catch_up_batches",
 ])
 def test_no_snapshot_is_stored_for_an_unreadable_date(spark, shop, written, name):
     both_days = [{}, {"batch_date": DAY_2}]
