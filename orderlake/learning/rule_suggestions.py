@@ -11,7 +11,8 @@ from orderlake.config import GATE_CHECKS, Check
 from orderlake.functions.dates import in_batches
 from orderlake.quality.checks import run_checks
 from orderlake.schemas import ID_COLUMN
-from orderlake.session import in_parallel, small_table
+from orderlake.session import in_parallel, materialize, new_workspace, small_table
+from orderlake.sources.buckets import working_buckets
 
 # A text column is a list of values if its common values cover this share of its rows.
 LISTED_COVERAGE = 0.99
@@ -50,6 +51,8 @@ def suggest_checks(
         [(number, check.limit, list(check.values) or None) for number, check in enumerate(candidates)],
         "check_no int, max_value double, allowed_values array<string>",
     )
+    with working_buckets(spark, new_workspace(spark, "trial-checks")) as buckets:
+        trials = materialize(run_checks(tables, candidates, buckets=buckets))
 
     share = F.expr("violations / checked_rows")
     margin = 3 * F.sqrt(share * (1 - share) / F.col("checked_rows"))
@@ -59,8 +62,7 @@ def suggest_checks(
         .when(F.col("held_out_failures") > 0, "stops_a_good_batch")
     )
     return (
-        run_checks(tables, candidates)
-        .groupBy("check_no", "table_name", "column_name", "check_name")
+        trials.groupBy("check_no", "table_name", "column_name", "check_name")
         .agg(
             F.ceil(F.max(F.when(is_training, share + margin)), 4).cast("double").alias("tolerance"),
             F.count_if(is_training).alias("training_batches"),

@@ -5,13 +5,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from orderlake.config import Check
+from orderlake.learning.rule_suggestions import suggest_checks
 from orderlake.operators.day_layout import DayLayout
 from orderlake.plans import cleaning, star
 from orderlake.quality.checks import run_checks
 from orderlake.schemas import DIMENSIONS
 from orderlake.sources.buckets import bucket_labels, working_buckets
 from orderlake.specs import sql_spec
-from tests.builders import DAY_1, DAY_2, raw_rows
+from tests.builders import DAY_1, DAY_2, raw_rows, values
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.test_data_movement import QUERIES, shuffles_of
 
@@ -110,3 +111,12 @@ def test_a_large_load_gives_the_same_rows_without_shuffling_its_orders(spark, sh
 def test_a_large_load_does_not_shuffle_its_orders(spark, small_tables, fact_shuffles, name):
     assert not QUERIES[name](spark, small_tables).isEmpty()
     assert fact_shuffles == {0}
+
+
+def test_suggested_unique_columns_are_tried_without_shuffling_their_values(spark, monkeypatch, checkpoints):
+    monkeypatch.setattr("orderlake.operators.day_layout.MIN_ROWS_PER_FILE", 0)
+    rows = spark.range(500).selectExpr(f"DATE '{DAY_1}' + int(id % 5) AS batch_date", "string(least(id, 494)) AS code")
+    suggestions = suggest_checks({"coupons": rows}, values(rows.select("batch_date").distinct(), "batch_date"))
+    assert {shuffles_of("code", table) for table in (*checkpoints, suggestions)} == {0}
+    unique = suggestions.where("check_name = 'unique'")
+    assert unique.select("column_name", "tolerance", "held_out_failures").collect() == [("code", 0.0, 1)]
